@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.measures import Measures, contributions, merged
+from slackwater.session import shuffle_partitions
 
 # Ranges are hashed to shuffle partitions; several per partition even out the collisions.
 RANGES_PER_PARTITION = 4
@@ -23,9 +24,7 @@ class Ranges:
     """
 
     def __init__(self, rows: DataFrame, column: str, count: int | None = None):
-        if count is None:
-            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            count = partitions * RANGES_PER_PARTITION
+        count = count or shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION
         shares = [place / count for place in range(1, count)]
         self.cuts = sorted(set(rows.approxQuantile(column, shares, min(0.01, 0.25 / count))))
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slackwater.session import shuffle_partitions
+
 ROWS_PER_BATCH = 10_000
 
 Scan = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
@@ -44,8 +46,9 @@ def scan_groups(
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
+    # A fixed number of partitions, as coalescing them by bytes would ignore the cost of Python.
     return (
-        rows.repartition(*keys)
+        rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
         .sortWithinPartitions(*keys, *order)
         .select(*keys, *columns)
         .mapInArrow(scan_partition, result)

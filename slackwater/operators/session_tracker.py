@@ -1,7 +1,7 @@
 """The sequential part of triggered sessions: what happens to one key as records arrive."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from heapq import heappop, heappush
 from operator import attrgetter
 
@@ -35,10 +35,12 @@ class Session:
     __slots__ = ("start", "end", "n", "n_emissions", "markers", "standing", "values")
 
     def __init__(self, start, end, n, n_emissions, markers, standing, *values):
-        self.start, self.end, self.n = start, end, n
-        self.n_emissions = n_emissions or 0
-        self.markers = markers or []
-        self.standing = standing or []
+        self.start = start
+        self.end = end
+        self.n = n
+        self.n_emissions = n_emissions
+        self.markers = markers
+        self.standing = standing
         self.values = values
 
     def absorb(self, other: "Session", combiners: Sequence[Callable]) -> None:
@@ -56,19 +58,19 @@ class Session:
                 for combine, ours, theirs in zip(combiners, self.values, other.values)
             ]
 
-    def fields(self) -> tuple:
+    def fields(self, with_markers: bool = True) -> tuple:
         """A copy of the fields and measures as they are now."""
         values = [value[:] if isinstance(value, list) else value for value in self.values]
         counts = self.start, self.end, self.n, self.n_emissions
-        return *counts, self.markers[:], self.standing[:], *values
+        return *counts, self.markers[:] if with_markers else [], self.standing[:], *values
 
 
 class SessionTracker:
     """The sessions of one key that are open, or closed but kept for late records.
 
-    Methods yield ``(event, due_ms, seq, *session fields)``. The watermark need not be reported at
-    every rise: a session emits at most once between two records, and ``due_ms`` tells which
-    watermark made it do so.
+    Emissions are appended to ``emissions`` as ``(reason, due_ms, seq, *session fields)``. The
+    watermark need not be reported at every rise: a session emits at most once between two records,
+    and ``due_ms`` tells which watermark made it do so.
     """
 
     def __init__(self, lateness_ms: int = 0, combiners: Sequence[Callable] = ()):
@@ -76,43 +78,50 @@ class SessionTracker:
         self.combiners = combiners
         self.watermark = NO_WATERMARK
         self.sessions: list[Session] = []
+        self.emissions: list[tuple] = []
 
-    def advance(self, watermark: int) -> Iterator[tuple]:
+    def advance(self, watermark: int) -> None:
         """Raise the watermark, emit what falls due and forget the sessions that expire."""
-        before, self.watermark = self.watermark, watermark
-        first_open = bisect_right(self.sessions, before + 1, key=_END)
-        for session in self.sessions[first_open : bisect_right(self.sessions, watermark, key=_START)]:
+        before, sessions = self.watermark, self.sessions
+        if watermark <= before:
+            return
+        self.watermark = watermark
+        if not sessions or sessions[0].start > watermark:
+            return
+        first_open = bisect_right(sessions, before + 1, key=_END)
+        for session in sessions[first_open : bisect_right(sessions, watermark, key=_START)]:
             reason, due, markers = ON_TIME, session.end - 1, session.markers
             if markers:
                 reason, due = EARLY, max(markers[0][0], before + 1)
                 while markers and markers[0][0] <= watermark:
                     heappop(markers)
             if due <= watermark:
-                yield from self._emit(session, reason, due, None)
-        del self.sessions[: bisect_right(self.sessions, watermark + 1 - self.lateness_ms, key=_END)]
-
-    def fate(self, arrival: Session) -> str:
-        """Whether ``arrival`` is kept in its own right, saved by a session it touches, or dropped."""
-        if arrival.end - 1 + self.lateness_ms > self.watermark:
-            return KEPT
-        return SAVED if self.sessions and self.sessions[0].start <= arrival.end else DROPPED
-
-    def add(self, arrival: Session, seq: int | None = None) -> Iterator[tuple]:
-        """Merge an ``arrival`` that is not dropped with the sessions that it overlaps or touches."""
-        first = bisect_left(self.sessions, arrival.start, key=_END)
-        last = bisect_right(self.sessions, arrival.end, first, key=_START)
-        session, *others = *self.sessions[first:last], arrival
+                self._emit(session, reason, due, None)
+        del sessions[: bisect_right(sessions, watermark + 1 - self.lateness_ms, key=_END)]
+
+    def add(self, arrival: Session, seq: int | None = None) -> str:
+        """Merge ``arrival`` with the sessions that it overlaps or touches, and return its fate.
+
+        It is ``KEPT`` in its own right, ``SAVED`` by a session that it touches, or ``DROPPED``.
+        """
+        sessions = self.sessions
+        first = bisect_left(sessions, arrival.start, key=_END)
+        last = bisect_right(sessions, arrival.end, first, key=_START)
+        has_expired = arrival.end - 1 + self.lateness_ms <= self.watermark
+        if has_expired and first == last:
+            return DROPPED
+        session, *others = *sessions[first:last], arrival
         for other in others:
             session.absorb(other, self.combiners)
-        self.sessions[first:last] = [session]
+        sessions[first:last] = [session]
         if session.end - 1 <= self.watermark:
             session.markers = []
-            yield from self._emit(session, LATE, self.watermark, seq)
+            self._emit(session, LATE, self.watermark, seq)
+        return SAVED if has_expired else KEPT
 
-    @staticmethod
-    def _emit(session: Session, reason: str, due: int, seq: int | None) -> Iterator[tuple]:
+    def _emit(self, session: Session, reason: str, due: int, seq: int | None) -> None:
         now = [(session.start, session.end, session.n)]
         if session.standing != now:
             session.n_emissions += 1
-            yield reason, due, seq, *session.fields()
+            self.emissions.append((reason, due, seq, *session.fields(with_markers=False)))
             session.standing = now

@@ -116,16 +116,14 @@ class TriggeredSessions(WindowOperator):
         def follow(_: tuple, arrivals: Iterator[tuple]) -> Iterator[tuple]:
             tracker = SessionTracker(lateness_ms, combiners)
             for met, seq, *fields in arrivals:
-                if met > tracker.watermark:
-                    yield from tracker.advance(met)
-                arrival = Session(*fields)
-                fate = tracker.fate(arrival)
-                if with_fates and seq is not None and arrival.start <= met:
-                    yield fate, met, seq, *arrival.fields()
-                if fate != DROPPED:
-                    yield from tracker.add(arrival, seq)
-            if until > tracker.watermark:
-                yield from tracker.advance(until)
+                tracker.advance(met)
+                fate = tracker.add(Session(*fields), seq)
+                if with_fates and seq is not None and fields[0] <= met:
+                    yield fate, met, seq, *Session(*fields).fields()
+                while tracker.emissions:
+                    yield tracker.emissions.pop()
+            tracker.advance(until)
+            yield from tracker.emissions
             for session in tracker.sessions:
                 yield HELD, None, None, *session.fields()
 
@@ -169,16 +167,17 @@ class TriggeredSessions(WindowOperator):
             (F.max(time) + self.gap_ms).alias("end_ms"),
             *measured(with_count(self.measures)),
         )
-        markers = F.when(F.col("due_ms").isNotNull(), F.array(F.struct("due_ms", "n")))
+        markers = F.when(F.isnotnull("due_ms"), F.array(F.struct("due_ms", "n")))
+        # Lists are empty rather than null: Spark writes runs of null lists to Arrow very slowly.
         return folded.select(
             *self.keys,
             "met_ms",
             F.col("_seq").alias("seq"),
             "start_ms",
             "end_ms",
-            markers.alias("markers"),
-            F.lit(None).cast(SESSION_FIELDS["n_emissions"]).alias("n_emissions"),
-            F.lit(None).cast(SESSION_FIELDS["standing"]).alias("standing"),
+            markers.otherwise(F.array()).alias("markers"),
+            F.lit(0).cast(SESSION_FIELDS["n_emissions"]).alias("n_emissions"),
+            F.array().cast(SESSION_FIELDS["standing"]).alias("standing"),
             *with_count(self.measures),
         )
 

@@ -11,6 +11,7 @@ from slackwater.operators.triggered_sessions import TriggeredSessions, as_change
 from slackwater.operators.triggers import Trigger
 from slackwater.operators.watermarks import Declared, Periodic
 from slackwater.plans.live_sessions import SESSION
+from slackwater.session import shuffle_partitions
 from slackwater.sources.feeds import timed_events, timed_records
 from slackwater.sources.tables import ARRIVAL_LOG, EVENTS
 from slackwater.streaming.job import StreamJob
@@ -18,6 +19,8 @@ from slackwater.streaming.run import Run
 from slackwater.streaming.state_store import early_sessions_in_state_store
 from slackwater.streaming.triggered import TriggeredStream, columns
 
+SHARDS_PER_PARTITION = 8
+
 
 def marked_sessions(measures: Measures | None = None, lateness_ms: int = 0) -> TriggeredSessions:
     """The record feed's keyed sessions, in which ``is_last`` asks for an early result."""
@@ -100,9 +103,14 @@ def early_sessions_batch_watermark(
 
     def define(run: Run) -> DataStreamWriter:
         records = run.until_end(timed_records(run.stream()))
-        marker = F.col("is_last")
-        return run.publish(
-            early_sessions_in_state_store(records, KEY_GAP_MS, ["rec_key"], marker, delay_ms)
+        emissions = early_sessions_in_state_store(
+            records,
+            KEY_GAP_MS,
+            ["rec_key"],
+            marker=F.col("is_last"),
+            delay_ms=delay_ms,
+            shards=SHARDS_PER_PARTITION * shuffle_partitions(spark),
         )
+        return run.publish(emissions)
 
     return StreamJob(ARRIVAL_LOG, define).replay(spark, data_dir, deliveries=deliveries)

@@ -1,13 +1,21 @@
-"""The Spark session of the command-line entry points."""
+"""The Spark session and what the library reads from its settings."""
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression takes longer than a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str) -> SparkSession:
     """Return the running session or start one; cluster settings come from ``spark-submit``."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How widely the session spreads its work. Ranges, shards and deliveries scale with it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

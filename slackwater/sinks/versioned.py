@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slackwater.sinks.folders import Folder
 
@@ -42,7 +43,7 @@ class VersionedTable:
             if partitions is None or part in partitions
         ]
         if not paths:
-            return self.folder.spark.createDataFrame([], self.schema)
+            return self.folder.spark.range(0).select().to(StructType.fromDDL(self.schema))
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, version: int, partitions: Collection[int] = ()) -> None:

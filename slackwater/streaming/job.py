@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slackwater.functions.event_time import NO_WATERMARK
 from slackwater.operators.ordered import Ranges
+from slackwater.session import shuffle_partitions
 from slackwater.sinks.append import FolderSink
 from slackwater.sinks.folders import Folder, scratch_folder, temporary_folder
 from slackwater.sources.tables import Table
@@ -79,9 +80,8 @@ class StreamJob:
         land one at a time, and the job stops and resumes from its checkpoint in between.
         """
         spark, schema = stored.spark, self.table.schema
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        needed = math.ceil(stored.size() / (partitions * DELIVERY_BYTES_PER_PARTITION))
-        deliveries = max(deliveries, needed)
+        delivery_bytes = shuffle_partitions(spark) * DELIVERY_BYTES_PER_PARTITION
+        deliveries = max(deliveries, math.ceil(stored.size() / delivery_bytes))
         with temporary_folder(spark, "replay") as work:
             if deliveries == 1:
                 self.drain(Run(stored, schema, work / "checkpoint", output, quarantine), finish)

@@ -1,10 +1,11 @@
 """Early-result sessions on Spark's own watermark, timers and state store.
 
-This suits a live feed with many keys and neither declared watermarks nor an arrival order: a batch
-only touches the keys that have new records or a timer due. The watermark trails the newest record
-and moves between micro-batches, so the results depend on where batches are cut.
+This suits a live feed with many keys and neither declared watermarks nor an arrival order, and it
+takes a single shuffle per batch. The watermark trails the newest record and moves between
+micro-batches, so the results depend on where batches are cut.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -12,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from slackwater.functions.event_time import END_OF_TIME, NO_WATERMARK, period_of
-from slackwater.operators.session_tracker import DROPPED, SESSION_FIELDS, Session, SessionTracker
+from slackwater.operators.session_tracker import SESSION_FIELDS, Session, SessionTracker
 from slackwater.operators.sessions import check_gap
 from slackwater.streaming.run import END_OF_INPUT
 
@@ -25,116 +25,137 @@ from slackwater.streaming.run import END_OF_INPUT
 HORIZON_MS = 4_500_000_000_000
 END_OF_INPUT_CLOCK_MS = 9_200_000_000_000
 
+CELL_SCHEMA = "key string, is_marker boolean, cell bigint, start_ms bigint, last_ms bigint, n bigint"
 EMISSION_SCHEMA = (
-    "start_ms bigint, end_ms bigint, n bigint, n_new bigint, reason string, watermark_ms bigint"
+    "key string, start_ms bigint, end_ms bigint, n bigint, n_new bigint, reason string, "
+    "watermark_ms bigint"
 )
-STATE_SCHEMA = "watermark bigint, sessions array<struct<{}>>".format(
+STATE_SCHEMA = "watermark bigint, sessions array<struct<key: string, {}>>".format(
     ", ".join(f"{name}: {data_type}" for name, data_type in SESSION_FIELDS.items())
 )
 
+Trackers = dict[str, SessionTracker]
+
 
 def early_sessions_in_state_store(
-    feed: DataFrame, gap_ms: int, keys: Sequence[str], marker: Column, delay_ms: int = 0
+    feed: DataFrame,
+    gap_ms: int,
+    keys: Sequence[str],
+    *,
+    marker: Column,
+    shards: int,
+    delay_ms: int = 0,
 ) -> DataFrame:
-    """Emit the sessions of a stream from ``Run.until_end`` early on a marker, and again if grown.
-
-    The rules are those of ``TriggeredSessions``. After each batch the watermark becomes the newest
-    time minus ``delay_ms`` minus 1. Within a batch records count as arriving newest first, which
-    saves as many late ones as possible. Rows have ``keys`` and the ``EMISSION_SCHEMA``.
+    """Emit sessions early when the watermark reaches a marker, and again only if they have grown.
+
+    The rules are those of ``TriggeredSessions``. Within a batch, records count as arriving newest
+    first, which saves as many late ones as possible. Rows have ``keys``, ``start_ms``, ``end_ms``,
+    ``n``, ``n_new``, ``reason`` and ``watermark_ms``.
+
+    Args:
+        feed: A stream from ``Run.until_end``.
+        gap_ms: The session gap.
+        keys: The session keys.
+        marker: Whether a record asks for an early result.
+        shards: Keys share this many state entries, since a call into Python per key would cost far
+            more than the key's work. Use several per core, and keep the number for a checkpoint.
+        delay_ms: After each batch, times more than this before the newest count as past.
     """
     check_gap(gap_ms)
-    schema = StructType(
-        feed.select(*keys).schema.fields + StructType.fromDDL(EMISSION_SCHEMA).fields
-    )
 
-    def update(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        tracker = _restore(state)
-        watermark = _real_watermark(state.getCurrentWatermarkMs())
-        emissions = list(tracker.advance(watermark)) if watermark > tracker.watermark else []
-        for arrival in sorted(_arrivals(chunks, gap_ms), key=lambda found: -found.end):
-            if tracker.fate(arrival) != DROPPED:
-                emissions += tracker.add(arrival)
-        _store(tracker, state)
-        if emissions:
-            shown = None if watermark == END_OF_TIME else watermark
-            yield pd.DataFrame(
-                [
-                    (*key, start, end, n, n - sum(part[2] for part in standing), reason, shown)
-                    for reason, _, _, start, end, n, _, _, standing in emissions
-                ],
-                columns=schema.names,
-                dtype=object,
-            )
-
-    cells = _fold(feed, gap_ms, keys, marker)
+    def update(_: tuple, cells: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        watermark = _watermark(state)
+        trackers = _restore(state)
+        for key, arrival in _newest_first(cells, gap_ms):
+            trackers[key].advance(watermark)
+            trackers[key].add(arrival)
+        for tracker in trackers.values():
+            tracker.advance(watermark)
+        _store(trackers, watermark, state)
+        if rows := list(_emissions(trackers, watermark)):
+            yield pd.DataFrame(rows, dtype=object)
+
     bounded = F.least(F.greatest("last_ms", F.lit(0)), F.lit(HORIZON_MS))
-    clock = F.when(F.col(END_OF_INPUT), END_OF_INPUT_CLOCK_MS).otherwise(bounded + HORIZON_MS)
-    return (
-        cells.withColumn("clock", F.timestamp_millis(clock))
+    clock = F.when(F.isnull("key"), END_OF_INPUT_CLOCK_MS).otherwise(bounded + HORIZON_MS)
+    emissions = (
+        _fold(feed, gap_ms, keys, marker)
+        .withColumn("clock", F.timestamp_millis(clock))
         .withWatermark("clock", f"{HORIZON_MS + delay_ms + 1} milliseconds")
-        .groupBy(*keys)
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+        .groupBy("shard")
         .applyInPandasWithState(
-            update, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+            update, EMISSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
+    keyed = emissions.withColumn("key", F.from_json("key", feed.select(*keys).schema))
+    return keyed.select("key.*", *emissions.columns[1:])
 
 
 def _fold(feed: DataFrame, gap_ms: int, keys: Sequence[str], marker: Column) -> DataFrame:
     """Fold records that share a gap-wide cell before the shuffle, which thins out a hot key.
 
     A streaming aggregate would hold its rows back until the watermark passes them, so the folding
-    is done on each Arrow batch instead.
+    is done on each Arrow batch instead. No number is left null, as pandas would round its column:
+    keys travel as JSON, and the end of input is the cell without a key.
     """
-    # Times stay free of nulls, which pandas would turn into imprecise floats.
     time = F.coalesce("ts_ms", F.lit(0))
     is_marker = F.coalesce(marker, F.lit(False))
-    cell = F.when(is_marker, time).otherwise(period_of(time, gap_ms + 1))
-    rows = feed.withColumns({"ts_ms": time, "is_marker": is_marker, "cell": cell})
-    groups = [*keys, END_OF_INPUT, "is_marker", "cell"]
-    extent = StructType.fromDDL("start_ms bigint, last_ms bigint, n bigint")
-    schema = StructType(rows.select(*groups).schema.fields + extent.fields)
+    rows = feed.select(
+        F.when(~F.col(END_OF_INPUT), F.to_json(F.struct(*keys))).alias("key"),
+        is_marker.alias("is_marker"),
+        F.when(is_marker, time).otherwise(period_of(time, gap_ms + 1)).alias("cell"),
+        time.alias("time"),
+    )
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = ["key", "is_marker", "cell"]
         for batch in batches:
-            grouped = pa.table(batch).group_by(groups, use_threads=False)
-            cells = grouped.aggregate([("ts_ms", "min"), ("ts_ms", "max"), ("ts_ms", "count")])
-            yield from cells.rename_columns(schema.names).to_batches()
+            grouped = pa.table(batch).group_by(cell, use_threads=False)
+            cells = grouped.aggregate([("time", "min"), ("time", "max"), ("time", "count")])
+            yield from cells.rename_columns([*cell, "start_ms", "last_ms", "n"]).to_batches()
 
-    return rows.select(*groups, "ts_ms").mapInArrow(fold, schema)
+    return rows.mapInArrow(fold, CELL_SCHEMA)
 
 
-def _arrivals(chunks: Iterable[pd.DataFrame], gap_ms: int) -> Iterator[Session]:
-    names = "start_ms", "last_ms", "n", "is_marker", END_OF_INPUT
-    for chunk in chunks:
-        for start, last, n, is_marker, is_end in zip(*(chunk[name].tolist() for name in names)):
-            if not is_end:
-                yield Session(start, last + gap_ms, n, 0, [(start, n)] if is_marker else [], [])
+def _newest_first(chunks: Iterable[pd.DataFrame], gap_ms: int) -> Iterator[tuple[str, Session]]:
+    cells = pd.concat(chunks).dropna(subset="key").sort_values("last_ms", ascending=False)
+    names = "key", "start_ms", "last_ms", "n", "is_marker"
+    for key, start, last, n, is_marker in zip(*(cells[name].tolist() for name in names)):
+        yield key, Session(start, last + gap_ms, n, 0, [(start, n)] if is_marker else [], [])
 
 
-def _real_watermark(spark_watermark: int) -> int:
-    if spark_watermark == 0:
+def _watermark(state: GroupState) -> int:
+    current = state.getCurrentWatermarkMs()
+    if current == 0:
         return NO_WATERMARK
-    return END_OF_TIME if spark_watermark > HORIZON_MS else spark_watermark
+    return END_OF_TIME if current > HORIZON_MS else current
 
 
-def _restore(state: GroupState) -> SessionTracker:
-    tracker = SessionTracker()
-    if state.exists:
-        tracker.watermark, stored = state.get
-        tracker.sessions = [
-            Session(*counts, list(map(tuple, markers)), list(map(tuple, standing)))
-            for *counts, markers, standing in stored
-        ]
-    return tracker
+def _restore(state: GroupState) -> Trackers:
+    trackers = defaultdict(SessionTracker)
+    watermark, sessions = state.get if state.exists else (NO_WATERMARK, [])
+    for key, *counts, markers, standing in sessions:
+        trackers[key].watermark = watermark
+        trackers[key].sessions.append(Session(*counts, list(markers), list(standing)))
+    return trackers
 
 
-def _store(tracker: SessionTracker, state: GroupState) -> None:
+def _store(trackers: Trackers, watermark: int, state: GroupState) -> None:
     """Keep only open sessions, and set a timer for the first watermark that concerns one."""
-    if not tracker.sessions:
+    held = [(key, session) for key, tracker in trackers.items() for session in tracker.sessions]
+    if not held:
         state.remove()
         return
-    state.update((tracker.watermark, [session.fields() for session in tracker.sessions]))
-    first = tracker.sessions[0]
-    due = min(first.markers[0][0] if first.markers else first.end - 1, HORIZON_MS)
+    state.update((watermark, [(key, *session.fields()) for key, session in held]))
+    due = min(session.markers[0][0] if session.markers else session.end - 1 for _, session in held)
     # A timer fires once the watermark is past it, and cannot be set behind the watermark.
-    state.setTimeoutTimestamp(max(due - 1, state.getCurrentWatermarkMs(), 1))
+    state.setTimeoutTimestamp(max(min(due, HORIZON_MS) - 1, state.getCurrentWatermarkMs(), 1))
+
+
+def _emissions(trackers: Trackers, watermark: int) -> Iterator[tuple]:
+    shown = None if watermark == END_OF_TIME else watermark
+    for key, tracker in trackers.items():
+        for reason, _, _, *fields in tracker.emissions:
+            session = Session(*fields)
+            n_new = session.n - sum(n for _, _, n in session.standing)
+            yield key, session.start, session.end, session.n, n_new, reason, shown

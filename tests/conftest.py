@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from slackwater.session import SETTINGS
 from tests.datasets import Dataset, awkward_tables
 
 
@@ -11,9 +12,9 @@ from tests.datasets import Dataset, awkward_tables
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # No result may depend on the time zone, so the tests run in an unusual one.
