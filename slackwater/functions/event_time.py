@@ -1,5 +1,6 @@
 """Arithmetic on event time, which is a ``bigint`` of epoch milliseconds and can be negative."""
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +14,15 @@ NO_WATERMARK = -(2**63)
 END_OF_TIME = 2**63 - 1
 
 
+def duration_ms(text: str) -> int:
+    """A duration such as ``3 seconds``, ``6h`` or ``5ms`` in milliseconds, the default unit."""
+    duration = pd.Timedelta(f"{text}ms" if text.isdigit() else text)
+    whole, rest = divmod(duration, pd.Timedelta(milliseconds=1))
+    if rest or whole < 0:
+        raise ValueError(f"{text!r} is not a whole number of milliseconds")
+    return whole
+
+
 def floor_to(time: Column, step_ms: int) -> Column:
     """The greatest multiple of ``step_ms`` at or before ``time``; null if no bigint can hold it."""
     return F.try_subtract(time, F.pmod(time, F.lit(step_ms)))

@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from slackwater.functions.measures import Measure, in_order, members
 
 # The formats of a record, a marker record and a window in published lines.
-RECORD_FORMAT = "MyRecord(%s,%s)"
-MARKER_FORMAT = "MyRecord(%s,%s,last=true)"
-WINDOW_FORMAT = "TimeWindow{start=%s, end=%s}"
+RECORD_FORMAT = "MyRecord({},{})"
+MARKER_FORMAT = "MyRecord({},{},last=true)"
+WINDOW_FORMAT = "TimeWindow{start={}, end={}}"
 
 
 def record_label(value: Column, time: Column, is_marker: Column) -> Column:
     """A record as text; a null value shows as empty and a null flag as no marker."""
-    layout = F.when(is_marker, MARKER_FORMAT).otherwise(RECORD_FORMAT)
-    return F.printf(layout, F.coalesce(value, F.lit("")), time)
+    shown = F.coalesce(value, F.lit(""))
+    marker, plain = (_fill(layout, shown, time) for layout in (MARKER_FORMAT, RECORD_FORMAT))
+    return F.when(is_marker, marker).otherwise(plain)
 
 
 def window_label(start: Column, end: Column) -> Column:
     """A window's bounds as text."""
-    return F.format_string(WINDOW_FORMAT, start, end)
+    return _fill(WINDOW_FORMAT, start, end)
 
 
 def record_labels() -> dict[str, Measure]:
@@ -39,3 +40,9 @@ def window_lines(
         F.array_join(in_order("labels", "label"), separator),
     )
     return windows.select("start_ms", "end_ms", "n", line.alias("line"))
+
+
+def _fill(layout: str, first: Column, second: Column) -> Column:
+    """Fill the two ``{}`` of a format; concatenating is several times faster than ``printf``."""
+    head, middle, tail = map(F.lit, layout.split("{}"))
+    return F.concat(head, first, middle, second, tail)

@@ -22,20 +22,20 @@ class Measure:
         value: What a single record contributes.
         aggregate: The Spark aggregate that merges a column of contributions.
         combine: The same merge for two non-null Python values; it may reuse the first.
-        finish: Turns the aggregate's result back into the type of a contribution.
+        is_list: Whether contributions are arrays that the aggregate collects.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Any, Any], Any]
-    finish: Callable[[Column], Column] | None = None
+    is_list: bool = False
 
     def merge(self, parts: Column, over: WindowSpec | None = None) -> Column:
         """Merge ``parts`` within a group, or within the frame ``over``."""
         merged = self.aggregate(parts)
         if over is not None:
             merged = merged.over(over)
-        return self.finish(merged) if self.finish else merged
+        return F.flatten(merged) if self.is_list else merged
 
 
 Measures = Mapping[str, Measure]
@@ -63,7 +63,7 @@ def maximum(value: Column | str) -> Measure:
 
 def members(*fields: Column | str) -> Measure:
     """An unordered array with one struct of ``fields`` per record; see ``in_order``."""
-    return Measure(F.array(F.struct(*fields)), F.collect_list, operator.iadd, F.flatten)
+    return Measure(F.array(F.struct(*fields)), F.collect_list, operator.iadd, is_list=True)
 
 
 def in_order(collected: Column | str, field: str) -> Column:
@@ -76,6 +76,11 @@ def with_count(measures: Measures | None) -> dict[str, Measure]:
     return {"n": total(F.lit(1).cast("bigint")), **(measures or {})}
 
 
+def can_shrink(measures: Measures) -> bool:
+    """Whether merging before a shuffle saves anything, which it cannot if members are listed."""
+    return not any(measure.is_list for measure in measures.values())
+
+
 def contributions(measures: Measures) -> list[Column]:
     """One column per measure with a single record's contribution."""
     return [measure.value.alias(name) for name, measure in measures.items()]

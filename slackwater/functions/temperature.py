@@ -24,7 +24,7 @@ def temperature_total() -> dict[str, Measure]:
 
 
 def finite_temperatures() -> dict[str, Measure]:
-    """``temperature_total`` for readings that may be faulty, with the count ``n_temps`` of others."""
+    """``temperature_total`` over the finite values only, with their count ``n_temps``."""
     temp = F.col("temp_f")
     return {"n_temps": count_where(is_finite(temp)), "sum_temp_f": total(finite(temp))}
 

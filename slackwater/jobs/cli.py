@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from slackwater.functions.event_time import duration_ms
 from slackwater.session import build_session
 from slackwater.sinks.folders import Folder
 from slackwater.streaming.job import StreamJob
@@ -35,6 +36,17 @@ class JobParser(ArgumentParser):
         if validates:
             self.add_argument("--quarantine", required=True, help="folder for rejected input")
 
+    def add_duration(self, name: str, default_ms: int | None, meaning: str) -> None:
+        """Add ``--<name>``, which takes ``3 seconds`` or ``5ms`` and is stored as ``<name>_ms``."""
+        self.add_argument(
+            f"--{name}",
+            dest=f"{name}_ms",
+            type=duration_ms,
+            default=default_ms,
+            metavar="DURATION",
+            help=meaning if default_ms is None else f"{meaning} (default {default_ms}ms)",
+        )
+
     def parse(self, argv: Sequence[str] | None) -> Namespace:
         """Parse ``argv``, or the process's arguments."""
         args = self.parse_args(argv)
@@ -55,6 +67,6 @@ def launch(job: StreamJob, args: Namespace) -> None:
         return
     run = Run(source, job.table.schema, checkpoint, output, quarantine)
     if args.mode == "follow":
-        job.start(run).awaitTermination()
+        job.follow(run).awaitTermination()
     else:
         job.drain(run, finish=args.mode == "finish")

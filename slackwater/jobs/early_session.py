@@ -1,4 +1,4 @@
-"""List a whole-feed session early when the watermark reaches a marker, and again if it has grown."""
+"""List a whole-feed session early when the watermark reaches a marker, and again if it grew."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = JobParser(__doc__)
     parser.add_argument("--marker", default="is_last", help="SQL condition that marks a record")
-    parser.add_argument("--gap-ms", type=int, default=KEY_GAP_MS)
+    parser.add_duration("gap", KEY_GAP_MS, "the pause that ends a session")
     args = parser.parse(argv)
     launch(build(args.marker, args.gap_ms), args)
 

@@ -16,6 +16,8 @@ from slackwater.streaming.job import StreamJob
 from slackwater.streaming.run import Run
 from slackwater.streaming.triggered import TriggeredStream, columns
 
+EMISSION = ["start_ms", "end_ms", "n", "n_new", "reason", "watermark_ms"]
+
 
 def build(
     keys: Sequence[str] = ("rec_key",), gap_ms: int = KEY_GAP_MS, marker: str = "is_last"
@@ -24,7 +26,7 @@ def build(
 
     ``marker`` is a SQL condition on a record that says whether it asks for an early result.
     """
-    present = columns(*keys, "start_ms", "end_ms", "n", "n_new", "reason", "watermark_ms")
+    present = columns(*keys, *EMISSION)
 
     def define(run: Run) -> DataStreamWriter:
         sessions = TriggeredSessions(gap_ms, keys, trigger=Trigger(marker=F.expr(marker)))
@@ -42,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = JobParser(__doc__)
     parser.add_argument("--keys", nargs="+", default=["rec_key"], help="the key columns")
-    parser.add_argument("--gap-ms", type=int, default=KEY_GAP_MS)
+    parser.add_duration("gap", KEY_GAP_MS, "the pause that ends a session")
     parser.add_argument("--marker", default="is_last", help="SQL condition that marks a record")
     args = parser.parse(argv)
     launch(build(args.keys, args.gap_ms, args.marker), args)

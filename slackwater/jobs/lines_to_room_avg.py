@@ -50,8 +50,8 @@ def raw_lines_to_room_avg(spark: SparkSession, data_dir: str, deliveries: int =
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = JobParser(__doc__, validates=True)
-    parser.add_argument("--window-ms", type=int, default=ROOM_WINDOW_MS)
-    parser.add_argument("--delay-ms", type=int, help="by default windows wait for the end of input")
+    parser.add_duration("window", ROOM_WINDOW_MS, "the size of a window")
+    parser.add_duration("delay", None, "how long to wait for stragglers (default: until the end)")
     args = parser.parse(argv)
     launch(build(args.window_ms, args.delay_ms), args)
 

@@ -1,0 +1,46 @@
+"""Report each key's sessions early on a live feed without watermarks or an arrival order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from slackwater.defaults import KEY_GAP_MS
+from slackwater.jobs.cli import JobParser, launch
+from slackwater.sources.feeds import timed_records
+from slackwater.sources.tables import ARRIVAL_LOG
+from slackwater.streaming.job import StreamJob
+from slackwater.streaming.run import Run
+from slackwater.streaming.state_store import early_sessions_in_state_store
+
+SHARDS = 64
+
+
+def build(
+    gap_ms: int = KEY_GAP_MS, marker: str = "is_last", delay_ms: int = 0, shards: int = SHARDS
+) -> StreamJob:
+    """The low-latency job on Spark's state store, meant for small and frequent micro-batches."""
+
+    def define(run: Run) -> DataStreamWriter:
+        records = run.until_end(timed_records(run.stream()))
+        emissions = early_sessions_in_state_store(
+            records, gap_ms, ["rec_key"], marker=F.expr(marker), shards=shards, delay_ms=delay_ms
+        )
+        return run.publish(emissions)
+
+    return StreamJob(ARRIVAL_LOG, define)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job from the command line."""
+    parser = JobParser(__doc__)
+    parser.add_duration("gap", KEY_GAP_MS, "the pause that ends a session")
+    parser.add_argument("--marker", default="is_last", help="SQL condition that marks a record")
+    parser.add_duration("delay", 0, "how long to wait for stragglers")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="use several per core")
+    args = parser.parse(argv)
+    launch(build(args.gap_ms, args.marker, args.delay_ms, args.shards), args)
+
+
+if __name__ == "__main__":
+    main()

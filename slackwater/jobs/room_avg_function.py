@@ -54,8 +54,8 @@ def room_avg_function_job(spark: SparkSession, data_dir: str, deliveries: int =
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = JobParser(__doc__)
-    parser.add_argument("--window-ms", type=int, default=ROOM_WINDOW_MS)
-    parser.add_argument("--delay-ms", type=int, default=0, help="how long to wait for stragglers")
+    parser.add_duration("window", ROOM_WINDOW_MS, "the size of a window")
+    parser.add_duration("delay", 0, "how long to wait for stragglers")
     args = parser.parse(argv)
     launch(build(window_ms=args.window_ms, delay_ms=args.delay_ms), args)
 

@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--sql", default=AVERAGE_BY_ROOM, help="a query over sensorData(location, tempF, rowtime)"
     )
-    parser.add_argument("--delay-ms", type=int, default=0, help="how long to wait for stragglers")
+    parser.add_duration("delay", 0, "how long to wait for stragglers")
     args = parser.parse(argv)
     launch(build(args.sql, args.delay_ms), args)
 

@@ -36,7 +36,7 @@ def session_bridge_job(spark: SparkSession, data_dir: str, deliveries: int = 1)
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = JobParser(__doc__)
-    parser.add_argument("--gap-ms", type=int, default=FEED_GAP_MS)
+    parser.add_duration("gap", FEED_GAP_MS, "the pause that ends a session")
     args = parser.parse(argv)
     launch(build(args.gap_ms), args)
 

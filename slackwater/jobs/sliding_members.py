@@ -41,8 +41,8 @@ def sliding_members_job(spark: SparkSession, data_dir: str, deliveries: int = 1)
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = JobParser(__doc__)
-    parser.add_argument("--size-ms", type=int, default=FEED_WINDOW_MS)
-    parser.add_argument("--slide-ms", type=int, default=FEED_SLIDE_MS)
+    parser.add_duration("size", FEED_WINDOW_MS, "the size of a window")
+    parser.add_duration("slide", FEED_SLIDE_MS, "the step between windows")
     args = parser.parse(argv)
     launch(build(args.size_ms, args.slide_ms), args)
 

@@ -15,6 +15,9 @@ ROWS_PER_BATCH = 10_000
 
 Scan = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
 
+_KEY = itemgetter(0)
+_ROW = itemgetter(1)
+
 
 def scan_groups(
     rows: DataFrame,
@@ -23,12 +26,15 @@ def scan_groups(
     columns: Sequence[str],
     scan: Scan,
     schema: StructType | str,
+    *,
+    is_spread: bool = False,
 ) -> DataFrame:
     """Call ``scan(key, rows)`` on each group and return its ``keys`` with every tuple it yields.
 
     Spark shuffles and sorts the rows, which then stream through ``scan`` as tuples of ``columns``.
     Unlike ``applyInPandas``, this never holds a group in memory and costs next to nothing per
     group, which matters when most groups have a handful of rows. Structs appear as tuples.
+    ``is_spread`` skips the shuffle for rows whose groups ``spread`` has already brought together.
     """
     yielded = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     result = StructType(rows.select(*keys).schema.fields + yielded.fields).toNullable()
@@ -40,19 +46,20 @@ def scan_groups(
         return zip(zip(*values[:n_keys]), zip(*values[n_keys:]))
 
     def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(chain.from_iterable(map(keyed_rows, batches)), key=itemgetter(0))
-        found = ((*key, *row) for key, group in groups for row in scan(key, map(itemgetter(1), group)))
+        groups = groupby(chain.from_iterable(map(keyed_rows, batches)), key=_KEY)
+        found = ((*key, *row) for key, group in groups for row in scan(key, map(_ROW, group)))
         while chunk := list(islice(found, ROWS_PER_BATCH)):
-            arrays = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
+            arrays = list(map(pa.array, zip(*chunk), arrow_schema.types))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    # A fixed number of partitions, as coalescing them by bytes would ignore the cost of Python.
-    return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-        .sortWithinPartitions(*keys, *order)
-        .select(*keys, *columns)
-        .mapInArrow(scan_partition, result)
-    )
+    grouped = rows if is_spread else spread(rows, keys)
+    in_order = grouped.sortWithinPartitions(*keys, *order).select(*keys, *columns)
+    return in_order.mapInArrow(scan_partition, result)
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle to a fixed number of partitions; merging them by size would ignore Python's cost."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def to_values(array: pa.Array) -> list:

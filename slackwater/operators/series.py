@@ -30,7 +30,7 @@ def fill_gaps(series: DataFrame, keys: Sequence[str], step_ms: int, max_missing:
 def smooth(
     series: DataFrame, keys: Sequence[str], value: str, weight: float, name: str
 ) -> DataFrame:
-    """The exponentially smoothed ``value`` as ``name``, beside ``keys``, ``start_ms`` and ``value``.
+    """``keys``, ``start_ms``, ``value`` and, as ``name``, the exponentially smoothed value.
 
     Each window counts with ``weight`` and the smoothed value before it with the rest. Empty windows
     neither decay nor reset it.

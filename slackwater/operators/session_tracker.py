@@ -8,29 +8,20 @@ from operator import attrgetter
 from slackwater.functions.event_time import NO_WATERMARK
 from slackwater.operators.triggers import EARLY, LATE, ON_TIME
 
-# Besides the three reasons to emit, a tracker reports these events.
-HELD = "held"
-KEPT = "kept"
-SAVED = "saved"
-DROPPED = "dropped"
-
 # How a session is stored and reported, ahead of its measures. ``markers`` are the pending ones;
 # ``standing`` lists the emissions that no later one has replaced yet.
-SESSION_FIELDS = {
-    "start_ms": "bigint",
-    "end_ms": "bigint",
-    "n": "bigint",
-    "n_emissions": "bigint",
-    "markers": "array<struct<due_ms: bigint, n: bigint>>",
-    "standing": "array<struct<start_ms: bigint, end_ms: bigint, n: bigint>>",
-}
+SESSION_SCHEMA = (
+    "start_ms bigint, end_ms bigint, n bigint, n_emissions bigint, "
+    "markers array<struct<due_ms bigint, n bigint>>, "
+    "standing array<struct<start_ms bigint, end_ms bigint, n bigint>>"
+)
 
 _START = attrgetter("start")
 _END = attrgetter("end")
 
 
 class Session:
-    """A session, or the records that are about to join one. The fields are ``SESSION_FIELDS``."""
+    """A session, or the records that are about to join one. The fields are ``SESSION_SCHEMA``."""
 
     __slots__ = ("start", "end", "n", "n_emissions", "markers", "standing", "values")
 
@@ -99,17 +90,13 @@ class SessionTracker:
                 self._emit(session, reason, due, None)
         del sessions[: bisect_right(sessions, watermark + 1 - self.lateness_ms, key=_END)]
 
-    def add(self, arrival: Session, seq: int | None = None) -> str:
-        """Merge ``arrival`` with the sessions that it overlaps or touches, and return its fate.
-
-        It is ``KEPT`` in its own right, ``SAVED`` by a session that it touches, or ``DROPPED``.
-        """
+    def add(self, arrival: Session, seq: int | None = None) -> bool:
+        """Merge ``arrival`` with the sessions it overlaps or touches; False if it is dropped."""
         sessions = self.sessions
         first = bisect_left(sessions, arrival.start, key=_END)
         last = bisect_right(sessions, arrival.end, first, key=_START)
-        has_expired = arrival.end - 1 + self.lateness_ms <= self.watermark
-        if has_expired and first == last:
-            return DROPPED
+        if first == last and arrival.end - 1 + self.lateness_ms <= self.watermark:
+            return False
         session, *others = *sessions[first:last], arrival
         for other in others:
             session.absorb(other, self.combiners)
@@ -117,7 +104,7 @@ class SessionTracker:
         if session.end - 1 <= self.watermark:
             session.markers = []
             self._emit(session, LATE, self.watermark, seq)
-        return SAVED if has_expired else KEPT
+        return True
 
     def _emit(self, session: Session, reason: str, due: int, seq: int | None) -> None:
         now = [(session.start, session.end, session.n)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import SECOND, floor_to, period_of
-from slackwater.functions.measures import Measures, measured, merged, total, with_count
+from slackwater.functions.measures import Measures, measured, merged, with_count
 
 SLAB_MS = 10 * SECOND
 
@@ -22,7 +22,9 @@ def sessionize(
 ) -> DataFrame:
     """One row per session: ``keys``, ``start_ms``, ``end_ms``, ``n`` and the measures."""
     check_gap(gap_ms)
-    return _sessionize_slabs(_with_slab(records), F.lit(gap_ms), keys, with_count(measures))
+    measures = with_count(measures)
+    fragments = _fragments(records, gap_ms, keys, measures)
+    return _stitch(fragments, _at_edge(gap_ms), keys, measures)
 
 
 def sessionize_for_gaps(
@@ -30,12 +32,38 @@ def sessionize_for_gaps(
 ) -> DataFrame:
     """``sessionize`` under each of several gaps, given as ``gap_ms``.
 
-    The rows are multiplied by the gaps only after they have been shuffled to their slabs.
+    Each slab is shuffled and sorted once. Only the instants that open a session are repeated for
+    a gap, and a session is read off the running totals at its opening and at the next.
     """
     check_gap(min(gaps_ms))
-    slabs = _with_slab(instants(records, keys)).repartition(*keys, "_slab")
-    tried = slabs.withColumn("gap_ms", F.explode(F.lit(list(gaps_ms)).cast("array<bigint>")))
-    return _sessionize_slabs(tried, F.col("gap_ms"), [*keys, "gap_ms"], {"n": total("n")})
+    so_far = Window.partitionBy("_slab", *keys).orderBy("ts_ms")
+    slab = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap = F.col("gap_ms")
+    openings = (
+        _with_slab(instants(records, keys))
+        .withColumns(
+            {
+                "_last_before": F.lag("ts_ms").over(so_far),
+                "_n_before": F.sum("n").over(so_far) - F.col("n"),
+                "_last_in_slab": F.max("ts_ms").over(slab),
+                "_n_in_slab": F.sum("n").over(slab),
+            }
+        )
+        .withColumn("gap_ms", F.explode(F.lit(list(gaps_ms)).cast("array<bigint>")))
+        .where(F.isnull("_last_before") | (F.col("ts_ms") - F.col("_last_before") > gap))
+    )
+    in_turn = Window.partitionBy("_slab", *keys, "gap_ms").orderBy("ts_ms")
+    last = F.coalesce(F.lead("_last_before").over(in_turn), "_last_in_slab")
+    n_up_to_last = F.coalesce(F.lead("_n_before").over(in_turn), "_n_in_slab")
+    fragments = openings.select(
+        *keys,
+        "gap_ms",
+        "_slab",
+        F.col("ts_ms").alias("start_ms"),
+        (last + gap).alias("end_ms"),
+        (n_up_to_last - F.col("_n_before")).alias("n"),
+    )
+    return _stitch(fragments, _at_edge(gap), [*keys, "gap_ms"], with_count(None))
 
 
 def instants(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -65,15 +93,12 @@ def tag_sessions(
 
     ``member_no`` is the record's place in the session, from 1, by ``ts_ms`` and then ``tiebreak``.
     """
-    check_gap(gap_ms)
-    # A struct compares null keys as equal and lets the join below reuse this partitioning.
-    slabs = _with_slab(records).withColumn("_group", F.struct(*keys, "_slab"))
-    in_slab = Window.partitionBy("_group").orderBy("ts_ms", *tiebreak)
-    continues = F.col("ts_ms") <= F.lag("ts_ms").over(in_slab) + gap_ms
-    opening = F.when(continues, None).otherwise(F.col("ts_ms"))
-    in_fragment = Window.partitionBy("_group", "start_ms").orderBy("ts_ms", *tiebreak)
+    # Unlike a null-safe join on the keys, one on their hash can reuse this partitioning.
+    slabs = _with_slab(records).withColumn("_hash", F.xxhash64("_slab", *keys)).repartition("_hash")
+    slab = ["_hash", "_slab", *keys]
+    in_fragment = Window.partitionBy(*slab, "start_ms").orderBy("ts_ms", *tiebreak)
     fragment = in_fragment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = slabs.withColumn("start_ms", F.max(opening).over(in_slab)).withColumns(
+    local = with_session_start(slabs, gap_ms, slab).withColumns(
         {
             "end_ms": F.max("ts_ms").over(fragment) + gap_ms,
             "n": F.count("*").over(fragment),
@@ -81,14 +106,23 @@ def tag_sessions(
         }
     )
 
-    stitched = F.try_element_at("_stitched", F.col("start_ms"))
-    return local.join(_stitched_fragments(records, gap_ms, keys), "_group", "left").select(
+    stitched = F.try_element_at("_stitched", F.struct(*keys, "start_ms"))
+    return local.join(_stitched_fragments(records, gap_ms, keys), "_hash", "left").select(
         *records.columns,
         *(F.coalesce(stitched[name], name).alias(name) for name in ("start_ms", "end_ms", "n")),
         (F.col("member_no") + F.coalesce(stitched["n_before"], F.lit(0))).alias("member_no"),
     )
 
 
+def with_session_start(records: DataFrame, gap_ms: int, groups: Sequence[str]) -> DataFrame:
+    """Add the ``start_ms`` of each record's session within a group, which one task sorts."""
+    check_gap(gap_ms)
+    by_time = Window.partitionBy(*groups).orderBy("ts_ms")
+    continues = F.col("ts_ms") <= F.lag("ts_ms").over(by_time) + gap_ms
+    opening = F.when(continues, None).otherwise(F.col("ts_ms"))
+    return records.withColumn("start_ms", F.max(opening).over(by_time))
+
+
 def check_gap(gap_ms: int) -> None:
     """Reject a gap under which a record would not lie in its own session."""
     if gap_ms <= 0:
@@ -99,30 +133,24 @@ def _with_slab(records: DataFrame) -> DataFrame:
     return records.withColumn("_slab", floor_to(F.col("ts_ms"), SLAB_MS))
 
 
-def _sessionize_slabs(
-    slabs: DataFrame, gap: Column, keys: Sequence[str], measures: Measures
+def _fragments(
+    records: DataFrame, gap_ms: int, keys: Sequence[str], measures: Measures
 ) -> DataFrame:
-    return _stitch(_fragments(slabs, gap, keys, measures), _at_edge(gap), keys, measures)
-
-
-def _fragments(slabs: DataFrame, gap: Column, keys: Sequence[str], measures: Measures) -> DataFrame:
     """The sessions within each slab. Times count from the slab's start, so none can overflow."""
-    session = F.session_window(
-        F.timestamp_millis(F.col("ts_ms") - F.col("_slab")),
-        F.make_interval(secs=gap.cast("decimal(15, 0)") / SECOND),
-    )
+    slabs = _with_slab(records)
+    offset = F.timestamp_millis(F.col("ts_ms") - F.col("_slab"))
     return (
-        slabs.groupBy(*keys, "_slab", session)
+        slabs.groupBy("_slab", *keys, F.session_window(offset, f"{gap_ms} milliseconds"))
         .agg(
             F.min("ts_ms").alias("start_ms"),
-            (F.max("ts_ms") + gap).alias("end_ms"),
+            (F.max("ts_ms") + gap_ms).alias("end_ms"),
             *measured(measures),
         )
         .drop("session_window")
     )
 
 
-def _at_edge(gap: Column) -> Column:
+def _at_edge(gap: Column | int) -> Column:
     """Whether a fragment could touch one of another slab."""
     slab = F.col("_slab")
     return (F.col("start_ms") - slab < gap) | (F.col("end_ms") - slab >= SLAB_MS)
@@ -156,9 +184,8 @@ def _merge_touching(spans: DataFrame, groups: Sequence[str], measures: Measures)
 
 
 def _stitched_fragments(records: DataFrame, gap_ms: int, keys: Sequence[str]) -> DataFrame:
-    """For each slab that shares a session with another, a map from fragment start to session."""
-    gap = F.lit(gap_ms)
-    edges = _fragments(_with_slab(records), gap, keys, with_count(None)).where(_at_edge(gap))
+    """For each slab that shares a session with another, a map from fragment to whole session."""
+    edges = _fragments(records, gap_ms, keys, with_count(None)).where(_at_edge(gap_ms))
     in_chain = Window.partitionBy(*keys, "_chain").orderBy("start_ms")
     chain = in_chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     session = F.struct(
@@ -167,10 +194,11 @@ def _stitched_fragments(records: DataFrame, gap_ms: int, keys: Sequence[str]) ->
         F.sum("n").over(chain).alias("n"),
         (F.sum("n").over(in_chain) - F.col("n")).alias("n_before"),
     )
+    entry = F.struct(F.struct(*keys, "start_ms"), "_session")
     return (
         _number_chains(edges, keys)
         .withColumn("_session", session)
         .where(F.col("_session.n") > F.col("n"))
-        .groupBy(F.struct(*keys, "_slab").alias("_group"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("start_ms", "_session"))).alias("_stitched"))
+        .groupBy(F.xxhash64("_slab", *keys).alias("_hash"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_stitched"))
     )

@@ -5,6 +5,7 @@ records of one unbroken run, so a key can be cut wherever it pauses and the stre
 by side.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +17,13 @@ from slackwater.operators.scan import scan_groups
 from slackwater.operators.sessions import check_gap, instants
 
 # A cut is tried every this many gaps. The number is prime, so that a key which is busy on every
-# round second or minute is still cut.
+# full second or minute is still cut.
 GAPS_PER_CUT = 251
 
-# 24 bytes each; a larger list of blocked cuts is joined by a shuffle.
+# 32 bytes each; a longer list of blocked cuts is joined by a shuffle.
 MAX_BROADCAST_BLOCKED_CUTS = 500_000
+# With more heavy keys than this, all keys are treated as heavy.
+MAX_LISTED_KEYS = 1_000
 
 
 def with_span(records: DataFrame, gap_ms: int) -> DataFrame:
@@ -28,30 +31,62 @@ def with_span(records: DataFrame, gap_ms: int) -> DataFrame:
     return records.withColumns({"start_ms": F.col("ts_ms"), "end_ms": F.col("ts_ms") + gap_ms})
 
 
-def with_stretch(
-    spans: DataFrame, gap_ms: int, keys: Sequence[str], coverage: DataFrame | None = None
-) -> DataFrame:
-    """Add ``stretch``, a number that is equal for a key's spans if a chain of spans joins them.
-
-    Only the few spans that lie across a cut are shuffled to find out which cuts are blocked.
+class Stretches:
+    """Where each key can be cut. Only the few spans that lie across a cut are shuffled to find out.
 
     Args:
-        spans: Rows with ``keys``, ``start_ms`` and ``end_ms``.
+        spans: The intervals that must not be cut, with ``keys``, ``start_ms`` and ``end_ms``.
         gap_ms: The session gap, which sets the distance between cuts.
         keys: The session keys.
-        coverage: Spans that cover the same time as ``spans`` and are cheaper to compute.
     """
-    slab_ms = gap_ms * GAPS_PER_CUT
-    blocked = _blocked_cuts(spans if coverage is None else coverage, slab_ms, keys)
-    small = fetch_if_small(blocked, MAX_BROADCAST_BLOCKED_CUTS)
-    if small is not None:
-        blocked = F.broadcast(spans.sparkSession.createDataFrame(small))
-    placed = spans.withColumns(
-        {"_key": _key_hash(keys), "_slab": period_of(F.col("start_ms"), slab_ms)}
-    )
-    return placed.join(blocked, ["_key", "_slab"], "left").select(
-        *spans.columns, F.coalesce("_first_slab", "_slab").alias("stretch")
-    )
+
+    def __init__(self, spans: DataFrame, gap_ms: int, keys: Sequence[str]):
+        check_gap(gap_ms)
+        self._slab_ms = gap_ms * GAPS_PER_CUT
+        # The hash gives the key a fixed width. A collision only blocks a cut that was possible.
+        self._key = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+        self._blocked = self._blocked_cuts(spans)
+        self._n_across = math.inf
+        small = fetch_if_small(self._blocked, MAX_BROADCAST_BLOCKED_CUTS)
+        if small is not None:
+            self._blocked = F.broadcast(spans.sparkSession.createDataFrame(small))
+            self._n_across = small["_across"].to_numpy().sum()
+
+    def number(self, rows: DataFrame, time: Column) -> DataFrame:
+        """Add ``stretch``, which a key's rows share if a chain of spans joins their ``time``."""
+        placed = rows.withColumns({"_key": self._key, "_slab": period_of(time, self._slab_ms)})
+        return placed.join(self._blocked, ["_key", "_slab"], "left").select(
+            *rows.columns, F.coalesce("_first_slab", "_slab").alias("stretch")
+        )
+
+    def heavy_keys(self, min_spans: int) -> Column | None:
+        """A filter that passes every key with a stretch of ``min_spans``; None if no key has one.
+
+        Sizes are estimated from the spans that lie across the stretch's cuts.
+        """
+        min_across = min_spans / GAPS_PER_CUT
+        if self._n_across < min_across:
+            return None
+        sizes = self._blocked.groupBy("_key", "_first_slab").agg(F.sum("_across").alias("_across"))
+        heavy = sizes.where(F.col("_across") >= min_across).select("_key").distinct()
+        listed = fetch_if_small(heavy, MAX_LISTED_KEYS)
+        if listed is None:
+            return F.lit(True)
+        return self._key.isin(listed["_key"].to_pylist()) if listed.num_rows else None
+
+    def _blocked_cuts(self, spans: DataFrame) -> DataFrame:
+        """The slabs that spans enter from the slab before, with the first slab of their stretch."""
+        first, last = (period_of(F.col(bound), self._slab_ms) for bound in ("start_ms", "end_ms"))
+        entered = (
+            spans.where(first < last)
+            .select(self._key.alias("_key"), F.explode(F.sequence(first + 1, last)).alias("_slab"))
+            .groupBy("_key", "_slab")
+            .agg(F.count("*").alias("_across"))
+        )
+        by_slab = Window.partitionBy("_key").orderBy("_slab")
+        before = F.col("_slab") - 1
+        opening = F.when(~F.lag("_slab").over(by_slab).eqNullSafe(before), before)
+        return entered.withColumn("_first_slab", F.max(opening).over(by_slab))
 
 
 def sessionize_with_max_length(
@@ -60,9 +95,9 @@ def sessionize_with_max_length(
     """Sessions that also end before the first record ``max_length_ms`` or more after their start.
 
     Returns ``keys``, the first and last event time as ``start_ms`` and ``last_ms``, ``n``, and
-    ``ended_by``: ``length`` if the next record is within the gap, else ``gap``.
+    ``ended_by``: ``length`` if the next record is within the gap, else ``gap``. Each cut depends on
+    the one before, so a stretch is scanned in order, at one row per millisecond at most.
     """
-    check_gap(gap_ms)
 
     def cut(_: tuple, times: Iterator[tuple]) -> Iterator[tuple]:
         start, size = next(times)
@@ -75,31 +110,12 @@ def sessionize_with_max_length(
             size += count
         yield start, last, size, "gap"
 
-    spans = with_span(instants(records, keys), gap_ms)
+    stretches = Stretches(with_span(records, gap_ms), gap_ms, keys)
     return scan_groups(
-        with_stretch(spans, gap_ms, keys, coverage=with_span(records, gap_ms)),
-        keys=[*keys, "stretch"],
+        stretches.number(instants(records, keys), F.col("ts_ms")),
+        keys=["stretch", *keys],
         order=["ts_ms"],
         columns=["ts_ms", "n"],
         scan=cut,
         schema="start_ms bigint, last_ms bigint, n bigint, ended_by string",
     ).drop("stretch")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    """A fixed-width stand-in for the key. A collision only blocks a cut that was possible."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-
-
-def _blocked_cuts(spans: DataFrame, slab_ms: int, keys: Sequence[str]) -> DataFrame:
-    """The slabs that a span enters from the slab before, with the first slab of their stretch."""
-    first, last = (period_of(F.col(bound), slab_ms) for bound in ("start_ms", "end_ms"))
-    entered = (
-        spans.where(first < last)
-        .select(_key_hash(keys).alias("_key"), F.explode(F.sequence(first + 1, last)).alias("_slab"))
-        .distinct()
-    )
-    by_slab = Window.partitionBy("_key").orderBy("_slab")
-    before = F.col("_slab") - 1
-    opening = F.when(~F.lag("_slab").over(by_slab).eqNullSafe(before), before)
-    return entered.withColumn("_first_slab", F.max(opening).over(by_slab))

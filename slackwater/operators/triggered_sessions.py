@@ -1,26 +1,21 @@
 """Sessions under a watermark, with early and late results."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slackwater.functions.event_time import END_OF_TIME, period_of
-from slackwater.functions.measures import Measures, measured, with_count
+from slackwater.functions.event_time import END_OF_TIME, later_by
+from slackwater.functions.measures import Measures, with_count
 from slackwater.operators.scan import scan_groups
-from slackwater.operators.session_tracker import (
-    DROPPED,
-    HELD,
-    KEPT,
-    SAVED,
-    SESSION_FIELDS,
-    Session,
-    SessionTracker,
-)
+from slackwater.operators.session_arrivals import to_arrivals
+from slackwater.operators.session_tracker import SESSION_SCHEMA, Session, SessionTracker
 from slackwater.operators.sessions import check_gap
-from slackwater.operators.stretches import with_span, with_stretch
+from slackwater.operators.stretches import Stretches, with_span
 from slackwater.operators.triggers import (
     EARLY,
     LATE,
@@ -32,6 +27,17 @@ from slackwater.operators.triggers import (
 )
 from slackwater.operators.watermarks import History
 
+# The events besides the three reasons to emit.
+DROPPED = "dropped"
+HELD = "held"
+
+# Lists are slow to send to Python, so those of the few held sessions go as JSON in ``progress``.
+ARRIVAL = ["met_ms", "seq", "start_ms", "end_ms", "n", "marker_ms", "progress"]
+EVENT_SCHEMA = f"event string, due_ms bigint, seq bigint, {SESSION_SCHEMA}"
+
+# From this many records in one stretch, it pays to fold its late records as well.
+HEAVY_STRETCH = 5_000_000
+
 
 @dataclass(frozen=True, eq=False)
 class TriggeredSessions(WindowOperator):
@@ -46,8 +52,8 @@ class TriggeredSessions(WindowOperator):
     between emissions, ``replaces`` lists the ``start_ms``, ``end_ms`` and ``n`` of the earlier ones
     that this one supersedes, and ``n_emissions`` counts all that held any of its records.
 
-    A key is cut into stretches at its pauses, and only one stretch is followed in order. Records
-    ahead of the watermark are folded before the shuffle, since their order cannot matter.
+    Spark folds the records into arrivals, cuts each key into stretches at its pauses, and sorts
+    them. Only a stretch is followed in order, holding nothing but its unexpired sessions.
     """
 
     gap_ms: int
@@ -70,7 +76,8 @@ class TriggeredSessions(WindowOperator):
             *self.keys,
             "start_ms",
             "end_ms",
-            *with_count(self.measures),
+            "n",
+            *self.measures,
             (F.col("n") - records_in("standing")).alias("n_new"),
             F.col("event").alias("reason"),
             F.col("standing").alias("replaces"),
@@ -82,19 +89,18 @@ class TriggeredSessions(WindowOperator):
         return Step(with_cause(emissions, history), unfinished, events)
 
     def late_records(self, records: DataFrame, history: History) -> DataFrame:
-        """The ``fate`` of each record that arrived at or behind the watermark.
+        """The records that arrived at or behind the watermark, with that ``watermark_ms``.
 
-        It is ``kept`` if its own interval was still open, ``saved`` if only a session that it
-        touched was, and else ``dropped``. Rows have ``keys``, ``seq``, ``ts_ms`` and the
-        ``watermark_ms`` that the record met.
+        A record's ``fate`` is ``kept`` if its own interval had not expired, ``saved`` if only a
+        session that it touched had not, and else ``dropped``.
         """
-        events = self.events(records, history, with_fates=True)
-        return events.where(F.col("event").isin(KEPT, SAVED, DROPPED)).select(
-            "seq",
-            *self.keys,
-            F.col("start_ms").alias("ts_ms"),
-            F.col("due_ms").alias("watermark_ms"),
-            F.col("event").alias("fate"),
+        drops = self.events(records, history).where(F.col("event") == DROPPED)
+        behind = history.stamp(records).where(F.col("ts_ms") <= F.col("met_ms"))
+        fate = F.when(~self._has_expired(), "kept").otherwise(F.coalesce("event", F.lit("saved")))
+        return (
+            with_span(behind, self.gap_ms)
+            .join(drops.select("seq", "event"), "seq", "left")
+            .select(*records.columns, F.col("met_ms").alias("watermark_ms"), fate.alias("fate"))
         )
 
     def events(
@@ -103,83 +109,54 @@ class TriggeredSessions(WindowOperator):
         history: History,
         until: int = END_OF_TIME,
         held: DataFrame | None = None,
-        *,
-        with_fates: bool = False,
     ) -> DataFrame:
-        """Emissions, the sessions still held at ``until`` and, on request, late records' fates.
+        """The emissions, the dropped records and the sessions still held at ``until``.
 
-        Rows have ``keys``, ``event``, ``due_ms``, ``seq``, the ``SESSION_FIELDS`` and the measures.
+        Rows have ``keys``, the ``EVENT_SCHEMA`` and the measures.
         """
-        lateness_ms = self.trigger.lateness_ms
-        combiners = [measure.combine for measure in self.measures.values()]
-
-        def follow(_: tuple, arrivals: Iterator[tuple]) -> Iterator[tuple]:
-            tracker = SessionTracker(lateness_ms, combiners)
-            for met, seq, *fields in arrivals:
-                tracker.advance(met)
-                fate = tracker.add(Session(*fields), seq)
-                if with_fates and seq is not None and fields[0] <= met:
-                    yield fate, met, seq, *Session(*fields).fields()
-                while tracker.emissions:
-                    yield tracker.emissions.pop()
-            tracker.advance(until)
-            yield from tracker.emissions
-            for session in tracker.sessions:
-                yield HELD, None, None, *session.fields()
-
         span = [*self.keys, "start_ms", "end_ms"]
-        arrivals = self._arrivals(records, history)
-        coverage = with_span(records, self.gap_ms).select(*span)
+        spans = with_span(records, self.gap_ms).select(*span)
+        if held is not None:
+            spans = spans.unionByName(held.select(*span))
+        stretches = Stretches(spans, self.gap_ms, self.keys)
+
+        is_marker = F.lit(False) if self.trigger.marker is None else self.trigger.marker
+        arrivals = to_arrivals(
+            history.stamp(records),
+            self.gap_ms,
+            self.keys,
+            with_count(self.measures),
+            marker_ms=F.when(is_marker, history.round_up(F.col("ts_ms"))),
+            is_heavy=stretches.heavy_keys(HEAVY_STRETCH),
+        ).withColumn("progress", F.lit(None).cast("string"))
         if held is not None:
-            # Without a seq, held sessions sort before the records that met the same watermark.
-            resumed = held.withColumn("met_ms", F.lit(history.since))
+            # Having no seq, held sessions sort before the late records that they might save.
+            progress = F.to_json(F.struct("n_emissions", "markers", "standing"))
+            resumed = held.withColumns({"met_ms": F.lit(history.since), "progress": progress})
             arrivals = arrivals.unionByName(resumed, allowMissingColumns=True)
-            coverage = coverage.unionByName(held.select(*span))
 
-        fields = [*SESSION_FIELDS, *self.measures]
-        header = StructType.fromDDL("event string, due_ms bigint, seq bigint")
+        combiners = [measure.combine for measure in self.measures.values()]
+        measured = [arrivals.schema[name] for name in self.measures]
         return scan_groups(
-            with_stretch(arrivals, self.gap_ms, self.keys, coverage),
-            keys=[*self.keys, "stretch"],
+            stretches.number(arrivals, self._place()),
+            keys=["stretch", *self.keys],
             order=["met_ms", "seq", "start_ms"],
-            columns=["met_ms", "seq", *fields],
-            scan=follow,
-            schema=StructType(header.fields + arrivals.select(*fields).schema.fields),
+            columns=[*ARRIVAL, *self.measures],
+            scan=partial(_follow_stretch, self.trigger.lateness_ms, combiners, until),
+            schema=StructType(StructType.fromDDL(EVENT_SCHEMA).fields + measured),
         ).drop("stretch")
 
-    def _arrivals(self, records: DataFrame, history: History) -> DataFrame:
-        """Records as small sessions, each with the ``met_ms`` and ``seq`` that place it in line.
+    def _has_expired(self) -> Column:
+        return F.col("end_ms") + (self.trigger.lateness_ms - 1) <= F.col("met_ms")
 
-        Those that met the same watermark and share a gap-wide cell chain together anyway and are
-        folded. Only a record that could touch a closed session keeps its ``seq`` and its own row.
+    def _place(self) -> Column:
+        """The time that decides an arrival's stretch.
+
+        An expired record can only be saved by the session at the watermark, so it goes there. That
+        also spreads out records that share one wrong time, such as those of unset clocks.
         """
-        time = F.col("ts_ms")
-        is_marker = F.lit(False) if self.trigger.marker is None else self.trigger.marker
-        cells = history.stamp(records).groupBy(
-            *self.keys,
-            "met_ms",
-            F.when(time - 1 <= F.col("met_ms"), F.col("seq")).alias("_seq"),
-            F.when(is_marker, history.round_up(time)).alias("due_ms"),
-            period_of(time, self.gap_ms + 1),
-        )
-        folded = cells.agg(
-            F.min(time).alias("start_ms"),
-            (F.max(time) + self.gap_ms).alias("end_ms"),
-            *measured(with_count(self.measures)),
-        )
-        markers = F.when(F.isnotnull("due_ms"), F.array(F.struct("due_ms", "n")))
-        # Lists are empty rather than null: Spark writes runs of null lists to Arrow very slowly.
-        return folded.select(
-            *self.keys,
-            "met_ms",
-            F.col("_seq").alias("seq"),
-            "start_ms",
-            "end_ms",
-            markers.otherwise(F.array()).alias("markers"),
-            F.lit(0).cast(SESSION_FIELDS["n_emissions"]).alias("n_emissions"),
-            F.array().cast(SESSION_FIELDS["standing"]).alias("standing"),
-            *with_count(self.measures),
-        )
+        at_watermark = later_by(F.col("met_ms") - self.trigger.lateness_ms, 1)
+        return F.when(self._has_expired(), at_watermark).otherwise(F.col("start_ms"))
 
 
 def records_in(parts: str) -> Column:
@@ -200,3 +177,25 @@ def as_changelog(emissions: DataFrame) -> DataFrame:
         .withColumn("change_type", F.when(F.col("_place") == 0, "add").otherwise("retract"))
         .drop("_place", "_version", "replaces")
     )
+
+
+def _follow_stretch(
+    lateness_ms: int, combiners: Sequence[Callable], until: int, _: tuple, arrivals: Iterator[tuple]
+) -> Iterator[tuple]:
+    """Turn one stretch's rows of ``ARRIVAL`` into rows of ``EVENT_SCHEMA``."""
+    tracker = SessionTracker(lateness_ms, combiners)
+    for met, seq, start, end, n, marker, progress, *values in arrivals:
+        if progress:
+            past = json.loads(progress, object_hook=lambda struct: tuple(struct.values()))
+        else:
+            past = 0, [] if marker is None else [(marker, n)], []
+        arrival = Session(start, end, n, *past, *values)
+        tracker.advance(met)
+        if not tracker.add(arrival, seq):
+            yield DROPPED, met, seq, *arrival.fields()
+        while tracker.emissions:
+            yield tracker.emissions.pop()
+    tracker.advance(until)
+    yield from tracker.emissions
+    for session in tracker.sessions:
+        yield HELD, None, None, *session.fields()

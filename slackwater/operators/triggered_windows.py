@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import END_OF_TIME, floor_to, later_by
-from slackwater.functions.measures import Measures, contributions, merged, with_count
+from slackwater.functions.measures import Measures, can_shrink, contributions, merged, with_count
 from slackwater.operators.triggers import (
     EARLY,
     LATE,
@@ -53,6 +53,8 @@ class TriggeredWindows(WindowOperator):
         cells = self._accept(records, history)
         if held is not None:
             cells = cells.unionByName(held)
+        if not can_shrink(self.measures):
+            cells = cells.repartition(*self.keys, "start_ms")
         cells = cells.groupBy(*self.keys, "start_ms", *CELL).agg(*merged(with_count(self.measures)))
 
         due = F.col("due_ms")
@@ -63,7 +65,7 @@ class TriggeredWindows(WindowOperator):
         return Step(emitted, unfinished, cells)
 
     def late_records(self, records: DataFrame, history: History) -> DataFrame:
-        """Each record once for every window, given as ``start_ms``, that had expired before it came.
+        """Each record with the ``start_ms`` of every window that had expired before it came.
 
         ``watermark_ms`` is what the record met; ``lost_entirely`` says that it reached no window.
         """

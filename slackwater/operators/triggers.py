@@ -62,7 +62,7 @@ class WindowOperator(ABC):
         until: int = END_OF_TIME,
         held: DataFrame | None = None,
     ) -> Step:
-        """Add ``records`` to what the step before ``held``, then move the watermark to ``until``."""
+        """Add ``records`` to what the step before ``held`` and move the watermark to ``until``."""
 
     def backfill(self, feed: DataFrame, watermarks: Policy) -> DataFrame:
         """Everything that a stream of the stored ``feed`` would emit, its end included."""

@@ -4,12 +4,14 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import END_OF_TIME
-from slackwater.operators.scan import scan_groups
-from slackwater.operators.sessions import tag_sessions
+from slackwater.functions.measures import Measure, members
+from slackwater.operators.scan import scan_groups, spread
+from slackwater.operators.sessions import with_session_start
+from slackwater.operators.stretches import Stretches, with_span
 from slackwater.operators.triggers import Step, WindowOperator
 from slackwater.operators.watermarks import History
 from slackwater.operators.windows import FixedWindows
@@ -36,17 +38,20 @@ class WindowFunction:
     reads: Sequence[str]
     by_value: bool = False
 
-    def over(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def over(
+        self, rows: DataFrame, keys: Sequence[str] = (), *, is_spread: bool = False
+    ) -> DataFrame:
         """Apply the function to rows that already carry their ``start_ms`` and ``end_ms``."""
-        window = [*keys, "start_ms", "end_ms"]
+        window = ["start_ms", "end_ms", *keys]
         if not self.by_value:
-            return self._scan(rows, window, self.reads)
-        value = [*window, *self.reads]
+            return self._scan(rows, window, self.reads, is_spread)
+        value = [*self.reads, *window]
         counted = rows.groupBy(*value).agg(F.count("*").alias("n"))
-        chosen = self._scan(counted, window, [*self.reads, "n"])
-        # A struct compares null keys as equal.
-        chosen = chosen.withColumn("_value", F.struct(*value)).drop(*value)
-        return rows.withColumn("_value", F.struct(*value)).join(chosen, "_value").drop("_value")
+        chosen = self._scan(counted, window, [*self.reads, "n"], is_spread=False)
+        # A struct compares null keys as equal, and the hash ahead of it makes sorting cheap.
+        identity = {"_hash": F.xxhash64(*value), "_value": F.struct(*value)}
+        chosen = chosen.withColumns(identity).drop(*value)
+        return rows.withColumns(identity).join(chosen, list(identity)).drop(*identity)
 
     def over_windows(
         self, records: DataFrame, windows: FixedWindows, keys: Sequence[str] = ()
@@ -56,16 +61,38 @@ class WindowFunction:
 
     def over_sessions(self, records: DataFrame, gap_ms: int, keys: Sequence[str] = ()) -> DataFrame:
         """Apply the function to each session of a table."""
-        return self.over(tag_sessions(records, gap_ms, keys).drop("n", "member_no"), keys)
-
-    def _scan(self, rows: DataFrame, window: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        stretches = Stretches(with_span(records, gap_ms), gap_ms, keys)
+        stretch = ["stretch", *keys]
+        placed = spread(stretches.number(records, F.col("ts_ms")), stretch)
+        last = F.max("ts_ms").over(Window.partitionBy(*stretch, "start_ms"))
+        rows = with_session_start(placed, gap_ms, stretch).withColumn("end_ms", last + gap_ms)
+        return self.over(rows.drop("stretch"), keys, is_spread=True)
+
+    def collected(self) -> dict[str, Measure]:
+        """The measure that a triggered operator needs for ``over_emissions``."""
+        return {"members": members(*self.reads)}
+
+    def over_emissions(self, emissions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Apply the function to each emission, early and late ones too, of a triggered operator.
+
+        The function's ``window`` and the result also have the emission's ``n`` and ``reason``.
+        """
+        emission = [*keys, "n", "reason"]
+        rows = emissions.select(*emission, "start_ms", "end_ms", F.inline("members"))
+        return self.over(rows, emission)
+
+    def _scan(
+        self, rows: DataFrame, window: Sequence[str], columns: Sequence[str], is_spread: bool
+    ) -> DataFrame:
         calculate = self.calculate
         window_type, row_type = namedtuple("Window", window), namedtuple("Member", columns)
 
         def scan(key: tuple, members: Iterator[tuple]) -> Iterable[tuple]:
             return calculate(window_type._make(key), map(row_type._make, members))
 
-        return scan_groups(rows, window, self.reads, columns, scan, self.schema)
+        return scan_groups(
+            rows, window, self.reads, columns, scan, self.schema, is_spread=is_spread
+        )
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,7 @@ def record_session_tags(spark: SparkSession, data_dir: str, gap_ms: int = KEY_GA
 def sessions_max_length(
     spark: SparkSession, data_dir: str, gap_ms: int = KEY_GAP_MS, max_length_ms: int = 25
 ) -> DataFrame:
-    """Each key's sessions, cut at a maximum length so that a key that never pauses still has some."""
+    """Each key's sessions, cut at a maximum length so that even an endless run gives results."""
     return sessionize_with_max_length(_records(spark, data_dir), gap_ms, max_length_ms, ["rec_key"])
 
 
@@ -82,7 +82,7 @@ def session_gap_sweep(
     """For each candidate gap, the number, size and length of the keyed sessions that it gives."""
     sessions = sessionize_for_gaps(_records(spark, data_dir), gaps_ms, ["rec_key"])
     # An empty row per gap keeps the gap in the report when there are no records.
-    every_gap = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(gaps_ms))).alias("gap_ms"))
+    every_gap = spark.tvf.explode(F.lit(list(gaps_ms))).toDF("gap_ms")
     return (
         sessions.unionByName(every_gap, allowMissingColumns=True)
         .groupBy("gap_ms")

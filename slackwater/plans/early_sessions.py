@@ -9,18 +9,14 @@ from slackwater.functions.event_time import HOUR
 from slackwater.functions.measures import Measures, in_order, members
 from slackwater.operators.triggered_sessions import TriggeredSessions, as_changelog, records_in
 from slackwater.operators.triggers import Trigger
-from slackwater.operators.watermarks import Declared, Periodic
+from slackwater.operators.watermarks import Declared, PerBatch, Periodic
 from slackwater.plans.live_sessions import SESSION
-from slackwater.session import shuffle_partitions
 from slackwater.sources.feeds import timed_events, timed_records
 from slackwater.sources.tables import ARRIVAL_LOG, EVENTS
 from slackwater.streaming.job import StreamJob
 from slackwater.streaming.run import Run
-from slackwater.streaming.state_store import early_sessions_in_state_store
 from slackwater.streaming.triggered import TriggeredStream, columns
 
-SHARDS_PER_PARTITION = 8
-
 
 def marked_sessions(measures: Measures | None = None, lateness_ms: int = 0) -> TriggeredSessions:
     """The record feed's keyed sessions, in which ``is_last`` asks for an early result."""
@@ -29,7 +25,7 @@ def marked_sessions(measures: Measures | None = None, lateness_ms: int = 0) -> T
 
 
 def early_sessions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every result that the live keyed job would have emitted, with members, from the stored log."""
+    """Every result the live keyed job would have emitted, with members, from the stored log."""
     sessions = marked_sessions({"members": members("ts_ms", "seq", "rec_value")})
     emissions = sessions.backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     values = in_order("members", "rec_value").alias("members")
@@ -47,9 +43,8 @@ def open_sessions_at_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     log = ARRIVAL_LOG.read(spark, data_dir)
     history = Declared().history(log)
     held = marked_sessions().advance(timed_records(log), history, until=history.latest).held
-    return held.select(
-        *SESSION, records_in("standing").alias("n_emitted"), records_in("markers").alias("n_pending")
-    )
+    emitted, pending = records_in("standing"), records_in("markers")
+    return held.select(*SESSION, emitted.alias("n_emitted"), pending.alias("n_pending"))
 
 
 def early_result_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,21 +91,22 @@ def purchase_early_sessions(spark: SparkSession, data_dir: str, deliveries: int
     return job.replay(spark, data_dir, deliveries=deliveries)
 
 
-def early_sessions_batch_watermark(
-    spark: SparkSession, data_dir: str, delay_ms: int = FEED_LATENESS_MS, deliveries: int = 2
-) -> DataFrame:
-    """Early results without declared watermarks: one trails each batch's newest record instead."""
+def batch_watermark_job(delay_ms: int = 0) -> StreamJob:
+    """Early results without declared watermarks: one trails each batch's newest record instead.
+
+    Records are judged by the watermark of the batch before, so results depend on the batches.
+    """
+    present = columns(*SESSION, "n_new", "reason", "watermark_ms")
 
     def define(run: Run) -> DataStreamWriter:
-        records = run.until_end(timed_records(run.stream()))
-        emissions = early_sessions_in_state_store(
-            records,
-            KEY_GAP_MS,
-            ["rec_key"],
-            marker=F.col("is_last"),
-            delay_ms=delay_ms,
-            shards=SHARDS_PER_PARTITION * shuffle_partitions(spark),
-        )
-        return run.publish(emissions)
+        stream = TriggeredStream(run, marked_sessions(), PerBatch(delay_ms), present)
+        return stream.writer(timed_records(run.stream()).drop("rec_value"))
 
-    return StreamJob(ARRIVAL_LOG, define).replay(spark, data_dir, deliveries=deliveries)
+    return StreamJob(ARRIVAL_LOG, define)
+
+
+def early_sessions_batch_watermark(
+    spark: SparkSession, data_dir: str, deliveries: int = 3
+) -> DataFrame:
+    """What ``batch_watermark_job`` publishes for the stored log's records, in arrival order."""
+    return batch_watermark_job().replay(spark, data_dir, deliveries=deliveries)

@@ -1,5 +1,7 @@
 """Tumbling and sliding windows over the record feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +21,8 @@ from slackwater.streaming.triggered import TriggeredStream, columns
 
 SLIDING = sliding(FEED_WINDOW_MS, FEED_SLIDE_MS)
 
+CANDIDATE_LATENESS_MS = (0, 5, 20, 100, 1_000, 60_000)
+
 # Distinct-count sketches have 2 to this power registers, for a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
@@ -45,12 +49,34 @@ def sliding_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_allowed_lateness(
     spark: SparkSession, data_dir: str, lateness_ms: int = FEED_LATENESS_MS
 ) -> DataFrame:
-    """Whole-feed sliding windows at their close, and again for each late record that they accept."""
+    """Whole-feed sliding windows at their close, and again for each late record they accept."""
     windows = TriggeredWindows(SLIDING, trigger=Trigger(lateness_ms=lateness_ms))
     emissions = windows.backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     return emissions.select("start_ms", "n", "reason", "watermark_ms", "emit_seq")
 
 
+def allowed_lateness_sweep(
+    spark: SparkSession, data_dir: str, candidates_ms: Sequence[int] = CANDIDATE_LATENESS_MS
+) -> DataFrame:
+    """For each candidate lateness, the updates that sliding windows emit and what they still drop.
+
+    A record counts once for each of its windows, as on time, late or dropped.
+    """
+    log = ARRIVAL_LOG.read(spark, data_dir)
+    met, last = F.col("met_ms"), SLIDING.last_instant()
+    outcomes = [
+        F.struct(
+            F.lit(lateness_ms).cast("bigint").alias("lateness_ms"),
+            F.count_if(met < last).alias("n_on_time"),
+            F.count_if((met >= last) & (met < last + lateness_ms)).alias("n_late"),
+            F.count_if(met >= last + lateness_ms).alias("n_dropped"),
+        )
+        for lateness_ms in candidates_ms
+    ]
+    assigned = SLIDING.assign(Declared().history(log).stamp(timed_records(log)))
+    return assigned.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def early_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's sliding windows early when the watermark reaches a marker, and again if grown."""
     windows = TriggeredWindows(SLIDING, ["rec_key"], trigger=Trigger(marker=F.col("is_last")))
@@ -61,7 +87,7 @@ def early_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_distinct_keys(
     spark: SparkSession, data_dir: str, size_ms: int = 10 * MINUTE, deliveries: int = 1
 ) -> DataFrame:
-    """Every minute, an estimate of how many keys were active in the last ``size_ms`` of the stream."""
+    """Every minute, about how many keys were active in the last ``size_ms`` of the stream."""
 
     def define(run: Run) -> DataStreamWriter:
         records = run.until_end(_keyed_records(run.stream()))

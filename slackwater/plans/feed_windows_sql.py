@@ -29,6 +29,17 @@ SELECT start_ms, count(*) OVER (PARTITION BY start_ms ORDER BY seq), 'late', met
 FROM kept QUALIFY is_late
 """
 
+ALLOWED_LATENESS_SWEEP = "UNION ALL".join(
+    f"""
+SELECT {lateness_ms}::BIGINT AS lateness_ms,
+       count(*) FILTER (coalesce(met_ms < start_ms + 9, true)) AS n_on_time,
+       count(*) FILTER (met_ms - start_ms - 9 BETWEEN 0 AND {lateness_ms - 1}) AS n_late,
+       count(*) FILTER (met_ms - start_ms - 9 >= {lateness_ms}) AS n_dropped
+FROM {SLIDING_RECORDS}
+"""
+    for lateness_ms in (0, 5, 20, 100, 1000, 60000)
+)
+
 WINDOW_HEAVY_KEYS = f"""
 SELECT *, sum(n_key) OVER (PARTITION BY start_ms)::BIGINT AS n_window
 FROM (SELECT {floored("ts_ms", 60000)} AS start_ms, rec_key, count(*) AS n_key

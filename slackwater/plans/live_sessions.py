@@ -7,9 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from slackwater.defaults import FEED_LATENESS_MS, KEY_GAP_MS, USER_GAP_MS
 from slackwater.functions.measures import contributions, count_where
 from slackwater.operators.closing_sessions import ClosingSessions
-from slackwater.operators.session_tracker import DROPPED
 from slackwater.operators.sessions import merge_sessions
-from slackwater.operators.triggered_sessions import TriggeredSessions
+from slackwater.operators.triggered_sessions import DROPPED, TriggeredSessions
 from slackwater.operators.triggers import ON_TIME, Trigger
 from slackwater.operators.watermarks import Declared, PerBatch
 from slackwater.sources.feeds import timed_events, timed_records
@@ -38,7 +37,8 @@ def session_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each record behind the watermark was kept, saved by an open session, or dropped."""
     log = ARRIVAL_LOG.read(spark, data_dir)
     sessions = TriggeredSessions(KEY_GAP_MS, ["rec_key"])
-    return sessions.late_records(timed_records(log), Declared().history(log))
+    behind = sessions.late_records(timed_records(log), Declared().history(log))
+    return behind.select("seq", "rec_key", "ts_ms", "watermark_ms", "fate")
 
 
 def sessions_allowed_lateness(
@@ -58,7 +58,7 @@ def session_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = ARRIVAL_LOG.read(spark, data_dir)
     live = TriggeredSessions(KEY_GAP_MS, ["rec_key"])
-    events = live.events(timed_records(log), Declared().history(log), with_fates=True)
+    events = live.events(timed_records(log), Declared().history(log))
     event = F.col("event")
     losses = {"n_dropped": count_where(event == DROPPED), "n_pieces": count_where(event == ON_TIME)}
     parts = events.where(event.isin(DROPPED, ON_TIME)).select(*SESSION, *contributions(losses))
@@ -80,7 +80,8 @@ def backfill_then_stream(handover_ms: int, gap_ms: int = USER_GAP_MS) -> StreamJ
         sessions = ClosingSessions(gap_ms, ["user_id"], {"n_history": count_where(is_history)})
         stream = TriggeredStream(run, sessions, watermarks)
         stream.backfill(timed_events(run.stored()).where(is_history), until=handover_ms - 2)
-        return stream.writer(timed_events(run.stream()).where(~is_history).select("user_id", "ts_ms"))
+        live = timed_events(run.stream()).where(~is_history)
+        return stream.writer(live.select("user_id", "ts_ms"))
 
     return StreamJob(EVENTS, define, lambda: F.unix_millis("ts"))
 
@@ -88,7 +89,7 @@ def backfill_then_stream(handover_ms: int, gap_ms: int = USER_GAP_MS) -> StreamJ
 def sessions_backfill_then_stream(
     spark: SparkSession, data_dir: str, deliveries: int = 1
 ) -> DataFrame:
-    """User sessions from a backfill up to the middle of the events' time span and a stream after."""
+    """User sessions, backfilled for the first half of the events' time span and streamed after."""
     events = timed_events(EVENTS.read(spark, data_dir))
     first, last = events.agg(F.min("ts_ms"), F.max("ts_ms")).first()
     handover_ms = 0 if first is None else (first + last) // 2

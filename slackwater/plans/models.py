@@ -19,6 +19,8 @@ from slackwater.sources.tables import ARRIVAL_LOG, ROOM_READINGS
 PLAUSIBLE_F = (0, 150)
 # A forecast looks at a room's mean over this many of its latest windows.
 LOOKBACKS = (2, 5, 20)
+# Distances from those means up to this size are weighed as noise, and the rest as a trend.
+NOISE_C = 1.0
 # Pulls a forecast with little training data towards repeating the latest window.
 RIDGE_PENALTY = 1.0
 
@@ -60,8 +62,8 @@ def room_baseline_anomalies(
 ) -> DataFrame:
     """Windows in the later half of a room's series that stray from the level of its earlier half.
 
-    A stuck probe has no spread at all, hence ``min_spread_c``. Rooms with fewer than ``min_windows``
-    to learn from are not judged.
+    A stuck probe has no spread at all, hence ``min_spread_c``. Rooms with fewer than
+    ``min_windows`` to learn from are not judged.
     """
     by_time = Window.partitionBy("location").orderBy("start_ms")
     room = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -88,12 +90,13 @@ def room_temp_forecast(
     """Predict each room's next average, for the windows after the earliest ``train_share``.
 
     One linear model serves all rooms. It predicts the change from the latest window out of how far
-    that window lies from the room's recent means, so it learns how much of a jump is noise.
+    that window lies from the room's recent means: with separate weights for small and large
+    distances.
     """
     readings = ROOM_READINGS.read(spark, data_dir).where(F.col("temp_f").between(*PLAUSIBLE_F))
     cases = staged(_forecast_cases(room_averages(readings)), "forecast-cases")
     trains = F.col("start_ms") <= F.lit(exact_quantile(cases, "start_ms", train_share))
-    features = [F.col(f"pull_{windows}") for windows in LOOKBACKS]
+    features = [part for windows in LOOKBACKS for part in _noise_and_trend(f"pull_{windows}")]
     weights = _ridge_fit(cases.where(trains), features, F.col("actual_c") - F.col("latest_c"))
     change = sum(weight * feature for weight, feature in zip(weights, features))
     predicted = (F.col("latest_c") + change).alias("predicted_c")
@@ -107,7 +110,7 @@ def marker_classifier(
 
     The model uses only what is known when a record arrives, so it could drive early results: its
     value, and its pace, which says whether it is newer than its key's earlier records. The marker
-    rate of each value and pace is shrunk towards the value's rate, and that towards the overall one.
+    rate of each value and pace is shrunk towards the value's rate, and that towards the mean.
     """
     records = ARRIVAL_LOG.read(spark, data_dir).where(is_record())
     is_flagged = F.col("is_last").isNotNull()
@@ -167,6 +170,11 @@ def _forecast_cases(averages: DataFrame) -> DataFrame:
     )
 
 
+def _noise_and_trend(pull: str) -> tuple[Column, Column]:
+    noise = F.least(F.greatest(pull, F.lit(-NOISE_C)), F.lit(NOISE_C))
+    return noise, F.col(pull) - noise
+
+
 def _ridge_fit(cases: DataFrame, features: list[Column], target: Column) -> list[float]:
     """Least-squares weights from one aggregate; without cases they are all zero."""
     products = [F.zeroifnull(F.sum(a * b)) for a in features for b in [*features, target]]

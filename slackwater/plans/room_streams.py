@@ -1,5 +1,7 @@
 """Room temperatures on a stream, windowed by Spark's own watermark and state store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,7 +24,7 @@ QUANTILE_ACCURACY = 500
 def room_avg_delayed_watermark(
     spark: SparkSession, data_dir: str, delay_ms: int = 10 * SECOND, deliveries: int = 2
 ) -> DataFrame:
-    """Room averages in arrival order, waiting ``delay_ms`` for stragglers; later ones may be lost."""
+    """Live room averages that wait ``delay_ms`` for stragglers and may drop later ones."""
 
     def define(run: Run) -> DataStreamWriter:
         return run.publish(_averages(_readings(run, tumbling(ROOM_WINDOW_MS), delay_ms)))
@@ -37,11 +39,12 @@ def room_avg_deduplicated(spark: SparkSession, data_dir: str, deliveries: int =
     """
 
     def define(run: Run) -> DataStreamWriter:
+        delivered = _readings(run, tumbling(ROOM_WINDOW_MS)).drop("seq")
         # The state store compares bytes, so -0.0 is first turned into 0.0.
-        readings = _readings(run, tumbling(ROOM_WINDOW_MS)).withColumn("temp_f", F.col("temp_f") + 0)
-        return run.publish(_averages(readings.drop("seq").dropDuplicates()))
+        readings = delivered.withColumn("temp_f", F.col("temp_f") + 0).dropDuplicates()
+        return run.publish(_averages(readings))
 
-    return StreamJob(ROOM_READINGS, define, "time_ms").replay(spark, data_dir, deliveries=deliveries)
+    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
 
 
 def room_sliding_avg(
@@ -52,7 +55,7 @@ def room_sliding_avg(
     def define(run: Run) -> DataStreamWriter:
         return run.publish(_averages(_readings(run, sliding(size_ms, ROOM_WINDOW_MS))))
 
-    return StreamJob(ROOM_READINGS, define, "time_ms").replay(spark, data_dir, deliveries=deliveries)
+    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
 
 
 def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
@@ -71,7 +74,7 @@ def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) ->
         )
         return run.publish(minutes.drop("closes_at"))
 
-    return StreamJob(ROOM_READINGS, define, "time_ms").replay(spark, data_dir, deliveries=deliveries)
+    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
 
 
 def window_temp_quantiles(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
@@ -85,7 +88,11 @@ def window_temp_quantiles(spark: SparkSession, data_dir: str, deliveries: int =
         quantiles = (F.col("quantiles")[at].alias(name) for at, name in enumerate(TEMP_QUANTILES))
         return run.publish(minutes.select("start_ms", "n", *quantiles))
 
-    return StreamJob(ROOM_READINGS, define, "time_ms").replay(spark, data_dir, deliveries=deliveries)
+    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
+
+
+def _in_time_order(define: Callable[[Run], DataStreamWriter]) -> StreamJob:
+    return StreamJob(ROOM_READINGS, define, order="time_ms")
 
 
 def _readings(run: Run, windows: FixedWindows, delay_ms: int = 0) -> DataFrame:

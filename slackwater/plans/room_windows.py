@@ -9,16 +9,17 @@ from slackwater.functions.measures import maximum, total
 from slackwater.functions.temperature import finite_temperatures, mean_celsius, temperature_total
 from slackwater.operators.series import fill_gaps, smooth
 from slackwater.operators.sessions import sessionize
-from slackwater.operators.windows import aggregate_windows, tumbling
+from slackwater.operators.windows import FixedWindows, aggregate_windows, sliding, tumbling
 from slackwater.sources.feeds import timed_readings, usable_readings
 from slackwater.sources.tables import ROOM_READINGS
 
+ROOM_WINDOWS = tumbling(ROOM_WINDOW_MS)
 
-def room_averages(readings: DataFrame, window_ms: int = ROOM_WINDOW_MS) -> DataFrame:
+
+def room_averages(readings: DataFrame, windows: FixedWindows = ROOM_WINDOWS) -> DataFrame:
     """Each room's series from raw readings: ``location``, ``start_ms``, ``n``, ``avg_temp_c``."""
-    windows = tumbling(window_ms)
-    totals = aggregate_windows(usable_readings(readings), windows, ["location"], temperature_total())
-    return as_room_averages(totals)
+    usable = usable_readings(readings)
+    return as_room_averages(aggregate_windows(usable, windows, ["location"], temperature_total()))
 
 
 def as_room_averages(totals: DataFrame, *more: str) -> DataFrame:
@@ -29,11 +30,18 @@ def as_room_averages(totals: DataFrame, *more: str) -> DataFrame:
 def feed_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and average the whole sensor feed per window; faulty values count as rows only."""
     readings = timed_readings(ROOM_READINGS.read(spark, data_dir))
-    totals = aggregate_windows(readings, tumbling(ROOM_WINDOW_MS), measures=finite_temperatures())
+    totals = aggregate_windows(readings, ROOM_WINDOWS, measures=finite_temperatures())
     average = mean_celsius(count="n_temps")
     return totals.withColumnRenamed("n", "n_rows").withColumn("avg_temp_c", average)
 
 
+def room_sliding_backfill(
+    spark: SparkSession, data_dir: str, size_ms: int = 30 * SECOND
+) -> DataFrame:
+    """Each room's moving average over the last ``size_ms``, recomputed from stored readings."""
+    return room_averages(ROOM_READINGS.read(spark, data_dir), sliding(size_ms, ROOM_WINDOW_MS))
+
+
 def hottest_rooms_per_window(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Rank the warmest named rooms of every window.
 

@@ -41,7 +41,7 @@ class RoomWindowTable:
         self.table = VersionedTable(folder, schema, _hour_partition("start_ms"))
 
     def upsert(self, load: DataFrame) -> None:
-        """Add a load of raw readings. Loads come in ``seq`` order; a replayed one changes nothing."""
+        """Add the next raw readings in ``seq`` order; a replayed load changes nothing."""
         measures = {**temperature_total(), "last_seq": maximum("seq")}
         readings = usable_readings(_unseen(load, self.table)).drop("gateway_id").distinct()
         changes = aggregate_windows(readings, tumbling(ROOM_WINDOW_MS), ["location"], measures)
@@ -64,7 +64,7 @@ class SessionTable:
         self.gap_ms = gap_ms
 
     def merge(self, load: DataFrame) -> None:
-        """Add a load of an arrival log. Loads come in ``seq`` order; a replayed one changes nothing."""
+        """Add the next part of an arrival log in ``seq`` order; a replayed load changes nothing."""
         measures = {"n_markers": count_where(F.col("is_last")), "last_seq": maximum("seq")}
         records = timed_records(_unseen(load, self.table))
         changes = sessionize(records, self.gap_ms, ["rec_key"], measures)
@@ -194,7 +194,7 @@ def _reached_partitions() -> Column:
 
 
 def _unseen(load: DataFrame, table: VersionedTable) -> DataFrame:
-    """A loaded table's version is the last ``seq`` in it, which tells new rows from replayed ones."""
+    """The table's version is the last ``seq`` loaded, which tells new rows from replayed ones."""
     last_seq = table.version()
     return load if last_seq is None else load.where(F.col("seq") > last_seq)
 

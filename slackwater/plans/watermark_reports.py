@@ -61,11 +61,11 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(claim.isNotNull())
     )
     in_force = F.greatest(claim, highest)
-    effect = F.when(claim == highest, "repeat").when(claim < highest, "regress").otherwise("advance")
+    effect = F.when(claim == highest, "repeat").when(claim < highest, "regress")
     return watermarks.select(
         "seq",
         in_force.alias("in_force_ms"),
-        effect.alias("effect"),
+        effect.otherwise("advance").alias("effect"),
         "n_records",
         F.try_subtract("newest_ms", in_force).alias("lag_ms"),
     )

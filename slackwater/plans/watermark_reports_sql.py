@@ -34,7 +34,8 @@ GROUP BY reading.gateway_id
 WATERMARK_DELAY_SWEEP = f"""
 WITH delays AS (SELECT unnest([0, 1000, 3000, 10000, 30000, 60000, 300000])::BIGINT AS delay_ms),
 windows AS (
-    SELECT delay_ms, count(*) AS n, count(*) FILTER (newest_ms - delay_ms >= start_ms + 3000) AS lost
+    SELECT delay_ms, count(*) AS n,
+           count(*) FILTER (newest_ms - delay_ms >= start_ms + 3000) AS lost
     FROM (SELECT *, max(time_ms) OVER ({EARLIER}) AS newest_ms,
                  unnest((SELECT list(delay_ms) FROM delays)) AS delay_ms
           FROM {usable_readings()})

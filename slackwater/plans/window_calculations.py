@@ -3,16 +3,18 @@
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.defaults import FEED_GAP_MS, KEY_GAP_MS
 from slackwater.functions.event_time import MINUTE
-from slackwater.operators.watermarks import PerBatch
+from slackwater.operators.watermarks import Declared, PerBatch
 from slackwater.operators.window_functions import BufferedWindows, WindowFunction
 from slackwater.operators.windows import tumbling
+from slackwater.plans.early_sessions import marked_sessions
+from slackwater.plans.live_sessions import SESSION
 from slackwater.sources.feeds import timed_records, usable_readings
 from slackwater.sources.tables import ARRIVAL_LOG, ROOM_READINGS
 from slackwater.streaming.job import StreamJob
@@ -64,6 +66,15 @@ def overtaken_records(window: tuple, records: Iterator[tuple]) -> Iterator[tuple
             distance += distance & -distance
 
 
+def pacing(window: tuple, records: Iterator[tuple]) -> Iterator[tuple]:
+    """A session's longest step in time, and how many of its steps arrived the wrong way around."""
+    longest = n_reversed = 0
+    for earlier, later in pairwise(records):
+        longest = max(longest, later.ts_ms - earlier.ts_ms)
+        n_reversed += later.seq < earlier.seq
+    yield longest, n_reversed
+
+
 OUTLIERS = WindowFunction(
     far_from_median, "temp_f double, median_f double", reads=["temp_f"], by_value=True
 )
@@ -73,6 +84,7 @@ PIECES = WindowFunction(
     reads=["ts_ms", "seq", "rec_value", "is_last"],
 )
 OVERTAKEN = WindowFunction(overtaken_records, "seq bigint, n_ahead bigint", reads=["seq", "ts_ms"])
+PACING = WindowFunction(pacing, "longest_step_ms bigint, n_reversed bigint", reads=["ts_ms", "seq"])
 
 
 def room_function_job(function: WindowFunction, window_ms: int = MINUTE) -> StreamJob:
@@ -91,12 +103,11 @@ def room_window_function(spark: SparkSession, data_dir: str, deliveries: int = 1
     return outliers.select("seq", "location", "start_ms", "temp_f", "median_f")
 
 
-def session_window_function(
-    spark: SparkSession, data_dir: str, function: WindowFunction = PIECES
-) -> DataFrame:
-    """``function`` over each key's sessions; by default, the payloads between their markers."""
+def session_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payloads between the markers of each key's sessions."""
     records = timed_records(ARRIVAL_LOG.read(spark, data_dir))
-    return function.over_sessions(records, KEY_GAP_MS, ["rec_key"]).drop("end_ms")
+    pieces = PIECES.over_sessions(records, KEY_GAP_MS, ["rec_key"])
+    return pieces.select("rec_key", "start_ms", "piece_no", "n", "payload", "is_complete")
 
 
 def unkeyed_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +115,11 @@ def unkeyed_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     records = timed_records(ARRIVAL_LOG.read(spark, data_dir))
     overtaken = OVERTAKEN.over_sessions(records, FEED_GAP_MS)
     return overtaken.select("seq", "start_ms", "end_ms", "n_ahead")
+
+
+def early_session_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pacing of each key's sessions as it stood at every early and closing result."""
+    log = ARRIVAL_LOG.read(spark, data_dir)
+    emissions = marked_sessions(PACING.collected()).backfill(log, Declared())
+    paced = PACING.over_emissions(emissions, ["rec_key"])
+    return paced.select(*SESSION, "reason", "longest_step_ms", "n_reversed")

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slackwater.sinks.folders import Folder
 
@@ -14,8 +15,9 @@ BACKFILL_BATCH = -1
 
 def console_sink(rows: DataFrame, batch_id: int) -> None:
     """Print every row as a tab-separated line. A batch that is retried is printed again."""
-    for row in rows.toLocalIterator():
-        print(*row, sep="\t", flush=True)
+    cells = (F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("NULL")) for name in rows.columns)
+    for (line,) in rows.select(F.concat_ws("\t", *cells)).toLocalIterator():
+        print(line, flush=True)
 
 
 class FolderSink:

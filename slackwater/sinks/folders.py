@@ -16,9 +16,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+        self.path = self._path.toString()
         self._made_here = False
 
     def __truediv__(self, name: str) -> "Folder":

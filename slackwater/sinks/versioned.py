@@ -47,7 +47,7 @@ class VersionedTable:
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, version: int, partitions: Collection[int] = ()) -> None:
-        """Let ``rows`` replace the partitions that they fall into, and empty other ``partitions``."""
+        """Let ``rows`` replace the partitions they fall into, and empty other ``partitions``."""
         latest = self.version()
         if latest is not None and version <= latest:
             raise ValueError(f"version {version} does not follow version {latest}")

@@ -24,7 +24,7 @@ def parse_feed_messages(messages: DataFrame) -> DataFrame:
     ``bad_kind``, ``bad_timestamp`` and ``bad_field``. Types are strict: ``"12"`` and ``12.0`` are
     no integers. A record's ``key``, ``value`` and ``last`` may be absent or null.
     """
-    parsed = messages.withColumn("_document", _whole_object(_shorten_numbers(F.col("raw_text"))))
+    parsed = _with_document(messages.withColumn("_text", _shorten_numbers(F.col("raw_text"))))
     typed = parsed.withColumns({f"_{name}": _typed_member(name) for name in MEMBER_TYPES})
     is_record = F.col("_kind") == "record"
     has_bad_field = _is_mistyped("key") | _is_mistyped("value") | _is_mistyped("last")
@@ -53,17 +53,19 @@ def _shorten_numbers(text: Column) -> Column:
     return F.when(F.octet_length(text) > MAX_NUMBER_LENGTH, shortened).otherwise(text)
 
 
-def _whole_object(text: Column) -> Column:
-    """``text`` as a variant if it is one JSON object and nothing more, else null.
+def _with_document(messages: DataFrame) -> DataFrame:
+    """Add ``_text`` as a variant if it is one JSON object and nothing more, else null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
     inside an array, followed by its own hash: the hash comes out as the second element only if the
     text was exactly one value.
     """
+    text = F.col("_text")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.variant_get(sealed, "$[0]", "variant"))
+    is_object = (F.try_variant_get("_sealed", "$[1]", "bigint") == seal) & text.rlike(r"\A\s*\{")
+    document = F.when(is_object, F.variant_get("_sealed", "$[0]", "variant"))
+    return messages.withColumn("_sealed", sealed).withColumn("_document", document)
 
 
 def _member(name: str) -> Column:

@@ -48,7 +48,7 @@ def aggregate_on_close(timed: DataFrame, keys: Sequence[str], *aggregates: Colum
 
 
 def regroup(closed: DataFrame, windows: FixedWindows) -> DataFrame:
-    """Assign the results of ``aggregate_on_close`` to larger tumbling windows, to aggregate again."""
+    """Assign the results of ``aggregate_on_close`` to larger tumbling windows to chain another."""
     closes_at = F.window("closes_at", f"{windows.size_ms} milliseconds")
     return (
         windows.assign(closed.withColumnRenamed("start_ms", "ts_ms"))

@@ -16,7 +16,7 @@ from slackwater.streaming.run import Run
 
 
 def set_aside(run: Run, parsed: DataFrame, batch_id: int) -> DataFrame:
-    """Quarantine a batch's invalid rows with their raw columns and status; return the valid ones."""
+    """Quarantine a batch's invalid rows as they came, with their status; return the others."""
     raw = StructType.fromDDL(run.schema).names
     run.quarantine_sink(parsed.where(F.col("status") != "ok").select(*raw, "status"), batch_id)
     return parsed.where(F.col("status") == "ok")

@@ -19,9 +19,6 @@ from slackwater.streaming.run import Run
 # A replay hands a job about this much stored data per shuffle partition and micro-batch.
 DELIVERY_BYTES_PER_PARTITION = 128 * 2**20
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -38,27 +35,15 @@ class StreamJob:
     define: Callable[[Run], DataStreamWriter]
     order: str | Callable[[], Column] = "seq"
 
-    def start(self, run: Run, **trigger) -> StreamingQuery:
-        """Start or resume the job. Without a Spark ``trigger`` it follows its input until stopped.
-
-        State goes to RocksDB, off the heap, unless the session names another store.
-        """
-        writer = self.define(run)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        if run.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        run.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            run.spark.conf.unset(STATE_STORE_SETTING)
+    def follow(self, run: Run) -> StreamingQuery:
+        """Start or resume the job and let it process files as they land, until it is stopped."""
+        return self.define(run).start()
 
     def drain(self, run: Run, finish: bool = False) -> None:
-        """Process what has landed and stop, with windows left open unless this is the ``finish``."""
+        """Process what has landed and stop, leaving windows open unless this is the ``finish``."""
         if finish:
             run.end_input()
-        query = self.start(run, availableNow=True)
+        query = self.define(run).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

@@ -42,8 +42,9 @@ def publish_query(run: Run, to_feed: Query, query: Query, delay_ms: int = 0) ->
 
     live = run.until_end(to_feed(run.stream()).where(time.between(0, LATEST_CLOSE_MS)))
     end = F.timestamp_millis(F.lit(END_OF_INPUT_MS))
+    rowtime = F.when(F.col(END_OF_INPUT), end).otherwise(F.timestamp_millis(time))
     table = (
-        live.withColumn("rowtime", F.when(live[END_OF_INPUT], end).otherwise(F.timestamp_millis(time)))
+        live.withColumn("rowtime", rowtime)
         .drop("ts_ms", END_OF_INPUT)
         .withWatermark("rowtime", f"{delay_ms} milliseconds")
         # No filter is pushed below an observation, so none can hide the end from the watermark.

@@ -64,13 +64,17 @@ class Run:
     def until_end(self, feed: DataFrame) -> DataFrame:
         """``feed`` with a flag ``end_of_input``, set on one empty row once the input has ended."""
         signal = self.spark.readStream.text(self._signals().path)
-        return feed.withColumn(END_OF_INPUT, F.lit(False)).unionByName(
-            signal.select(F.lit(True).alias(END_OF_INPUT)), allowMissingColumns=True
-        )
+        end = signal.select(F.lit(True).alias(END_OF_INPUT))
+        rows = feed.withColumn(END_OF_INPUT, F.lit(False))
+        return end.unionByName(rows, allowMissingColumns=True)
+
+    def ends_with(self, batch: DataFrame) -> bool:
+        """Whether a micro-batch of ``until_end`` is the last; its flagged row is found first."""
+        return self._has_ended() and batch.where(END_OF_INPUT).first() is not None
 
     def end_input(self) -> None:
         """Declare that no more input will land, so that the next micro-batch closes all windows."""
-        if not (self._signals() / END_OF_INPUT).exists():
+        if not self._has_ended():
             self._signals().write_text(END_OF_INPUT, END_OF_INPUT)
 
     def each_batch(self, stream: DataFrame, handle: Sink) -> DataStreamWriter:
@@ -87,3 +91,6 @@ class Run:
 
     def _signals(self) -> Folder:
         return (self.checkpoint / "signals").create()
+
+    def _has_ended(self) -> bool:
+        return (self._signals() / END_OF_INPUT).exists()

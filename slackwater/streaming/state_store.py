@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from slackwater.functions.event_time import END_OF_TIME, NO_WATERMARK, period_of
-from slackwater.operators.session_tracker import SESSION_FIELDS, Session, SessionTracker
+from slackwater.operators.session_tracker import SESSION_SCHEMA, Session, SessionTracker
 from slackwater.operators.sessions import check_gap
 from slackwater.streaming.run import END_OF_INPUT
 
@@ -25,14 +26,14 @@ from slackwater.streaming.run import END_OF_INPUT
 HORIZON_MS = 4_500_000_000_000
 END_OF_INPUT_CLOCK_MS = 9_200_000_000_000
 
-CELL_SCHEMA = "key string, is_marker boolean, cell bigint, start_ms bigint, last_ms bigint, n bigint"
+CELL_SCHEMA = (
+    "key string, is_marker boolean, cell bigint, start_ms bigint, last_ms bigint, n bigint"
+)
 EMISSION_SCHEMA = (
     "key string, start_ms bigint, end_ms bigint, n bigint, n_new bigint, reason string, "
     "watermark_ms bigint"
 )
-STATE_SCHEMA = "watermark bigint, sessions array<struct<key: string, {}>>".format(
-    ", ".join(f"{name}: {data_type}" for name, data_type in SESSION_FIELDS.items())
-)
+STATE_SCHEMA = f"watermark bigint, sessions array<struct<key string, {SESSION_SCHEMA}>>"
 
 Trackers = dict[str, SessionTracker]
 
@@ -62,6 +63,7 @@ def early_sessions_in_state_store(
         delay_ms: After each batch, times more than this before the newest count as past.
     """
     check_gap(gap_ms)
+    columns = StructType.fromDDL(EMISSION_SCHEMA).names
 
     def update(_: tuple, cells: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
         watermark = _watermark(state)
@@ -73,7 +75,7 @@ def early_sessions_in_state_store(
             tracker.advance(watermark)
         _store(trackers, watermark, state)
         if rows := list(_emissions(trackers, watermark)):
-            yield pd.DataFrame(rows, dtype=object)
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     bounded = F.least(F.greatest("last_ms", F.lit(0)), F.lit(HORIZON_MS))
     clock = F.when(F.isnull("key"), END_OF_INPUT_CLOCK_MS).otherwise(bounded + HORIZON_MS)
@@ -88,14 +90,14 @@ def early_sessions_in_state_store(
         )
     )
     keyed = emissions.withColumn("key", F.from_json("key", feed.select(*keys).schema))
-    return keyed.select("key.*", *emissions.columns[1:])
+    return keyed.select("key.*", *columns[1:])
 
 
 def _fold(feed: DataFrame, gap_ms: int, keys: Sequence[str], marker: Column) -> DataFrame:
     """Fold records that share a gap-wide cell before the shuffle, which thins out a hot key.
 
     A streaming aggregate would hold its rows back until the watermark passes them, so the folding
-    is done on each Arrow batch instead. No number is left null, as pandas would round its column:
+    is done on each Arrow batch instead. No number is left null, as pandas would lose precision:
     keys travel as JSON, and the end of input is the cell without a key.
     """
     time = F.coalesce("ts_ms", F.lit(0))

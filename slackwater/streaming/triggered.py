@@ -59,7 +59,7 @@ class Handovers:
         return Handover(notes["watermark"], notes["last_seq"], held)
 
     def save(self, batch_id: int, handover: Handover) -> None:
-        """Store what ``batch_id`` leaves, and remove this run's handovers that no retry can need."""
+        """Store what ``batch_id`` leaves, and remove this run's handovers that no retry needs."""
         folder = self.folder / f"batch={batch_id}"
         if not folder.exists():
             notes = {"watermark": handover.watermark, "last_seq": handover.last_seq, "schema": None}
@@ -111,36 +111,41 @@ class TriggeredStream:
     ) -> DataStreamWriter:
         """The query that feeds ``stream`` through the operator.
 
-        ``admit`` sees each micro-batch first and returns the feed, which lets a job write a side
-        output from the same query.
+        ``admit`` sees each micro-batch first and returns the feed, which lets a job validate its
+        input and write a side output from the same query.
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            before = self.handovers.load(batch_id - 1)
-            newest = F.max("seq") if self.once_per_seq else F.lit(None)
-            summary = batch.agg(F.max(END_OF_INPUT), F.greatest(newest, F.lit(before.last_seq)))
-            has_ended, last_seq = summary.first()
-
-            feed = batch.where(~F.col(END_OF_INPUT)).drop(END_OF_INPUT)
-            if admit:
-                feed = admit(feed, batch_id)
-            if before.last_seq is not None:
-                feed = feed.where(F.col("seq") > before.last_seq)
-            history = self.watermarks.history(feed, before.watermark)
-            records = self.watermarks.records(feed.distinct() if self.once_per_seq else feed)
-            until = END_OF_TIME if has_ended else history.latest
-            step = self.operator.advance(records, history, until, before.held)
-            self._commit(batch_id, step, Handover(until, last_seq))
+            is_last = self.run.ends_with(batch)
+            rows = batch.where(~F.col(END_OF_INPUT)).drop(END_OF_INPUT)
+            if admit is None:
+                self._process(rows, batch_id, is_last)
+                return
+            with cached(rows):
+                self._process(admit(rows, batch_id), batch_id, is_last)
 
         return self.run.each_batch(self.run.until_end(stream), process)
 
     def backfill(self, stored: DataFrame, until: int) -> None:
-        """Start from history: publish what is final at ``until`` and hand the rest to the stream."""
+        """Publish what ``stored`` history settles by ``until`` and hand the rest to the stream."""
         if not self.handovers.exist():
             records, history = self.watermarks.records(stored), self.watermarks.history(stored)
             step = self.operator.advance(records, history, until)
             self._commit(BACKFILL_BATCH, step, Handover(until))
 
+    def _process(self, feed: DataFrame, batch_id: int, is_last: bool) -> None:
+        watermark, last_seq, held = self.handovers.load(batch_id - 1)
+        if last_seq is not None:
+            feed = feed.where(F.col("seq") > last_seq)
+        if self.once_per_seq and not is_last:
+            last_seq = feed.agg(F.greatest(F.max("seq"), F.lit(last_seq))).first()[0]
+
+        history = self.watermarks.history(feed, watermark)
+        records = self.watermarks.records(feed.distinct() if self.once_per_seq else feed)
+        until = END_OF_TIME if is_last else history.latest
+        step = self.operator.advance(records, history, until, held)
+        self._commit(batch_id, step, Handover(until, last_seq))
+
     def _commit(self, batch_id: int, step: Step, reached: Handover) -> None:
         if reached.watermark == END_OF_TIME:
             self.sink(self.present(step.emitted), batch_id)

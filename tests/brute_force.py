@@ -160,7 +160,8 @@ def lines(windows, prefix="", infix=" : ", separator=", "):
     """Windows in the form that the listing jobs publish."""
 
     def label(record):
-        return f"MyRecord({record.rec_value or ''},{record.ts_ms}{',last=true' * bool(record.is_last)})"
+        flag = ",last=true" if record.is_last else ""
+        return f"MyRecord({record.rec_value or ''},{record.ts_ms}{flag})"
 
     def line(window):
         bounds = f"TimeWindow{{start={window.start_ms}, end={window.end_ms}}}"

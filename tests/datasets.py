@@ -5,7 +5,6 @@ import math
 import random
 import re
 from collections import namedtuple
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -21,7 +20,9 @@ SCHEMAS = {
     ),
     "reading_lines": dict(line_id=LONG, file_name=TEXT, raw_text=TEXT),
     "feed_messages": dict(seq=LONG, raw_text=TEXT),
-    "events": dict(event_id=LONG, ts="timestamp[us]", user_id=LONG, event_type=TEXT, value="double"),
+    "events": dict(
+        event_id=LONG, ts="timestamp[us]", user_id=LONG, event_type=TEXT, value="double"
+    ),
 }
 
 Element = namedtuple("Element", list(SCHEMAS["arrival_log"]))
@@ -42,7 +43,7 @@ class Dataset:
     @classmethod
     def write(cls, folder, deliveries=None, **tables):
         for name in SCHEMAS:
-            pq.write_table(arrow_table(name, tables.get(name, [])), Path(folder) / f"{name}.parquet")
+            pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
         return cls(folder, deliveries)
 
     def run(self, spark, query):
@@ -118,7 +119,7 @@ def random_log(rng, size, starts=(-150,)):
                 time = rng.choice([None, *(clock - lag for lag in (-3, 0, 1, 2, 4, 6, 9, 30))])
                 elements.append(Element(seq, "watermark", None, None, time, None))
                 continue
-            delay = rng.choice([-8, 0, 0, 0, 0, 1, 2, 3, 5, 8, rng.randrange(45), rng.randrange(45)])
+            delay = rng.choice([-8, 0, 0, 0, 0, 1, 2, 3, 5, 8, *rng.sample(range(45), 2)])
             elements.append(
                 Element(
                     seq,
@@ -230,7 +231,7 @@ ODD_MESSAGES = [
     '{"kind":"watermark","Timestamp":1}',
     ' \t\r\n{"timestamp" : -0, "k\\u0069nd":"w\\u0061termark", "key":"x", "more":[{}]}\n',
     *('{"kind":"watermark","timestamp":1}' + tail for tail in ("", " x", "}", "]", ",1]", "{}")),
-    *(f'{{"kind":{kind},"timestamp":1}}' for kind in ('"RECORD"', '"record "', '["record"]', "null")),
+    *(f'{{"kind":{kind},"timestamp":1}}' for kind in ('"RECORD"', '"record "', '["record"]', 0)),
     *(
         f'{{"kind":"record","timestamp":{time}}}'
         for time in ('"1"', "1.0", "1e3", "01", "NaN", "true", "null", 2**63, 2**63 - 1, -(2**63))

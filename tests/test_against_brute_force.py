@@ -9,6 +9,7 @@ from itertools import pairwise
 from slackwater.jobs.early_session import early_session_job
 from slackwater.jobs.ingest_messages import feed_messages_ingest
 from slackwater.jobs.keyed_early_session import keyed_early_session_job
+from slackwater.jobs.messages_to_sessions import messages_to_early_sessions
 from slackwater.jobs.session_split import session_split_job
 from slackwater.plans import early_sessions, live_sessions
 from slackwater.plans.complete_sessions import sessions_max_length
@@ -18,7 +19,7 @@ from slackwater.plans.models import session_gap_fit
 from slackwater.plans.room_triggers import room_avg_lagging_gateways, room_overheat_early
 from slackwater.plans.room_windows import room_temp_smoothing
 from slackwater.plans.stored_tables import current_sessions_upsert
-from slackwater.plans.window_calculations import unkeyed_window_function
+from slackwater.plans.window_calculations import early_session_function, unkeyed_window_function
 from tests.brute_force import (
     Feed,
     complete_sessions,
@@ -39,6 +40,10 @@ def bounds(session):
     return session.rec_key, session.start_ms, session.end_ms, session.n
 
 
+def average(emission):
+    return mean_celsius(record.rec_value for record in emission.records)
+
+
 def assert_emits(result, feed):
     assert_same_rows(result, pick(feed.end().emissions, result.columns))
 
@@ -111,6 +116,16 @@ def test_backfill_lists_the_members_of_every_emission(spark, dataset):
     assert_same_rows(dataset.run(spark, early_sessions.early_sessions_backfill), expected)
 
 
+def test_a_window_function_sees_every_emission(spark, dataset):
+    expected = []
+    for emission in Feed(dataset.rows("arrival_log"), gap=5, early=True).end().emissions:
+        steps = list(pairwise(emission.records))
+        longest = max((b.ts_ms - a.ts_ms for a, b in steps), default=0)
+        n_reversed = sum(b.seq < a.seq for a, b in steps)
+        expected.append((*bounds(emission), emission.reason, longest, n_reversed))
+    assert_same_rows(dataset.run(spark, early_session_function), expected)
+
+
 def test_changelog(spark, dataset):
     expected = []
     for emission in Feed(dataset.rows("arrival_log"), gap=5, early=True).end().emissions:
@@ -135,7 +150,8 @@ def test_payoff_of_early_results(spark, dataset):
     by_key = defaultdict(list)
     for session in Feed(dataset.rows("arrival_log"), gap=5, early=True).end().closed:
         superseded = sum(not emission.stands for emission in session.emissions)
-        by_key[session.rec_key].append((1, session.was_delivered, superseded, len(session.emissions)))
+        counts = 1, session.was_delivered, superseded, len(session.emissions)
+        by_key[session.rec_key].append(counts)
     expected = [(key, *map(sum, zip(*counts))) for key, counts in by_key.items()]
     assert_same_rows(dataset.run(spark, early_sessions.early_result_payoff), expected)
 
@@ -144,8 +160,8 @@ def test_purchases_report_at_the_end_of_their_hour(spark, dataset):
     by_hour = defaultdict(list)
     for seq, event in enumerate(dataset.rows("events")):
         if event.ts is not None:
-            time, is_purchase = event.ts // 1000, event.event_type == "purchase"
-            by_hour[time // HOUR].append(Element(seq, "record", event.user_id, "", time, is_purchase))
+            time, is_marker = event.ts // 1000, event.event_type == "purchase"
+            by_hour[time // HOUR].append(Element(seq, "record", event.user_id, "", time, is_marker))
     elements = []
     for hour in range(min(by_hour, default=0), max(by_hour, default=0) + 8):
         elements += [*by_hour[hour], watermark(None, (hour + 1) * HOUR - 1)]
@@ -160,7 +176,7 @@ def test_overheating_rooms_report_early(spark, dataset):
         elements.append(Element(r.seq, "record", r.location, r.temp_f, r.time_ms, r.temp_f >= 90))
         elements.append(watermark(r.seq, r.time_ms - 1))
     expected = [
-        (e.rec_key, e.start_ms, e.n, e.n_new, mean_celsius(r.rec_value for r in e.records), e.reason)
+        (e.rec_key, e.start_ms, e.n, e.n_new, average(e), e.reason)
         for e in Feed(elements, size=60_000, early=True).end().emissions
     ]
     assert_same_rows(dataset.run(spark, room_overheat_early), expected)
@@ -177,7 +193,7 @@ def test_lagging_gateways_are_left_out(spark, dataset):
         elements.append(Element(r.seq, "record", r.location, r.temp_f, r.time_ms, False))
     elements.sort(key=lambda element: (element.seq, element.kind))
     expected = [
-        (e.rec_key, e.start_ms, e.n, mean_celsius(r.rec_value for r in e.records), e.emit_seq)
+        (e.rec_key, e.start_ms, e.n, average(e), e.emit_seq)
         for e in Feed(elements, size=3000).end().emissions
     ]
     assert_same_rows(dataset.run(spark, room_avg_lagging_gateways), expected)
@@ -206,9 +222,9 @@ def test_sessions_with_a_maximum_length(spark, dataset):
 
 def test_smoothing(spark, dataset):
     levels, expected = {}, []
-    for room, start, _, average in rows_of(dataset.sql(f"FROM {ROOM_AVERAGES} ORDER BY start_ms")):
-        levels[room] = 0.2 * average + 0.8 * levels.get(room, average)
-        expected.append((room, start, average, levels[room]))
+    for room, start, _, temp_c in rows_of(dataset.sql(f"FROM {ROOM_AVERAGES} ORDER BY start_ms")):
+        levels[room] = 0.2 * temp_c + 0.8 * levels.get(room, temp_c)
+        expected.append((room, start, temp_c, levels[room]))
     assert_same_rows(dataset.run(spark, room_temp_smoothing), expected)
 
 
@@ -253,3 +269,8 @@ def judge_message(text):
 def test_messages_are_judged_like_a_strict_json_parser(spark, dataset):
     expected = [(seq, *judge_message(text)) for seq, text in dataset.rows("feed_messages")]
     assert_same_rows(dataset.run(spark, feed_messages_ingest), expected)
+
+
+def test_early_sessions_straight_from_messages(spark, dataset):
+    log = [Element(seq, *judge_message(text)[1:]) for seq, text in dataset.rows("feed_messages")]
+    assert_emits(dataset.run(spark, messages_to_early_sessions), Feed(log, gap=5, early=True))

@@ -73,6 +73,8 @@ STATEMENTS = {
     watermark_reports.gateway_watermark_audit: watermark_reports_sql.GATEWAY_WATERMARK_AUDIT,
     feed_windows.window_heavy_keys: feed_windows_sql.WINDOW_HEAVY_KEYS,
     watermark_reports.watermark_delay_fit: watermark_reports_sql.WATERMARK_DELAY_FIT,
+    room_windows.room_sliding_backfill: room_streams_sql.ROOM_SLIDING_AVG,
+    feed_windows.allowed_lateness_sweep: feed_windows_sql.ALLOWED_LATENESS_SWEEP,
 }
 
 
