@@ -171,9 +171,10 @@ def room_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def successive_loads(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Cut ``rows`` by ``seq`` into ``count`` loads of about equal size."""
-    numbered = Ranges(rows, "seq", count).number(rows, "seq", "load")
-    for number in range(count):
-        yield numbered.where(F.col("load") == number).drop("load")
+    for cut in map(int, Ranges(rows, "seq", count).cuts):
+        yield rows.where(F.col("seq") < cut)
+        rows = rows.where(F.col("seq") >= cut)
+    yield rows
 
 
 def _hour_partition(time: str) -> Column:

@@ -77,7 +77,7 @@ def gateway_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = GATEWAY_WATERMARKS.read(spark, data_dir)
     mixed = readings.distinct().unionByName(declared, allowMissingColumns=True)
     met = {"met_ms": maximum("watermark_ms")}
-    behind_by = F.when(F.col("ts_ms") <= F.col("met_ms"), F.col("met_ms") - F.col("ts_ms"))
+    behind_by = F.when(F.col("ts_ms") <= F.col("met_ms"), F.try_subtract("met_ms", "ts_ms"))
     return (
         running(mixed, "seq", met, ["gateway_id"], ranges=Ranges(readings, "seq"))
         .where(F.col("ts_ms").isNotNull())

@@ -1,8 +1,9 @@
-"""Every job runs from its own entry point."""
+"""Every job runs from its own entry point, and the reports from a shared one."""
 
 import pyarrow.parquet as pq
 import pytest
 
+from slackwater.__main__ import main as run_report
 from slackwater.jobs import (
     early_session,
     ingest_lines,
@@ -18,7 +19,7 @@ from slackwater.jobs import (
     session_split,
     sliding_members,
 )
-from tests.datasets import arrow_table, script
+from tests.datasets import Dataset, arrow_table, script
 
 READINGS = [(1, 1, "hall", 30.0, 1000), (2, 1, "hall", 34.0, 4000)]
 LINES = [(1, "a.csv", "hall,32,4000"), (2, "a.csv", "location,temp,time")]
@@ -97,3 +98,10 @@ def test_a_drained_job_is_finished_later_from_its_checkpoint(spark, tmp_path):
 def test_a_resumable_run_needs_a_checkpoint():
     with pytest.raises(SystemExit):
         session_split.main(["--input", "anywhere", "--mode", "drain"])
+
+
+def test_a_report_takes_its_parameters_as_options(spark, tmp_path, capsys):
+    tables = Dataset.write(tmp_path, arrival_log=script("a0 b900"))
+    run_report(["session_gap_sweep", "--data", tables.path, "--gaps", "5ms", "1s"])
+    printed = capsys.readouterr().out.splitlines()
+    assert sorted(printed) == ["1000\t1\t0\t2\t1900.0", "5\t2\t2\t1\t5.0"]

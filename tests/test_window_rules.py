@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from slackwater.functions.event_time import END_OF_TIME, NO_WATERMARK
 from slackwater.functions.measures import in_order, members
 from slackwater.operators.triggered_sessions import TriggeredSessions
 from slackwater.operators.triggered_windows import TriggeredWindows
@@ -79,6 +80,18 @@ CASES = {
             (10, 1, 10, "abc", "late", 1),
         ],
     ),
+    "a watermark at the end of time closes sessions for good": (
+        5,
+        0,
+        f"W{NO_WATERMARK} a-1* W{END_OF_TIME} b2*",
+        [(END_OF_TIME, -1, 4, "a", "early", 1)],
+    ),
+    "a watermark at the end of time closes windows for good": (
+        tumbling(10),
+        5,
+        f"W{NO_WATERMARK} a1 W{END_OF_TIME} b2*",
+        [(END_OF_TIME, 0, 10, "a", "on_time", 1)],
+    ),
     "lateness is judged per sliding window": (
         sliding(10, 5),
         0,
