@@ -30,11 +30,10 @@ def floor_to(time: Column, step_ms: int) -> Column:
 
 def period_of(time: Column, length_ms: int) -> Column:
     """The number of the period that holds ``time``; period 0 starts at the epoch."""
-    return F.call_function("div", floor_to(time, length_ms), F.lit(length_ms))
+    truncated = F.call_function("div", time, F.lit(length_ms))
+    return truncated - (time % length_ms < 0).cast("int")
 
 
-def later_by(time: Column, duration_ms: int) -> Column:
-    """``time + duration_ms``, stopping at the end of time where a wild clock would overflow."""
-    if duration_ms == 0:
-        return time
-    return F.when(time > END_OF_TIME - duration_ms, END_OF_TIME).otherwise(time + duration_ms)
+def later_by(time: Column, duration: Column | int) -> Column:
+    """``time + duration``, stopping at the end of time where a wild clock would overflow."""
+    return F.when(time > END_OF_TIME - duration, END_OF_TIME).otherwise(time + duration)

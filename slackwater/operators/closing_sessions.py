@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import END_OF_TIME
+from slackwater.functions.event_time import END_OF_TIME, later_by
 from slackwater.functions.measures import Measures
 from slackwater.operators.sessions import merge_sessions, sessionize
 from slackwater.operators.triggers import Step, WindowOperator
@@ -34,7 +34,7 @@ class ClosingSessions(WindowOperator):
         until: int = END_OF_TIME,
         held: DataFrame | None = None,
     ) -> Step:
-        in_time = records.where(F.col("ts_ms") + (self.gap_ms - 1) > history.since)
+        in_time = records.where(later_by(F.col("ts_ms"), self.gap_ms - 1) > history.since)
         sessions = sessionize(in_time, self.gap_ms, self.keys, self.measures)
         if held is not None:
             both = sessions.unionByName(held)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import floor_to, period_of
+from slackwater.functions.event_time import floor_to, later_by, period_of
 from slackwater.functions.measures import Measures, can_shrink, contributions, merged
 from slackwater.operators.sessions import sessionize
 from slackwater.operators.stretches import GAPS_PER_CUT, with_span
@@ -39,7 +39,7 @@ def to_arrivals(
             saved. The arrivals of a key that never pauses then depend on its duration alone.
     """
     time, met, sheltered = F.col("start_ms"), F.col("met_ms"), F.col("_sheltered")
-    is_ahead, is_late = time - 1 > met, F.col("end_ms") - 1 <= met
+    is_ahead, is_late = time > later_by(met, 1), F.col("end_ms") - 1 <= met
     spans = with_span(stamped, gap_ms).withColumn("_sheltered", F.lit(False))
     if is_heavy is not None and can_shrink(measures):
         heavy = spans.where(is_heavy)

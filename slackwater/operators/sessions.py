@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import SECOND, floor_to, period_of
+from slackwater.functions.event_time import SECOND, later_by, period_of
 from slackwater.functions.measures import Measures, measured, merged, with_count
 
 SLAB_MS = 10 * SECOND
@@ -50,7 +50,7 @@ def sessionize_for_gaps(
             }
         )
         .withColumn("gap_ms", F.explode(F.lit(list(gaps_ms)).cast("array<bigint>")))
-        .where(F.isnull("_last_before") | (F.col("ts_ms") - F.col("_last_before") > gap))
+        .where(F.isnull("_last_before") | (F.col("ts_ms") > later_by(F.col("_last_before"), gap)))
     )
     in_turn = Window.partitionBy("_slab", *keys, "gap_ms").orderBy("ts_ms")
     last = F.coalesce(F.lead("_last_before").over(in_turn), "_last_in_slab")
@@ -60,7 +60,7 @@ def sessionize_for_gaps(
         "gap_ms",
         "_slab",
         F.col("ts_ms").alias("start_ms"),
-        (last + gap).alias("end_ms"),
+        later_by(last, gap).alias("end_ms"),
         (n_up_to_last - F.col("_n_before")).alias("n"),
     )
     return _stitch(fragments, _at_edge(gap), [*keys, "gap_ms"], with_count(None))
@@ -100,7 +100,7 @@ def tag_sessions(
     fragment = in_fragment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = with_session_start(slabs, gap_ms, slab).withColumns(
         {
-            "end_ms": F.max("ts_ms").over(fragment) + gap_ms,
+            "end_ms": F.max(_own_end(gap_ms)).over(fragment),
             "n": F.count("*").over(fragment),
             "member_no": F.row_number().over(in_fragment).cast("bigint"),
         }
@@ -118,7 +118,7 @@ def with_session_start(records: DataFrame, gap_ms: int, groups: Sequence[str]) -
     """Add the ``start_ms`` of each record's session within a group, which one task sorts."""
     check_gap(gap_ms)
     by_time = Window.partitionBy(*groups).orderBy("ts_ms")
-    continues = F.col("ts_ms") <= F.lag("ts_ms").over(by_time) + gap_ms
+    continues = F.col("ts_ms") <= F.lag(_own_end(gap_ms)).over(by_time)
     opening = F.when(continues, None).otherwise(F.col("ts_ms"))
     return records.withColumn("start_ms", F.max(opening).over(by_time))
 
@@ -129,8 +129,12 @@ def check_gap(gap_ms: int) -> None:
         raise ValueError("a session gap must be positive")
 
 
+def _own_end(gap_ms: int) -> Column:
+    return later_by(F.col("ts_ms"), gap_ms)
+
+
 def _with_slab(records: DataFrame) -> DataFrame:
-    return records.withColumn("_slab", floor_to(F.col("ts_ms"), SLAB_MS))
+    return records.withColumn("_slab", period_of(F.col("ts_ms"), SLAB_MS))
 
 
 def _fragments(
@@ -138,12 +142,12 @@ def _fragments(
 ) -> DataFrame:
     """The sessions within each slab. Times count from the slab's start, so none can overflow."""
     slabs = _with_slab(records)
-    offset = F.timestamp_millis(F.col("ts_ms") - F.col("_slab"))
+    offset = F.timestamp_millis(F.pmod("ts_ms", F.lit(SLAB_MS)))
     return (
         slabs.groupBy("_slab", *keys, F.session_window(offset, f"{gap_ms} milliseconds"))
         .agg(
             F.min("ts_ms").alias("start_ms"),
-            (F.max("ts_ms") + gap_ms).alias("end_ms"),
+            F.max(_own_end(gap_ms)).alias("end_ms"),
             *measured(measures),
         )
         .drop("session_window")
@@ -152,8 +156,8 @@ def _fragments(
 
 def _at_edge(gap: Column | int) -> Column:
     """Whether a fragment could touch one of another slab."""
-    slab = F.col("_slab")
-    return (F.col("start_ms") - slab < gap) | (F.col("end_ms") - slab >= SLAB_MS)
+    starts_early = F.pmod("start_ms", F.lit(SLAB_MS)) < gap
+    return starts_early | (period_of(F.col("end_ms"), SLAB_MS) > F.col("_slab"))
 
 
 def _stitch(

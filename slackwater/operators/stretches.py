@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import period_of
+from slackwater.functions.event_time import later_by, period_of
 from slackwater.operators.reuse import fetch_if_small
 from slackwater.operators.scan import scan_groups
 from slackwater.operators.sessions import check_gap, instants
@@ -28,7 +28,8 @@ MAX_LISTED_KEYS = 1_000
 
 def with_span(records: DataFrame, gap_ms: int) -> DataFrame:
     """Add the interval ``[start_ms, end_ms)`` that each record opens."""
-    return records.withColumns({"start_ms": F.col("ts_ms"), "end_ms": F.col("ts_ms") + gap_ms})
+    time = F.col("ts_ms")
+    return records.withColumns({"start_ms": time, "end_ms": later_by(time, gap_ms)})
 
 
 class Stretches:

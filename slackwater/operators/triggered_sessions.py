@@ -147,7 +147,7 @@ class TriggeredSessions(WindowOperator):
         ).drop("stretch")
 
     def _has_expired(self) -> Column:
-        return F.col("end_ms") + (self.trigger.lateness_ms - 1) <= F.col("met_ms")
+        return later_by(F.col("end_ms") - 1, self.trigger.lateness_ms) <= F.col("met_ms")
 
     def _place(self) -> Column:
         """The time that decides an arrival's stretch.

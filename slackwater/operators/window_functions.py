@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import END_OF_TIME
+from slackwater.functions.event_time import END_OF_TIME, later_by
 from slackwater.functions.measures import Measure, members
 from slackwater.operators.scan import scan_groups, spread
 from slackwater.operators.sessions import with_session_start
@@ -64,8 +64,8 @@ class WindowFunction:
         stretches = Stretches(with_span(records, gap_ms), gap_ms, keys)
         stretch = ["stretch", *keys]
         placed = spread(stretches.number(records, F.col("ts_ms")), stretch)
-        last = F.max("ts_ms").over(Window.partitionBy(*stretch, "start_ms"))
-        rows = with_session_start(placed, gap_ms, stretch).withColumn("end_ms", last + gap_ms)
+        end = F.max(later_by(F.col("ts_ms"), gap_ms)).over(Window.partitionBy(*stretch, "start_ms"))
+        rows = with_session_start(placed, gap_ms, stretch).withColumn("end_ms", end)
         return self.over(rows.drop("stretch"), keys, is_spread=True)
 
     def collected(self) -> dict[str, Measure]:

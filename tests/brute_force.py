@@ -8,6 +8,8 @@ from types import SimpleNamespace
 
 from tests.datasets import Element
 
+LARGEST_BIGINT = 2**63 - 1
+
 
 @dataclass(eq=False)
 class Pane:
@@ -69,7 +71,8 @@ class Feed:
         if self.gap:
             parts = [p for p in retained if p.start_ms <= time + self.gap and time <= p.end_ms]
             start = min([time] + [part.start_ms for part in parts])
-            return [(start, max([time + self.gap] + [part.end_ms for part in parts]), parts)]
+            end = max([time + self.gap] + [part.end_ms for part in parts])
+            return [(start, min(end, LARGEST_BIGINT), parts)]
         starts = range(time - time % self.slide, time - self.size, -self.slide)
         return [(s, s + self.size, [p for p in retained if p.start_ms == s]) for s in starts]
 

@@ -85,6 +85,14 @@ def test_sessions_do_not_depend_on_where_time_is_cut(records, monkeypatch, slab_
     )
 
 
+def test_wild_clocks_get_sessions_of_their_own(spark):
+    first, last = -(2**63), 2**63 - 1
+    times = spark.createDataFrame(pa.table({"ts_ms": [first, 0, last]}))
+    expected = [(first, first + 5, 1), (0, 5, 1), (last, last, 1)]
+    assert_same_rows(sessions.sessionize(times, 5), expected)
+    assert_same_rows(sessions.tag_sessions(times, 5).select(*SESSION[1:]), expected)
+
+
 def test_a_long_session_swallows_those_in_the_slabs_that_it_spans(spark):
     spans = {
         "start_ms": [0, 25_000, 45_000, 45_011],
