@@ -1,14 +1,38 @@
 """Text lines that list a window and its records."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slackwater.functions.measures import Measure, in_order, members
 
-# The formats of a record, a marker record and a window in published lines.
+
+class LineFormat(NamedTuple):
+    """What stands before a window's label, between it and the records, and between records."""
+
+    prefix: str
+    infix: str
+    separator: str
+
+    def render(self, windows: DataFrame) -> DataFrame:
+        """Give each window with ``record_labels`` a ``line`` listing them by time and arrival."""
+        line = F.concat(
+            F.lit(self.prefix),
+            window_label(F.col("start_ms"), F.col("end_ms")),
+            F.lit(self.infix),
+            F.array_join(in_order("labels", "label"), self.separator),
+        )
+        return windows.select("start_ms", "end_ms", "n", line.alias("line"))
+
+
+# The published formats: of a record, a marker record and a window, and of each job's lines.
 RECORD_FORMAT = "MyRecord({},{})"
 MARKER_FORMAT = "MyRecord({},{},last=true)"
 WINDOW_FORMAT = "TimeWindow{start={}, end={}}"
+SESSION_LINE = LineFormat("", " : ", ", ")
+EARLY_SESSION_LINE = LineFormat("[apply] ", " : ", ", ")
+SLIDING_LINE = LineFormat("", " triggered : ", ",")
 
 
 def record_label(value: Column, time: Column, is_marker: Column) -> Column:
@@ -24,24 +48,11 @@ def window_label(start: Column, end: Column) -> Column:
 
 
 def record_labels() -> dict[str, Measure]:
-    """The measure that collects the labels of arrival-log records for ``window_lines``."""
+    """The measure that collects the labels of arrival-log records for a ``LineFormat``."""
     label = record_label(F.col("rec_value"), F.col("ts_ms"), F.col("is_last"))
     return {"labels": members("ts_ms", "seq", label.alias("label"))}
 
 
-def window_lines(
-    windows: DataFrame, *, prefix: str = "", infix: str = " : ", separator: str = ", "
-) -> DataFrame:
-    """Render each window as a ``line``: its label, then its records by event time and arrival."""
-    line = F.concat(
-        F.lit(prefix),
-        window_label(F.col("start_ms"), F.col("end_ms")),
-        F.lit(infix),
-        F.array_join(in_order("labels", "label"), separator),
-    )
-    return windows.select("start_ms", "end_ms", "n", line.alias("line"))
-
-
 def _fill(layout: str, first: Column, second: Column) -> Column:
     """Fill the two ``{}`` of a format; concatenating is several times faster than ``printf``."""
     head, middle, tail = map(F.lit, layout.split("{}"))

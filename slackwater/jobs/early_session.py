@@ -1,14 +1,13 @@
 """List a whole-feed session early when the watermark reaches a marker, and again if it grew."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.defaults import KEY_GAP_MS
-from slackwater.functions.labels import record_labels, window_lines
+from slackwater.functions.labels import EARLY_SESSION_LINE, record_labels
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_sessions import TriggeredSessions
 from slackwater.operators.triggers import Trigger
@@ -28,8 +27,8 @@ def build(marker: str = "is_last", gap_ms: int = KEY_GAP_MS) -> StreamJob:
     def define(run: Run) -> DataStreamWriter:
         trigger = Trigger(marker=F.expr(marker))
         sessions = TriggeredSessions(gap_ms, measures=record_labels(), trigger=trigger)
-        present = partial(window_lines, prefix="[apply] ")
-        return TriggeredStream(run, sessions, Declared(), present).writer(run.stream())
+        stream = TriggeredStream(run, sessions, Declared(), EARLY_SESSION_LINE.render)
+        return stream.writer(run.stream())
 
     return StreamJob(ARRIVAL_LOG, define)
 

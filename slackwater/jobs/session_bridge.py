@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.defaults import FEED_GAP_MS
-from slackwater.functions.labels import record_labels, window_lines
+from slackwater.functions.labels import SESSION_LINE, record_labels
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.closing_sessions import ClosingSessions
 from slackwater.operators.watermarks import AtEndOfInput
@@ -22,7 +22,7 @@ def build(gap_ms: int = FEED_GAP_MS) -> StreamJob:
 
     def define(run: Run) -> DataStreamWriter:
         sessions = ClosingSessions(gap_ms, measures=record_labels())
-        stream = TriggeredStream(run, sessions, AtEndOfInput(), window_lines)
+        stream = TriggeredStream(run, sessions, AtEndOfInput(), SESSION_LINE.render)
         return stream.writer(timed_records(run.stream()))
 
     return StreamJob(ARRIVAL_LOG, define)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.defaults import FEED_GAP_MS
-from slackwater.functions.labels import record_labels, window_lines
+from slackwater.functions.labels import SESSION_LINE, record_labels
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_sessions import TriggeredSessions
 from slackwater.operators.watermarks import Declared
@@ -24,7 +24,7 @@ def build(gap_ms: int = FEED_GAP_MS) -> StreamJob:
 
     def define(run: Run) -> DataStreamWriter:
         sessions = TriggeredSessions(gap_ms, measures=record_labels())
-        return TriggeredStream(run, sessions, Declared(), window_lines).writer(run.stream())
+        return TriggeredStream(run, sessions, Declared(), SESSION_LINE.render).writer(run.stream())
 
     return StreamJob(ARRIVAL_LOG, define)
 

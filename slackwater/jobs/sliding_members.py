@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.defaults import FEED_SLIDE_MS, FEED_WINDOW_MS
-from slackwater.functions.labels import record_labels, window_lines
+from slackwater.functions.labels import SLIDING_LINE, record_labels
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_windows import TriggeredWindows
 from slackwater.operators.watermarks import Declared
@@ -23,12 +23,9 @@ def build(size_ms: int = FEED_WINDOW_MS, slide_ms: int = FEED_SLIDE_MS) -> Strea
     Lateness is judged per window: a record behind the watermark still joins its open windows.
     """
 
-    def present(closed: DataFrame) -> DataFrame:
-        return window_lines(closed, infix=" triggered : ", separator=",")
-
     def define(run: Run) -> DataStreamWriter:
         windows = TriggeredWindows(sliding(size_ms, slide_ms), measures=record_labels())
-        return TriggeredStream(run, windows, Declared(), present).writer(run.stream())
+        return TriggeredStream(run, windows, Declared(), SLIDING_LINE.render).writer(run.stream())
 
     return StreamJob(ARRIVAL_LOG, define)
 

@@ -1,4 +1,4 @@
-"""Holding on to intermediate results for as long as they are needed, and no longer."""
+"""Ways to use an intermediate result several times, all of which survive a lost executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from slackwater.sinks.folders import scratch_folder
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -17,6 +19,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage of ``rows`` by writing them to shared storage and reading them back."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    folder.write(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows`` if there are at most ``max_rows``, else None.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import later_by, period_of
-from slackwater.operators.reuse import fetch_if_small
+from slackwater.operators.reuse import fetch_if_small, staged
 from slackwater.operators.scan import scan_groups
 from slackwater.operators.sessions import check_gap, instants
 
@@ -46,10 +46,12 @@ class Stretches:
         self._slab_ms = gap_ms * GAPS_PER_CUT
         # The hash gives the key a fixed width. A collision only blocks a cut that was possible.
         self._key = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        self._blocked = self._blocked_cuts(spans)
-        self._n_across = math.inf
-        small = fetch_if_small(self._blocked, MAX_BROADCAST_BLOCKED_CUTS)
-        if small is not None:
+        blocked = self._blocked_cuts(spans)
+        small = fetch_if_small(blocked, MAX_BROADCAST_BLOCKED_CUTS)
+        if small is None:
+            self._blocked = staged(blocked, "blocked-cuts")
+            self._n_across = math.inf
+        else:
             self._blocked = F.broadcast(spans.sparkSession.createDataFrame(small))
             self._n_across = small["_across"].to_numpy().sum()
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slackwater.functions.event_time import NO_WATERMARK, floor_to
 from slackwater.functions.measures import maximum, minimum
 from slackwater.operators.ordered import Ranges, running
-from slackwater.operators.reuse import fetch_if_small
+from slackwater.operators.reuse import fetch_if_small, staged
 from slackwater.sources.feeds import is_watermark, timed_records
 
 # 16 bytes each; a history with more distinct watermarks is looked up by a shuffle.
@@ -126,7 +126,7 @@ def history_of_claims(claims: DataFrame, feed: DataFrame, since: int = NO_WATERM
     )
     small = fetch_if_small(firsts, MAX_BROADCAST_WATERMARKS)
     if small is None:
-        return _ShuffledRises(since, firsts, feed)
+        return _ShuffledRises(since, staged(firsts, "watermarks"), feed)
     return _BroadcastRises(since, small, feed.sparkSession)
 
 

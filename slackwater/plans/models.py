@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from slackwater.defaults import KEY_GAP_MS, ROOM_WINDOW_MS
 from slackwater.functions.measures import maximum
 from slackwater.operators.ordered import Ranges, exact_quantile, running
+from slackwater.operators.reuse import staged
 from slackwater.operators.sessions import instants
 from slackwater.plans.room_windows import room_averages
-from slackwater.sinks.folders import staged
 from slackwater.sources.feeds import is_record, timed_records
 from slackwater.sources.tables import ARRIVAL_LOG, ROOM_READINGS
 

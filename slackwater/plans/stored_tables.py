@@ -34,11 +34,11 @@ SPANNING = -1
 
 
 class RoomWindowTable:
-    """Room averages that late readings correct, stored as mergeable totals by the hour."""
+    """Room averages that late readings correct, stored as totals and partitioned by period."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, period_ms: int = 10 * MINUTE):
         schema = "location string, start_ms bigint, n bigint, sum_temp_f double, last_seq bigint"
-        self.table = VersionedTable(folder, schema, _hour_partition("start_ms"))
+        self.table = VersionedTable(folder, schema, _partition(period_ms))
 
     def upsert(self, load: DataFrame) -> None:
         """Add the next raw readings in ``seq`` order; a replayed load changes nothing."""
@@ -115,7 +115,7 @@ class RoomRollupTable:
 
     def __init__(self, folder: Folder):
         schema = "size_ms bigint, location string, start_ms bigint, n bigint, avg_temp_c double"
-        self.table = VersionedTable(folder, schema, _hour_partition("start_ms"))
+        self.table = VersionedTable(folder, schema, _partition(HOUR))
 
     def backfill(self, readings: DataFrame) -> None:
         """Replace every hour in which ``readings`` has any; they must be all of that hour's."""
@@ -177,14 +177,14 @@ def successive_loads(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     yield rows
 
 
-def _hour_partition(time: str) -> Column:
-    return partition_of(period_of(F.col(time), HOUR))
+def _partition(period_ms: int) -> Column:
+    return partition_of(period_of(F.col("start_ms"), period_ms))
 
 
 def _session_table(folder: Folder, measures: str) -> VersionedTable:
     schema = f"rec_key bigint, start_ms bigint, end_ms bigint, n bigint, {measures}"
     within_hour = period_of(F.col("start_ms"), HOUR) == period_of(F.col("end_ms"), HOUR)
-    partition = F.when(within_hour, _hour_partition("start_ms")).otherwise(SPANNING)
+    partition = F.when(within_hour, _partition(HOUR)).otherwise(SPANNING)
     return VersionedTable(folder, schema, partition)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,10 +18,20 @@ SETTINGS = {
 
 def build_session(name: str) -> SparkSession:
     """Return the running session or start one; cluster settings come from ``spark-submit``."""
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    # Spark's default of 200 partitions would make every micro-batch on one machine slow.
+    if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How widely the session spreads its work. Ranges, shards and deliveries scale with it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

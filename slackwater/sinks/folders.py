@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slackwater.session import is_local
+
 NOTES_FILE = "_notes.json"
 
 
@@ -109,7 +111,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = f"file://{tempfile.gettempdir()}"
     return Folder(spark, f"{root.rstrip('/')}/slackwater-{purpose}-{uuid.uuid4().hex}").create()
@@ -123,13 +125,3 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         yield folder
     finally:
         folder.discard()
-
-
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a ``scratch_folder`` and read them back.
-
-    This cuts the lineage of a result that is read several times, and it outlives any executor.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    folder.write(rows)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
