@@ -36,8 +36,10 @@ class Session:
 
     def absorb(self, other: "Session", combiners: Sequence[Callable]) -> None:
         """Take over the records, pending markers and past emissions of ``other``."""
-        self.start = min(self.start, other.start)
-        self.end = max(self.end, other.end)
+        if other.start < self.start:
+            self.start = other.start
+        if other.end > self.end:
+            self.end = other.end
         self.n += other.n
         self.n_emissions += other.n_emissions
         self.standing += other.standing
@@ -93,14 +95,16 @@ class SessionTracker:
     def add(self, arrival: Session, seq: int | None = None) -> bool:
         """Merge ``arrival`` with the sessions it overlaps or touches; False if it is dropped."""
         sessions = self.sessions
-        first = bisect_left(sessions, arrival.start, key=_END)
-        last = bisect_right(sessions, arrival.end, first, key=_START)
-        if first == last and arrival.end - 1 + self.lateness_ms <= self.watermark:
+        place = bisect_left(sessions, arrival.start, key=_END)
+        if place < len(sessions) and sessions[place].start <= arrival.end:
+            sessions[place].absorb(arrival, self.combiners)
+        elif arrival.end - 1 + self.lateness_ms > self.watermark:
+            sessions.insert(place, arrival)
+        else:
             return False
-        session, *others = *sessions[first:last], arrival
-        for other in others:
-            session.absorb(other, self.combiners)
-        sessions[first:last] = [session]
+        session = sessions[place]
+        while session is not sessions[-1] and sessions[place + 1].start <= session.end:
+            session.absorb(sessions.pop(place + 1), self.combiners)
         if session.end - 1 <= self.watermark:
             session.markers = []
             self._emit(session, LATE, self.watermark, seq)

@@ -7,9 +7,12 @@ from math import ceil, gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import floor_to, later_by
+from slackwater.functions.event_time import floor_to, later_by, period_of
 from slackwater.functions.measures import Measures, measured, merged, with_count
 
+# Panes are gathered in blocks of this many window lengths, so few windows span two blocks.
+WINDOWS_PER_BLOCK = 16
+
 
 @dataclass(frozen=True)
 class FixedWindows:
@@ -40,6 +43,16 @@ class FixedWindows:
             assigned = assigned.where(F.col("ts_ms") <= self.last_instant())
         return assigned
 
+    def gather(self, panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Bring neighbouring panes together if each is about to be copied into many windows.
+
+        The copies then merge within their task, which saves more than this shuffle costs.
+        """
+        if self.size_ms <= 2 * self.slide_ms:
+            return panes
+        block = period_of(F.col("start_ms"), self.size_ms * WINDOWS_PER_BLOCK)
+        return panes.repartition(*keys, block)
+
     def end(self) -> Column:
         """The end of the window that starts at ``start_ms``."""
         return later_by(F.col("start_ms"), self.size_ms)
@@ -85,5 +98,5 @@ def coarsen(
     measures: Measures | None = None,
 ) -> DataFrame:
     """Merge a result of ``aggregate_windows`` into larger windows that its windows fill exactly."""
-    assigned = windows.assign(fine.withColumnRenamed("start_ms", "ts_ms"))
+    assigned = windows.assign(windows.gather(fine, keys).withColumnRenamed("start_ms", "ts_ms"))
     return assigned.groupBy(*keys, "start_ms").agg(*merged(with_count(measures)))

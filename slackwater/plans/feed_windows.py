@@ -14,7 +14,7 @@ from slackwater.operators.watermarks import Declared
 from slackwater.operators.windows import aggregate_windows, sliding, tumbling
 from slackwater.sources.feeds import timed_records
 from slackwater.sources.tables import ARRIVAL_LOG
-from slackwater.streaming.builtin import aggregate_on_close, with_closing_time
+from slackwater.streaming.builtin import aggregate_again, aggregate_on_close, with_closing_time
 from slackwater.streaming.job import StreamJob
 from slackwater.streaming.run import Run
 from slackwater.streaming.triggered import TriggeredStream, columns
@@ -91,12 +91,18 @@ def sliding_distinct_keys(
 
     def define(run: Run) -> DataStreamWriter:
         records = run.until_end(_keyed_records(run.stream()))
-        n_keys = F.hll_sketch_estimate(F.hll_sketch_agg("rec_key", SKETCH_PRECISION))
-        closed = aggregate_on_close(
-            with_closing_time(records, sliding(size_ms, MINUTE)),
+        minutes = aggregate_on_close(
+            with_closing_time(records, tumbling(MINUTE)),
             [],
             F.count("*").alias("n"),
-            n_keys.alias("n_keys"),
+            F.hll_sketch_agg("rec_key", SKETCH_PRECISION).alias("sketch"),
+        )
+        closed = aggregate_again(
+            minutes,
+            sliding(size_ms, MINUTE),
+            [],
+            F.sum("n").alias("n"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_keys"),
         )
         return run.publish(closed.drop("closes_at"))
 

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.defaults import ROOM_WINDOW_MS
 from slackwater.functions.event_time import MINUTE, SECOND
-from slackwater.functions.temperature import celsius
+from slackwater.functions.measures import measured, merged, with_count
+from slackwater.functions.temperature import celsius, temperature_total
 from slackwater.operators.windows import FixedWindows, sliding, tumbling
+from slackwater.plans.room_windows import as_room_averages
 from slackwater.sources.feeds import usable_readings
 from slackwater.sources.tables import ROOM_READINGS
-from slackwater.streaming.builtin import aggregate_on_close, regroup, with_closing_time
+from slackwater.streaming.builtin import aggregate_again, aggregate_on_close, with_closing_time
 from slackwater.streaming.job import StreamJob
 from slackwater.streaming.run import Run
 
@@ -53,7 +55,11 @@ def room_sliding_avg(
     """Each room's moving average over the last ``size_ms``, renewed with every room window."""
 
     def define(run: Run) -> DataStreamWriter:
-        return run.publish(_averages(_readings(run, sliding(size_ms, ROOM_WINDOW_MS))))
+        keys, totals = ["location"], with_count(temperature_total())
+        readings = _readings(run, tumbling(ROOM_WINDOW_MS))
+        panes = aggregate_on_close(readings, keys, *measured(totals))
+        moving = aggregate_again(panes, sliding(size_ms, ROOM_WINDOW_MS), keys, *merged(totals))
+        return run.publish(as_room_averages(moving))
 
     return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
 
@@ -64,8 +70,9 @@ def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) ->
     def define(run: Run) -> DataStreamWriter:
         readings = _readings(run, tumbling(ROOM_WINDOW_MS))
         averages = aggregate_on_close(readings, ["location"], _average())
-        minutes = aggregate_on_close(
-            regroup(averages, tumbling(MINUTE)),
+        minutes = aggregate_again(
+            averages,
+            tumbling(MINUTE),
             ["location"],
             F.count("*").alias("n_windows"),
             F.avg("avg_temp_c").alias("mean_c"),

@@ -47,11 +47,22 @@ def aggregate_on_close(timed: DataFrame, keys: Sequence[str], *aggregates: Colum
     return timed.groupBy(*keys, "start_ms", "closes_at").agg(*aggregates)
 
 
-def regroup(closed: DataFrame, windows: FixedWindows) -> DataFrame:
-    """Assign the results of ``aggregate_on_close`` to larger tumbling windows to chain another."""
-    closes_at = F.window("closes_at", f"{windows.size_ms} milliseconds")
-    return (
-        windows.assign(closed.withColumnRenamed("start_ms", "ts_ms"))
+def aggregate_again(
+    closed: DataFrame, windows: FixedWindows, keys: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Chain larger windows onto ``aggregate_on_close``, whose windows must fill them exactly.
+
+    This is also the cheap way to slide: records are aggregated once, into tumbling panes.
+    """
+    size_ms, slide_ms = windows.size_ms, windows.slide_ms
+    if size_ms % slide_ms:
+        raise ValueError("the size of a chained window must be a multiple of its slide")
+    closes_at = F.window("closes_at", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+    # Spark's window may come from a clamped time; the real one is in phase with it.
+    phase = F.pmod("start_ms", F.lit(size_ms)) - F.unix_millis("closes_at.start")
+    timed = (
+        windows.gather(closed, keys)
         .withColumn("closes_at", closes_at)
-        .drop("ts_ms")
+        .withColumn("start_ms", F.col("start_ms") - F.pmod(phase, F.lit(size_ms)))
     )
+    return aggregate_on_close(timed, keys, *aggregates)

@@ -19,15 +19,18 @@ from slackwater.operators.triggers import Trigger
 from slackwater.operators.watermarks import Trailing
 from slackwater.operators.windows import tumbling
 from slackwater.plans.early_sessions import batch_watermark_job, early_sessions_batch_watermark
+from slackwater.plans.room_streams import room_sliding_avg
+from slackwater.plans.room_streams_sql import ROOM_SLIDING_AVG
 from slackwater.sinks.append import FolderSink
 from slackwater.sinks.folders import Folder
 from slackwater.sources.feeds import timed_readings
 from slackwater.sources.tables import ROOM_READINGS
 from slackwater.streaming import job as job_module
+from slackwater.streaming.builtin import LATEST_CLOSE_MS
 from slackwater.streaming.job import StreamJob
 from slackwater.streaming.triggered import Handovers, TriggeredStream, columns
 from tests.brute_force import Feed, complete_sessions, pick, watermark
-from tests.datasets import assert_same_rows, random_log, rows_of, script
+from tests.datasets import Dataset, assert_same_rows, random_log, rows_of, script
 from tests.deployment import Deployment
 
 EMISSION = ["rec_key", *keyed_early_session.EMISSION]
@@ -63,6 +66,13 @@ def test_a_window_is_published_once_when_it_closes(spark, tmp_path):
     assert_same_rows(everything, [*closed, ("a", 10.008, 6000), ("b", 100.08, 6000)])
 
 
+def test_chained_windows_are_right_beyond_the_range_of_timestamps(spark, tmp_path):
+    centres = [-(10**18), 0, LATEST_CLOSE_MS, 10**18]
+    rows = [("a", 70.0, centre + step * 7000) for centre in centres for step in range(-6, 7)]
+    tables = Dataset.write(tmp_path, deliveries=3, room_readings=readings(*rows))
+    assert_same_rows(tables.run(spark, room_sliding_avg), tables.sql(ROOM_SLIDING_AVG))
+
+
 def test_a_filter_in_the_callers_sql_does_not_keep_windows_open(spark, tmp_path):
     sql = """
         SELECT unix_millis(window.end) AS end_ms, count(*) AS n FROM sensorData
