@@ -25,7 +25,7 @@ def build(gap_ms: int = FEED_GAP_MS) -> StreamJob:
         stream = TriggeredStream(run, sessions, AtEndOfInput(), SESSION_LINE.render)
         return stream.writer(timed_records(run.stream()))
 
-    return StreamJob(ARRIVAL_LOG, define)
+    return StreamJob(ARRIVAL_LOG, define, waits_for_end=True)
 
 
 def session_bridge_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:

@@ -61,7 +61,7 @@ class TriggeredWindows(WindowOperator):
         happens_now = (F.col("reason") == LATE) | ((due > history.since) & (due <= until))
         emitted = with_cause(self._emissions(cells).where(happens_now), history)
         # A late record has had its emission; from here on it only adds to the totals.
-        unfinished = cells.where(self._expiry() > until).withColumn("late_seq", _no_time())
+        unfinished = cells.where(self._expiry() > until).withColumn("late_seq", _none())
         return Step(emitted, unfinished, cells)
 
     def late_records(self, records: DataFrame, history: History) -> DataFrame:
@@ -86,7 +86,8 @@ class TriggeredWindows(WindowOperator):
         """One row per record and window that takes it."""
         met, last = F.col("met_ms"), self.windows.last_instant()
         is_late = met >= last
-        position, marker_due = F.when(is_late, met), _no_time()
+        late_seq = F.when(is_late, F.col("seq")) if self.trigger.lateness_ms else _none()
+        position, marker_due = F.when(is_late, met), _none()
         if self.trigger.marker is not None:
             # A marker on the last instant falls due with the close, so it is not early.
             asks_early = self.trigger.marker & ~is_late & (F.col("ts_ms") < last)
@@ -99,9 +100,7 @@ class TriggeredWindows(WindowOperator):
                 *self.keys,
                 "start_ms",
                 position.alias("met_ms"),
-                (F.when(is_late, F.col("seq")) if self.trigger.lateness_ms else _no_time()).alias(
-                    "late_seq"
-                ),
+                late_seq.alias("late_seq"),
                 marker_due.alias("marker_ms"),
                 *contributions(with_count(self.measures)),
             )
@@ -171,5 +170,5 @@ class TriggeredWindows(WindowOperator):
         ).where(F.col("reason").isNotNull())
 
 
-def _no_time() -> Column:
+def _none() -> Column:
     return F.lit(None).cast("bigint")

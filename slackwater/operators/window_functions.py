@@ -87,8 +87,8 @@ class WindowFunction:
         calculate = self.calculate
         window_type, row_type = namedtuple("Window", window), namedtuple("Member", columns)
 
-        def scan(key: tuple, members: Iterator[tuple]) -> Iterable[tuple]:
-            return calculate(window_type._make(key), map(row_type._make, members))
+        def scan(key: tuple, group: Iterator[tuple]) -> Iterable[tuple]:
+            return calculate(window_type._make(key), map(row_type._make, group))
 
         return scan_groups(
             rows, window, self.reads, columns, scan, self.schema, is_spread=is_spread

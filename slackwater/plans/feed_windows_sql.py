@@ -33,8 +33,8 @@ ALLOWED_LATENESS_SWEEP = "UNION ALL".join(
     f"""
 SELECT {lateness_ms}::BIGINT AS lateness_ms,
        count(*) FILTER (coalesce(met_ms < start_ms + 9, true)) AS n_on_time,
-       count(*) FILTER (met_ms - start_ms - 9 BETWEEN 0 AND {lateness_ms - 1}) AS n_late,
-       count(*) FILTER (met_ms - start_ms - 9 >= {lateness_ms}) AS n_dropped
+       count(*) FILTER (met_ms >= start_ms + 9 AND met_ms < start_ms + 9 + {lateness_ms}) AS n_late,
+       count(*) FILTER (met_ms >= start_ms + 9 + {lateness_ms}) AS n_dropped
 FROM {SLIDING_RECORDS}
 """
     for lateness_ms in (0, 5, 20, 100, 1000, 60000)

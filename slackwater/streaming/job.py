@@ -29,11 +29,14 @@ class StreamJob:
         define: Builds the job's query for a run, without starting it.
         order: The column, or a function giving the expression, by which a replay delivers stored
             rows: their arrival by default, or their event time if none is to be late.
+        waits_for_end: Whether no window closes before the input ends, so that cutting a large
+            table into deliveries could not keep the state small.
     """
 
     table: Table
     define: Callable[[Run], DataStreamWriter]
     order: str | Callable[[], Column] = "seq"
+    waits_for_end: bool = False
 
     def follow(self, run: Run) -> StreamingQuery:
         """Start or resume the job and let it process files as they land, until it is stopped."""
@@ -65,10 +68,11 @@ class StreamJob:
         land one at a time, and the job stops and resumes from its checkpoint in between.
         """
         spark, schema = stored.spark, self.table.schema
-        delivery_bytes = shuffle_partitions(spark) * DELIVERY_BYTES_PER_PARTITION
-        deliveries = max(deliveries, math.ceil(stored.size() / delivery_bytes))
+        if not self.waits_for_end:
+            delivery_bytes = shuffle_partitions(spark) * DELIVERY_BYTES_PER_PARTITION
+            deliveries = max(deliveries, math.ceil(stored.size() / delivery_bytes))
         with temporary_folder(spark, "replay") as work:
-            if deliveries == 1:
+            if deliveries <= 1:
                 self.drain(Run(stored, schema, work / "checkpoint", output, quarantine), finish)
                 return
             inbox, waiting = (work / "inbox").create(), work / "waiting"

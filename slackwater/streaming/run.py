@@ -79,16 +79,22 @@ class Run:
 
     def each_batch(self, stream: DataFrame, handle: Sink) -> DataStreamWriter:
         """A checkpointed query that hands each micro-batch of ``stream`` to ``handle``."""
-        return (
-            stream.writeStream.outputMode("append")
-            .option("checkpointLocation", (self.checkpoint / "query").path)
-            .foreachBatch(handle)
-        )
+        progress = self.checkpoint / "query"
+        if not progress.exists():
+            self._check_unused()
+        writer = stream.writeStream.outputMode("append").foreachBatch(handle)
+        return writer.option("checkpointLocation", progress.path)
 
     def publish(self, results: DataFrame) -> DataStreamWriter:
         """A checkpointed query that appends ``results`` to the job's sink."""
         return self.each_batch(results, self.sink)
 
+    def _check_unused(self) -> None:
+        """A new query counts its batches from 0 and would take another's for its own."""
+        for folder in (self.output, self.quarantine):
+            if folder and any(number >= 0 for number in folder.numbered("batch")):
+                raise FileExistsError(f"{folder.path} holds the batches of another checkpoint")
+
     def _signals(self) -> Folder:
         return (self.checkpoint / "signals").create()
 

@@ -185,6 +185,13 @@ def test_an_ingested_log_can_feed_the_session_jobs(spark, tmp_path):
     assert rows_of(FolderSink(ingest.run.quarantine).read()) == [(2, "{", "malformed")]
 
 
+def test_a_new_run_refuses_an_output_folder_that_another_has_used(spark, sample, tmp_path):
+    job = keyed_early_session.build()
+    (tmp_path / "batch=0").mkdir()
+    with pytest.raises(FileExistsError):
+        job.replay_into(Folder(spark, job.table.path(sample.path)), Folder(spark, tmp_path))
+
+
 def test_a_large_table_is_replayed_in_several_deliveries(spark, sample, tmp_path, monkeypatch):
     job = ingest_messages.build()
     stored = Folder(spark, job.table.path(sample.path))
