@@ -7,10 +7,13 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Open windows can outgrow the heap.
+    # Open windows can outgrow the heap. RocksDB uploads only changes and does not count its rows,
+    # which would cost a read per write.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every expression takes longer than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

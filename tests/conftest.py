@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,12 +39,25 @@ def awkward(tmp_path_factory):
     return Dataset.write(tmp_path_factory.mktemp("awkward"), deliveries=3, **awkward_tables(seed=7))
 
 
-@pytest.fixture(scope="session")
-def empty(tmp_path_factory):
-    """Tables without rows."""
-    return Dataset.write(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def dataset(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, dataset):
+    """Run the queries of a module's tests side by side, since each leaves most cores idle."""
+    queries = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(dataset.run, spark, query) for query in dict.fromkeys(queries)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, query):
+    """What the query that the test ``runs`` returned for the ``dataset``, as an Arrow table."""
+    return started[query].result()

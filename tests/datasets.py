@@ -9,6 +9,7 @@ from collections import namedtuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 LONG, TEXT = pa.int64(), pa.string()
@@ -28,6 +29,11 @@ SCHEMAS = {
 Element = namedtuple("Element", list(SCHEMAS["arrival_log"]))
 
 
+def runs(*queries):
+    """Name the jobs or reports whose ``result`` a test checks."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def arrow_table(name, rows):
     schema = pa.schema(SCHEMAS[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -49,8 +55,8 @@ class Dataset:
     def run(self, spark, query):
         """Run a job or report; one that streams gets this dataset's number of deliveries."""
         if self.deliveries and "deliveries" in inspect.signature(query).parameters:
-            return query(spark, self.path, deliveries=self.deliveries)
-        return query(spark, self.path)
+            return query(spark, self.path, deliveries=self.deliveries).toArrow()
+        return query(spark, self.path).toArrow()
 
     def rows(self, name):
         """A table's rows by their first column, with timestamps as epoch microseconds."""
@@ -75,7 +81,7 @@ def rows_of(result):
 def assert_same_rows(actual, expected):
     """Compare two results as multisets, allowing floats a tiny error."""
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.schema.names == expected.schema.names
     actual, expected = (
         sorted(map(tuple, rows if isinstance(rows, list) else rows_of(rows)), key=_sort_key)
         for rows in (actual, expected)

@@ -31,7 +31,7 @@ from tests.brute_force import (
     watermark,
     without_keys,
 )
-from tests.datasets import Element, assert_same_rows, rows_of
+from tests.datasets import Element, assert_same_rows, rows_of, runs
 
 HOUR = 3_600_000
 
@@ -45,49 +45,57 @@ def average(emission):
 
 
 def assert_emits(result, feed):
-    assert_same_rows(result, pick(feed.end().emissions, result.columns))
+    assert_same_rows(result, pick(feed.end().emissions, result.column_names))
 
 
-def test_split_sessions(spark, dataset):
+@runs(session_split_job)
+def test_split_sessions(dataset, result):
     feed = Feed(without_keys(dataset.rows("arrival_log")), gap=3).end()
-    assert_same_rows(dataset.run(spark, session_split_job), lines(feed.emissions))
+    assert_same_rows(result, lines(feed.emissions))
 
 
-def test_early_sessions_under_one_key(spark, dataset):
+@runs(early_session_job)
+def test_early_sessions_under_one_key(dataset, result):
     feed = Feed(without_keys(dataset.rows("arrival_log")), gap=5, early=True).end()
-    assert_same_rows(dataset.run(spark, early_session_job), lines(feed.emissions, "[apply] "))
+    assert_same_rows(result, lines(feed.emissions, "[apply] "))
 
 
-def test_keyed_early_sessions(spark, dataset):
+@runs(keyed_early_session_job)
+def test_keyed_early_sessions(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5, early=True)
-    assert_emits(dataset.run(spark, keyed_early_session_job), feed)
+    assert_emits(result, feed)
 
 
-def test_sessions_with_allowed_lateness(spark, dataset):
+@runs(live_sessions.sessions_allowed_lateness)
+def test_sessions_with_allowed_lateness(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5, lateness=20)
-    assert_emits(dataset.run(spark, live_sessions.sessions_allowed_lateness), feed)
+    assert_emits(result, feed)
 
 
-def test_early_sessions_with_allowed_lateness(spark, dataset):
+@runs(early_sessions.early_sessions_allowed_lateness)
+def test_early_sessions_with_allowed_lateness(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5, early=True, lateness=20)
-    assert_emits(dataset.run(spark, early_sessions.early_sessions_allowed_lateness), feed)
+    assert_emits(result, feed)
 
 
-def test_early_sliding_windows(spark, dataset):
+@runs(early_sliding_windows)
+def test_early_sliding_windows(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), size=10, slide=5, early=True)
-    assert_emits(dataset.run(spark, early_sliding_windows), feed)
+    assert_emits(result, feed)
 
 
-def test_keyed_sessions_count_the_records_that_came_behind(spark, dataset):
+@runs(live_sessions.keyed_sessions_late)
+def test_keyed_sessions_count_the_records_that_came_behind(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5).end()
     expected = [
         (*bounds(e), sum(r.ts_ms <= feed.met[r.seq] for r in e.records), e.watermark_ms)
         for e in feed.emissions
     ]
-    assert_same_rows(dataset.run(spark, live_sessions.keyed_sessions_late), expected)
+    assert_same_rows(result, expected)
 
 
-def test_fates_of_late_records(spark, dataset):
+@runs(live_sessions.session_late_records)
+def test_fates_of_late_records(dataset, result):
     log = dataset.rows("arrival_log")
     feed = Feed(log, gap=5).end()
     dropped, expected = set(feed.dropped), []
@@ -95,68 +103,76 @@ def test_fates_of_late_records(spark, dataset):
         if record.seq in feed.met and record.ts_ms <= (met := feed.met[record.seq]):
             fate = "kept" if record.ts_ms + 4 > met else "dropped" if record in dropped else "saved"
             expected.append((record.seq, record.rec_key, record.ts_ms, met, fate))
-    assert_same_rows(dataset.run(spark, live_sessions.session_late_records), expected)
+    assert_same_rows(result, expected)
 
 
-def test_fragmentation(spark, dataset):
+@runs(live_sessions.session_fragmentation)
+def test_fragmentation(dataset, result):
     log = dataset.rows("arrival_log")
     live = {record: pane for pane in Feed(log, gap=5).end().closed for record in pane.records}
     expected = []
     for session in complete_sessions(log, gap=5):
         pieces = [live[record] for record in session.records if record in live]
         expected.append((*bounds(session), session.n - len(pieces), len(set(pieces))))
-    assert_same_rows(dataset.run(spark, live_sessions.session_fragmentation), expected)
+    assert_same_rows(result, expected)
 
 
-def test_backfill_lists_the_members_of_every_emission(spark, dataset):
+@runs(early_sessions.early_sessions_backfill)
+def test_backfill_lists_the_members_of_every_emission(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5, early=True).end()
     expected = [
         (*bounds(e), [r.rec_value for r in e.records], e.reason, e.emit_seq) for e in feed.emissions
     ]
-    assert_same_rows(dataset.run(spark, early_sessions.early_sessions_backfill), expected)
+    assert_same_rows(result, expected)
 
 
-def test_a_window_function_sees_every_emission(spark, dataset):
+@runs(early_session_function)
+def test_a_window_function_sees_every_emission(dataset, result):
     expected = []
     for emission in Feed(dataset.rows("arrival_log"), gap=5, early=True).end().emissions:
         steps = list(pairwise(emission.records))
         longest = max((b.ts_ms - a.ts_ms for a, b in steps), default=0)
         n_reversed = sum(b.seq < a.seq for a, b in steps)
         expected.append((*bounds(emission), emission.reason, longest, n_reversed))
-    assert_same_rows(dataset.run(spark, early_session_function), expected)
+    assert_same_rows(result, expected)
 
 
-def test_changelog(spark, dataset):
+@runs(early_sessions.early_session_changelog)
+def test_changelog(dataset, result):
     expected = []
     for emission in Feed(dataset.rows("arrival_log"), gap=5, early=True).end().emissions:
         expected.append((*bounds(emission), "add", emission.watermark_ms))
         expected += [(*bounds(old), "retract", emission.watermark_ms) for old in emission.replaces]
-    assert_same_rows(dataset.run(spark, early_sessions.early_session_changelog), expected)
+    assert_same_rows(result, expected)
 
 
-def test_table_of_current_sessions(spark, dataset):
+@runs(current_sessions_upsert)
+def test_table_of_current_sessions(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5, early=True).end()
     expected = [(*bounds(session), len(session.emissions)) for session in feed.closed]
-    assert_same_rows(dataset.run(spark, current_sessions_upsert), expected)
+    assert_same_rows(result, expected)
 
 
-def test_sessions_open_at_the_stop(spark, dataset):
+@runs(early_sessions.open_sessions_at_stop)
+def test_sessions_open_at_the_stop(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5, early=True)
     expected = [(*bounds(s), s.n_emitted, len(s.pending)) for s in feed.open_panes()]
-    assert_same_rows(dataset.run(spark, early_sessions.open_sessions_at_stop), expected)
+    assert_same_rows(result, expected)
 
 
-def test_payoff_of_early_results(spark, dataset):
+@runs(early_sessions.early_result_payoff)
+def test_payoff_of_early_results(dataset, result):
     by_key = defaultdict(list)
     for session in Feed(dataset.rows("arrival_log"), gap=5, early=True).end().closed:
         superseded = sum(not emission.stands for emission in session.emissions)
         counts = 1, session.was_delivered, superseded, len(session.emissions)
         by_key[session.rec_key].append(counts)
     expected = [(key, *map(sum, zip(*counts))) for key, counts in by_key.items()]
-    assert_same_rows(dataset.run(spark, early_sessions.early_result_payoff), expected)
+    assert_same_rows(result, expected)
 
 
-def test_purchases_report_at_the_end_of_their_hour(spark, dataset):
+@runs(early_sessions.purchase_early_sessions)
+def test_purchases_report_at_the_end_of_their_hour(dataset, result):
     by_hour = defaultdict(list)
     for seq, event in enumerate(dataset.rows("events")):
         if event.ts is not None:
@@ -167,10 +183,11 @@ def test_purchases_report_at_the_end_of_their_hour(spark, dataset):
         elements += [*by_hour[hour], watermark(None, (hour + 1) * HOUR - 1)]
     feed = Feed(elements, gap=6 * HOUR, early=True)
     expected = [(*bounds(e), e.n_new, e.reason, e.watermark_ms) for e in feed.emissions]
-    assert_same_rows(dataset.run(spark, early_sessions.purchase_early_sessions), expected)
+    assert_same_rows(result, expected)
 
 
-def test_overheating_rooms_report_early(spark, dataset):
+@runs(room_overheat_early)
+def test_overheating_rooms_report_early(dataset, result):
     elements = []
     for r in dict.fromkeys(usable(dataset.rows("room_readings"))):
         elements.append(Element(r.seq, "record", r.location, r.temp_f, r.time_ms, r.temp_f >= 90))
@@ -179,10 +196,11 @@ def test_overheating_rooms_report_early(spark, dataset):
         (e.rec_key, e.start_ms, e.n, e.n_new, average(e), e.reason)
         for e in Feed(elements, size=60_000, early=True).end().emissions
     ]
-    assert_same_rows(dataset.run(spark, room_overheat_early), expected)
+    assert_same_rows(result, expected)
 
 
-def test_lagging_gateways_are_left_out(spark, dataset):
+@runs(room_avg_lagging_gateways)
+def test_lagging_gateways_are_left_out(dataset, result):
     stands, elements = {}, []
     for seq, gateway, claim in dataset.rows("gateway_watermarks"):
         if claim is not None:
@@ -196,19 +214,21 @@ def test_lagging_gateways_are_left_out(spark, dataset):
         (e.rec_key, e.start_ms, e.n, average(e), e.emit_seq)
         for e in Feed(elements, size=3000).end().emissions
     ]
-    assert_same_rows(dataset.run(spark, room_avg_lagging_gateways), expected)
+    assert_same_rows(result, expected)
 
 
-def test_overtaken_records(spark, dataset):
+@runs(unkeyed_window_function)
+def test_overtaken_records(dataset, result):
     expected = []
     for session in complete_sessions(without_keys(dataset.rows("arrival_log")), gap=3):
         for record in session.records:
             if ahead := sum(r.seq < record.seq and r.ts_ms > record.ts_ms for r in session.records):
                 expected.append((record.seq, session.start_ms, session.end_ms, ahead))
-    assert_same_rows(dataset.run(spark, unkeyed_window_function), expected)
+    assert_same_rows(result, expected)
 
 
-def test_sessions_with_a_maximum_length(spark, dataset):
+@runs(sessions_max_length)
+def test_sessions_with_a_maximum_length(dataset, result):
     expected = []
     for run in complete_sessions(dataset.rows("arrival_log"), gap=5):
         times = [record.ts_ms for record in run.records]
@@ -217,18 +237,20 @@ def test_sessions_with_a_maximum_length(spark, dataset):
             times = times[len(taken) :]
             ended_by = "length" if times else "gap"
             expected.append((run.rec_key, taken[0], taken[-1], len(taken), ended_by))
-    assert_same_rows(dataset.run(spark, sessions_max_length), expected)
+    assert_same_rows(result, expected)
 
 
-def test_smoothing(spark, dataset):
+@runs(room_temp_smoothing)
+def test_smoothing(dataset, result):
     levels, expected = {}, []
     for room, start, _, temp_c in rows_of(dataset.sql(f"FROM {ROOM_AVERAGES} ORDER BY start_ms")):
         levels[room] = 0.2 * temp_c + 0.8 * levels.get(room, temp_c)
         expected.append((room, start, temp_c, levels[room]))
-    assert_same_rows(dataset.run(spark, room_temp_smoothing), expected)
+    assert_same_rows(result, expected)
 
 
-def test_gap_fit(spark, dataset):
+@runs(session_gap_fit)
+def test_gap_fit(dataset, result):
     steps = []
     for records in records_by_key(dataset.rows("arrival_log")).values():
         steps += [b.ts_ms - a.ts_ms for a, b in pairwise(records) if a.ts_ms != b.ts_ms]
@@ -240,7 +262,7 @@ def test_gap_fit(spark, dataset):
             gap = math.sqrt(math.prod(means))
         if sum(step <= gap for step in steps) == len(short):
             break
-    assert_same_rows(dataset.run(spark, session_gap_fit), [(gap, len(short), len(long), *means)])
+    assert_same_rows(result, [(gap, len(short), len(long), *means)])
 
 
 def judge_message(text):
@@ -266,11 +288,13 @@ def judge_message(text):
     return "ok", kind, key, value, time, bool(last)
 
 
-def test_messages_are_judged_like_a_strict_json_parser(spark, dataset):
+@runs(feed_messages_ingest)
+def test_messages_are_judged_like_a_strict_json_parser(dataset, result):
     expected = [(seq, *judge_message(text)) for seq, text in dataset.rows("feed_messages")]
-    assert_same_rows(dataset.run(spark, feed_messages_ingest), expected)
+    assert_same_rows(result, expected)
 
 
-def test_early_sessions_straight_from_messages(spark, dataset):
+@runs(messages_to_early_sessions)
+def test_early_sessions_straight_from_messages(dataset, result):
     log = [Element(seq, *judge_message(text)[1:]) for seq, text in dataset.rows("feed_messages")]
-    assert_emits(dataset.run(spark, messages_to_early_sessions), Feed(log, gap=5, early=True))
+    assert_emits(result, Feed(log, gap=5, early=True))

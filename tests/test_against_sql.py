@@ -1,7 +1,5 @@
 """Every job and report that SQL can state, against its statement."""
 
-import pytest
-
 from slackwater.jobs import (
     ingest_lines,
     lines_to_room_avg,
@@ -32,7 +30,7 @@ from slackwater.plans import (
     window_calculations,
     window_calculations_sql,
 )
-from tests.datasets import assert_same_rows
+from tests.datasets import assert_same_rows, runs
 
 STATEMENTS = {
     room_avg_function.room_avg_function_job: results_sql.ROOM_AVERAGES_BY_WINDOW_END,
@@ -78,7 +76,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_equals_its_statement(spark, dataset, query):
-    expected = dataset.sql(STATEMENTS[query])
-    assert_same_rows(dataset.run(spark, query), expected)
+@runs(*STATEMENTS)
+def test_result_equals_its_statement(dataset, query, result):
+    assert_same_rows(result, dataset.sql(STATEMENTS[query]))

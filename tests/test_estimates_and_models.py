@@ -13,7 +13,7 @@ from slackwater.plans.models import marker_classifier, room_baseline_anomalies,
 from slackwater.plans.room_streams import room_avg_delayed_watermark, window_temp_quantiles
 from slackwater.plans.watermark_reports import lateness_quantiles
 from tests.brute_force import mean_celsius, usable
-from tests.datasets import Dataset, assert_same_rows, rows_of
+from tests.datasets import Dataset, assert_same_rows, rows_of, runs
 
 
 def assert_quantiles(result, groups, shares, error):
@@ -29,36 +29,40 @@ def assert_quantiles(result, groups, shares, error):
             assert bisect_left(values, estimate) <= (share + error) * n + 1
 
 
-def test_temperature_quantiles_are_within_one_percent_of_rank(spark, dataset):
+@runs(window_temp_quantiles)
+def test_temperature_quantiles_are_within_one_percent_of_rank(dataset, result):
     minutes = defaultdict(list)
     for reading in usable(dataset.rows("room_readings")):
         minutes[reading.time_ms // 60_000 * 60_000].append(reading.temp_f)
-    assert_quantiles(dataset.run(spark, window_temp_quantiles), minutes, (0.05, 0.5, 0.95), 0.01)
+    assert_quantiles(result, minutes, (0.05, 0.5, 0.95), 0.01)
 
 
-def test_lateness_quantiles_are_within_a_thousandth_of_rank(spark, dataset):
+@runs(lateness_quantiles)
+def test_lateness_quantiles_are_within_a_thousandth_of_rank(dataset, result):
     gateways, newest = defaultdict(list), -math.inf
     for reading in dataset.rows("room_readings"):
         if reading.time_ms is not None:
             newest = max(newest, reading.time_ms)
             gateways[reading.gateway_id].append(newest - reading.time_ms)
-    assert_quantiles(dataset.run(spark, lateness_quantiles), gateways, (0.5, 0.95, 0.99), 0.001)
+    assert_quantiles(result, gateways, (0.5, 0.95, 0.99), 0.001)
 
 
-def test_distinct_keys_are_within_five_percent(spark, dataset):
+@runs(sliding_distinct_keys)
+def test_distinct_keys_are_within_five_percent(dataset, result):
     windows = defaultdict(list)
     for element in dataset.rows("arrival_log"):
         if element.kind == "record" and None not in (element.ts_ms, element.rec_key):
             for back in range(10):
                 windows[(element.ts_ms // 60_000 - back) * 60_000].append(element.rec_key)
-    rows = rows_of(dataset.run(spark, sliding_distinct_keys))
+    rows = rows_of(result)
     assert sorted(row.start_ms for row in rows) == sorted(windows)
     for start, n, n_keys in rows:
         assert n == len(windows[start])
         assert n_keys == pytest.approx(len(set(windows[start])), rel=0.05, abs=2)
 
 
-def test_a_delayed_watermark_drops_only_overdue_readings(spark, dataset):
+@runs(room_avg_delayed_watermark)
+def test_a_delayed_watermark_drops_only_overdue_readings(dataset, result):
     everything, in_time, newest = defaultdict(list), defaultdict(list), -math.inf
     for reading in usable(dataset.rows("room_readings")):
         window = reading.location, reading.time_ms // 3000 * 3000
@@ -67,7 +71,7 @@ def test_a_delayed_watermark_drops_only_overdue_readings(spark, dataset):
             in_time[window].append(reading.temp_f)
         newest = max(newest, reading.time_ms)
 
-    rows = rows_of(dataset.run(spark, room_avg_delayed_watermark))
+    rows = rows_of(result)
     found = {(row.location, row.start_ms): row for row in rows}
     assert len(found) == len(rows)
     assert in_time.keys() <= found.keys() <= everything.keys()
@@ -77,7 +81,8 @@ def test_a_delayed_watermark_drops_only_overdue_readings(spark, dataset):
             assert row.avg_temp_c == pytest.approx(mean_celsius(everything[window]), 1e-9, 1e-9)
 
 
-def test_anomalies_stray_from_the_earlier_half_of_their_room(spark, dataset):
+@runs(room_baseline_anomalies)
+def test_anomalies_stray_from_the_earlier_half_of_their_room(dataset, result):
     rooms, expected = defaultdict(list), []
     for room, start, _, average in rows_of(dataset.sql(f"FROM {ROOM_AVERAGES} ORDER BY start_ms")):
         rooms[room].append((start, average))
@@ -87,7 +92,7 @@ def test_anomalies_stray_from_the_earlier_half_of_their_room(spark, dataset):
             mean, spread = statistics.fmean(learned), max(statistics.stdev(learned), 0.1)
             scored = series[len(learned) :]
             expected += [(room, *w, mean, spread) for w in scored if abs(w[1] - mean) > 3 * spread]
-    assert_same_rows(dataset.run(spark, room_baseline_anomalies), expected)
+    assert_same_rows(result, expected)
 
 
 def held_out_windows(readings):
@@ -105,9 +110,10 @@ def held_out_windows(readings):
     }
 
 
-def test_the_forecast_beats_repeating_the_latest_window(spark, dataset):
+@runs(room_temp_forecast)
+def test_the_forecast_beats_repeating_the_latest_window(dataset, result):
     cases = held_out_windows(dataset.rows("room_readings"))
-    rows = rows_of(dataset.run(spark, room_temp_forecast))
+    rows = rows_of(result)
     assert_same_rows([row[:3] for row in rows], [(*case, c[0]) for case, c in cases.items()])
     error = sum((row.predicted_c - row.actual_c) ** 2 for row in rows)
     assert error <= sum((actual - latest) ** 2 for actual, latest in cases.values())
@@ -134,9 +140,10 @@ def split_records(log):
     return training, [record for record in records if record not in training]
 
 
-def test_marker_chances_are_as_good_as_the_rate_by_value(spark, dataset):
+@runs(marker_classifier)
+def test_marker_chances_are_as_good_as_the_rate_by_value(dataset, result):
     training, held_out = split_records(dataset.rows("arrival_log"))
-    rows = rows_of(dataset.run(spark, marker_classifier))
+    rows = rows_of(result)
     assert_same_rows([row[:2] for row in rows], [(r.seq, r.is_last) for r in held_out])
     assert all(0 <= row.p_last <= 1 for row in rows)
 
