@@ -15,18 +15,23 @@ from slackwater.session import shuffle_partitions
 
 # Ranges are hashed to shuffle partitions; several per partition even out the collisions.
 RANGES_PER_PARTITION = 4
+# Cuts are placed by a sample of about this many rows per range.
+SAMPLED_PER_RANGE = 400
 
 
 class Ranges:
     """Fixed cuts through a numeric column that leave about as many rows in every range.
 
-    The cuts are constants of the plan, so a task that is run again puts every row where it was.
+    As in Spark's range partitioning, a sample places the cuts, which affects only the balance. Here
+    they become constants of the plan, so that every branch and every retried task agrees on them.
     """
 
     def __init__(self, rows: DataFrame, column: str, count: int | None = None):
         count = count or shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION
+        values = rows.select(column)
+        sample = values.sample(min(1.0, count * SAMPLED_PER_RANGE / max(values.count(), 1)), seed=0)
         shares = [place / count for place in range(1, count)]
-        self.cuts = sorted(set(rows.approxQuantile(column, shares, min(0.01, 0.25 / count))))
+        self.cuts = sorted(set(sample.approxQuantile(column, shares, min(0.01, 0.25 / count))))
 
     def number(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the number of each row's range, counted from 0, as the column ``name``."""

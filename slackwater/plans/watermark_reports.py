@@ -18,7 +18,7 @@ CANDIDATE_DELAYS_MS = (0, 1_000, 3_000, 10_000, 30_000, 60_000, 300_000)
 
 LATENESS_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # Quantile sketches miss the true rank by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
 
 
 def watermark_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from slackwater.streaming.run import Run
 
 # A replay hands a job about this much stored data per shuffle partition and micro-batch.
 DELIVERY_BYTES_PER_PARTITION = 128 * 2**20
+# With more deliveries than this, rows are shuffled first, or each task might write a file for each.
+MAX_UNSHUFFLED_DELIVERIES = 8
 
 
 @dataclass(frozen=True)
@@ -98,5 +100,7 @@ class StreamJob:
         """Number the deliveries. Rows that tie stay together; those without an order come first."""
         order = self.order if isinstance(self.order, str) else self.order()
         ordered = rows.withColumn("_order", F.coalesce(order, F.lit(NO_WATERMARK)))
-        ranges = Ranges(ordered, "_order", deliveries)
-        return ranges.number(ordered, "_order", "delivery").drop("_order")
+        cut = Ranges(ordered, "_order", deliveries).number(ordered, "_order", "delivery")
+        if deliveries > MAX_UNSHUFFLED_DELIVERIES:
+            cut = cut.hint("rebalance", "delivery")
+        return cut.drop("_order")
