@@ -13,26 +13,29 @@ from pyspark.sql import functions as F
 from slackwater.functions.measures import Measures, contributions, merged
 from slackwater.session import shuffle_partitions
 
-# Ranges are hashed to shuffle partitions; several per partition even out the collisions.
-RANGES_PER_PARTITION = 4
 # Cuts are placed by a sample of about this many rows per range.
-SAMPLED_PER_RANGE = 400
+SAMPLED_PER_RANGE = 500
+# An order statistic is looked for in finer ranges, since only one of them is sorted.
+QUANTILE_RANGES_PER_PARTITION = 16
 
 
 class Ranges:
-    """Fixed cuts through a numeric column that leave about as many rows in every range.
+    """Fixed cuts through a numeric column into even ranges, by default one per shuffle partition.
 
     As in Spark's range partitioning, a sample places the cuts, which affects only the balance. Here
     they become constants of the plan, so that every branch and every retried task agrees on them.
     """
 
     def __init__(self, rows: DataFrame, column: str, count: int | None = None):
-        count = count or shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION
+        count = count or shuffle_partitions(rows.sparkSession)
         values = rows.select(column)
         sample = values.sample(min(1.0, count * SAMPLED_PER_RANGE / max(values.count(), 1)), seed=0)
         shares = [place / count for place in range(1, count)]
         self.cuts = sorted(set(sample.approxQuantile(column, shares, min(0.01, 0.25 / count))))
 
+    def __len__(self) -> int:
+        return len(self.cuts) + 1
+
     def number(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the number of each row's range, counted from 0, as the column ``name``."""
         if not self.cuts:
@@ -70,7 +73,7 @@ def running(
     summed = ranged
     if not keys:
         # Every range can simply be given a seed, so rows that add nothing need not be read twice.
-        every_range = rows.sparkSession.range(len(ranges.cuts) + 1, numPartitions=1).toDF("_range")
+        every_range = rows.sparkSession.range(len(ranges)).selectExpr("int(id) AS _range")
         adding = ranged.where(reduce(or_, (F.col(name).isNotNull() for name in measures)))
         summed = adding.unionByName(every_range, allowMissingColumns=True)
     by_range = Window.partitionBy(*keys).orderBy("_range")
@@ -92,10 +95,11 @@ def running(
     )
 
     # A seed has no order, so it sorts before the rows of its range.
-    in_range = Window.partitionBy(*keys, "_range").orderBy(order)
+    in_range = Window.partitionBy("_range", *keys).orderBy(order)
     earlier = in_range.rangeBetween(Window.unboundedPreceding, -1)
     return (
         ranged.unionByName(seeds, allowMissingColumns=True)
+        .repartitionById(len(ranges), "_range")
         .select(
             *rows.columns,
             *merged(measures, earlier),
@@ -110,7 +114,8 @@ def exact_quantile(rows: DataFrame, column: str, share: Fraction) -> int | None:
 
     Counting by range finds the one range that holds the value, and only that range is sorted.
     """
-    ranged = Ranges(rows, column).number(rows.select(column), column, "_range")
+    count = shuffle_partitions(rows.sparkSession) * QUANTILE_RANGES_PER_PARTITION
+    ranged = Ranges(rows, column, count).number(rows.select(column), column, "_range")
     sizes = sorted(ranged.groupBy("_range").count().collect())
     rank = math.ceil(share * sum(size for _, size in sizes))
     for number, size in sizes:

@@ -20,8 +20,8 @@ from slackwater.operators.sessions import check_gap, instants
 # full second or minute is still cut.
 GAPS_PER_CUT = 251
 
-# 32 bytes each; a longer list of blocked cuts is joined by a shuffle.
-MAX_BROADCAST_BLOCKED_CUTS = 500_000
+# About 10 MB, as for Spark's own broadcast joins. A longer list is joined by a shuffle.
+MAX_BROADCAST_BLOCKED_CUTS = 300_000
 # With more heavy keys than this, all keys are treated as heavy.
 MAX_LISTED_KEYS = 1_000
 

@@ -21,8 +21,8 @@ from slackwater.operators.ordered import Ranges, running
 from slackwater.operators.reuse import fetch_if_small, staged
 from slackwater.sources.feeds import is_watermark, timed_records
 
-# 16 bytes each; a history with more distinct watermarks is looked up by a shuffle.
-MAX_BROADCAST_WATERMARKS = 4_000_000
+# About 10 MB, as for Spark's own broadcast joins. A longer history is looked up by a shuffle.
+MAX_BROADCAST_WATERMARKS = 600_000
 
 
 class History(ABC):

@@ -58,6 +58,12 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
     assert "rec_value" not in plan
 
 
+def test_a_running_measure_gives_each_range_of_arrivals_its_own_task(plan_of):
+    plan = plan_of(watermark_reports.gateway_watermark_audit)
+    assert "direct_shuffle_partition_id(_range" in plan
+    assert "hashpartitioning(_range" not in plan
+
+
 def test_the_watermark_is_looked_up_once_per_record(plan_of):
     assert plan_of(feed_windows.sliding_late_records).count("watermark_before(") == 1
 

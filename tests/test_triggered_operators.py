@@ -15,10 +15,10 @@ from slackwater.operators.session_tracker import Session, SessionTracker
 from slackwater.operators.triggered_sessions import TriggeredSessions
 from slackwater.operators.triggered_windows import TriggeredWindows
 from slackwater.operators.triggers import Trigger
-from slackwater.operators.watermarks import Declared
+from slackwater.operators.watermarks import Declared, Periodic, Trailing
 from slackwater.operators.windows import sliding
 from slackwater.sources.feeds import timed_records
-from tests.brute_force import Feed, pick
+from tests.brute_force import Feed, pick, watermark
 from tests.datasets import arrow_table, assert_same_rows, random_log, rows_of, script
 
 COLUMNS = ["rec_key", "start_ms", "end_ms", "n", "n_new", "reason", "emit_seq", "watermark_ms"]
@@ -33,16 +33,17 @@ SHAPES = [
 ]
 
 
-def assert_matches_brute_force(spark, shape, parts):
-    """Advance an operator through the ``parts`` of a log, as a stream would."""
-    measures = {"sum": total("ts_ms"), "first": minimum("seq"), "top": maximum("rec_value")}
+def operator_for(shape, measures):
     trigger = Trigger(F.col("is_last"), shape.get("lateness", 0))
     if "gap" in shape:
-        operator = TriggeredSessions(shape["gap"], ["rec_key"], measures, trigger)
-    else:
-        windows = sliding(shape["size"], shape["slide"])
-        operator = TriggeredWindows(windows, ["rec_key"], measures, trigger)
+        return TriggeredSessions(shape["gap"], ["rec_key"], measures, trigger)
+    return TriggeredWindows(sliding(shape["size"], shape["slide"]), ["rec_key"], measures, trigger)
+
 
+def assert_matches_brute_force(spark, shape, parts):
+    """Advance an operator through the ``parts`` of a log, as a stream would."""
+    measures = {"sum": total("ts_ms"), "first": minimum("seq"), "top": maximum("rec_value")}
+    operator = operator_for(shape, measures)
     found, held, until = [], None, NO_WATERMARK
     for part in parts:
         log = spark.createDataFrame(arrow_table("arrival_log", part)).coalesce(2)
@@ -78,6 +79,24 @@ def test_the_paths_for_large_inputs_give_the_same_rows(spark, monkeypatch, shape
     assert_matches_brute_force(spark, shape, [log[:1500], log[1500:]])
 
 
+@pytest.mark.parametrize("shape", [SHAPES[2], SHAPES[4]], ids=str)
+@pytest.mark.parametrize("policy", [Trailing(delay_ms=4), Periodic(period_ms=9)], ids=str)
+def test_a_derived_watermark_acts_as_if_it_had_been_declared(spark, shape, policy):
+    log = random_log(random.Random(str(policy)), 1000)
+    records = [element for element in log if element.kind == "record" and element.ts_ms is not None]
+    elements = []
+    if isinstance(policy, Trailing):
+        for record in records:
+            elements += [record, watermark(record.seq, record.ts_ms - 5)]
+    else:
+        for record in sorted(records, key=lambda record: record.ts_ms):
+            elements += [watermark(None, record.ts_ms // 9 * 9 - 1), record]
+    feed = spark.createDataFrame(arrow_table("arrival_log", records))
+    found = operator_for(shape, {}).backfill(feed, policy).select(*COLUMNS[:6])
+    expected = Feed(elements, early=True, **shape).end().emissions
+    assert_same_rows(found, pick(expected, found.columns))
+
+
 def test_a_key_that_never_pauses_folds_to_rows_that_depend_on_its_duration_alone(spark):
     def count_arrivals(records_per_ms):
         stamped = spark.range(500 * records_per_ms).selectExpr(
