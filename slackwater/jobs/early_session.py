@@ -34,7 +34,12 @@ def build(marker: str = "is_last", gap_ms: int = KEY_GAP_MS) -> StreamJob:
 
 
 def early_session_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """What the job publishes for the stored log, replayed in arrival order."""
+    """What the job publishes for the stored log, replayed in arrival order.
+
+    Returns:
+        One row per emission: the session's ``start_ms``, ``end_ms``, size ``n`` and text ``line``
+        at that moment.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -19,7 +19,12 @@ def build() -> StreamJob:
 
 
 def reading_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored lines and account for each: its status and, if valid, its reading."""
+    """Load the stored lines and account for each: its status and, if valid, its reading.
+
+    Returns:
+        One row per ``line_id``, read back from the table and the quarantine: ``status`` and, if
+        that is ``ok``, ``location``, ``temp_f`` and ``time_ms``.
+    """
     return ingested(build(), spark, data_dir).select("line_id", "status", *READING)
 
 

@@ -19,7 +19,12 @@ def build() -> StreamJob:
 
 
 def feed_messages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored messages and account for each: its status and, if valid, its element."""
+    """Load the stored messages and account for each: its status and, if valid, its element.
+
+    Returns:
+        One row per ``seq``, read back from the log and the quarantine: ``status`` and, if that is
+        ``ok``, the columns of an arrival log.
+    """
     return ingested(build(), spark, data_dir).select("seq", "status", *ELEMENT)
 
 

@@ -36,7 +36,13 @@ def build(
 
 
 def keyed_early_session_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """What the job publishes for the stored log, with a stop and a restart halfway through."""
+    """What the job publishes for the stored log, with a stop and a restart halfway through.
+
+    Returns:
+        One row per emission: the session's ``rec_key``, ``start_ms``, ``end_ms`` and size ``n`` at
+        that moment, the ``n_new`` records never emitted before, the ``reason``, and the
+        ``watermark_ms`` that released it, null at the end of input.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

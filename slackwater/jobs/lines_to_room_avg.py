@@ -43,7 +43,12 @@ def build(window_ms: int = ROOM_WINDOW_MS, delay_ms: int | None = None) -> Strea
 
 
 def raw_lines_to_room_avg(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The output folder after replaying the stored lines in time order, with a restart halfway."""
+    """The output folder after replaying the stored lines in time order, with a restart halfway.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with its ``n`` valid lines and their
+        ``avg_temp_c``.
+    """
     return build(delay_ms=0).replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -35,7 +35,11 @@ def build(gap_ms: int = KEY_GAP_MS) -> StreamJob:
 def messages_to_early_sessions(
     spark: SparkSession, data_dir: str, deliveries: int = 1
 ) -> DataFrame:
-    """What the job publishes for the stored messages, replayed in arrival order."""
+    """What the job publishes for the stored messages, replayed in arrival order.
+
+    Returns:
+        One row per emission, with the columns of ``keyed_early_session_job``.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -47,7 +47,12 @@ def build(
 
 
 def room_avg_function_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """What the job publishes for the stored readings, replayed in time order."""
+    """What the job publishes for the stored readings, replayed in time order.
+
+    Returns:
+        One row per ``location`` and window: ``temp_c``, null if every value was faulty, and the
+        window's end as ``time_ms``.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -24,7 +24,11 @@ def build(sql: str = AVERAGE_BY_ROOM, delay_ms: int = 0) -> StreamJob:
 
 
 def room_avg_sql_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """Each room's 3-second Celsius average from SQL text, over a replay of the stored readings."""
+    """Each room's 3-second Celsius average from SQL text, over a replay of the stored readings.
+
+    Returns:
+        The rows of ``room_avg_table_job``.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -37,7 +37,12 @@ def build(query: Query = average_by_room, delay_ms: int = 0) -> StreamJob:
 
 
 def room_avg_table_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """What the job publishes for the stored readings, replayed in time order."""
+    """What the job publishes for the stored readings, replayed in time order.
+
+    Returns:
+        One row per window ``w_start`` and ``location``, with ``avg_temp_c``, null if every value
+        was faulty.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

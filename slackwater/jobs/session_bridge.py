@@ -29,7 +29,11 @@ def build(gap_ms: int = FEED_GAP_MS) -> StreamJob:
 
 
 def session_bridge_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """What the job publishes for the stored log."""
+    """What the job publishes for the stored log.
+
+    Returns:
+        One row per session: ``start_ms``, ``end_ms``, its size ``n`` and the text ``line``.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -30,7 +30,12 @@ def build(gap_ms: int = FEED_GAP_MS) -> StreamJob:
 
 
 def session_split_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """What the job publishes for the stored log, replayed in arrival order."""
+    """What the job publishes for the stored log, replayed in arrival order.
+
+    Returns:
+        One row per closed session: ``start_ms``, ``end_ms``, its size ``n`` and the text ``line``.
+        Sessions can touch or overlap.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

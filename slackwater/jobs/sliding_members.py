@@ -31,7 +31,12 @@ def build(size_ms: int = FEED_WINDOW_MS, slide_ms: int = FEED_SLIDE_MS) -> Strea
 
 
 def sliding_members_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """What the job publishes for the stored log, replayed in arrival order."""
+    """What the job publishes for the stored log, replayed in arrival order.
+
+    Returns:
+        One row per window with members: ``start_ms``, ``end_ms``, their number ``n`` and the text
+        ``line``.
+    """
     return build().replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -18,7 +18,12 @@ CANDIDATE_GAPS_MS = (1, 3, 5, 10, 50, 1_000)
 
 
 def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = USER_GAP_MS) -> DataFrame:
-    """Each user's sessions with their size, total value and event types in order."""
+    """Each user's sessions with their size, total value and event types in order.
+
+    Returns:
+        One row per session: ``user_id``, ``start_ms``, ``end_ms``, ``n``, the ``total_value`` of
+        its finite values and its ``event_types`` by time.
+    """
     measures = {
         "total_value": total(finite(F.col("value"))),
         "event_types": members("ts_ms", "event_id", "event_type"),
@@ -28,7 +33,12 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = USER_GAP_MS)
 
 
 def record_session_tags(spark: SparkSession, data_dir: str, gap_ms: int = KEY_GAP_MS) -> DataFrame:
-    """Every record with the bounds and size of its key's session and its place in it."""
+    """Every record with the bounds and size of its key's session and its place in it.
+
+    Returns:
+        Each record's ``seq`` and ``rec_key``, its session's ``start_ms``, ``end_ms`` and ``n``, and
+        its ``member_no`` by time and arrival.
+    """
     records = _records(spark, data_dir).select("seq", "rec_key", "ts_ms")
     return tag_sessions(records, gap_ms, ["rec_key"], tiebreak=["seq"]).drop("ts_ms")
 
@@ -36,7 +46,12 @@ def record_session_tags(spark: SparkSession, data_dir: str, gap_ms: int = KEY_GA
 def sessions_max_length(
     spark: SparkSession, data_dir: str, gap_ms: int = KEY_GAP_MS, max_length_ms: int = 25
 ) -> DataFrame:
-    """Each key's sessions, cut at a maximum length so that even an endless run gives results."""
+    """Each key's sessions, cut at a maximum length so that even an endless run gives results.
+
+    Returns:
+        One row per session: ``rec_key``, ``start_ms``, ``last_ms``, ``n`` and whether it was
+        ``ended_by`` ``gap`` or ``length``.
+    """
     return sessionize_with_max_length(_records(spark, data_dir), gap_ms, max_length_ms, ["rec_key"])
 
 
@@ -45,6 +60,10 @@ def concurrent_sessions(spark: SparkSession, data_dir: str, gap_ms: int = KEY_GA
 
     Sessions become steps of +1 and -1 that are added up per millisecond first, so the running total
     of a second covers at most a thousand rows however many sessions it has.
+
+    Returns:
+        One row per ``second_ms`` that a session covers in part: ``n_active``, ``n_started`` and
+        ``peak``.
     """
     start, end, second = F.col("start_ms"), F.col("end_ms"), F.col("second_ms")
     seconds = F.sequence(floor_to(start, SECOND), end - 1, F.lit(SECOND))
@@ -79,7 +98,12 @@ def concurrent_sessions(spark: SparkSession, data_dir: str, gap_ms: int = KEY_GA
 def session_gap_sweep(
     spark: SparkSession, data_dir: str, gaps_ms: Sequence[int] = CANDIDATE_GAPS_MS
 ) -> DataFrame:
-    """For each candidate gap, the number, size and length of the keyed sessions that it gives."""
+    """For each candidate gap, the number, size and length of the keyed sessions that it gives.
+
+    Returns:
+        One row per ``gap_ms``: ``n_sessions``, the ``n_single`` with one record, the largest size
+        ``max_n`` and ``mean_length_ms``.
+    """
     sessions = sessionize_for_gaps(_records(spark, data_dir), gaps_ms, ["rec_key"])
     # An empty row per gap keeps the gap in the report when there are no records.
     every_gap = spark.tvf.explode(F.lit(list(gaps_ms))).toDF("gap_ms")

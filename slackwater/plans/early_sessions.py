@@ -25,7 +25,12 @@ def marked_sessions(measures: Measures | None = None, lateness_ms: int = 0) -> T
 
 
 def early_sessions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every result the live keyed job would have emitted, with members, from the stored log."""
+    """Every result the live keyed job would have emitted, with members, from the stored log.
+
+    Returns:
+        One row per emission: ``rec_key``, ``start_ms``, ``end_ms``, the ``n`` records held, their
+        values by time as ``members``, the ``reason`` and the watermark's ``emit_seq``.
+    """
     sessions = marked_sessions({"members": members("ts_ms", "seq", "rec_value")})
     emissions = sessions.backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     values = in_order("members", "rec_value").alias("members")
@@ -33,13 +38,25 @@ def early_sessions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_session_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early results as additions and retractions, so that totals never count a record twice."""
+    """Early results as additions and retractions, so that totals never count a record twice.
+
+    Returns:
+        A session's ``rec_key``, ``start_ms``, ``end_ms`` and ``n`` with ``change_type`` ``add``
+        when it emits, and again with ``retract`` when a later emission contains it.
+        ``watermark_ms`` caused the row; it is null at the end of input.
+    """
     emissions = marked_sessions().backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     return as_changelog(emissions).select(*SESSION, "change_type", "watermark_ms")
 
 
 def open_sessions_at_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions in progress where the log ends, with records reported and markers pending."""
+    """The sessions in progress where the log ends, with records reported and markers pending.
+
+    Returns:
+        One row per open session: ``rec_key``, ``start_ms``, ``end_ms``, its ``n`` records, the
+        ``n_emitted`` already reported and the ``n_pending`` markers that the watermark has yet to
+        reach.
+    """
     log = ARRIVAL_LOG.read(spark, data_dir)
     history = Declared().history(log)
     held = marked_sessions().advance(timed_records(log), history, until=history.latest).held
@@ -52,6 +69,10 @@ def early_result_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An emission that is superseded was always made before the close, so the sessions delivered ahead
     are the emissions before the close less the superseded ones.
+
+    Returns:
+        One row per ``rec_key``: its ``n_sessions``, the ``n_ahead`` delivered early, the
+        ``n_superseded`` emissions that a later one repeated, and all ``n_emissions``.
     """
     emissions = marked_sessions().backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     superseded = F.sum(F.size("replaces"))
@@ -67,7 +88,11 @@ def early_result_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_sessions_allowed_lateness(
     spark: SparkSession, data_dir: str, lateness_ms: int = FEED_LATENESS_MS, deliveries: int = 1
 ) -> DataFrame:
-    """A stream of sessions with all three reasons to emit: early, on time and late."""
+    """A stream of sessions with all three reasons to emit: early, on time and late.
+
+    Returns:
+        One row per emission, with the columns of ``sessions_allowed_lateness``.
+    """
     present = columns(*SESSION, "n_new", "reason", "emit_seq")
 
     def define(run: Run) -> DataStreamWriter:
@@ -78,7 +103,13 @@ def early_sessions_allowed_lateness(
 
 
 def purchase_early_sessions(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """A user's session at the end of any hour with a purchase, and at its close if it has grown."""
+    """A user's session at the end of any hour with a purchase, and at its close if it has grown.
+
+    Returns:
+        One row per emission: ``user_id``, ``start_ms``, ``end_ms``, the ``n`` events held, the
+        ``n_new`` never emitted before, the ``reason`` and the hour's last instant as
+        ``watermark_ms``.
+    """
     present = columns("user_id", "start_ms", "end_ms", "n", "n_new", "reason", "watermark_ms")
 
     def define(run: Run) -> DataStreamWriter:
@@ -108,5 +139,9 @@ def batch_watermark_job(delay_ms: int = 0) -> StreamJob:
 def early_sessions_batch_watermark(
     spark: SparkSession, data_dir: str, deliveries: int = 3
 ) -> DataFrame:
-    """What ``batch_watermark_job`` publishes for the stored log's records, in arrival order."""
+    """What ``batch_watermark_job`` publishes for the stored log's records, in arrival order.
+
+    Returns:
+        One row per emission, with the columns of ``keyed_early_session_job``.
+    """
     return batch_watermark_job().replay(spark, data_dir, deliveries=deliveries)

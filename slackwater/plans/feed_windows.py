@@ -28,7 +28,12 @@ SKETCH_PRECISION = 14
 
 
 def tumbling_emit_on_close(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """Each key's tumbling windows as they close, with the declared watermark that released each."""
+    """Each key's tumbling windows as they close, with the declared watermark that released each.
+
+    Returns:
+        One row per ``rec_key`` and window ``start_ms``, with its ``n`` kept records and that
+        watermark's ``emit_seq`` and ``watermark_ms``, both null at the end of input.
+    """
     windows = TriggeredWindows(tumbling(FEED_WINDOW_MS), ["rec_key"])
     present = columns("rec_key", "start_ms", "n", "emit_seq", "watermark_ms")
 
@@ -40,7 +45,12 @@ def tumbling_emit_on_close(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def sliding_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record and sliding window that it came too late for, and whether it missed them all."""
+    """Each record and sliding window that it came too late for, and whether it missed them all.
+
+    Returns:
+        The record's ``seq`` and ``ts_ms``, the window's ``start_ms``, the ``watermark_ms`` that the
+        record met, and ``lost_entirely``.
+    """
     log = ARRIVAL_LOG.read(spark, data_dir)
     missed = TriggeredWindows(SLIDING).late_records(timed_records(log), Declared().history(log))
     return missed.select("seq", "ts_ms", "start_ms", "watermark_ms", "lost_entirely")
@@ -49,7 +59,12 @@ def sliding_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_allowed_lateness(
     spark: SparkSession, data_dir: str, lateness_ms: int = FEED_LATENESS_MS
 ) -> DataFrame:
-    """Whole-feed sliding windows at their close, and again for each late record they accept."""
+    """Whole-feed sliding windows at their close, and again for each late record they accept.
+
+    Returns:
+        One row per emission: ``start_ms``, the ``n`` records so far, the ``reason``, the
+        ``watermark_ms`` then and the ``emit_seq`` of the row that caused it.
+    """
     windows = TriggeredWindows(SLIDING, trigger=Trigger(lateness_ms=lateness_ms))
     emissions = windows.backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     return emissions.select("start_ms", "n", "reason", "watermark_ms", "emit_seq")
@@ -61,6 +76,9 @@ def allowed_lateness_sweep(
     """For each candidate lateness, the updates that sliding windows emit and what they still drop.
 
     A record counts once for each of its windows, as on time, late or dropped.
+
+    Returns:
+        One row per ``lateness_ms``: ``n_on_time``, ``n_late`` and ``n_dropped``.
     """
     log = ARRIVAL_LOG.read(spark, data_dir)
     met, last = F.col("met_ms"), SLIDING.last_instant()
@@ -78,7 +96,12 @@ def allowed_lateness_sweep(
 
 
 def early_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's sliding windows early when the watermark reaches a marker, and again if grown."""
+    """Each key's sliding windows early when the watermark reaches a marker, and again if grown.
+
+    Returns:
+        One row per emission: ``rec_key``, ``start_ms``, the ``n`` records held, the ``n_new`` never
+        emitted before, the ``reason`` and the ``watermark_ms`` that released it.
+    """
     windows = TriggeredWindows(SLIDING, ["rec_key"], trigger=Trigger(marker=F.col("is_last")))
     emissions = windows.backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     return emissions.select("rec_key", "start_ms", "n", "n_new", "reason", "watermark_ms")
@@ -87,7 +110,11 @@ def early_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_distinct_keys(
     spark: SparkSession, data_dir: str, size_ms: int = 10 * MINUTE, deliveries: int = 1
 ) -> DataFrame:
-    """Every minute, about how many keys were active in the last ``size_ms`` of the stream."""
+    """Every minute, about how many keys were active in the last ``size_ms`` of the stream.
+
+    Returns:
+        One row per window ``start_ms``: its ``n`` records with a key, and the estimate ``n_keys``.
+    """
 
     def define(run: Run) -> DataStreamWriter:
         records = run.until_end(_keyed_records(run.stream()))
@@ -110,7 +137,12 @@ def sliding_distinct_keys(
 
 
 def window_heavy_keys(spark: SparkSession, data_dir: str, min_percent: int = 5) -> DataFrame:
-    """The keys that hold at least ``min_percent`` of a minute's records, with exact counts."""
+    """The keys that hold at least ``min_percent`` of a minute's records, with exact counts.
+
+    Returns:
+        One row per minute ``start_ms`` and heavy ``rec_key``, with the key's ``n_key`` of the
+        minute's ``n_window`` records.
+    """
     records = _keyed_records(ARRIVAL_LOG.read(spark, data_dir))
     by_key = aggregate_windows(records, tumbling(MINUTE), ["rec_key"])
     # A join rather than an analytic window, which would bring all of a minute's keys into one task.

@@ -21,7 +21,13 @@ SESSION = ["rec_key", "start_ms", "end_ms", "n"]
 
 
 def keyed_sessions_late(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """Each key's sessions as declared watermarks close them, counting members that came behind."""
+    """Each key's sessions as declared watermarks close them, counting members that came behind.
+
+    Returns:
+        One row per session: ``rec_key``, ``start_ms``, ``end_ms``, its ``n`` records, the
+        ``n_behind`` that came at or behind the watermark, and the closing ``watermark_ms``, null at
+        the end of input.
+    """
 
     def define(run: Run) -> DataStreamWriter:
         n_behind = count_where(F.col("ts_ms") <= F.col("met_ms"))
@@ -34,7 +40,12 @@ def keyed_sessions_late(spark: SparkSession, data_dir: str, deliveries: int = 1)
 
 
 def session_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each record behind the watermark was kept, saved by an open session, or dropped."""
+    """Whether each record behind the watermark was kept, saved by an open session, or dropped.
+
+    Returns:
+        The record's ``seq``, ``rec_key`` and ``ts_ms``, the ``watermark_ms`` that it met, and its
+        ``fate``.
+    """
     log = ARRIVAL_LOG.read(spark, data_dir)
     sessions = TriggeredSessions(KEY_GAP_MS, ["rec_key"])
     behind = sessions.late_records(timed_records(log), Declared().history(log))
@@ -44,7 +55,13 @@ def session_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_allowed_lateness(
     spark: SparkSession, data_dir: str, lateness_ms: int = FEED_LATENESS_MS
 ) -> DataFrame:
-    """Each key's sessions at their close, and again whenever late records extend or merge them."""
+    """Each key's sessions at their close, and again whenever late records extend or merge them.
+
+    Returns:
+        One row per emission: ``rec_key``, ``start_ms``, ``end_ms``, the ``n`` records held, the
+        ``n_new`` never emitted before, the ``reason`` and the ``emit_seq`` of the row that caused
+        it.
+    """
     sessions = TriggeredSessions(KEY_GAP_MS, ["rec_key"], trigger=Trigger(lateness_ms=lateness_ms))
     emissions = sessions.backfill(ARRIVAL_LOG.read(spark, data_dir), Declared())
     return emissions.select(*SESSION, "n_new", "reason", "emit_seq")
@@ -55,6 +72,10 @@ def session_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every record is either dropped or in exactly one live session, so merging those two gives the
     complete sessions without a second pass over the log or a range join.
+
+    Returns:
+        One row per complete session: ``rec_key``, ``start_ms``, ``end_ms``, ``n``, ``n_dropped``
+        and ``n_pieces``.
     """
     log = ARRIVAL_LOG.read(spark, data_dir)
     live = TriggeredSessions(KEY_GAP_MS, ["rec_key"])
@@ -89,7 +110,12 @@ def backfill_then_stream(handover_ms: int, gap_ms: int = USER_GAP_MS) -> StreamJ
 def sessions_backfill_then_stream(
     spark: SparkSession, data_dir: str, deliveries: int = 1
 ) -> DataFrame:
-    """User sessions, backfilled for the first half of the events' time span and streamed after."""
+    """User sessions, backfilled for the first half of the events' time span and streamed after.
+
+    Returns:
+        One row per session: ``user_id``, ``start_ms``, ``end_ms``, its ``n`` events and the
+        ``n_history`` of them that were backfilled.
+    """
     events = timed_events(EVENTS.read(spark, data_dir))
     first, last = events.agg(F.min("ts_ms"), F.max("ts_ms")).first()
     handover_ms = 0 if first is None else (first + last) // 2

@@ -36,6 +36,10 @@ def session_gap_fit(
 
     This is two-means clustering of the steps' logarithms: the gap moves to the geometric middle of
     the two groups until they stay the same. Each pass reads only a histogram of the steps.
+
+    Returns:
+        One row: ``gap_ms``, the sizes ``n_short`` and ``n_long`` of the two groups and their
+        geometric means ``short_ms`` and ``long_ms``.
     """
     records = timed_records(ARRIVAL_LOG.read(spark, data_dir))
     previous = {"previous_ms": maximum("ts_ms")}
@@ -64,6 +68,10 @@ def room_baseline_anomalies(
 
     A stuck probe has no spread at all, hence ``min_spread_c``. Rooms with fewer than
     ``min_windows`` to learn from are not judged.
+
+    Returns:
+        One row per stray window: ``location``, ``start_ms`` and ``avg_temp_c``, with the room's
+        ``mean_c`` and standard deviation ``spread_c``.
     """
     by_time = Window.partitionBy("location").orderBy("start_ms")
     room = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,6 +100,10 @@ def room_temp_forecast(
     One linear model serves all rooms. It predicts the change from the latest window out of how far
     that window lies from the room's recent means: with separate weights for small and large
     distances.
+
+    Returns:
+        One row per held-out window that directly follows another: ``location``, ``start_ms``,
+        ``actual_c`` and ``predicted_c``.
     """
     readings = ROOM_READINGS.read(spark, data_dir).where(F.col("temp_f").between(*PLAUSIBLE_F))
     cases = staged(_forecast_cases(room_averages(readings)), "forecast-cases")
@@ -111,6 +123,10 @@ def marker_classifier(
     The model uses only what is known when a record arrives, so it could drive early results: its
     value, and its pace, which says whether it is newer than its key's earlier records. The marker
     rate of each value and pace is shrunk towards the value's rate, and that towards the mean.
+
+    Returns:
+        One row per record that did not train the model: ``seq``, its own ``is_last`` and the chance
+        ``p_last``.
     """
     records = ARRIVAL_LOG.read(spark, data_dir).where(is_record())
     is_flagged = F.col("is_last").isNotNull()

@@ -26,7 +26,12 @@ QUANTILE_ACCURACY = 500
 def room_avg_delayed_watermark(
     spark: SparkSession, data_dir: str, delay_ms: int = 10 * SECOND, deliveries: int = 2
 ) -> DataFrame:
-    """Live room averages that wait ``delay_ms`` for stragglers and may drop later ones."""
+    """Live room averages that wait ``delay_ms`` for stragglers and may drop later ones.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with the ``n`` readings that it took and
+        their ``avg_temp_c``.
+    """
 
     def define(run: Run) -> DataStreamWriter:
         return run.publish(_averages(_readings(run, tumbling(ROOM_WINDOW_MS), delay_ms)))
@@ -38,6 +43,10 @@ def room_avg_deduplicated(spark: SparkSession, data_dir: str, deliveries: int =
     """Room averages in which a reading counts once however often its gateway delivers it.
 
     A reading is remembered only until its window closes, since a later copy could not count anyway.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with its ``n`` readings that differ in
+        more than ``seq`` and their ``avg_temp_c``.
     """
 
     def define(run: Run) -> DataStreamWriter:
@@ -52,7 +61,12 @@ def room_avg_deduplicated(spark: SparkSession, data_dir: str, deliveries: int =
 def room_sliding_avg(
     spark: SparkSession, data_dir: str, size_ms: int = 30 * SECOND, deliveries: int = 1
 ) -> DataFrame:
-    """Each room's moving average over the last ``size_ms``, renewed with every room window."""
+    """Each room's moving average over the last ``size_ms``, renewed with every room window.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with its ``n`` readings and their
+        ``avg_temp_c``.
+    """
 
     def define(run: Run) -> DataStreamWriter:
         keys, totals = ["location"], with_count(temperature_total())
@@ -65,7 +79,12 @@ def room_sliding_avg(
 
 
 def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """The number, mean and range of each room's averages per minute, from two chained windows."""
+    """The number, mean and range of each room's averages per minute, from two chained windows.
+
+    Returns:
+        One row per ``location`` and minute ``start_ms``: its ``n_windows`` averages and their
+        unweighted ``mean_c``, ``min_c`` and ``max_c``.
+    """
 
     def define(run: Run) -> DataStreamWriter:
         readings = _readings(run, tumbling(ROOM_WINDOW_MS))
@@ -85,7 +104,12 @@ def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) ->
 
 
 def window_temp_quantiles(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """The spread of temperatures over all rooms per minute, from a sketch of bounded size."""
+    """The spread of temperatures over all rooms per minute, from a sketch of bounded size.
+
+    Returns:
+        One row per minute ``start_ms``: its ``n`` readings and the Fahrenheit quantiles ``p05_f``,
+        ``p50_f`` and ``p95_f``.
+    """
 
     def define(run: Run) -> DataStreamWriter:
         sketch = F.percentile_approx("temp_f", list(TEMP_QUANTILES.values()), QUANTILE_ACCURACY)

@@ -29,6 +29,10 @@ def room_avg_zero_lag(spark: SparkSession, data_dir: str, deliveries: int = 1) -
     """Room averages when the first reading past a window closes it and later ones are dropped.
 
     The stream is left unfinished, as a live one would be, so the newest window is withheld.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with its ``n`` kept rows, faulty ones too,
+        and the ``avg_temp_c`` of the others.
     """
 
     def present(closed: DataFrame) -> DataFrame:
@@ -47,7 +51,12 @@ def room_avg_zero_lag(spark: SparkSession, data_dir: str, deliveries: int = 1) -
 def room_avg_allowed_lateness(
     spark: SparkSession, data_dir: str, lateness_ms: int = 30 * SECOND, deliveries: int = 1
 ) -> DataFrame:
-    """Room averages on time, then a corrected one for each reading up to ``lateness_ms`` late."""
+    """Room averages on time, then a corrected one for each reading up to ``lateness_ms`` late.
+
+    Returns:
+        One row per emission: ``location``, ``start_ms``, the ``n`` readings so far, their
+        ``avg_temp_c``, the ``reason`` and, for a correction, the ``late_seq`` of its reading.
+    """
 
     def present(emissions: DataFrame) -> DataFrame:
         late_seq = F.when(F.col("reason") == LATE, F.col("emit_seq"))
@@ -64,7 +73,12 @@ def room_avg_allowed_lateness(
 def room_overheat_early(
     spark: SparkSession, data_dir: str, marker: str = "temp_f >= 90"
 ) -> DataFrame:
-    """A room's one-minute average early when a reading meets ``marker``, and again if more came."""
+    """A room's one-minute average early when a reading meets ``marker``, and again if more came.
+
+    Returns:
+        One row per emission under a watermark without lag: ``location``, ``start_ms``, the ``n``
+        readings held, the ``n_new`` never emitted before, ``avg_temp_c`` and the ``reason``.
+    """
     readings = usable_readings(ROOM_READINGS.read(spark, data_dir)).drop("gateway_id")
     windows = _room_windows(MINUTE, Trigger(marker=F.expr(marker)))
     emissions = windows.advance(readings.distinct(), Trailing().history(readings)).emitted
@@ -73,20 +87,35 @@ def room_overheat_early(
 
 
 def room_avg_gateway_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Room averages when every gateway declares a watermark and the slowest closes the windows."""
+    """Room averages when every gateway declares a watermark and the slowest closes the windows.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with the ``n`` readings that came before
+        it closed and their ``avg_temp_c``.
+    """
     return as_room_averages(_under_gateway_watermarks(spark, data_dir, max_lag_ms=None))
 
 
 def room_avg_lagging_gateways(
     spark: SparkSession, data_dir: str, max_lag_ms: int = MINUTE
 ) -> DataFrame:
-    """Room averages that stop waiting for a stalled gateway, with the ``seq`` that closed each."""
+    """Room averages that stop waiting for a stalled gateway, with the ``seq`` that closed each.
+
+    Returns:
+        The columns of ``room_avg_gateway_watermarks`` and ``close_seq``, null if only the end of
+        input closed the window.
+    """
     closed = _under_gateway_watermarks(spark, data_dir, max_lag_ms)
     return as_room_averages(closed.withColumnRenamed("emit_seq", "close_seq"), "close_seq")
 
 
 def late_data_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that a watermark without lag left short or missed, live beside complete."""
+    """The windows that a watermark without lag left short or missed, live beside complete.
+
+    Returns:
+        One row per ``location`` and window ``start_ms`` that lost a reading: the counts ``n_live``
+        and ``n_final``, and the averages ``live_c`` and ``final_c``.
+    """
     readings = usable_readings(ROOM_READINGS.read(spark, data_dir))
     windows = tumbling(ROOM_WINDOW_MS)
     is_live = F.col("met_ms") < windows.last_instant()

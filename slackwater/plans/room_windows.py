@@ -28,7 +28,12 @@ def as_room_averages(totals: DataFrame, *more: str) -> DataFrame:
 
 
 def feed_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, sum and average the whole sensor feed per window; faulty values count as rows only."""
+    """Count, sum and average the whole sensor feed per window; faulty values count as rows only.
+
+    Returns:
+        One row per window ``start_ms``: ``n_rows``, the ``n_temps`` that are finite, their
+        ``sum_temp_f`` and ``avg_temp_c``.
+    """
     readings = timed_readings(ROOM_READINGS.read(spark, data_dir))
     totals = aggregate_windows(readings, ROOM_WINDOWS, measures=finite_temperatures())
     average = mean_celsius(count="n_temps")
@@ -38,7 +43,11 @@ def feed_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_sliding_backfill(
     spark: SparkSession, data_dir: str, size_ms: int = 30 * SECOND
 ) -> DataFrame:
-    """Each room's moving average over the last ``size_ms``, recomputed from stored readings."""
+    """Each room's moving average over the last ``size_ms``, recomputed from stored readings.
+
+    Returns:
+        The rows that the stream ``room_sliding_avg`` publishes.
+    """
     return room_averages(ROOM_READINGS.read(spark, data_dir), sliding(size_ms, ROOM_WINDOW_MS))
 
 
@@ -47,6 +56,9 @@ def hottest_rooms_per_window(spark: SparkSession, data_dir: str, places: int = 3
 
     Averages are compared at six decimals and then by name, so that the order in which Spark adds
     the readings cannot change a ranking. Each task keeps only its own leaders before the shuffle.
+
+    Returns:
+        One row per window ``start_ms`` and ``place``, with the ``location`` and its ``avg_temp_c``.
     """
     named = ROOM_READINGS.read(spark, data_dir).where(F.col("location").isNotNull())
     warmest = Window.partitionBy("start_ms").orderBy(F.round("avg_temp_c", 6).desc(), "location")
@@ -60,7 +72,12 @@ def hottest_rooms_per_window(spark: SparkSession, data_dir: str, places: int = 3
 def room_reporting_sessions(
     spark: SparkSession, data_dir: str, gap_ms: int = 5 * SECOND
 ) -> DataFrame:
-    """Each room's unbroken runs of readings, with their average and the silence before each."""
+    """Each room's unbroken runs of readings, with their average and the silence before each.
+
+    Returns:
+        One row per run: ``location``, ``start_ms``, ``end_ms``, ``n``, ``avg_temp_c`` and
+        ``silence_ms``, which is null for a room's first run.
+    """
     readings = usable_readings(ROOM_READINGS.read(spark, data_dir))
     runs = sessionize(readings, gap_ms, ["location"], temperature_total())
     last_heard = F.lag("end_ms").over(Window.partitionBy("location").orderBy("start_ms")) - gap_ms
@@ -75,7 +92,12 @@ def room_reporting_sessions(
 
 
 def room_hot_episodes(spark: SparkSession, data_dir: str, above_c: float = 30) -> DataFrame:
-    """Runs of directly adjacent windows in which a room was hot, with their readings and peak."""
+    """Runs of directly adjacent windows in which a room was hot, with their readings and peak.
+
+    Returns:
+        One row per episode: ``location``, ``start_ms``, ``end_ms``, its ``n`` readings and its
+        highest average, ``peak_c``.
+    """
     averages = room_averages(ROOM_READINGS.read(spark, data_dir))
     hot = averages.where(F.col("avg_temp_c") > above_c).withColumnRenamed("start_ms", "ts_ms")
     measures = {"n": total("n"), "peak_c": maximum("avg_temp_c")}
@@ -83,12 +105,21 @@ def room_hot_episodes(spark: SparkSession, data_dir: str, above_c: float = 30) -
 
 
 def room_window_gap_fill(spark: SparkSession, data_dir: str, max_missing: int = 20) -> DataFrame:
-    """Each room's series with short outages filled by the last average; long ones stay empty."""
+    """Each room's series with short outages filled by the last average; long ones stay empty.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with ``n``, which is 0 for a filled
+        window, and ``avg_temp_c``.
+    """
     averages = room_averages(ROOM_READINGS.read(spark, data_dir))
     return fill_gaps(averages, ["location"], ROOM_WINDOW_MS, max_missing)
 
 
 def room_temp_smoothing(spark: SparkSession, data_dir: str, weight: float = 0.2) -> DataFrame:
-    """Each room's series beside its exponentially smoothed value."""
+    """Each room's series beside its exponentially smoothed value.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with ``avg_temp_c`` and ``smooth_c``.
+    """
     averages = room_averages(ROOM_READINGS.read(spark, data_dir))
     return smooth(averages, ["location"], "avg_temp_c", weight, "smooth_c")

@@ -134,7 +134,12 @@ class RoomRollupTable:
 
 
 def room_window_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """A ``RoomWindowTable`` after the stored readings have come as successive loads."""
+    """A ``RoomWindowTable`` after the stored readings have come as successive loads.
+
+    Returns:
+        One row per ``location`` and window ``start_ms``, with ``n``, ``avg_temp_c`` and the
+        ``last_seq`` that went into it. Rows that share a ``seq`` count once.
+    """
     table = RoomWindowTable(scratch_folder(spark, "room-windows"))
     for load in successive_loads(ROOM_READINGS.read(spark, data_dir), loads):
         table.upsert(load)
@@ -142,7 +147,12 @@ def room_window_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> Da
 
 
 def session_table_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """A ``SessionTable`` after the stored log has come as successive loads."""
+    """A ``SessionTable`` after the stored log has come as successive loads.
+
+    Returns:
+        One row per session: ``rec_key``, ``start_ms``, ``end_ms``, its ``n`` records, the
+        ``n_markers`` among them and their ``last_seq``.
+    """
     table = SessionTable(scratch_folder(spark, "sessions"))
     for load in successive_loads(ARRIVAL_LOG.read(spark, data_dir), loads):
         table.merge(load)
@@ -150,7 +160,12 @@ def session_table_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> D
 
 
 def current_sessions_upsert(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """A ``CurrentSessionTable`` that has followed the early results of the streamed log."""
+    """A ``CurrentSessionTable`` that has followed the early results of the streamed log.
+
+    Returns:
+        One row per session: ``rec_key``, ``start_ms``, ``end_ms``, its size ``n`` and the
+        ``n_emissions`` that held any of its records.
+    """
     table = CurrentSessionTable(scratch_folder(spark, "current-sessions"))
 
     def define(run: Run) -> DataStreamWriter:
@@ -163,7 +178,12 @@ def current_sessions_upsert(spark: SparkSession, data_dir: str, deliveries: int
 
 
 def room_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ``RoomRollupTable`` backfilled from the stored readings."""
+    """A ``RoomRollupTable`` backfilled from the stored readings.
+
+    Returns:
+        One row per window ``size_ms``, ``location`` and ``start_ms``, with its ``n`` readings and
+        their ``avg_temp_c``.
+    """
     table = RoomRollupTable(scratch_folder(spark, "room-rollups"))
     table.backfill(ROOM_READINGS.read(spark, data_dir))
     return table.read()

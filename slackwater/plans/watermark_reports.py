@@ -22,7 +22,12 @@ QUANTILE_ACCURACY = 2_000
 
 
 def watermark_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with the declared watermark that it met, and whether it was behind it."""
+    """Every record with the declared watermark that it met, and whether it was behind it.
+
+    Returns:
+        Each record's ``seq``, ``rec_key`` and ``ts_ms``, with ``watermark_ms``, null before the
+        first, and ``is_behind``, which is false for a record without a time.
+    """
     log = ARRIVAL_LOG.read(spark, data_dir)
     stamped = Declared().history(log).stamp(log.where(is_record()))
     watermark = F.nullif("met_ms", F.lit(NO_WATERMARK))
@@ -37,6 +42,10 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The effect is ``advance``, ``repeat`` or ``regress``. The lag is how far the watermark then in
     force trails the newest record.
+
+    Returns:
+        One row per watermark: ``seq``, ``in_force_ms``, ``effect``, ``n_records`` and ``lag_ms``,
+        which is null before the first record.
     """
     log = ARRIVAL_LOG.read(spark, data_dir).where(F.col("ts_ms").isNotNull())
     elements = log.where(is_record() | is_watermark()).select(
@@ -72,7 +81,12 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gateway_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gateway, how many readings broke its own declared watermark, and by how much at most."""
+    """Per gateway, how many readings broke its own declared watermark, and by how much at most.
+
+    Returns:
+        One row per ``gateway_id``: its ``n`` readings, the ``n_uncovered`` that came before its
+        first watermark, ``n_behind`` and ``max_behind_ms``.
+    """
     readings = _gateway_times(spark, data_dir)
     declared = GATEWAY_WATERMARKS.read(spark, data_dir)
     mixed = readings.distinct().unionByName(declared, allowMissingColumns=True)
@@ -92,7 +106,12 @@ def gateway_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gateway, estimates of how far its readings arrive behind the feed's newest event."""
+    """Per gateway, estimates of how far its readings arrive behind the feed's newest event.
+
+    Returns:
+        One row per ``gateway_id``: its ``n`` rows and the quantiles ``p50_ms``, ``p95_ms`` and
+        ``p99_ms``.
+    """
     readings = _gateway_times(spark, data_dir)
     lateness = F.greatest(F.col("met_ms") + 1, "ts_ms") - F.col("ts_ms")
     sketch = F.percentile_approx(lateness, list(LATENESS_QUANTILES.values()), QUANTILE_ACCURACY)
@@ -113,6 +132,10 @@ def watermark_delay_sweep(
     """For each candidate delay, the readings it drops and the room windows it hits or loses.
 
     The candidates are counted side by side, so trying more of them shuffles no more rows.
+
+    Returns:
+        One row per ``delay_ms``: the readings ``n_kept`` and ``n_dropped``, the ``n_windows_hit``
+        that lose a reading and the ``n_windows_lost`` that lose all.
     """
     readings = usable_readings(ROOM_READINGS.read(spark, data_dir))
     windows = tumbling(ROOM_WINDOW_MS)
@@ -141,6 +164,10 @@ def watermark_delay_fit(spark: SparkSession, data_dir: str, keep_percent: int =
 
     The delay is learned from the first half of the gateway's arrivals and tried on the rest. Both
     are read off a histogram of the delay that each reading needs.
+
+    Returns:
+        One row per ``gateway_id``: ``delay_ms``, the sizes ``n_train`` and ``n_test`` of the two
+        halves, and ``n_test_dropped``.
     """
     readings = _gateway_times(spark, data_dir)
     before = {"newest_ms": maximum("ts_ms"), "n_before": total(F.lit(1))}

@@ -98,27 +98,48 @@ def room_function_job(function: WindowFunction, window_ms: int = MINUTE) -> Stre
 
 
 def room_window_function(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """The streamed readings that lie far from the median of their room's minute."""
+    """The streamed readings that lie far from the median of their room's minute.
+
+    Returns:
+        Each such reading's ``seq``, ``location`` and ``temp_f``, with its window's ``start_ms`` and
+        ``median_f``.
+    """
     outliers = room_function_job(OUTLIERS).replay(spark, data_dir, deliveries=deliveries)
     return outliers.select("seq", "location", "start_ms", "temp_f", "median_f")
 
 
 def session_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads between the markers of each key's sessions."""
+    """The payloads between the markers of each key's sessions.
+
+    Returns:
+        One row per piece: ``rec_key``, the session's ``start_ms``, ``piece_no``, its ``n`` records,
+        their joined ``payload``, and ``is_complete`` if it ends in a marker.
+    """
     records = timed_records(ARRIVAL_LOG.read(spark, data_dir))
     pieces = PIECES.over_sessions(records, KEY_GAP_MS, ["rec_key"])
     return pieces.select("rec_key", "start_ms", "piece_no", "n", "payload", "is_complete")
 
 
 def unkeyed_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that were overtaken on their way by later ones of their whole-feed session."""
+    """The records that were overtaken on their way by later ones of their whole-feed session.
+
+    Returns:
+        Each such record's ``seq``, its session's ``start_ms`` and ``end_ms``, and the ``n_ahead``
+        records that overtook it.
+    """
     records = timed_records(ARRIVAL_LOG.read(spark, data_dir))
     overtaken = OVERTAKEN.over_sessions(records, FEED_GAP_MS)
     return overtaken.select("seq", "start_ms", "end_ms", "n_ahead")
 
 
 def early_session_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pacing of each key's sessions as it stood at every early and closing result."""
+    """The pacing of each key's sessions as it stood at every early and closing result.
+
+    Returns:
+        One row per emission: ``rec_key``, ``start_ms``, ``end_ms``, ``n`` and ``reason``, the
+        ``longest_step_ms`` between members and the ``n_reversed`` steps whose later record arrived
+        first.
+    """
     log = ARRIVAL_LOG.read(spark, data_dir)
     emissions = marked_sessions(PACING.collected()).backfill(log, Declared())
     paced = PACING.over_emissions(emissions, ["rec_key"])
