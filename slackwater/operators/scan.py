@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from slackwater.session import shuffle_partitions
 
-ROWS_PER_BATCH = 10_000
+# Results go back in batches of this many rows, or fewer once rows grow large.
+ROWS_PER_BATCH = 1_000
+BYTES_PER_BATCH = 16 * 2**20
 
 Scan = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
 
@@ -48,9 +50,12 @@ def scan_groups(
     def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(chain.from_iterable(map(keyed_rows, batches)), key=_KEY)
         found = ((*key, *row) for key, group in groups for row in scan(key, map(_ROW, group)))
-        while chunk := list(islice(found, ROWS_PER_BATCH)):
+        n_rows = ROWS_PER_BATCH
+        while chunk := list(islice(found, n_rows)):
             arrays = list(map(pa.array, zip(*chunk), arrow_schema.types))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            batch = pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            n_rows = min(ROWS_PER_BATCH, 1 + len(chunk) * BYTES_PER_BATCH // batch.nbytes)
+            yield batch
 
     grouped = rows if is_spread else spread(rows, keys)
     in_order = grouped.sortWithinPartitions(*keys, *order).select(*keys, *columns)

@@ -1,5 +1,7 @@
 """Sessions that report early when the watermark reaches a marker, and again only if they grew."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +13,7 @@ from slackwater.operators.triggered_sessions import TriggeredSessions, as_change
 from slackwater.operators.triggers import Trigger
 from slackwater.operators.watermarks import Declared, PerBatch, Periodic
 from slackwater.plans.live_sessions import SESSION
-from slackwater.sources.feeds import timed_events, timed_records
+from slackwater.sources.feeds import event_time, timed_events, timed_records
 from slackwater.sources.tables import ARRIVAL_LOG, EVENTS
 from slackwater.streaming.job import StreamJob
 from slackwater.streaming.run import Run
@@ -85,6 +87,13 @@ def early_result_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_early_and_late_sessions(run: Run, lateness_ms: int) -> DataStreamWriter:
+    """The query that appends every session emission and forgets sessions as they expire."""
+    present = columns(*SESSION, "n_new", "reason", "emit_seq")
+    stream = TriggeredStream(run, marked_sessions(lateness_ms=lateness_ms), Declared(), present)
+    return stream.writer(run.stream().drop("rec_value"))
+
+
 def early_sessions_allowed_lateness(
     spark: SparkSession, data_dir: str, lateness_ms: int = FEED_LATENESS_MS, deliveries: int = 1
 ) -> DataFrame:
@@ -93,13 +102,17 @@ def early_sessions_allowed_lateness(
     Returns:
         One row per emission, with the columns of ``sessions_allowed_lateness``.
     """
-    present = columns(*SESSION, "n_new", "reason", "emit_seq")
+    define = partial(publish_early_and_late_sessions, lateness_ms=lateness_ms)
+    return StreamJob(ARRIVAL_LOG, define).replay(spark, data_dir, deliveries=deliveries)
 
-    def define(run: Run) -> DataStreamWriter:
-        stream = TriggeredStream(run, marked_sessions(lateness_ms=lateness_ms), Declared(), present)
-        return stream.writer(run.stream().drop("rec_value"))
 
-    return StreamJob(ARRIVAL_LOG, define).replay(spark, data_dir, deliveries=deliveries)
+def publish_purchase_sessions(run: Run) -> DataStreamWriter:
+    """The query that appends user sessions under an hourly watermark, with purchases as markers."""
+    present = columns("user_id", "start_ms", "end_ms", "n", "n_new", "reason", "watermark_ms")
+    trigger = Trigger(marker=F.col("event_type") == "purchase")
+    sessions = TriggeredSessions(USER_GAP_MS, ["user_id"], trigger=trigger)
+    events = timed_events(run.stream()).drop("event_id", "value")
+    return TriggeredStream(run, sessions, Periodic(HOUR), present).writer(events)
 
 
 def purchase_early_sessions(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
@@ -110,15 +123,7 @@ def purchase_early_sessions(spark: SparkSession, data_dir: str, deliveries: int
         ``n_new`` never emitted before, the ``reason`` and the hour's last instant as
         ``watermark_ms``.
     """
-    present = columns("user_id", "start_ms", "end_ms", "n", "n_new", "reason", "watermark_ms")
-
-    def define(run: Run) -> DataStreamWriter:
-        trigger = Trigger(marker=F.col("event_type") == "purchase")
-        sessions = TriggeredSessions(USER_GAP_MS, ["user_id"], trigger=trigger)
-        events = timed_events(run.stream()).drop("event_id", "value")
-        return TriggeredStream(run, sessions, Periodic(HOUR), present).writer(events)
-
-    job = StreamJob(EVENTS, define, lambda: F.unix_millis("ts"))
+    job = StreamJob(EVENTS, publish_purchase_sessions, order=event_time)
     return job.replay(spark, data_dir, deliveries=deliveries)
 
 

@@ -1,6 +1,7 @@
 """Tumbling and sliding windows over the record feed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ CANDIDATE_LATENESS_MS = (0, 5, 20, 100, 1_000, 60_000)
 SKETCH_PRECISION = 14
 
 
+def publish_closed_windows(run: Run) -> DataStreamWriter:
+    """The query that appends each key's tumbling window when a declared watermark closes it."""
+    windows = TriggeredWindows(tumbling(FEED_WINDOW_MS), ["rec_key"])
+    present = columns("rec_key", "start_ms", "n", "emit_seq", "watermark_ms")
+    feed = run.stream().drop("rec_value", "is_last")
+    return TriggeredStream(run, windows, Declared(), present).writer(feed)
+
+
 def tumbling_emit_on_close(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Each key's tumbling windows as they close, with the declared watermark that released each.
 
@@ -34,14 +43,8 @@ def tumbling_emit_on_close(spark: SparkSession, data_dir: str, deliveries: int =
         One row per ``rec_key`` and window ``start_ms``, with its ``n`` kept records and that
         watermark's ``emit_seq`` and ``watermark_ms``, both null at the end of input.
     """
-    windows = TriggeredWindows(tumbling(FEED_WINDOW_MS), ["rec_key"])
-    present = columns("rec_key", "start_ms", "n", "emit_seq", "watermark_ms")
-
-    def define(run: Run) -> DataStreamWriter:
-        feed = run.stream().drop("rec_value", "is_last")
-        return TriggeredStream(run, windows, Declared(), present).writer(feed)
-
-    return StreamJob(ARRIVAL_LOG, define).replay(spark, data_dir, deliveries=deliveries)
+    job = StreamJob(ARRIVAL_LOG, publish_closed_windows)
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
 
 def sliding_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +110,25 @@ def early_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return emissions.select("rec_key", "start_ms", "n", "n_new", "reason", "watermark_ms")
 
 
+def publish_active_keys(run: Run, size_ms: int) -> DataStreamWriter:
+    """The query that appends counts of distinct keys, merged from one sketch per minute."""
+    records = run.until_end(_keyed_records(run.stream()))
+    minutes = aggregate_on_close(
+        with_closing_time(records, tumbling(MINUTE)),
+        [],
+        F.count("*").alias("n"),
+        F.hll_sketch_agg("rec_key", SKETCH_PRECISION).alias("sketch"),
+    )
+    closed = aggregate_again(
+        minutes,
+        sliding(size_ms, MINUTE),
+        [],
+        F.sum("n").alias("n"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_keys"),
+    )
+    return run.publish(closed.drop("closes_at"))
+
+
 def sliding_distinct_keys(
     spark: SparkSession, data_dir: str, size_ms: int = 10 * MINUTE, deliveries: int = 1
 ) -> DataFrame:
@@ -115,24 +137,7 @@ def sliding_distinct_keys(
     Returns:
         One row per window ``start_ms``: its ``n`` records with a key, and the estimate ``n_keys``.
     """
-
-    def define(run: Run) -> DataStreamWriter:
-        records = run.until_end(_keyed_records(run.stream()))
-        minutes = aggregate_on_close(
-            with_closing_time(records, tumbling(MINUTE)),
-            [],
-            F.count("*").alias("n"),
-            F.hll_sketch_agg("rec_key", SKETCH_PRECISION).alias("sketch"),
-        )
-        closed = aggregate_again(
-            minutes,
-            sliding(size_ms, MINUTE),
-            [],
-            F.sum("n").alias("n"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_keys"),
-        )
-        return run.publish(closed.drop("closes_at"))
-
+    define = partial(publish_active_keys, size_ms=size_ms)
     return StreamJob(ARRIVAL_LOG, define, "ts_ms").replay(spark, data_dir, deliveries=deliveries)
 
 

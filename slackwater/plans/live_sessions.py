@@ -11,7 +11,7 @@ from slackwater.operators.sessions import merge_sessions
 from slackwater.operators.triggered_sessions import DROPPED, TriggeredSessions
 from slackwater.operators.triggers import ON_TIME, Trigger
 from slackwater.operators.watermarks import Declared, PerBatch
-from slackwater.sources.feeds import timed_events, timed_records
+from slackwater.sources.feeds import event_time, timed_events, timed_records
 from slackwater.sources.tables import ARRIVAL_LOG, EVENTS
 from slackwater.streaming.job import StreamJob
 from slackwater.streaming.run import Run
@@ -20,6 +20,15 @@ from slackwater.streaming.triggered import TriggeredStream, columns
 SESSION = ["rec_key", "start_ms", "end_ms", "n"]
 
 
+def publish_closed_sessions(run: Run) -> DataStreamWriter:
+    """The query that appends each key's session when a declared watermark closes it."""
+    n_behind = count_where(F.col("ts_ms") <= F.col("met_ms"))
+    sessions = TriggeredSessions(KEY_GAP_MS, ["rec_key"], {"n_behind": n_behind})
+    present = columns(*SESSION, "n_behind", "watermark_ms")
+    feed = run.stream().drop("rec_value", "is_last")
+    return TriggeredStream(run, sessions, Declared(), present).writer(feed)
+
+
 def keyed_sessions_late(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Each key's sessions as declared watermarks close them, counting members that came behind.
 
@@ -28,15 +37,8 @@ def keyed_sessions_late(spark: SparkSession, data_dir: str, deliveries: int = 1)
         ``n_behind`` that came at or behind the watermark, and the closing ``watermark_ms``, null at
         the end of input.
     """
-
-    def define(run: Run) -> DataStreamWriter:
-        n_behind = count_where(F.col("ts_ms") <= F.col("met_ms"))
-        sessions = TriggeredSessions(KEY_GAP_MS, ["rec_key"], {"n_behind": n_behind})
-        present = columns(*SESSION, "n_behind", "watermark_ms")
-        feed = run.stream().drop("rec_value", "is_last")
-        return TriggeredStream(run, sessions, Declared(), present).writer(feed)
-
-    return StreamJob(ARRIVAL_LOG, define).replay(spark, data_dir, deliveries=deliveries)
+    job = StreamJob(ARRIVAL_LOG, publish_closed_sessions)
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
 
 def session_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def backfill_then_stream(handover_ms: int, gap_ms: int = USER_GAP_MS) -> StreamJ
         live = timed_events(run.stream()).where(~is_history)
         return stream.writer(live.select("user_id", "ts_ms"))
 
-    return StreamJob(EVENTS, define, lambda: F.unix_millis("ts"))
+    return StreamJob(EVENTS, define, order=event_time)
 
 
 def sessions_backfill_then_stream(

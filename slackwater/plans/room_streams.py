@@ -1,6 +1,7 @@
 """Room temperatures on a stream, windowed by Spark's own watermark and state store."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ TEMP_QUANTILES = {"p05_f": 0.05, "p50_f": 0.5, "p95_f": 0.95}
 QUANTILE_ACCURACY = 500
 
 
+def publish_delayed_averages(run: Run, delay_ms: int) -> DataStreamWriter:
+    """The query that appends room averages once the newest reading is ``delay_ms`` past them."""
+    return run.publish(_averages(_readings(run, tumbling(ROOM_WINDOW_MS), delay_ms)))
+
+
 def room_avg_delayed_watermark(
     spark: SparkSession, data_dir: str, delay_ms: int = 10 * SECOND, deliveries: int = 2
 ) -> DataFrame:
@@ -32,11 +38,21 @@ def room_avg_delayed_watermark(
         One row per ``location`` and window ``start_ms``, with the ``n`` readings that it took and
         their ``avg_temp_c``.
     """
+    define = partial(publish_delayed_averages, delay_ms=delay_ms)
+    return StreamJob(ROOM_READINGS, define).replay(spark, data_dir, deliveries=deliveries)
 
-    def define(run: Run) -> DataStreamWriter:
-        return run.publish(_averages(_readings(run, tumbling(ROOM_WINDOW_MS), delay_ms)))
 
-    return StreamJob(ROOM_READINGS, define).replay(spark, data_dir, deliveries=deliveries)
+def publish_deduplicated_averages(run: Run) -> DataStreamWriter:
+    """The query that appends room averages over distinct readings.
+
+    Copies are merged by an aggregate, because a stream's ``dropDuplicates`` would first shuffle all
+    copies of a reading to one task.
+    """
+    windows = tumbling(ROOM_WINDOW_MS)
+    identity = ["gateway_id", "location", "temp_f", "ts_ms"]
+    distinct = aggregate_on_close(_readings(run, windows), identity, F.count("*").alias("n_copies"))
+    closed = aggregate_again(distinct, windows, ["location"], F.count("*").alias("n"), _average())
+    return run.publish(closed.drop("closes_at"))
 
 
 def room_avg_deduplicated(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
@@ -48,14 +64,17 @@ def room_avg_deduplicated(spark: SparkSession, data_dir: str, deliveries: int =
         One row per ``location`` and window ``start_ms``, with its ``n`` readings that differ in
         more than ``seq`` and their ``avg_temp_c``.
     """
+    job = _in_time_order(publish_deduplicated_averages)
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
-    def define(run: Run) -> DataStreamWriter:
-        delivered = _readings(run, tumbling(ROOM_WINDOW_MS)).drop("seq")
-        # The state store compares bytes, so -0.0 is first turned into 0.0.
-        readings = delivered.withColumn("temp_f", F.col("temp_f") + 0).dropDuplicates()
-        return run.publish(_averages(readings))
 
-    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
+def publish_moving_averages(run: Run, size_ms: int) -> DataStreamWriter:
+    """The query that appends moving averages, merged from the room windows that they share."""
+    keys, totals = ["location"], with_count(temperature_total())
+    readings = _readings(run, tumbling(ROOM_WINDOW_MS))
+    panes = aggregate_on_close(readings, keys, *measured(totals))
+    moving = aggregate_again(panes, sliding(size_ms, ROOM_WINDOW_MS), keys, *merged(totals))
+    return run.publish(as_room_averages(moving))
 
 
 def room_sliding_avg(
@@ -67,15 +86,24 @@ def room_sliding_avg(
         One row per ``location`` and window ``start_ms``, with its ``n`` readings and their
         ``avg_temp_c``.
     """
+    define = partial(publish_moving_averages, size_ms=size_ms)
+    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
 
-    def define(run: Run) -> DataStreamWriter:
-        keys, totals = ["location"], with_count(temperature_total())
-        readings = _readings(run, tumbling(ROOM_WINDOW_MS))
-        panes = aggregate_on_close(readings, keys, *measured(totals))
-        moving = aggregate_again(panes, sliding(size_ms, ROOM_WINDOW_MS), keys, *merged(totals))
-        return run.publish(as_room_averages(moving))
 
-    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
+def publish_minute_summaries(run: Run) -> DataStreamWriter:
+    """The query that feeds room averages into one-minute windows and appends those."""
+    readings = _readings(run, tumbling(ROOM_WINDOW_MS))
+    averages = aggregate_on_close(readings, ["location"], _average())
+    minutes = aggregate_again(
+        averages,
+        tumbling(MINUTE),
+        ["location"],
+        F.count("*").alias("n_windows"),
+        F.avg("avg_temp_c").alias("mean_c"),
+        F.min("avg_temp_c").alias("min_c"),
+        F.max("avg_temp_c").alias("max_c"),
+    )
+    return run.publish(minutes.drop("closes_at"))
 
 
 def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
@@ -85,22 +113,18 @@ def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) ->
         One row per ``location`` and minute ``start_ms``: its ``n_windows`` averages and their
         unweighted ``mean_c``, ``min_c`` and ``max_c``.
     """
+    job = _in_time_order(publish_minute_summaries)
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
-    def define(run: Run) -> DataStreamWriter:
-        readings = _readings(run, tumbling(ROOM_WINDOW_MS))
-        averages = aggregate_on_close(readings, ["location"], _average())
-        minutes = aggregate_again(
-            averages,
-            tumbling(MINUTE),
-            ["location"],
-            F.count("*").alias("n_windows"),
-            F.avg("avg_temp_c").alias("mean_c"),
-            F.min("avg_temp_c").alias("min_c"),
-            F.max("avg_temp_c").alias("max_c"),
-        )
-        return run.publish(minutes.drop("closes_at"))
 
-    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
+def publish_temp_quantiles(run: Run) -> DataStreamWriter:
+    """The query that appends each minute's temperature quantiles."""
+    sketch = F.percentile_approx("temp_f", list(TEMP_QUANTILES.values()), QUANTILE_ACCURACY)
+    minutes = aggregate_on_close(
+        _readings(run, tumbling(MINUTE)), [], F.count("*").alias("n"), sketch.alias("quantiles")
+    )
+    quantiles = (F.col("quantiles")[at].alias(name) for at, name in enumerate(TEMP_QUANTILES))
+    return run.publish(minutes.select("start_ms", "n", *quantiles))
 
 
 def window_temp_quantiles(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
@@ -110,16 +134,8 @@ def window_temp_quantiles(spark: SparkSession, data_dir: str, deliveries: int =
         One row per minute ``start_ms``: its ``n`` readings and the Fahrenheit quantiles ``p05_f``,
         ``p50_f`` and ``p95_f``.
     """
-
-    def define(run: Run) -> DataStreamWriter:
-        sketch = F.percentile_approx("temp_f", list(TEMP_QUANTILES.values()), QUANTILE_ACCURACY)
-        minutes = aggregate_on_close(
-            _readings(run, tumbling(MINUTE)), [], F.count("*").alias("n"), sketch.alias("quantiles")
-        )
-        quantiles = (F.col("quantiles")[at].alias(name) for at, name in enumerate(TEMP_QUANTILES))
-        return run.publish(minutes.select("start_ms", "n", *quantiles))
-
-    return _in_time_order(define).replay(spark, data_dir, deliveries=deliveries)
+    job = _in_time_order(publish_temp_quantiles)
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
 
 def _in_time_order(define: Callable[[Run], DataStreamWriter]) -> StreamJob:

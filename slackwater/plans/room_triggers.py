@@ -1,5 +1,7 @@
 """Room averages under a watermark that moves between readings: what is on time, early or late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,6 +27,18 @@ from slackwater.streaming.run import Run
 from slackwater.streaming.triggered import TriggeredStream
 
 
+def publish_zero_lag_averages(run: Run) -> DataStreamWriter:
+    """The query that appends a room window as soon as any reading is past it."""
+
+    def present(closed: DataFrame) -> DataFrame:
+        average = mean_celsius(count="n_temps").alias("avg_temp_c")
+        return closed.select("location", "start_ms", "n", average)
+
+    windows = TriggeredWindows(tumbling(ROOM_WINDOW_MS), ["location"], finite_temperatures())
+    stream = TriggeredStream(run, windows, Trailing(), present)
+    return stream.writer(timed_readings(run.stream()))
+
+
 def room_avg_zero_lag(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
     """Room averages when the first reading past a window closes it and later ones are dropped.
 
@@ -34,18 +48,20 @@ def room_avg_zero_lag(spark: SparkSession, data_dir: str, deliveries: int = 1) -
         One row per ``location`` and window ``start_ms``, with its ``n`` kept rows, faulty ones too,
         and the ``avg_temp_c`` of the others.
     """
+    job = StreamJob(ROOM_READINGS, publish_zero_lag_averages)
+    return job.replay(spark, data_dir, deliveries=deliveries, finish=False)
 
-    def present(closed: DataFrame) -> DataFrame:
-        average = mean_celsius(count="n_temps").alias("avg_temp_c")
-        return closed.select("location", "start_ms", "n", average)
 
-    def define(run: Run) -> DataStreamWriter:
-        windows = TriggeredWindows(tumbling(ROOM_WINDOW_MS), ["location"], finite_temperatures())
-        stream = TriggeredStream(run, windows, Trailing(), present)
-        return stream.writer(timed_readings(run.stream()))
+def publish_corrected_averages(run: Run, lateness_ms: int) -> DataStreamWriter:
+    """The query that appends room averages and their corrections, and forgets expired windows."""
 
-    job = StreamJob(ROOM_READINGS, define)
-    return job.replay(spark, data_dir, deliveries=deliveries, finish=False)
+    def present(emissions: DataFrame) -> DataFrame:
+        late_seq = F.when(F.col("reason") == LATE, F.col("emit_seq"))
+        return as_room_averages(emissions.withColumn("late_seq", late_seq), "reason", "late_seq")
+
+    windows = _room_windows(ROOM_WINDOW_MS, Trigger(lateness_ms=lateness_ms))
+    stream = TriggeredStream(run, windows, Trailing(), present, once_per_seq=True)
+    return stream.writer(usable_readings(run.stream()).drop("gateway_id"))
 
 
 def room_avg_allowed_lateness(
@@ -57,16 +73,7 @@ def room_avg_allowed_lateness(
         One row per emission: ``location``, ``start_ms``, the ``n`` readings so far, their
         ``avg_temp_c``, the ``reason`` and, for a correction, the ``late_seq`` of its reading.
     """
-
-    def present(emissions: DataFrame) -> DataFrame:
-        late_seq = F.when(F.col("reason") == LATE, F.col("emit_seq"))
-        return as_room_averages(emissions.withColumn("late_seq", late_seq), "reason", "late_seq")
-
-    def define(run: Run) -> DataStreamWriter:
-        windows = _room_windows(ROOM_WINDOW_MS, Trigger(lateness_ms=lateness_ms))
-        stream = TriggeredStream(run, windows, Trailing(), present, once_per_seq=True)
-        return stream.writer(usable_readings(run.stream()).drop("gateway_id"))
-
+    define = partial(publish_corrected_averages, lateness_ms=lateness_ms)
     return StreamJob(ROOM_READINGS, define).replay(spark, data_dir, deliveries=deliveries)
 
 

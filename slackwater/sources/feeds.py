@@ -42,6 +42,11 @@ def timed_records(log: DataFrame) -> DataFrame:
     return log.where(is_record() & F.col("ts_ms").isNotNull()).drop("kind")
 
 
+def event_time() -> Column:
+    """A user event's time, floored to epoch milliseconds."""
+    return F.unix_millis("ts")
+
+
 def timed_events(events: DataFrame) -> DataFrame:
-    """User events, floored to milliseconds and taken to arrive in time order."""
-    return as_feed(events, F.unix_millis("ts"), order=F.col("ts_ms")).drop("ts")
+    """User events that have a time, taken to arrive in time order."""
+    return as_feed(events, event_time(), order=F.col("ts_ms")).drop("ts")

@@ -11,6 +11,7 @@ from slackwater.jobs import (
     keyed_early_session,
     lines_to_room_avg,
     live_early_session,
+    load_table,
     messages_to_sessions,
     room_avg_function,
     room_avg_sql,
@@ -19,6 +20,8 @@ from slackwater.jobs import (
     session_split,
     sliding_members,
 )
+from slackwater.plans.stored_tables import RoomRollupTable, RoomWindowTable, SessionTable
+from slackwater.sinks.folders import Folder
 from tests.datasets import Dataset, arrow_table, script
 
 READINGS = [(1, 1, "hall", 30.0, 1000), (2, 1, "hall", 34.0, 4000)]
@@ -100,6 +103,20 @@ def test_a_resumable_run_needs_a_checkpoint():
         session_split.main(["--input", "anywhere", "--mode", "drain"])
 
 
+@pytest.mark.parametrize(
+    "kind, raw, table, n_rows",
+    [
+        ("room-windows", "room_readings", RoomWindowTable, 2),
+        ("room-rollups", "room_readings", RoomRollupTable, 4),
+        ("sessions", "arrival_log", SessionTable, 1),
+    ],
+)
+def test_a_load_is_applied_to_its_table(spark, tmp_path, kind, raw, table, n_rows):
+    Dataset.write(tmp_path, room_readings=READINGS, arrival_log=script("a1 b6"))
+    load_table.main([kind, f"--input={tmp_path}/{raw}.parquet", f"--table={tmp_path}/table"])
+    assert table(Folder(spark, tmp_path / "table")).read().count() == n_rows
+
+
 def test_a_report_takes_its_parameters_as_options(spark, tmp_path, capsys):
     tables = Dataset.write(tmp_path, arrival_log=script("a0 b900"))
     run_report(["session_gap_sweep", "--data", tables.path, "--gaps", "5ms", "1s"])
