@@ -1,8 +1,8 @@
 """Folding a feed's records into as few session arrivals as their order allows.
 
-An *arrival* is a small session that joins its key's sessions in one step. Records that met the same
-watermark can share one unless their order might matter, and it matters only for late records: an
-earlier arrival may have extended a session far enough to save them.
+An *arrival* is a small session that joins its key's sessions in one step. Order matters in two ways
+only: a late record may be saved by one that came before it, and an early result must not show
+records that came after it.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import floor_to, later_by, period_of
+from slackwater.functions.event_time import later_by, period_of
 from slackwater.functions.measures import Measures, can_shrink, contributions, merged
 from slackwater.operators.sessions import sessionize
 from slackwater.operators.stretches import GAPS_PER_CUT, with_span
@@ -21,7 +21,7 @@ def to_arrivals(
     gap_ms: int,
     keys: Sequence[str],
     measures: Measures,
-    marker_ms: Column,
+    marker_ms: Column | None,
     is_heavy: Column | None,
 ) -> DataFrame:
     """Arrivals with their keys, bounds and measures, ``met_ms``, ``seq`` and ``marker_ms``.
@@ -34,7 +34,8 @@ def to_arrivals(
         gap_ms: The session gap.
         keys: The session keys.
         measures: What to aggregate, the count included.
-        marker_ms: When a record's marker falls due; null for other records.
+        marker_ms: When a record's marker falls due, null for other records. Without it there are no
+            early results, and records are folded even if they met different watermarks.
         is_heavy: The keys for which another pass also folds the late records that are sure to be
             saved. The arrivals of a key that never pauses then depend on its duration alone.
     """
@@ -46,26 +47,33 @@ def to_arrivals(
         late = _find_shelter(heavy.where(is_late), heavy.where(is_ahead), gap_ms, keys)
         spans = spans.where(~(is_heavy & is_late)).unionByName(late)
 
+    due, epoch = F.lit(None).cast("bigint"), F.when(is_late, met)
+    if marker_ms is not None:
+        # Markers behind the watermark all fall due at its next rise.
+        due, epoch = F.when(marker_ms <= met, met).otherwise(marker_ms), met
+    apart = {
+        "_epoch": epoch,
+        "_cell": F.when(is_ahead, period_of(time, gap_ms + 1)),
+        "_instant": F.when(~is_ahead & ~is_late, time),
+        "_record": F.when(is_late & ~sheltered, F.col("seq")),
+    }
     arrivals = spans.select(
         *keys,
         "met_ms",
         F.when(~is_ahead & ~sheltered, F.col("seq")).alias("seq"),
         "start_ms",
         "end_ms",
-        # Markers behind the watermark all fall due at its next rise.
-        F.when(marker_ms <= met, met).otherwise(marker_ms).alias("marker_ms"),
+        due.alias("marker_ms"),
         *contributions(measures),
-        F.when(is_ahead, floor_to(time, gap_ms + 1)).when(~sheltered, time).alias("_cell"),
-        F.when(is_late & ~sheltered, F.col("seq")).alias("_alone"),
+        *(column.alias(name) for name, column in apart.items()),
     )
     if can_shrink(measures):
-        arrivals = arrivals.groupBy(*keys, "met_ms", "marker_ms", "_cell", "_alone").agg(
-            F.min("seq").alias("seq"),
-            F.min("start_ms").alias("start_ms"),
+        arrivals = arrivals.groupBy(*keys, "marker_ms", *apart).agg(
+            *(F.min(name).alias(name) for name in ("met_ms", "seq", "start_ms")),
             F.max("end_ms").alias("end_ms"),
             *merged(measures),
         )
-    return arrivals.drop("_cell", "_alone")
+    return arrivals.drop(*apart)
 
 
 def _find_shelter(late: DataFrame, ahead: DataFrame, gap_ms: int, keys: Sequence[str]) -> DataFrame:

@@ -120,13 +120,13 @@ class TriggeredSessions(WindowOperator):
             spans = spans.unionByName(held.select(*span))
         stretches = Stretches(spans, self.gap_ms, self.keys)
 
-        is_marker = F.lit(False) if self.trigger.marker is None else self.trigger.marker
+        marker = self.trigger.marker
         arrivals = to_arrivals(
             history.stamp(records),
             self.gap_ms,
             self.keys,
             with_count(self.measures),
-            marker_ms=F.when(is_marker, history.round_up(F.col("ts_ms"))),
+            marker_ms=None if marker is None else F.when(marker, history.round_up(F.col("ts_ms"))),
             is_heavy=stretches.heavy_keys(HEAVY_STRETCH),
         ).withColumn("progress", F.lit(None).cast("string"))
         if held is not None:

@@ -24,17 +24,18 @@ from tests.datasets import arrow_table, assert_same_rows, random_log, rows_of, s
 COLUMNS = ["rec_key", "start_ms", "end_ms", "n", "n_new", "reason", "emit_seq", "watermark_ms"]
 
 SHAPES = [
-    {"gap": 1},
-    {"gap": 4},
-    {"gap": 7, "lateness": 3},
-    {"gap": 2, "lateness": 25},
-    {"size": 12, "slide": 5, "lateness": 7},
-    {"size": 3, "slide": 8},
+    {"gap": 1, "early": True},
+    {"gap": 4, "early": True},
+    {"gap": 7, "early": True, "lateness": 3},
+    {"gap": 3, "lateness": 6},
+    {"size": 12, "slide": 5, "early": True, "lateness": 7},
+    {"gap": 2, "early": True, "lateness": 25},
+    {"size": 3, "slide": 8, "early": True},
 ]
 
 
 def operator_for(shape, measures):
-    trigger = Trigger(F.col("is_last"), shape.get("lateness", 0))
+    trigger = Trigger(F.col("is_last") if shape.get("early") else None, shape.get("lateness", 0))
     if "gap" in shape:
         return TriggeredSessions(shape["gap"], ["rec_key"], measures, trigger)
     return TriggeredWindows(sliding(shape["size"], shape["slide"]), ["rec_key"], measures, trigger)
@@ -54,7 +55,7 @@ def assert_matches_brute_force(spark, shape, parts):
         if part is not parts[-1]:
             held = spark.createDataFrame(step.held.toArrow())
 
-    emissions = Feed(sum(parts, []), early=True, **shape).end().emissions
+    emissions = Feed(sum(parts, []), **shape).end().emissions
     for emission in emissions:
         values = [record.rec_value for record in emission.records if record.rec_value is not None]
         emission.sum = sum(record.ts_ms for record in emission.records)
@@ -69,7 +70,7 @@ def test_any_window_shape_in_two_steps(spark, shape):
     assert_matches_brute_force(spark, shape, [log[:1234], log[1234:]])
 
 
-@pytest.mark.parametrize("shape", SHAPES[1:5], ids=str)
+@pytest.mark.parametrize("shape", SHAPES[1:6], ids=str)
 def test_the_paths_for_large_inputs_give_the_same_rows(spark, monkeypatch, shape):
     monkeypatch.setattr(watermarks, "MAX_BROADCAST_WATERMARKS", 0)
     monkeypatch.setattr(stretches, "MAX_BROADCAST_BLOCKED_CUTS", 0)
@@ -93,7 +94,7 @@ def test_a_derived_watermark_acts_as_if_it_had_been_declared(spark, shape, polic
             elements += [watermark(None, record.ts_ms // 9 * 9 - 1), record]
     feed = spark.createDataFrame(arrow_table("arrival_log", records))
     found = operator_for(shape, {}).backfill(feed, policy).select(*COLUMNS[:6])
-    expected = Feed(elements, early=True, **shape).end().emissions
+    expected = Feed(elements, **shape).end().emissions
     assert_same_rows(found, pick(expected, found.columns))
 
 
