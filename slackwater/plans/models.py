@@ -98,7 +98,7 @@ def room_temp_forecast(
     """Predict each room's next average, for the windows after the earliest ``train_share``.
 
     One linear model serves all rooms. It predicts the change from the latest window out of how far
-    that window lies from the room's recent means: with separate weights for small and large
+    that window lies from the room's recent means, with separate weights for small and large
     distances.
 
     Returns:

@@ -34,11 +34,11 @@ SPANNING = -1
 
 
 class RoomWindowTable:
-    """Room averages that late readings correct, stored as totals and partitioned by period."""
+    """Room averages that late readings correct, stored as totals in ten-minute partitions."""
 
-    def __init__(self, folder: Folder, period_ms: int = 10 * MINUTE):
+    def __init__(self, folder: Folder):
         schema = "location string, start_ms bigint, n bigint, sum_temp_f double, last_seq bigint"
-        self.table = VersionedTable(folder, schema, _partition(period_ms))
+        self.table = VersionedTable(folder, schema, _partition(10 * MINUTE))
 
     def upsert(self, load: DataFrame) -> None:
         """Add the next raw readings in ``seq`` order; a replayed load changes nothing."""
@@ -121,17 +121,28 @@ class RoomRollupTable:
         """Replace every hour in which ``readings`` has any; they must be all of that hour's."""
         finest, *coarser = ROLLUP_SIZES_MS
         keys, measures = ["location"], temperature_total()
-        level = aggregate_windows(usable_readings(readings), tumbling(finest), keys, measures)
+        usable = usable_readings(readings)
+        level = aggregate_windows(usable, tumbling(finest), keys, measures)
         levels = level.withColumn("size_ms", F.lit(finest).cast("bigint"))
         for size_ms in coarser:
             level = coarsen(level, tumbling(size_ms), keys, measures)
             levels = levels.unionByName(level.withColumn("size_ms", F.lit(size_ms)))
-        self.table.replace(as_room_averages(levels, "size_ms"), (self.table.version() or 0) + 1)
+        rows, version = as_room_averages(levels, "size_ms"), self.table.version() or 0
+        if version:
+            rows = rows.unionByName(self._other_hours(usable))
+        self.table.replace(rows, version + 1)
 
     def read(self) -> DataFrame:
         """All resolutions of all hours."""
         return self.table.read()
 
+    def _other_hours(self, readings: DataFrame) -> DataFrame:
+        """The stored hours that merely share a partition with those of ``readings``."""
+        hours = readings.select(period_of(F.col("ts_ms"), HOUR).alias("hour")).distinct()
+        touched = hours.agg(F.collect_set(partition_of(F.col("hour")))).first()[0]
+        is_replaced = period_of(F.col("start_ms"), HOUR) == F.col("hour")
+        return self.table.read(touched).join(hours, is_replaced, "left_anti")
+
 
 def room_window_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """A ``RoomWindowTable`` after the stored readings have come as successive loads.

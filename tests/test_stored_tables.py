@@ -12,7 +12,7 @@ from slackwater.plans.stored_tables import (
     SessionTable,
 )
 from slackwater.sinks.folders import Folder, temporary_folder
-from slackwater.sinks.versioned import VersionedTable
+from slackwater.sinks.versioned import PARTITIONS, VersionedTable
 from tests.datasets import arrow_table, assert_same_rows, script
 
 
@@ -62,11 +62,13 @@ def test_an_emission_replaces_what_it_contains_but_not_what_it_overlaps(spark, f
 
 def test_a_rerun_of_the_rollup_replaces_only_its_own_hours(spark, folder):
     table = RoomRollupTable(folder)
-    table.backfill(readings(spark, (1, 50.0, 0), (2, 50.0, 70_000), (3, 32.0, HOUR)))
+    hours = (0, HOUR, PARTITIONS * HOUR)
+    others = [(3, 32.0, hours[1]), (4, 32.0, hours[2])]
+    table.backfill(readings(spark, (1, 50.0, 0), (2, 50.0, 70_000), *others))
     table.backfill(readings(spark, (1, 32.0, 0)))
     assert_same_rows(
         table.read(),
-        [(size, None, start, 1, 0.0) for size in (3000, 60_000, HOUR) for start in (0, HOUR)],
+        [(size, None, start, 1, 0.0) for size in (3000, 60_000, HOUR) for start in hours],
     )
 
 
