@@ -63,7 +63,7 @@ class Run:
 
     def until_end(self, feed: DataFrame) -> DataFrame:
         """``feed`` with a flag ``end_of_input``, set on one empty row once the input has ended."""
-        signal = self.spark.readStream.text(self._signals().path)
+        signal = self.spark.readStream.text(self._signals().path, recursiveFileLookup=True)
         end = signal.select(F.lit(True).alias(END_OF_INPUT))
         rows = feed.withColumn(END_OF_INPUT, F.lit(False))
         return end.unionByName(rows, allowMissingColumns=True)
@@ -75,7 +75,8 @@ class Run:
     def end_input(self) -> None:
         """Declare that no more input will land, so that the next micro-batch closes all windows."""
         if not self._has_ended():
-            self._signals().write_text(END_OF_INPUT, END_OF_INPUT)
+            with (self._signals() / END_OF_INPUT).drafting() as signal:
+                signal.write_text("signal.txt", END_OF_INPUT)
 
     def each_batch(self, stream: DataFrame, handle: Sink) -> DataStreamWriter:
         """A checkpointed query that hands each micro-batch of ``stream`` to ``handle``."""
