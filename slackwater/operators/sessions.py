@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import SECOND, later_by, period_of
-from slackwater.functions.measures import Measures, measured, merged, with_count
+from slackwater.functions.keys import join_key
+from slackwater.functions.measures import Measures, measured, merged, total, with_count
+from slackwater.operators.ordered import Ranges
 
 SLAB_MS = 10 * SECOND
 
+# The most records of one key and slab that a single task is given to number.
+MAX_RECORDS_PER_SLAB = 500_000
+
 
 def sessionize(
     records: DataFrame, gap_ms: int, keys: Sequence[str] = (), measures: Measures | None = None
@@ -86,31 +91,29 @@ def merge_sessions(
     return _stitch(fragments, first != last, keys, measures)
 
 
-def tag_sessions(
-    records: DataFrame, gap_ms: int, keys: Sequence[str] = (), tiebreak: Sequence[str] = ()
-) -> DataFrame:
+def tag_sessions(records: DataFrame, gap_ms: int, keys: Sequence[str] = ()) -> DataFrame:
     """Add each record's session: its ``start_ms``, ``end_ms`` and size ``n``.
 
-    ``member_no`` is the record's place in the session, from 1, by ``ts_ms`` and then ``tiebreak``.
-    """
-    # Unlike a null-safe join on the keys, one on their hash can reuse this partitioning.
-    slabs = _with_slab(records).withColumn("_hash", F.xxhash64("_slab", *keys)).repartition("_hash")
-    slab = ["_hash", "_slab", *keys]
-    in_fragment = Window.partitionBy(*slab, "start_ms").orderBy("ts_ms", *tiebreak)
-    fragment = in_fragment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = with_session_start(slabs, gap_ms, slab).withColumns(
-        {
-            "end_ms": F.max(_own_end(gap_ms)).over(fragment),
-            "n": F.count("*").over(fragment),
-            "member_no": F.row_number().over(in_fragment).cast("bigint"),
-        }
-    )
+    ``member_no`` is the record's place in the session, from 1, by ``ts_ms`` and then ``seq``.
 
-    stitched = F.try_element_at("_stitched", F.struct(*keys, "start_ms"))
-    return local.join(_stitched_fragments(records, gap_ms, keys), "_hash", "left").select(
-        *records.columns,
-        *(F.coalesce(stitched[name], name).alias(name) for name in ("start_ms", "end_ms", "n")),
-        (F.col("member_no") + F.coalesce(stitched["n_before"], F.lit(0))).alias("member_no"),
+    If some slab is too crowded for one task, records are first counted by instant and range of
+    arrival. Those cells are tagged instead, and each record is only placed within its cell.
+    """
+    sizes = _with_slab(records).groupBy("_slab", *keys).count()
+    if (sizes.agg(F.max("count")).first()[0] or 0) <= MAX_RECORDS_PER_SLAB:
+        return _tag_by_slab(records, gap_ms, keys, tiebreak="seq", size=F.lit(1))
+
+    ranged = Ranges(records, "seq").number(records, "seq", "_range")
+    cell = ["ts_ms", "_range", *keys]
+    cells = ranged.groupBy(*cell).agg(F.count("*").alias("_size"))
+    tags = _tag_by_slab(cells, gap_ms, keys, tiebreak="_range", size=F.col("_size"))
+    identity = join_key(cell)
+    n_before = F.row_number().over(Window.partitionBy(*identity).orderBy("seq")) - 1
+    return (
+        ranged.withColumns(identity)
+        .join(tags.withColumns(identity).drop(*cell, "_size"), list(identity))
+        .withColumn("member_no", F.col("member_no") + n_before)
+        .drop("_range", *identity)
     )
 
 
@@ -187,9 +190,37 @@ def _merge_touching(spans: DataFrame, groups: Sequence[str], measures: Measures)
     )
 
 
-def _stitched_fragments(records: DataFrame, gap_ms: int, keys: Sequence[str]) -> DataFrame:
+def _tag_by_slab(
+    rows: DataFrame, gap_ms: int, keys: Sequence[str], tiebreak: str, size: Column
+) -> DataFrame:
+    """Tag rows that each stand for ``size`` records; ``member_no`` is that of the first."""
+    # Unlike a null-safe join on the keys, one on their hash can reuse this partitioning.
+    slabs = _with_slab(rows).withColumn("_hash", F.xxhash64("_slab", *keys)).repartition("_hash")
+    slab = ["_hash", "_slab", *keys]
+    in_fragment = Window.partitionBy(*slab, "start_ms").orderBy("ts_ms", tiebreak)
+    fragment = in_fragment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = in_fragment.rowsBetween(Window.unboundedPreceding, -1)
+    local = with_session_start(slabs, gap_ms, slab).withColumns(
+        {
+            "end_ms": F.max(_own_end(gap_ms)).over(fragment),
+            "n": F.sum(size).over(fragment),
+            "member_no": F.coalesce(F.sum(size).over(earlier), F.lit(0)) + 1,
+        }
+    )
+
+    stitched = F.try_element_at("_stitched", F.struct(*keys, "start_ms"))
+    return local.join(_stitched_fragments(rows, gap_ms, keys, size), "_hash", "left").select(
+        *rows.columns,
+        *(F.coalesce(stitched[name], name).alias(name) for name in ("start_ms", "end_ms", "n")),
+        (F.col("member_no") + F.coalesce(stitched["n_before"], F.lit(0))).alias("member_no"),
+    )
+
+
+def _stitched_fragments(
+    rows: DataFrame, gap_ms: int, keys: Sequence[str], size: Column
+) -> DataFrame:
     """For each slab that shares a session with another, a map from fragment to whole session."""
-    edges = _fragments(records, gap_ms, keys, with_count(None)).where(_at_edge(gap_ms))
+    edges = _fragments(rows, gap_ms, keys, {"n": total(size)}).where(_at_edge(gap_ms))
     in_chain = Window.partitionBy(*keys, "_chain").orderBy("start_ms")
     chain = in_chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     session = F.struct(

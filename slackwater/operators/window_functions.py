@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import END_OF_TIME, later_by
+from slackwater.functions.keys import join_key
 from slackwater.functions.measures import Measure, members
 from slackwater.operators.scan import scan_groups, spread
 from slackwater.operators.sessions import with_session_start
@@ -48,8 +49,7 @@ class WindowFunction:
         value = [*self.reads, *window]
         counted = rows.groupBy(*value).agg(F.count("*").alias("n"))
         chosen = self._scan(counted, window, [*self.reads, "n"], is_spread=False)
-        # A struct compares null keys as equal, and the hash ahead of it makes sorting cheap.
-        identity = {"_hash": F.xxhash64(*value), "_value": F.struct(*value)}
+        identity = join_key(value)
         chosen = chosen.withColumns(identity).drop(*value)
         return rows.withColumns(identity).join(chosen, list(identity)).drop(*identity)
 

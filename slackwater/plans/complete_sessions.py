@@ -40,7 +40,7 @@ def record_session_tags(spark: SparkSession, data_dir: str, gap_ms: int = KEY_GA
         its ``member_no`` by time and arrival.
     """
     records = _records(spark, data_dir).select("seq", "rec_key", "ts_ms")
-    return tag_sessions(records, gap_ms, ["rec_key"], tiebreak=["seq"]).drop("ts_ms")
+    return tag_sessions(records, gap_ms, ["rec_key"]).drop("ts_ms")
 
 
 def sessions_max_length(

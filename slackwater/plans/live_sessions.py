@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.defaults import FEED_LATENESS_MS, KEY_GAP_MS, USER_GAP_MS
-from slackwater.functions.measures import contributions, count_where
+from slackwater.functions.measures import count_where, measured
 from slackwater.operators.closing_sessions import ClosingSessions
 from slackwater.operators.sessions import merge_sessions
 from slackwater.operators.triggered_sessions import DROPPED, TriggeredSessions
@@ -84,7 +84,12 @@ def session_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     events = live.events(timed_records(log), Declared().history(log))
     event = F.col("event")
     losses = {"n_dropped": count_where(event == DROPPED), "n_pieces": count_where(event == ON_TIME)}
-    parts = events.where(event.isin(DROPPED, ON_TIME)).select(*SESSION, *contributions(losses))
+    # Records with a stuck clock are dropped in great numbers at one instant; merge them first.
+    parts = (
+        events.where(event.isin(DROPPED, ON_TIME))
+        .groupBy("rec_key", "start_ms", "end_ms")
+        .agg(F.sum("n").alias("n"), *measured(losses))
+    )
     return merge_sessions(parts, KEY_GAP_MS, ["rec_key"], losses)
 
 

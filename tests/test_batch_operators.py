@@ -62,13 +62,14 @@ def test_sliding_windows_from_panes(records, size, slide):
     assert_same_rows(aggregate_windows(records, sliding(size, slide)), list(expected.items()))
 
 
-@pytest.mark.parametrize("slab_ms", [3, 16])
-def test_sessions_do_not_depend_on_where_time_is_cut(records, monkeypatch, slab_ms):
+@pytest.mark.parametrize("slab_ms, capacity", [(3, 1000), (16, 1000), (16, 1)])
+def test_sessions_do_not_depend_on_how_the_work_is_cut(records, monkeypatch, slab_ms, capacity):
     monkeypatch.setattr(sessions, "SLAB_MS", slab_ms)
+    monkeypatch.setattr(sessions, "MAX_RECORDS_PER_SLAB", capacity)
     expected = complete_sessions(LOG, gap=5)
     assert_same_rows(sessions.sessionize(records, 5, ["rec_key"]), pick(expected, SESSION))
 
-    tags = sessions.tag_sessions(records, 5, ["rec_key"], ["seq"])
+    tags = sessions.tag_sessions(records, 5, ["rec_key"])
     assert_same_rows(
         tags.select("seq", "start_ms", "end_ms", "n", "member_no"),
         [
@@ -85,9 +86,18 @@ def test_sessions_do_not_depend_on_where_time_is_cut(records, monkeypatch, slab_
     )
 
 
+def test_a_crowded_instant_is_numbered_across_ranges_of_arrival(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "MAX_RECORDS_PER_SLAB", 100)
+    stuck = spark.range(1000).selectExpr("id AS seq", "id % 2 AS ts_ms")
+    assert_same_rows(
+        sessions.tag_sessions(stuck, 5),
+        [(seq, seq % 2, 0, 6, 1000, seq % 2 * 500 + seq // 2 + 1) for seq in range(1000)],
+    )
+
+
 def test_wild_clocks_get_sessions_of_their_own(spark):
     first, last = -(2**63), 2**63 - 1
-    times = spark.createDataFrame(pa.table({"ts_ms": [first, 0, last]}))
+    times = spark.createDataFrame(pa.table({"ts_ms": [first, 0, last], "seq": [1, 2, 3]}))
     expected = [(first, first + 5, 1), (0, 5, 1), (last, last, 1)]
     assert_same_rows(sessions.sessionize(times, 5), expected)
     assert_same_rows(sessions.tag_sessions(times, 5).select(*SESSION[1:]), expected)
