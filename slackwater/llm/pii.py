@@ -33,10 +33,10 @@ def fit_pii_model(
 ) -> PiiModel:
     """Learn from rows of ``text`` and true ``spans(kind, start, end)``, such as generated examples.
 
-    A candidate is positive if it equals a true span. Spark counts the candidates by their features;
-    only the ``max_patterns`` most frequent of these fixed-width rows are collected. A quarter of
-    the texts is held out, to find where candidates are right with ``min_probability``. A model that
-    saw no candidates selects none.
+    A candidate is positive if it lies within a true span of its kind. Spark counts the candidates
+    by their features, and only the ``max_patterns`` most frequent of these fixed-width rows are
+    collected. A quarter of the texts is held out, to find where candidates are right with
+    ``min_probability``. A model that saw no candidates selects none.
     """
     if not 0 < min_probability < 1:
         raise ValueError("min_probability must lie strictly between 0 and 1")
@@ -47,8 +47,8 @@ def fit_pii_model(
     positive = F.exists(
         "spans",
         lambda true: (true["kind"] == F.col("kind"))
-        & (true["start"] == F.col("start"))
-        & (true["end"] == F.col("end")),
+        & (true["start"] <= F.col("start"))
+        & (true["end"] >= F.col("end")),
     )
     patterns = proposed.groupBy("held_out", "kind", "features").agg(
         F.count_if(positive).alias("positives"), F.count("*").alias("total")
@@ -91,4 +91,5 @@ def _with_spans(docs: DataFrame, model: PiiModel, name: str) -> DataFrame:
     scored = F.zip_with(name, margins, lambda own, margin: span(own["kind"], own, margin))
     threshold = F.create_map(*(F.lit(part) for pair in model.thresholds.items() for part in pair))
     selected = F.filter(scored, lambda own: own["score"] >= threshold[own["kind"]])
-    return proposed.withColumn(name, in_text_order(F.concat(certain_spans(text_or_empty()), selected)))
+    spans = F.concat(certain_spans(text_or_empty()), selected)
+    return proposed.withColumn(name, in_text_order(spans))

@@ -16,19 +16,21 @@ IP_ADDRESS = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-# Loose patterns that favour recall. Those of different kinds overlap freely.
+# Patterns that favour recall. They overlap freely, so that a strict one still finds a number when a
+# loose one has run on into the digits beside it.
 _AT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
-GENERATORS = {
-    "email": rf"(?i)(?<![\p{{L}}\w.+-])[\p{{L}}\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,4}}",
-    "ip": (
-        r"(?<![\w:])(?:\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+"
-        r"|\d{1,3}+(?:\[\.\]\d{1,3}+){3})(?!\w)"
-    ),
-    "card": r"(?<!\w)\d(?:[ .-]?\d){12,18}(?!\w)",
-    "phone": r"(?<![\w+])[+(]?\d[\d ()./-]{5,20}\d(?!\w)",
-    "ssn": r"(?<![\w-])\d{3}[ -]?\d{2}[ -]?\d{4}(?![\w-])",
-}
+_LOCAL = r"[\p{L}\w.+-]"
+GENERATORS = [
+    ("email", rf"(?i)(?<!{_LOCAL}){_LOCAL}{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,4}}"),
+    ("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+(?!\w)"),
+    ("ip", r"(?<!\w)\d{1,3}+(?:\[\.\]\d{1,3}+){3}(?!\w)"),
+    ("card", r"(?<!\w)\d(?:[ .-]?\d){12,18}(?!\w)"),
+    ("card", r"(?<!\w)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3})(?!\w)"),
+    ("phone", r"(?<![\w+])[+(]?\d[\d ()./-]{5,20}\d(?!\w)"),
+    ("phone", r"(?<![\w+])(?:\+\d{1,3} )?(?:\(\d{3}\) |\d{3}[.-])\d{3}[.-]\d{4}(?!\w)"),
+    ("ssn", r"(?<![\w-])\d{3}[ -]?\d{2}[ -]?\d{4}(?![\w-])"),
+]
 # Every email candidate holds one of these, and most prose does not.
 EMAIL_SIGN = r"(?i)\.[\w-]|dot[ \])]"
 
@@ -40,7 +42,7 @@ CUES = {
     "phone": ["phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"],
     "ssn": ["ssn", "social security", "taxpayer"],
 }
-HARMLESS_CUES = ["order", "invoice", "isbn", "serial", "version", "tracking", "part", "total", "ref"]
+HARMLESS_CUES = "order invoice isbn serial version tracking part total ref".split()
 UNITS = ["km", "kg", "bytes", "people", "units", "eur", "usd", "ms"]
 DATE = r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)(?!\d)"
 YEARS = r"^\(?(?:1[5-9]|20)\d\d\D+(?:1[5-9]|20)\d\d(?!\d)"
@@ -72,31 +74,25 @@ def certain_spans(text: Column) -> Column:
 def candidates(text: Column) -> Column:
     """What the generators propose: ``kind``, ``start``, ``end`` and integer ``features``."""
 
-    def propose(kind: str, possible: Column) -> Column:
-        matches = find_matches(text, GENERATORS[kind], possible)
-        return F.transform(matches, lambda match: F.struct(F.lit(kind).alias("kind"), match.alias("at")))
+    def propose(kind: str, pattern: str, signs: Column) -> Column:
+        matches = find_matches(text, pattern, signs["email" if kind == "email" else "digit"])
+        return F.transform(matches, lambda match: match.withField("kind", F.lit(kind)))
 
-    def numeric(has_digit: Column) -> Column:
-        numbers = (propose(kind, has_digit) for kind in ("card", "phone", "ssn"))
-        return F.concat(propose("ip", has_digit | text.contains(":")), *numbers)
+    def describe(match: Column) -> Column:
+        place = (match[name].alias(name) for name in ("kind", "start", "end"))
+        return F.struct(*place, _features(match).alias("features"))
 
-    proposed = F.concat(propose("email", text.rlike(EMAIL_SIGN)), let(text.rlike("[0-9]"), numeric))
-    return F.transform(
-        proposed,
-        lambda own: F.struct(
-            own["kind"].alias("kind"),
-            own["at"]["start"].alias("start"),
-            own["at"]["end"].alias("end"),
-            _features(own["kind"], own["at"]).alias("features"),
-        ),
-    )
+    signs = F.struct(text.rlike(EMAIL_SIGN).alias("email"), text.rlike("[0-9]").alias("digit"))
+    proposed = let(signs, lambda found: F.concat(*(propose(*each, found) for each in GENERATORS)))
+    return F.transform(proposed, describe)
 
 
 def luhn_sum(value: Column) -> Column:
     """The Luhn checksum of the digits in ``value``, modulo ten. A valid number has zero."""
     digits = F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), F.lit(0)).cast("array<int>")
     weighted = F.transform(digits, lambda digit, i: digit * (1 + i % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, x: total + x - 9 * (x > 9).cast("int")) % 10
+    reduced = F.transform(weighted, lambda product: product - 9 * (product > 9).cast("int"))
+    return F.aggregate(reduced, F.lit(0), lambda total, digit: total + digit) % 10
 
 
 def _digits(value: Column) -> Column:
@@ -111,9 +107,9 @@ def _announced_by(cues: list[str]) -> str:
     return rf"(?iu)(?<!\p{{L}})(?:{'|'.join(cues)})(?!\p{{L}})\D*$"
 
 
-def _features(kind: Column, match: Column) -> Column:
+def _features(match: Column) -> Column:
     value, before, after = match["value"], match["before"], match["after"]
-    number = F.array_position(strings(KINDS), kind).cast("int")
+    number = F.array_position(strings(KINDS), match["kind"]).cast("int")
     own_cues = F.element_at(strings([_announced_by(CUES[name]) for name in KINDS]), number)
     counted = (r"\d", r"\p{L}", r"\w+", " ", "-", r"\.", "/", ":", r"[\[(]", "@")
     shapes = (r"^\+", r"^\(?0", r"^\(?1", r"^[3-6]", "::", r"(?i)\bdot\b", DATE, YEARS)

@@ -117,7 +117,9 @@ def generated_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     formats += [f"|{form}" for form in HARMLESS_FORMATS]
     seed = F.col("id")
     chosen = F.split(pick(seed, "format", strings(formats)), r"\|")
-    drawn = spark.range(count).select("id", chosen[0].alias("kind"), _filled(chosen[1], seed).alias("value"))
+    drawn = spark.range(count).select(
+        "id", chosen[0].alias("kind"), _filled(chosen[1], seed).alias("value")
+    )
 
     personal = F.col("kind") != ""
     cues = F.coalesce(F.try_element_at(_lists(CUES), "kind"), strings(HARMLESS_CUES))
@@ -126,9 +128,8 @@ def generated_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     before = F.when(draw(seed, "announced", 2) == 0, announced).otherwise(plain)
     measured = ~personal & (draw(seed, "measured", 5) == 0)
     after = pick(seed, "after", F.when(measured, strings(UNITS)).otherwise(strings(NEUTRAL_WORDS)))
-    parts = drawn.select(
-        "kind", before.alias("before"), _checked(F.col("value"), seed).alias("value"), after.alias("after")
-    )
+    value = _checked(F.col("value"), seed)
+    parts = drawn.withColumns({"before": before, "value": value, "after": after})
     start = F.length("before")
     truth = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return parts.select(

@@ -22,6 +22,7 @@ REDACTIONS = {
     "Phone: 2025550143": "Phone: [PHONE]",
     "paid with 3782 822463 10005 then": "paid with [CARD] then",
     "from 2001:db8::8a2e:370:7334 again": "from [IP] again",
+    "then 4111111111111111 84.229.25.121 too": "then [CARD] [IP] too",
     "SSN 078-05-1120": "SSN [SSN]",
     "overlapping 1.2.3.4@example.org here": "overlapping [EMAIL] here",
 }
@@ -51,8 +52,10 @@ RULES = {
 
 
 def by_rule(text):
-    matches = ((kind, m, valid) for kind, (rule, valid) in RULES.items() for m in re.finditer(rule, text))
-    return tuple(sorted((kind, *match.span()) for kind, match, valid in matches if valid(match[0])))
+    spans = []
+    for kind, (rule, valid) in RULES.items():
+        spans += [(kind, *match.span()) for match in re.finditer(rule, text) if valid(match[0])]
+    return tuple(sorted(spans))
 
 
 @pytest.fixture(scope="module")
