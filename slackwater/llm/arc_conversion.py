@@ -78,9 +78,10 @@ def convert_arc_to_warc(
 
 def _revisits(index: DataFrame, precedence: Column) -> DataFrame:
     """The path and position of each response that repeats an ``original``'s payload."""
-    claim = F.struct(precedence.isNull().alias("last"), precedence.alias("rank"), "path", "position")
+    claim = F.struct(precedence.isNull().alias("last"), precedence.alias("by"), "path", "position")
+    capture = F.struct("record_id", "url", "date")
     responses = index.where(F.col("http_headers") != "").select(
-        "payload_sha256", claim.alias("claim"), F.struct("record_id", "url", "date").alias("capture")
+        "payload_sha256", claim.alias("claim"), capture.alias("capture")
     )
     responses = staged(responses, "arc-index")
     groups = responses.groupBy("payload_sha256").agg(

@@ -38,7 +38,8 @@ class BoostedTrees:
         trees, margins = [], np.zeros(len(features))
         for _ in range(rounds):
             believed = 1 / (1 + np.exp(-margins))
-            residuals, curvatures = positives - totals * believed, totals * believed * (1 - believed)
+            residuals = positives - totals * believed
+            curvatures = totals * believed * (1 - believed)
             trees.append(_grow(features, residuals, curvatures, depth, learning_rate))
             margins += _evaluate(trees[-1], features)
         return cls(trees)

@@ -80,7 +80,7 @@ def _sweep(
         left = left[left > 1] - 1
         reached = messages[at] + scores[at]
         at = at + step
-        messages[at] = np.logaddexp(reached[:, :1] + transitions[0], reached[:, 1:] + transitions[1])
+        messages[at] = np.logaddexp.reduce(reached[:, :, None] + transitions, axis=1)
     return messages
 
 

@@ -58,7 +58,9 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel((random - ordinary).round(4).ravel().tolist())
 
 
-def bootstrap_samples(docs: DataFrame, max_documents: int = 1000, generated: int = 30_000) -> DataFrame:
+def bootstrap_samples(
+    docs: DataFrame, max_documents: int = 1000, generated: int = 30_000
+) -> DataFrame:
     """Labelled samples for a corpus that has none: ``token`` and ``is_random``.
 
     Ordinary samples are words, and identifiers composed from them in the usual styles. The words

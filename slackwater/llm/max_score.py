@@ -106,7 +106,8 @@ class MaxScore:
         while len(query):
             done = unread == 0
             winners.append((query[done], ids[place[done]], score[done]))
-            query, place, score, unread = query[~done], place[~done], score[~done], unread[~done] - 1
+            query, place, score, unread = query[~done], place[~done], score[~done], unread[~done]
+            unread -= 1
             term = weakest_first[query, unread]
             score = score + weights[query, term] * postings[term, place]
             self.postings_read += len(term)

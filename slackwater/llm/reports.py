@@ -49,7 +49,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its group of texts that are equal but for white space, and which one stays."""
-    return exact_duplicates(DOCUMENTS.read(spark, sf_dir)).withColumnRenamed("digest", "text_sha256")
+    groups = exact_duplicates(DOCUMENTS.read(spark, sf_dir))
+    return groups.withColumnRenamed("digest", "text_sha256")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -117,7 +118,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's SentencePiece ids, their number, and a digest of the text they decode to."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
     decoded = decode_pieces(encode_pieces(DOCUMENTS.read(spark, sf_dir), model), model)

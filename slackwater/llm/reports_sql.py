@@ -7,7 +7,8 @@ WITH texts AS (
     FROM documents
 ), grouped AS (
     SELECT doc_id, content, count(*) OVER (PARTITION BY content) AS group_size,
-           first_value(doc_id) OVER (PARTITION BY content ORDER BY characters DESC, doc_id) AS keep_id
+           first_value(doc_id)
+               OVER (PARTITION BY content ORDER BY characters DESC, doc_id) AS keep_id
     FROM texts
 )
 SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256

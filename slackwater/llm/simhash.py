@@ -128,7 +128,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         prints = [simhash(text.as_py(), shingle_words) for text in texts.cast(pa.large_binary())]
         return pa.array(prints, pa.int64())
 
-    rows = texts_of(docs).select(row_key().alias("row_key"), fingerprint("text").alias("fingerprint"))
+    rows = texts_of(docs).select(row_key(), fingerprint("text")).toDF("row_key", "fingerprint")
     return staged(rows, "fingerprints")
 
 

@@ -73,7 +73,9 @@ def span(kind: Column | str, match: Column, score: Column | None = None) -> Colu
     )
 
 
-def rule_spans(kind: str, matches: Column, valid: Callable[[Column], Column] | None = None) -> Column:
+def rule_spans(
+    kind: str, matches: Column, valid: Callable[[Column], Column] | None = None
+) -> Column:
     """The matches whose value is ``valid``, as spans without a score."""
     if valid is not None:
         matches = F.filter(matches, lambda match: valid(match["value"]))

@@ -15,7 +15,7 @@ reaches a task once per block and not once per copy.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,20 +75,19 @@ def remove_repeated_substrings(
         block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID))), F.lit(steps.parts))
         return by_address(texts_of(docs).withColumn("address", block.cast("int")))
 
+    def in_buckets(step: Callable, parcels: DataFrame) -> DataFrame:
+        return by_address(parcels).applyInArrow(lambda mail: step(mail), PARCEL_SCHEMA)
+
+    def in_blocks(step: Callable, parcels: DataFrame, schema: str) -> DataFrame:
+        delivered = blocks().cogroup(by_address(parcels))
+        return delivered.applyInArrow(lambda block, mail: step(block, mail), schema)
+
     counts = blocks().applyInArrow(lambda block: steps.count_anchors(block), PARCEL_SCHEMA)
-    shared = by_address(counts).applyInArrow(lambda mail: steps.find_shared(mail), PARCEL_SCHEMA)
-    fragments = (
-        blocks()
-        .cogroup(by_address(shared))
-        .applyInArrow(lambda block, mail: steps.sort_block(block, mail), PARCEL_SCHEMA)
-    )
-    windows = by_address(fragments).applyInArrow(lambda mail: steps.sort_bucket(mail), PARCEL_SCHEMA)
-    verdicts = by_address(windows).applyInArrow(lambda mail: steps.sort_crowds(mail), PARCEL_SCHEMA)
-    return (
-        blocks()
-        .cogroup(by_address(verdicts))
-        .applyInArrow(lambda block, mail: steps.remove_repeats(block, mail), RESULT_SCHEMA)
-    )
+    shared = in_buckets(steps.find_shared, counts)
+    fragments = in_blocks(steps.sort_block, shared, PARCEL_SCHEMA)
+    crowds = in_buckets(steps.sort_bucket, fragments)
+    verdicts = in_buckets(steps.sort_crowds, crowds)
+    return in_blocks(steps.remove_repeats, verdicts, RESULT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -140,8 +139,8 @@ class _Steps:
         sent, verdicts = [], []
         for received in self._received(mail):
             distinct, on_copies = self.fragments.sift(received)
-            _, anchor, variants = np.unique(distinct["key"], return_inverse=True, return_counts=True)
-            contested = distinct.compress((variants[anchor] > 1) | distinct["crowded"])
+            _, anchor = np.unique(distinct["key"], return_inverse=True)
+            contested = distinct.compress((np.bincount(anchor)[anchor] > 1) | distinct["crowded"])
             windows = self._spread_crowds(self.fragments.split(contested))
             unmatched, on_windows = self.fragments.sift(windows)
             sent.append(unmatched.compress(unmatched["crowded"]))
@@ -157,14 +156,14 @@ class _Steps:
         starts, ends = self.fragments.covered(VERDICTS.unpack(mail), offsets)
         spans_before = np.searchsorted(starts, offsets)
         text_start = np.repeat(offsets[:-1], np.diff(spans_before))
-        spans = pa.StructArray.from_arrays([starts - text_start, ends - text_start], ["start", "end"])
+        spans = pa.record_batch({"start": starts - text_start, "end": ends - text_start})
         stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         return pa.table(
             {
                 "doc_id": doc_ids,
                 "n_bytes": np.diff(offsets),
-                "removed": list_array(spans, spans_before),
+                "removed": list_array(spans.to_struct_array(), spans_before),
                 "kept": binary_array(kept, offsets - offsets_of(ends - starts)[spans_before]),
             }
         )

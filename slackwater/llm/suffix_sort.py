@@ -91,7 +91,7 @@ def _mergesort(
         needed = ~hashes.in_order(suffixes[right - 1], suffixes[right], depths[right])
         left, right, end = left[needed], right[needed], end[needed]
 
-        # Each suffix of a right run bisects the left run for its place; the left run fills the gaps.
+        # Each suffix of a right run bisects the left run for its place. The rest fill the gaps.
         movers = ranges(right, end - right)
         low, high = np.repeat(left, end - right), np.repeat(right, end - right)
         ahead = movers - high

@@ -61,8 +61,8 @@ def test_records_are_cut_by_their_declared_length(version):
 
 
 def test_damage_is_reported_and_reading_goes_on():
-    parts = [description(2), record(1, "wrong", b"x"), record(2, "good", b"y"), record(2, "cut", LARGE)]
-    content = b"".join(parts)[:-9]
+    records = record(1, "wrong", b"x") + record(2, "good", b"y") + record(2, "cut", LARGE)[:-9]
+    content = description(2) + records
     found = [getattr(item, "url", None) or item.reason for item in parse_arc(io.BytesIO(content))]
     assert found[1:] == ["malformed header", "good", "truncated record"]
     *_, last = parse_arc(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(content)[:-20])))

@@ -49,7 +49,8 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     rows = kept.collect()
-    assert sorted(content_of(row.text) for row in rows) == sorted({content_of(t) for _, t in copies()})
+    contents = {content_of(text) for _, text in copies()}
+    assert sorted(content_of(row.text) for row in rows) == sorted(contents)
     assert {row.doc_id for row in rows} == {keeper for _, keeper, _, _ in brute_force(copies())}
 
 

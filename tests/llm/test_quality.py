@@ -26,8 +26,8 @@ def model(spark):
 
 def test_marginals_and_gradient_match_an_enumeration_of_all_labellings():
     rng = np.random.default_rng(12)
-    features, offsets, labels = rng.normal(size=(9, 2)), np.array([0, 5, 6, 9]), rng.integers(0, 2, 9)
-    parameters = rng.normal(size=7)
+    features, offsets = rng.normal(size=(9, 2)), np.array([0, 5, 6, 9])
+    labels, parameters = rng.integers(0, 2, 9), rng.normal(size=7)
 
     def field(values):
         return ChainCrf(values[:2], values[2], values[3:].reshape(2, 2))
@@ -40,7 +40,8 @@ def test_marginals_and_gradient_match_an_enumeration_of_all_labellings():
         marginals += list(odds @ paths / odds.sum())
         likelihood *= odds[(paths == labels[start:end]).all(axis=1)].item() / odds.sum()
     loss, gradient = crf.loss(features, offsets, labels)
-    nudged = [field(parameters + step).loss(features, offsets, labels)[0] for step in np.eye(7) / 1e6]
+    neighbours = map(field, parameters + np.eye(7) / 1e6)
+    nudged = [neighbour.loss(features, offsets, labels)[0] for neighbour in neighbours]
     assert crf.marginals(features, offsets) == pytest.approx(marginals)
     assert loss == pytest.approx(-np.log(likelihood))
     assert gradient == pytest.approx((np.array(nudged) - loss) * 1e6, abs=1e-4)

@@ -11,8 +11,11 @@ from slackwater.llm.markov import bootstrap_samples, fit_randomness_model
 from slackwater.llm.secret_scan import find_secrets
 from tests.llm.corpus import documents, odd_rows, prose
 
-ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PARTS = ["Token", "api_key", "ſecret", "=", ": ", '"', " ", "\U0001f600", "AKIA", "Q7X2ZZ", "0fa3" * 4]
+ASSIGN = (
+    r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PARTS = ["Token", "api_key", "ſecret", "=", ": ", '"', " ", "\U0001f600"]
+PARTS += ["AKIA", "Q7X2ZZ", "0fa3" * 4]
 IDENTIFIERS = [
     "AbstractSingletonProxyFactoryBean",
     "getElementsByTagName",

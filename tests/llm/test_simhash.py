@@ -105,7 +105,7 @@ def test_components_converge_when_no_task_sees_the_whole_graph(spark):
     links = [*zip(path, path[1:]), *((leaf, 500) for leaf in range(100, 130)), (900, 900)]
     stars = connected_components(spark.createDataFrame(links, LINK_SCHEMA), links_per_task=5)
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert sorted(stars.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(stars.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_an_empty_table_gives_no_rows(spark):

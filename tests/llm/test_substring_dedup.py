@@ -82,7 +82,8 @@ def test_passages_overlaps_and_document_borders(spark):
 def test_crowded_anchors_lose_no_match(spark, length):
     rng = random.Random(length)
     texts = ["".join(rng.choices("ab", [3, 1], k=rng.randrange(90))) for _ in range(900)]
-    assert_exact(spark, [(number // 2, text) for number, text in enumerate(texts)], length, block_bytes=6000)
+    rows = [(number // 2, text) for number, text in enumerate(texts)]
+    assert_exact(spark, rows, length, block_bytes=6000)
 
 
 def test_documents_are_shuffled_once(spark, tmp_path):
