@@ -1,17 +1,80 @@
-"""One shared watermark from the watermarks of several producers."""
+"""The watermarks of several producers: each one's own, and one that they share."""
 
 import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slackwater.operators.ordered import Ranges
+from slackwater.functions.event_time import NO_WATERMARK
+from slackwater.functions.measures import maximum
+from slackwater.operators.ordered import Ranges, running
+from slackwater.operators.reuse import fetch_if_small, release_later
 from slackwater.operators.scan import scan_groups
+from slackwater.operators.watermarks import History, Policy, history_of_claims
+from slackwater.sources.feeds import is_watermark, timed_records
+
+# About 10 MB, as for Spark's own broadcast joins. More declarations are looked up by a shuffle.
+MAX_BROADCAST_DECLARATIONS = 300_000
+
+
+@dataclass(frozen=True)
+class SlowestProducer(Policy):
+    """In an arrival log, each of ``awaited`` producers declares watermarks; the least counts."""
+
+    producer: str
+    awaited: int
+
+    def records(self, feed: DataFrame) -> DataFrame:
+        return timed_records(feed)
+
+    def history(self, feed: DataFrame, since: int = NO_WATERMARK) -> History:
+        declared = feed.where(is_watermark()).withColumnRenamed("ts_ms", "watermark_ms")
+        claims = slowest_producer(declared, self.producer, awaited=self.awaited)
+        return history_of_claims(claims, feed, since)
+
+    def carried(self, feed: DataFrame) -> DataFrame:
+        by_producer = feed.where(is_watermark()).groupBy("kind", self.producer)
+        return by_producer.agg(F.max("seq").alias("seq"), F.max("ts_ms").alias("ts_ms"))
+
+
+def stamp_by_producer(records: DataFrame, declared: DataFrame, producer: str) -> DataFrame:
+    """Add ``met_ms``: the greatest watermark that each record's own producer had declared, or null.
+
+    ``producer`` is a whole number that is never null. Few declarations are broadcast and searched
+    where the records lie; many are sorted in among them.
+    """
+    given = declared.select(producer, "seq", "watermark_ms").dropna()
+    small = fetch_if_small(given, MAX_BROADCAST_DECLARATIONS)
+    if small is None:
+        mixed = records.unionByName(given, allowMissingColumns=True)
+        met = {"met_ms": maximum("watermark_ms")}
+        stamped = running(mixed, "seq", met, [producer], ranges=Ranges(records, "seq"))
+        return stamped.where(F.isnull("watermark_ms")).drop("watermark_ms")
+
+    table = small.to_pandas().sort_values([producer, "seq"])
+    names, seqs = table[producer].to_numpy(), np.unique(table["seq"])
+    stride = len(seqs) + 1
+    places = np.searchsorted(names, names) * stride + np.searchsorted(seqs, table["seq"])
+    stands = table.groupby(producer)["watermark_ms"].cummax().to_numpy()
+    shared = records.sparkSession.sparkContext.broadcast((names, seqs, places, stands))
+    release_later(shared.destroy)
+
+    @F.arrow_udf("bigint")
+    def own_watermark(name: pa.Array, seq: pa.Array) -> pa.Array:
+        names, seqs, places, stands = shared.value
+        first, end = (np.searchsorted(names, name, side) for side in ("left", "right"))
+        found = np.searchsorted(places, first * stride + np.searchsorted(seqs, seq)) - 1
+        return pa.array(stands).take(pa.array(found, mask=(found < first) | (found >= end)))
+
+    return records.withColumn("met_ms", own_watermark(producer, "seq"))
 
 
 def slowest_producer(
-    declared: DataFrame, producer: str, max_lag_ms: int | None = None
+    declared: DataFrame, producer: str, max_lag_ms: int | None = None, awaited: int | None = None
 ) -> DataFrame:
     """The claims (``seq``, ``watermark_ms``) of a watermark that follows the slowest producer.
 
@@ -23,8 +86,10 @@ def slowest_producer(
         producer: The column that names the producer.
         max_lag_ms: Without it, there is no watermark until every producer has declared one. With
             it, those that are silent so far or trail the leader by more are not waited for.
+        awaited: The number of producers, if ``declared`` may not show them all.
     """
-    awaited = declared.select(producer).distinct().count() if max_lag_ms is None else 1
+    if awaited is None:
+        awaited = declared.select(producer).distinct().count() if max_lag_ms is None else 1
 
     def follow(_: tuple, declarations: Iterator[tuple]) -> Iterator[tuple]:
         stands, slowest_first, lead = {}, [], None

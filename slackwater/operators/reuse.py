@@ -1,13 +1,30 @@
 """Ways to use an intermediate result several times, all of which survive a lost executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slackwater.sinks.folders import scratch_folder
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Give up what is staged or broadcast within the block when it ends."""
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
+def release_later(release: Callable[[], object]) -> None:
+    """Call ``release`` at the end of the enclosing ``releasing`` block, if there is one."""
+    if (releases := _RELEASES.get()) is not None:
+        releases.callback(release)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -22,6 +39,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to shared storage and reading them back."""
     folder = scratch_folder(rows.sparkSession, purpose)
+    release_later(folder.discard)
     folder.write(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 

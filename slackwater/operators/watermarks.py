@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slackwater.functions.event_time import NO_WATERMARK, floor_to
+from slackwater.functions.event_time import NO_WATERMARK, floor_to, period_of
 from slackwater.functions.measures import maximum, minimum
 from slackwater.operators.ordered import Ranges, running
-from slackwater.operators.reuse import fetch_if_small, staged
+from slackwater.operators.reuse import fetch_if_small, release_later, staged
 from slackwater.sources.feeds import is_watermark, timed_records
 
 # About 10 MB, as for Spark's own broadcast joins. A longer history is looked up by a shuffle.
@@ -59,6 +59,10 @@ class Policy(ABC):
     def history(self, feed: DataFrame, since: int = NO_WATERMARK) -> History:
         """The watermark's course over ``feed``, if it stood at ``since`` before."""
 
+    def carried(self, feed: DataFrame) -> DataFrame | None:
+        """The rows that the next part's history needs of ``feed``, besides its last watermark."""
+        return None
+
 
 @dataclass(frozen=True)
 class Declared(Policy):
@@ -94,6 +98,28 @@ class PerBatch(Policy):
         return _OneStep(since, None if newest is None else newest - self.delay_ms - 1)
 
 
+@dataclass(frozen=True)
+class TrailingBatches(Policy):
+    """Like ``Trailing``, but moving only after each batch of records, as the records define it.
+
+    A batch ends with the record that carries the feed's newest time into another period of
+    ``batch_ms``. The watermark is therefore the same wherever micro-batches are cut.
+    """
+
+    batch_ms: int
+    delay_ms: int = 0
+
+    def history(self, feed: DataFrame, since: int = NO_WATERMARK) -> History:
+        period, lag = period_of(F.col("ts_ms"), self.batch_ms), self.delay_ms + 1
+        claim = F.try_subtract(F.min_by("ts_ms", "seq"), F.lit(lag))
+        claims = (
+            feed.where(period > (since + lag) // self.batch_ms)
+            .groupBy(period)
+            .agg(F.min("seq").alias("seq"), claim.alias("watermark_ms"))
+        )
+        return history_of_claims(claims, feed, since)
+
+
 @dataclass(frozen=True)
 class Periodic(Policy):
     """For a feed in time order: when a period is over, its last instant becomes the watermark."""
@@ -140,6 +166,7 @@ class _BroadcastRises(History):
         )
         super().__init__(since, int(values[-1]) if len(values) else None)
         self._rises = spark.sparkContext.broadcast((claims["seq"].to_numpy()[rises], values))
+        release_later(self._rises.destroy)
 
     def stamp(self, records: DataFrame) -> DataFrame:
         rises, since = self._rises, self.since

@@ -9,6 +9,7 @@ from slackwater.defaults import ROOM_WINDOW_MS
 from slackwater.functions.event_time import NO_WATERMARK
 from slackwater.functions.measures import maximum, total
 from slackwater.operators.ordered import Ranges, running
+from slackwater.operators.producers import stamp_by_producer
 from slackwater.operators.watermarks import Declared, Trailing
 from slackwater.operators.windows import tumbling
 from slackwater.sources.feeds import is_record, is_watermark, timed_readings, usable_readings
@@ -89,12 +90,9 @@ def gateway_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = _gateway_times(spark, data_dir)
     declared = GATEWAY_WATERMARKS.read(spark, data_dir)
-    mixed = readings.distinct().unionByName(declared, allowMissingColumns=True)
-    met = {"met_ms": maximum("watermark_ms")}
     behind_by = F.when(F.col("ts_ms") <= F.col("met_ms"), F.try_subtract("met_ms", "ts_ms"))
     return (
-        running(mixed, "seq", met, ["gateway_id"], ranges=Ranges(readings, "seq"))
-        .where(F.col("ts_ms").isNotNull())
+        stamp_by_producer(readings.distinct(), declared, "gateway_id")
         .groupBy("gateway_id")
         .agg(
             F.count("*").alias("n"),
