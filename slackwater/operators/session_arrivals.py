@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import later_by, period_of
-from slackwater.functions.measures import Measures, can_shrink, contributions, merged
+from slackwater.functions.measures import Measures, contributions, merged
 from slackwater.operators.sessions import sessionize
 from slackwater.operators.stretches import GAPS_PER_CUT, with_span
 
@@ -33,7 +33,7 @@ def to_arrivals(
         stamped: Records with the watermark that they met.
         gap_ms: The session gap.
         keys: The session keys.
-        measures: What to aggregate, the count included.
+        measures: What to aggregate, the count included and member lists not.
         marker_ms: When a record's marker falls due, null for other records. Without it there are no
             early results, and records are folded even if they met different watermarks.
         is_heavy: The keys for which another pass also folds the late records that are sure to be
@@ -42,7 +42,7 @@ def to_arrivals(
     time, met, sheltered = F.col("start_ms"), F.col("met_ms"), F.col("_sheltered")
     is_ahead, is_late = time > later_by(met, 1), F.col("end_ms") - 1 <= met
     spans = with_span(stamped, gap_ms).withColumn("_sheltered", F.lit(False))
-    if is_heavy is not None and can_shrink(measures):
+    if is_heavy is not None:
         heavy = spans.where(is_heavy)
         late = _find_shelter(heavy.where(is_late), heavy.where(is_ahead), gap_ms, keys)
         spans = spans.where(~(is_heavy & is_late)).unionByName(late)
@@ -67,13 +67,12 @@ def to_arrivals(
         *contributions(measures),
         *(column.alias(name) for name, column in apart.items()),
     )
-    if can_shrink(measures):
-        arrivals = arrivals.groupBy(*keys, "marker_ms", *apart).agg(
-            *(F.min(name).alias(name) for name in ("met_ms", "seq", "start_ms")),
-            F.max("end_ms").alias("end_ms"),
-            *merged(measures),
-        )
-    return arrivals.drop(*apart)
+    folded = arrivals.groupBy(*keys, "marker_ms", *apart).agg(
+        *(F.min(name).alias(name) for name in ("met_ms", "seq", "start_ms")),
+        F.max("end_ms").alias("end_ms"),
+        *merged(measures),
+    )
+    return folded.drop(*apart)
 
 
 def _find_shelter(late: DataFrame, ahead: DataFrame, gap_ms: int, keys: Sequence[str]) -> DataFrame:

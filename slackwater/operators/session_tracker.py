@@ -1,6 +1,6 @@
 """The sequential part of triggered sessions: what happens to one key as records arrive."""
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Sequence
 from heapq import heappop, heappush
 from operator import attrgetter
@@ -15,6 +15,8 @@ SESSION_SCHEMA = (
     "markers array<struct<due_ms bigint, n bigint>>, "
     "standing array<struct<start_ms bigint, end_ms bigint, n bigint>>"
 )
+# What a ``ListingTracker`` reports after the measures.
+MEMBERSHIP_SCHEMA = "expired_ms bigint, passed_over array<bigint>"
 
 _START = attrgetter("start")
 _END = attrgetter("end")
@@ -53,9 +55,8 @@ class Session:
 
     def fields(self, with_markers: bool = True) -> tuple:
         """A copy of the fields and measures as they are now."""
-        values = [value[:] if isinstance(value, list) else value for value in self.values]
         counts = self.start, self.end, self.n, self.n_emissions
-        return *counts, self.markers[:] if with_markers else [], self.standing[:], *values
+        return *counts, self.markers[:] if with_markers else [], self.standing[:], *self.values
 
 
 class SessionTracker:
@@ -72,6 +73,8 @@ class SessionTracker:
         self.watermark = NO_WATERMARK
         self.sessions: list[Session] = []
         self.emissions: list[tuple] = []
+        # Sessions that start by this time may hold a marker which falls due before they start.
+        self._marked_up_to = NO_WATERMARK
 
     def advance(self, watermark: int) -> None:
         """Raise the watermark, emit what falls due and forget the sessions that expire."""
@@ -79,10 +82,11 @@ class SessionTracker:
         if watermark <= before:
             return
         self.watermark = watermark
-        if not sessions or sessions[0].start > watermark:
+        horizon = max(watermark, self._marked_up_to)
+        if not sessions or sessions[0].start > horizon:
             return
         first_open = bisect_right(sessions, before + 1, key=_END)
-        for session in sessions[first_open : bisect_right(sessions, watermark, key=_START)]:
+        for session in sessions[first_open : bisect_right(sessions, horizon, key=_START)]:
             reason, due, markers = ON_TIME, session.end - 1, session.markers
             if markers:
                 reason, due = EARLY, max(markers[0][0], before + 1)
@@ -95,6 +99,8 @@ class SessionTracker:
     def add(self, arrival: Session, seq: int | None = None) -> bool:
         """Merge ``arrival`` with the sessions it overlaps or touches; False if it is dropped."""
         sessions = self.sessions
+        if arrival.markers and arrival.markers[0][0] < arrival.start:
+            self._marked_up_to = max(self._marked_up_to, arrival.start)
         place = bisect_left(sessions, arrival.start, key=_END)
         if place < len(sessions) and sessions[place].start <= arrival.end:
             sessions[place].absorb(arrival, self.combiners)
@@ -110,9 +116,45 @@ class SessionTracker:
             self._emit(session, LATE, self.watermark, seq)
         return True
 
+    def describe(self, session: Session, with_markers: bool = True) -> tuple:
+        """What an event says of a session."""
+        return session.fields(with_markers)
+
     def _emit(self, session: Session, reason: str, due: int, seq: int | None) -> None:
         now = [(session.start, session.end, session.n)]
         if session.standing != now:
             session.n_emissions += 1
-            self.emissions.append((reason, due, seq, *session.fields(with_markers=False)))
+            self.emissions.append((reason, due, seq, *self.describe(session, with_markers=False)))
             session.standing = now
+
+
+class ListingTracker(SessionTracker):
+    """Also tells which records within a session's bounds are not its members.
+
+    These are the records of expired sessions, which all end by ``expired_ms``, and the rare ones
+    that were ``passed_over``: dropped, before the session grew back to their time.
+    """
+
+    def __init__(self, lateness_ms: int = 0, combiners: Sequence[Callable] = ()):
+        super().__init__(lateness_ms, combiners)
+        self._expired_ms = NO_WATERMARK
+        # Each dropped record's time, the end that a session needed to save it, and its seq.
+        self._dropped: list[tuple[int, int, int]] = []
+
+    def advance(self, watermark: int) -> None:
+        expiring = bisect_right(self.sessions, watermark + 1 - self.lateness_ms, key=_END)
+        expired_ms = self.sessions[expiring - 1].end if expiring else None
+        super().advance(watermark)
+        if expiring:
+            self._expired_ms = expired_ms
+            self._dropped = [drop for drop in self._dropped if drop[1] > expired_ms]
+
+    def add(self, arrival: Session, seq: int | None = None) -> bool:
+        is_kept = super().add(arrival, seq)
+        if not is_kept:
+            insort(self._dropped, (arrival.start, self.watermark + 2 - self.lateness_ms, seq))
+        return is_kept
+
+    def describe(self, session: Session, with_markers: bool = True) -> tuple:
+        within = self._dropped[bisect_left(self._dropped, (session.start,)) :]
+        return *session.fields(with_markers), self._expired_ms, [drop[2] for drop in within]

@@ -1,19 +1,20 @@
 """Sessions over complete data, where arrival order and watermarks play no role.
 
 A record opens ``[ts_ms, ts_ms + gap)`` and a key's intervals that overlap or touch form one
-session. No operator here sorts a whole key in one task. Time is cut into slabs, sessions are found
-within each key and slab, and only the fragments at a slab's edges meet in a second step. That
-splits a hot key, a feed without keys and even one endless session alike.
+session. Time is cut into slabs, and sessions are found within each key and slab. The fragments at
+the slabs' edges then meet by key, as at most two fixed-width rows per slab, so that step depends on
+a key's duration and not on its records. Member lists never pass through it: they are joined to the
+finished bounds and collected session by session.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import SECOND, later_by, period_of
 from slackwater.functions.keys import join_key
-from slackwater.functions.measures import Measures, measured, merged, total, with_count
+from slackwater.functions.measures import Measures, can_shrink, measured, merged, total, with_count
 from slackwater.operators.ordered import Ranges
 
 SLAB_MS = 10 * SECOND
@@ -28,6 +29,9 @@ def sessionize(
     """One row per session: ``keys``, ``start_ms``, ``end_ms``, ``n`` and the measures."""
     check_gap(gap_ms)
     measures = with_count(measures)
+    if not can_shrink(measures):
+        bounds = sessionize(records, gap_ms, keys)
+        return _by_session(records, "ts_ms", bounds, gap_ms, keys).agg(*measured(measures))
     fragments = _fragments(records, gap_ms, keys, measures)
     return _stitch(fragments, _at_edge(gap_ms), keys, measures)
 
@@ -81,6 +85,9 @@ def merge_sessions(
 ) -> DataFrame:
     """Merge the sessions that overlap or touch, such as stored ones and those of new records."""
     measures = with_count(measures)
+    if not can_shrink(measures):
+        bounds = merge_sessions(sessions, gap_ms, keys)
+        return _by_session(sessions, "start_ms", bounds, gap_ms, keys).agg(*merged(measures))
     slab_ms = max(SLAB_MS, 64 * gap_ms)
     first, last = (period_of(F.col(bound), slab_ms) for bound in ("start_ms", "end_ms"))
     # A session shows in every slab that it reaches, but counts only in the first.
@@ -157,6 +164,25 @@ def _fragments(
     )
 
 
+def _by_session(
+    rows: DataFrame, time: str, sessions: DataFrame, gap_ms: int, keys: Sequence[str]
+) -> GroupedData:
+    """Group rows by ``keys`` and the bounds of the session that holds their ``time``.
+
+    They meet by gap-wide cell, which at most two sessions of a key can reach.
+    """
+    first, last, own = (period_of(F.col(name), gap_ms) for name in ("start_ms", "end_ms", time))
+    identity = join_key(["_cell", *keys])
+    cells = (
+        sessions.withColumn("_cell", F.explode(F.sequence(first, last)))
+        .withColumns(identity)
+        .select(*identity, F.struct("start_ms", "end_ms").alias("_session"))
+    )
+    start, end = (F.col("_session")[bound].alias(bound) for bound in ("start_ms", "end_ms"))
+    met = rows.withColumn("_cell", own).withColumns(identity).join(cells, list(identity))
+    return met.where(F.col(time).between(start, end)).groupBy(*keys, start, end)
+
+
 def _at_edge(gap: Column | int) -> Column:
     """Whether a fragment could touch one of another slab."""
     starts_early = F.pmod("start_ms", F.lit(SLAB_MS)) < gap

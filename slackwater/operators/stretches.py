@@ -1,27 +1,26 @@
 """Cutting each key's records into stretches that no session crosses.
 
 Some session rules are sequential, such as which late record saves which. They only ever relate
-records of one unbroken run, so a key can be cut wherever it pauses and the stretches processed side
+records of one complete session, so a key is cut at its pauses and the stretches are processed side
 by side.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import later_by, period_of
 from slackwater.operators.reuse import fetch_if_small, staged
 from slackwater.operators.scan import scan_groups
-from slackwater.operators.sessions import check_gap, instants
+from slackwater.operators.sessions import check_gap, instants, merge_sessions
 
-# A cut is tried every this many gaps. The number is prime, so that a key which is busy on every
-# full second or minute is still cut.
+# Small sessions are not worth listing. Those within one slab of this many gaps share a stretch.
 GAPS_PER_CUT = 251
+MIN_LISTED_SPANS = 50
 
 # About 10 MB, as for Spark's own broadcast joins. A longer list is joined by a shuffle.
-MAX_BROADCAST_BLOCKED_CUTS = 300_000
+MAX_BROADCAST_SESSIONS = 250_000
 # With more heavy keys than this, all keys are treated as heavy.
 MAX_LISTED_KEYS = 1_000
 
@@ -33,63 +32,64 @@ def with_span(records: DataFrame, gap_ms: int) -> DataFrame:
 
 
 class Stretches:
-    """Where each key can be cut. Only the few spans that lie across a cut are shuffled to find out.
+    """The complete sessions of each key, found from bounds alone.
+
+    A session is a stretch of its own, unless it is small and lies within one slab. A session that
+    never pauses is one stretch, however long it gets.
 
     Args:
         spans: The intervals that must not be cut, with ``keys``, ``start_ms`` and ``end_ms``.
-        gap_ms: The session gap, which sets the distance between cuts.
+        gap_ms: The session gap. No span is shorter.
         keys: The session keys.
     """
 
     def __init__(self, spans: DataFrame, gap_ms: int, keys: Sequence[str]):
         check_gap(gap_ms)
         self._slab_ms = gap_ms * GAPS_PER_CUT
-        # The hash gives the key a fixed width. A collision only blocks a cut that was possible.
+        # The hash gives the key a fixed width. A collision only hides a pause.
         self._key = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        blocked = self._blocked_cuts(spans)
-        small = fetch_if_small(blocked, MAX_BROADCAST_BLOCKED_CUTS)
-        if small is None:
-            self._blocked = staged(blocked, "blocked-cuts")
-            self._n_across = math.inf
+        listed = self._listed_sessions(spans, gap_ms)
+        self._small = fetch_if_small(listed, MAX_BROADCAST_SESSIONS)
+        if self._small is None:
+            self._listed = staged(listed, "stretches")
         else:
-            self._blocked = F.broadcast(spans.sparkSession.createDataFrame(small))
-            self._n_across = small["_across"].to_numpy().sum()
+            self._listed = F.broadcast(spans.sparkSession.createDataFrame(self._small))
 
     def number(self, rows: DataFrame, time: Column) -> DataFrame:
         """Add ``stretch``, which a key's rows share if a chain of spans joins their ``time``."""
-        placed = rows.withColumns({"_key": self._key, "_slab": period_of(time, self._slab_ms)})
-        return placed.join(self._blocked, ["_key", "_slab"], "left").select(
-            *rows.columns, F.coalesce("_first_slab", "_slab").alias("stretch")
+        slab = period_of(time, self._slab_ms)
+        holds = (
+            (F.col("_key") == self._key)
+            & (F.col("_slab") == slab)
+            & time.between(F.col("_from"), F.col("_to"))
         )
+        stretch = F.coalesce("_from", slab).alias("stretch")
+        return rows.join(self._listed, holds, "left").select(*rows.columns, stretch)
 
     def heavy_keys(self, min_spans: int) -> Column | None:
-        """A filter that passes every key with a stretch of ``min_spans``; None if no key has one.
-
-        Sizes are estimated from the spans that lie across the stretch's cuts.
-        """
-        min_across = min_spans / GAPS_PER_CUT
-        if self._n_across < min_across:
+        """A filter that passes every key with a stretch of ``min_spans``; None if none has one."""
+        if self._small is not None and self._small["_n"].to_numpy().max(initial=-1) < min_spans:
             return None
-        sizes = self._blocked.groupBy("_key", "_first_slab").agg(F.sum("_across").alias("_across"))
-        heavy = sizes.where(F.col("_across") >= min_across).select("_key").distinct()
+        heavy = self._listed.where(F.col("_n") >= min_spans).select("_key").distinct()
         listed = fetch_if_small(heavy, MAX_LISTED_KEYS)
         if listed is None:
             return F.lit(True)
         return self._key.isin(listed["_key"].to_pylist()) if listed.num_rows else None
 
-    def _blocked_cuts(self, spans: DataFrame) -> DataFrame:
-        """The slabs that spans enter from the slab before, with the first slab of their stretch."""
+    def _listed_sessions(self, spans: DataFrame, gap_ms: int) -> DataFrame:
+        """The sessions that get a stretch of their own, once for each slab that they reach."""
+        cells = spans.groupBy(self._key.alias("_key"), period_of(F.col("start_ms"), gap_ms)).agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.count("*").alias("n"),
+        )
         first, last = (period_of(F.col(bound), self._slab_ms) for bound in ("start_ms", "end_ms"))
-        entered = (
-            spans.where(first < last)
-            .select(self._key.alias("_key"), F.explode(F.sequence(first + 1, last)).alias("_slab"))
-            .groupBy("_key", "_slab")
-            .agg(F.count("*").alias("_across"))
+        return (
+            merge_sessions(cells, gap_ms, ["_key"])
+            .where((first < last) | (F.col("n") >= MIN_LISTED_SPANS))
+            .select("_key", F.explode(F.sequence(first, last)), "start_ms", "end_ms", "n")
+            .toDF("_key", "_slab", "_from", "_to", "_n")
         )
-        by_slab = Window.partitionBy("_key").orderBy("_slab")
-        before = F.col("_slab") - 1
-        opening = F.when(~F.lag("_slab").over(by_slab).eqNullSafe(before), before)
-        return entered.withColumn("_first_slab", F.max(opening).over(by_slab))
 
 
 def sessionize_with_max_length(

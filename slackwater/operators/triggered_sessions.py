@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slackwater.functions.event_time import END_OF_TIME, later_by
-from slackwater.functions.measures import Measures, with_count
+from slackwater.functions.measures import Measures, contributions, with_count
 from slackwater.operators.scan import scan_groups
 from slackwater.operators.session_arrivals import to_arrivals
-from slackwater.operators.session_tracker import SESSION_SCHEMA, Session, SessionTracker
+from slackwater.operators.session_members import attach_members
+from slackwater.operators.session_tracker import (
+    MEMBERSHIP_SCHEMA,
+    SESSION_SCHEMA,
+    ListingTracker,
+    Session,
+    SessionTracker,
+)
 from slackwater.operators.sessions import check_gap
 from slackwater.operators.stretches import Stretches, with_span
 from slackwater.operators.triggers import (
@@ -53,7 +60,8 @@ class TriggeredSessions(WindowOperator):
     that this one supersedes, and ``n_emissions`` counts all that held any of its records.
 
     Spark folds the records into arrivals, cuts each key into stretches at its pauses, and sorts
-    them. Only a stretch is followed in order, holding nothing but its unexpired sessions.
+    them. Only a stretch is followed in order, holding nothing but its unexpired sessions. Member
+    lists stay in the JVM and are attached afterwards.
     """
 
     gap_ms: int
@@ -94,7 +102,7 @@ class TriggeredSessions(WindowOperator):
         A record's ``fate`` is ``kept`` if its own interval had not expired, ``saved`` if only a
         session that it touched had not, and else ``dropped``.
         """
-        drops = self.events(records, history).where(F.col("event") == DROPPED)
+        drops = replace(self, measures={}).events(records, history).where(F.col("event") == DROPPED)
         behind = history.stamp(records).where(F.col("ts_ms") <= F.col("met_ms"))
         fate = F.when(~self._has_expired(), "kept").otherwise(F.coalesce("event", F.lit("saved")))
         return (
@@ -112,39 +120,54 @@ class TriggeredSessions(WindowOperator):
     ) -> DataFrame:
         """The emissions, the dropped records and the sessions still held at ``until``.
 
-        Rows have ``keys``, the ``EVENT_SCHEMA`` and the measures.
+        Rows have ``keys``, the ``EVENT_SCHEMA`` and the measures. Dropped records are reported only
+        if no measure lists members.
         """
+        lists = {name: measure for name, measure in self.measures.items() if measure.is_list}
+        scalars = {name: measure for name, measure in self.measures.items() if name not in lists}
         span = [*self.keys, "start_ms", "end_ms"]
         spans = with_span(records, self.gap_ms).select(*span)
         if held is not None:
             spans = spans.unionByName(held.select(*span))
         stretches = Stretches(spans, self.gap_ms, self.keys)
 
-        marker = self.trigger.marker
+        stamped, marker = history.stamp(records), self.trigger.marker
+        marker_due = history.round_up(F.col(self.trigger.marker_time))
         arrivals = to_arrivals(
-            history.stamp(records),
+            stamped,
             self.gap_ms,
             self.keys,
-            with_count(self.measures),
-            marker_ms=None if marker is None else F.when(marker, history.round_up(F.col("ts_ms"))),
+            with_count(scalars),
+            marker_ms=None if marker is None else F.when(marker, marker_due),
             is_heavy=stretches.heavy_keys(HEAVY_STRETCH),
         ).withColumn("progress", F.lit(None).cast("string"))
+        members = with_span(stamped, self.gap_ms).select(
+            *span, "met_ms", "seq", *contributions(lists)
+        )
         if held is not None:
             # Having no seq, held sessions sort before the late records that they might save.
             progress = F.to_json(F.struct("n_emissions", "markers", "standing"))
             resumed = held.withColumns({"met_ms": F.lit(history.since), "progress": progress})
-            arrivals = arrivals.unionByName(resumed, allowMissingColumns=True)
-
-        combiners = [measure.combine for measure in self.measures.values()]
-        measured = [arrivals.schema[name] for name in self.measures]
-        return scan_groups(
+            arrivals = arrivals.unionByName(resumed.drop(*lists), allowMissingColumns=True)
+            members = members.unionByName(resumed, allowMissingColumns=True)
+
+        combiners = [measure.combine for measure in scalars.values()]
+        fields = StructType.fromDDL(EVENT_SCHEMA).fields + arrivals.select(*scalars).schema.fields
+        if lists:
+            fields += StructType.fromDDL(MEMBERSHIP_SCHEMA).fields
+        events = scan_groups(
             stretches.number(arrivals, self._place()),
             keys=["stretch", *self.keys],
             order=["met_ms", "seq", "start_ms"],
-            columns=[*ARRIVAL, *self.measures],
-            scan=partial(_follow_stretch, self.trigger.lateness_ms, combiners, until),
-            schema=StructType(StructType.fromDDL(EVENT_SCHEMA).fields + measured),
+            columns=[*ARRIVAL, *scalars],
+            scan=partial(_follow_stretch, bool(lists), self.trigger.lateness_ms, combiners, until),
+            schema=StructType(fields),
         ).drop("stretch")
+        if not lists:
+            return events
+        return attach_members(
+            events, members, self.gap_ms, self.trigger.lateness_ms, self.keys, lists
+        )
 
     def _has_expired(self) -> Column:
         return later_by(F.col("end_ms") - 1, self.trigger.lateness_ms) <= F.col("met_ms")
@@ -180,10 +203,15 @@ def as_changelog(emissions: DataFrame) -> DataFrame:
 
 
 def _follow_stretch(
-    lateness_ms: int, combiners: Sequence[Callable], until: int, _: tuple, arrivals: Iterator[tuple]
+    lists_members: bool,
+    lateness_ms: int,
+    combiners: Sequence[Callable],
+    until: int,
+    _: tuple,
+    arrivals: Iterator[tuple],
 ) -> Iterator[tuple]:
     """Turn one stretch's rows of ``ARRIVAL`` into rows of ``EVENT_SCHEMA``."""
-    tracker = SessionTracker(lateness_ms, combiners)
+    tracker = (ListingTracker if lists_members else SessionTracker)(lateness_ms, combiners)
     for met, seq, start, end, n, marker, progress, *values in arrivals:
         if progress:
             past = json.loads(progress, object_hook=lambda struct: tuple(struct.values()))
@@ -191,11 +219,11 @@ def _follow_stretch(
             past = 0, [] if marker is None else [(marker, n)], []
         arrival = Session(start, end, n, *past, *values)
         tracker.advance(met)
-        if not tracker.add(arrival, seq):
+        if not tracker.add(arrival, seq) and not lists_members:
             yield DROPPED, met, seq, *arrival.fields()
         while tracker.emissions:
             yield tracker.emissions.pop()
     tracker.advance(until)
     yield from tracker.emissions
     for session in tracker.sessions:
-        yield HELD, None, None, *session.fields()
+        yield HELD, None, None, *tracker.describe(session)

@@ -90,9 +90,10 @@ class TriggeredWindows(WindowOperator):
         position, marker_due = F.when(is_late, met), _none()
         if self.trigger.marker is not None:
             # A marker on the last instant falls due with the close, so it is not early.
-            asks_early = self.trigger.marker & ~is_late & (F.col("ts_ms") < last)
+            time = F.col(self.trigger.marker_time)
+            asks_early = self.trigger.marker & ~is_late & (time < last)
             position = met
-            marker_due = F.when(asks_early, F.greatest(history.round_up(F.col("ts_ms")), met + 1))
+            marker_due = F.when(asks_early, F.greatest(history.round_up(time), met + 1))
         return (
             self.windows.assign(history.stamp(records))
             .where(self._expiry() > met)

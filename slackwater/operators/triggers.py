@@ -27,10 +27,13 @@ class Trigger:
             of the watermark after their arrival that reaches their time.
         lateness_ms: How long a closed window is kept. Each record that it accepts in that time
             makes it emit at once, as ``late``.
+        marker_time: The column that holds a marker's time. With ``met_ms``, the watermark that the
+            record met, a marker falls due at the very next rise.
     """
 
     marker: Column | None = None
     lateness_ms: int = 0
+    marker_time: str = "ts_ms"
 
     def __post_init__(self) -> None:
         if self.lateness_ms < 0:

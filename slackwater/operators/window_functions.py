@@ -75,11 +75,12 @@ class WindowFunction:
     def over_emissions(self, emissions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Apply the function to each emission, early and late ones too, of a triggered operator.
 
-        The function's ``window`` and the result also have the emission's ``n`` and ``reason``.
+        The function's ``window`` and the result also have the emission's ``n``, ``reason`` and
+        ``watermark_ms``. An emission's members lie together already, so nothing is shuffled.
         """
-        emission = [*keys, "n", "reason"]
+        emission = [*keys, "n", "reason", "watermark_ms"]
         rows = emissions.select(*emission, "start_ms", "end_ms", F.inline("members"))
-        return self.over(rows, emission)
+        return self.over(rows, emission, is_spread=True)
 
     def _scan(
         self, rows: DataFrame, window: Sequence[str], columns: Sequence[str], is_spread: bool
@@ -95,6 +96,15 @@ class WindowFunction:
         )
 
 
+def buffer_windows(
+    records: DataFrame, windows: FixedWindows, history: History, held: DataFrame | None
+) -> DataFrame:
+    """The rows ``held`` so far, and each record once for every window that was open to it."""
+    stamped = windows.assign(history.stamp(records))
+    rows = stamped.where(windows.last_instant() > F.col("met_ms")).drop("met_ms")
+    return rows if held is None else rows.unionByName(held)
+
+
 @dataclass(frozen=True)
 class BufferedWindows(WindowOperator):
     """Holds the records of fixed windows and applies a function to each window as it closes.
@@ -115,10 +125,7 @@ class BufferedWindows(WindowOperator):
         held: DataFrame | None = None,
     ) -> Step:
         last = self.windows.last_instant()
-        stamped = self.windows.assign(history.stamp(records))
-        rows = stamped.where(last > F.col("met_ms")).drop("met_ms")
-        if held is not None:
-            rows = rows.unionByName(held)
+        rows = buffer_windows(records, self.windows, history, held)
         if self.distinct:
             rows = rows.distinct()
         closed = rows.where(last <= until).withColumn("end_ms", self.windows.end())

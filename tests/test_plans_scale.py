@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from slackwater.operators import producers
 from slackwater.plans import (
     complete_sessions,
     early_sessions,
@@ -17,14 +18,17 @@ from slackwater.plans import (
 @pytest.fixture
 def plan_of(spark, sample, capsys):
     def explain(report):
-        report(spark, sample.path).explain("formatted")
+        # The sample is small enough for Spark to broadcast, which no table is at scale.
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        report(session, sample.path).explain("formatted")
         return capsys.readouterr().out
 
     return explain
 
 
-def count_shuffles(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+def nodes(plan, kind):
+    return re.findall(rf"^\(\d+\) {kind}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
 @pytest.mark.parametrize(
@@ -34,17 +38,17 @@ def count_shuffles(plan):
         (feed_windows.sliding_late_records, 0),
         (room_windows.feed_window_totals, 1),
         (window_calculations.unkeyed_window_function, 1),
-        (complete_sessions.user_sessions, 2),
+        (complete_sessions.user_sessions, 5),
         (feed_windows.sliding_allowed_lateness, 2),
         (feed_windows.early_sliding_windows, 2),
-        (early_sessions.early_sessions_backfill, 1),
+        (early_sessions.early_sessions_backfill, 5),
         (early_sessions.early_session_changelog, 2),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
 def test_rows_are_shuffled_no_more_than_needed_and_never_to_one_task(plan_of, report, shuffles):
     plan = plan_of(report)
-    assert count_shuffles(plan) == shuffles
+    assert len(nodes(plan, "Exchange")) == shuffles
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
@@ -58,12 +62,28 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
     assert "rec_value" not in plan
 
 
-def test_a_running_measure_gives_each_range_of_arrivals_its_own_task(plan_of):
+def test_a_running_measure_gives_each_range_of_arrivals_its_own_task(plan_of, monkeypatch):
+    monkeypatch.setattr(producers, "MAX_BROADCAST_DECLARATIONS", 0)
     plan = plan_of(watermark_reports.gateway_watermark_audit)
     assert "direct_shuffle_partition_id(_range" in plan
     assert "hashpartitioning(_range" not in plan
 
 
+def test_the_audit_shuffles_readings_only_to_remove_copies(plan_of):
+    shuffles = nodes(plan_of(watermark_reports.gateway_watermark_audit), "Exchange")
+    assert ["seq#" in shuffle for shuffle in shuffles] == [True, False]
+
+
+def test_no_member_list_passes_through_the_step_that_sees_a_whole_key(plan_of):
+    windows = nodes(plan_of(complete_sessions.user_sessions), "Window")
+    assert windows and not any("event_type" in window for window in windows)
+
+
+def test_no_member_reaches_the_session_tracker(plan_of):
+    (tracker,) = nodes(plan_of(early_sessions.early_sessions_backfill), "MapInArrow")
+    assert not re.search("members#|rec_value#", tracker)
+
+
 def test_the_watermark_is_looked_up_once_per_record(plan_of):
     assert plan_of(feed_windows.sliding_late_records).count("watermark_before(") == 1
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import END_OF_TIME, NO_WATERMARK
-from slackwater.functions.measures import maximum, minimum, total, with_count
+from slackwater.functions.measures import in_order, maximum, members, minimum, total, with_count
 from slackwater.operators import stretches, triggered_sessions, watermarks
 from slackwater.operators.session_arrivals import to_arrivals
 from slackwater.operators.session_tracker import Session, SessionTracker
@@ -41,9 +41,11 @@ def operator_for(shape, measures):
     return TriggeredWindows(sliding(shape["size"], shape["slide"]), ["rec_key"], measures, trigger)
 
 
-def assert_matches_brute_force(spark, shape, parts):
+def assert_matches_brute_force(spark, shape, parts, lists_members=False):
     """Advance an operator through the ``parts`` of a log, as a stream would."""
     measures = {"sum": total("ts_ms"), "first": minimum("seq"), "top": maximum("rec_value")}
+    if lists_members:
+        measures["seqs"] = members("ts_ms", "seq")
     operator = operator_for(shape, measures)
     found, held, until = [], None, NO_WATERMARK
     for part in parts:
@@ -51,7 +53,8 @@ def assert_matches_brute_force(spark, shape, parts):
         history = Declared().history(log, until)
         until = END_OF_TIME if part is parts[-1] else history.latest
         step = operator.advance(timed_records(log), history, until, held)
-        found += rows_of(step.emitted.select(*COLUMNS, *measures))
+        ordered = {"seqs": in_order("seqs", "seq")} if lists_members else {}
+        found += rows_of(step.emitted.withColumns(ordered).select(*COLUMNS, *measures))
         if part is not parts[-1]:
             held = spark.createDataFrame(step.held.toArrow())
 
@@ -61,6 +64,7 @@ def assert_matches_brute_force(spark, shape, parts):
         emission.sum = sum(record.ts_ms for record in emission.records)
         emission.first = min(record.seq for record in emission.records)
         emission.top = max(values, default=None)
+        emission.seqs = [record.seq for record in emission.records]
     assert_same_rows(found, pick(emissions, [*COLUMNS, *measures]))
 
 
@@ -73,13 +77,26 @@ def test_any_window_shape_in_two_steps(spark, shape):
 @pytest.mark.parametrize("shape", SHAPES[1:6], ids=str)
 def test_the_paths_for_large_inputs_give_the_same_rows(spark, monkeypatch, shape):
     monkeypatch.setattr(watermarks, "MAX_BROADCAST_WATERMARKS", 0)
-    monkeypatch.setattr(stretches, "MAX_BROADCAST_BLOCKED_CUTS", 0)
+    monkeypatch.setattr(stretches, "MAX_BROADCAST_SESSIONS", 0)
     monkeypatch.setattr(stretches, "GAPS_PER_CUT", 3)
     monkeypatch.setattr(triggered_sessions, "HEAVY_STRETCH", 0)
     log = random_log(random.Random(str(shape) * 2), 3000)
     assert_matches_brute_force(spark, shape, [log[:1500], log[1500:]])
 
 
+@pytest.mark.parametrize("shape", [shape for shape in SHAPES if "gap" in shape], ids=str)
+def test_sessions_list_exactly_the_records_that_they_took(spark, monkeypatch, shape):
+    if shape["gap"] % 2:
+        monkeypatch.setattr(triggered_sessions, "HEAVY_STRETCH", 0)
+    log = random_log(random.Random(str(shape) * 3), 4000)
+    assert_matches_brute_force(spark, shape, [log[:2100], log[2100:]], lists_members=True)
+
+
+def test_a_dropped_record_stays_out_of_a_session_that_later_grows_back_to_it(spark):
+    log = script("a20 W20 b12 c16 d12 W40")
+    assert_matches_brute_force(spark, {"gap": 4}, [log], lists_members=True)
+
+
 @pytest.mark.parametrize("shape", [SHAPES[2], SHAPES[4]], ids=str)
 @pytest.mark.parametrize("policy", [Trailing(delay_ms=4), Periodic(period_ms=9)], ids=str)
 def test_a_derived_watermark_acts_as_if_it_had_been_declared(spark, shape, policy):
