@@ -1,8 +1,15 @@
 """Validation of the JSON messages that carry a feed's records and watermarks."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slackwater.sources.oversized_json import shallow_members
+
+KINDS = ("record", "watermark")
+
 # The members of a message and the type that each must have.
 MEMBER_TYPES = {
     "kind": "STRING",
@@ -12,9 +19,8 @@ MEMBER_TYPES = {
     "last": "BOOLEAN",
 }
 
-# Spark's parser refuses numbers with more digits than this.
-MAX_NUMBER_LENGTH = 1000
-STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{40})[0-9]++'
+# No text up to this length can exceed a limit of Spark's parser on depth, numbers or names.
+ALWAYS_PARSEABLE_BYTES = 1000
 
 
 def parse_feed_messages(messages: DataFrame) -> DataFrame:
@@ -24,13 +30,13 @@ def parse_feed_messages(messages: DataFrame) -> DataFrame:
     ``bad_kind``, ``bad_timestamp`` and ``bad_field``. Types are strict: ``"12"`` and ``12.0`` are
     no integers. A record's ``key``, ``value`` and ``last`` may be absent or null.
     """
-    parsed = _with_document(messages.withColumn("_text", _shorten_numbers(F.col("raw_text"))))
+    parsed = _with_document(messages)
     typed = parsed.withColumns({f"_{name}": _typed_member(name) for name in MEMBER_TYPES})
     is_record = F.col("_kind") == "record"
     has_bad_field = _is_mistyped("key") | _is_mistyped("value") | _is_mistyped("last")
     status = (
         F.when(F.col("_document").isNull(), "malformed")
-        .when(~F.coalesce(F.col("_kind").isin("record", "watermark"), F.lit(False)), "bad_kind")
+        .when(~F.coalesce(F.col("_kind").isin(*KINDS), F.lit(False)), "bad_kind")
         .when(F.col("_timestamp").isNull(), "bad_timestamp")
         .when(is_record & has_bad_field, "bad_field")
         .otherwise("ok")
@@ -41,31 +47,59 @@ def parse_feed_messages(messages: DataFrame) -> DataFrame:
         "status",
         F.when(is_ok, F.col("_kind")).alias("kind"),
         F.when(is_ok & is_record, F.col("_key")).alias("rec_key"),
-        F.when(is_ok & is_record, F.col("_value")).alias("rec_value"),
+        F.when(is_ok & is_record, F.coalesce("_reread.value", "_value")).alias("rec_value"),
         F.when(is_ok, F.col("_timestamp")).alias("ts_ms"),
         F.when(is_ok & is_record, F.coalesce("_last", F.lit(False))).alias("is_last"),
     )
 
 
-def _shorten_numbers(text: Column) -> Column:
-    """Make overlong numbers parseable. They stay too long for a bigint, and strings stay whole."""
-    shortened = F.regexp_replace(text, STRING_OR_LONG_DIGITS, "$1$2")
-    return F.when(F.octet_length(text) > MAX_NUMBER_LENGTH, shortened).otherwise(text)
+def _with_document(messages: DataFrame) -> DataFrame:
+    """Add ``_document``, a variant, if the text is one JSON object and nothing more, else null.
 
+    A long text that Spark rejects is read again in Python, which keeps only the known members. A
+    string ``value``, which may itself be too long for Spark, then comes apart in ``_reread``.
+    """
 
-def _with_document(messages: DataFrame) -> DataFrame:
-    """Add ``_text`` as a variant if it is one JSON object and nothing more, else null.
+    @F.arrow_udf("members string, value string")
+    def reread(texts: pa.Array) -> pa.Array:
+        found = pa.array(
+            [_reread(text) for text in texts.drop_null().to_pylist()],
+            pa.struct({"members": pa.string(), "value": pa.string()}),
+        )
+        given = texts.is_valid().to_numpy(zero_copy_only=False)
+        return found.take(pa.array(given.cumsum() - 1, mask=~given))
+
+    text = F.col("raw_text")
+    is_doubtful = F.isnull("_first") & (F.octet_length(text) > ALWAYS_PARSEABLE_BYTES)
+    first = _with_object(messages, text, "_first")
+    again = first.withColumn("_reread", reread(F.when(is_doubtful, text)))
+    return again.withColumn("_document", F.coalesce("_first", F.parse_json("_reread.members")))
+
+
+def _reread(text: str) -> dict | None:
+    members, value = shallow_members(text, MEMBER_TYPES), None
+    if members is None:
+        return None
+    if isinstance(members.get("value"), str):
+        value = members["value"].encode(errors="replace")
+    for name, member in members.items():
+        if isinstance(member, str) and member not in KINDS:
+            members[name] = ""
+    return {"members": json.dumps(members), "value": value}
+
+
+def _with_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``text`` as a variant if Spark reads it as exactly one object.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
     inside an array, followed by its own hash: the hash comes out as the second element only if the
     text was exactly one value.
     """
-    text = F.col("_text")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_object = (F.try_variant_get("_sealed", "$[1]", "bigint") == seal) & text.rlike(r"\A\s*\{")
     document = F.when(is_object, F.variant_get("_sealed", "$[0]", "variant"))
-    return messages.withColumn("_sealed", sealed).withColumn("_document", document)
+    return rows.withColumn("_sealed", sealed).withColumn(name, document)
 
 
 def _member(name: str) -> Column:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import END_OF_TIME, duration_ms, floor_to, later_by, period_of
-from slackwater.functions.measures import maximum, total
-from slackwater.operators import sessions
+from slackwater.functions.measures import maximum, members, total
+from slackwater.operators import producers, sessions
 from slackwater.operators.ordered import Ranges, exact_quantile, running
 from slackwater.operators.producers import slowest_producer
 from slackwater.operators.scan import scan_groups, to_values
@@ -19,6 +19,7 @@ from slackwater.operators.stretches import Stretches, with_span
 from slackwater.operators.window_functions import WindowFunction
 from slackwater.operators.windows import aggregate_windows, sliding
 from slackwater.sources.feeds import timed_records
+from slackwater.sources.messages import parse_feed_messages
 from tests.brute_force import complete_sessions, pick
 from tests.datasets import arrow_table, assert_same_rows, random_log, rows_of
 
@@ -123,6 +124,49 @@ def test_a_hot_key_that_pauses_is_cut_into_many_stretches(spark):
     assert busy.where(stretches.heavy_keys(largest // 2)).count() == busy.count()
 
 
+def test_a_feed_that_is_busy_on_every_slab_edge_is_cut_at_its_real_pauses(spark):
+    times = spark.range(100_000).where("(id + 60) % 251 < 240").select(F.col("id").alias("ts_ms"))
+    stretches = Stretches(with_span(times, 5), 5, [])
+    sizes = stretches.number(times, F.col("ts_ms")).groupBy("stretch").count()
+    assert sizes.agg(F.max("count")).first()[0] == 240
+
+
+def test_one_keys_sessions_are_listed_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    records = session.range(400).selectExpr("7 AS user", "id div 4 * 86400000 + id AS ts_ms")
+    found = sessions.sessionize(records, 3_600_000, ["user"], {"times": members("ts_ms")})
+    tasks = rows_of(found.select(F.spark_partition_id(), F.size("times")))
+    assert len({task for task, _ in tasks}) == 4 and [size for _, size in tasks] == [4] * 100
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_a_record_meets_only_its_own_producers_watermarks(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(producers, "MAX_BROADCAST_DECLARATIONS", max_broadcast)
+    declared = pa.table({"p": [2, 2, 2, 4], "seq": [1, 3, 4, 2], "watermark_ms": [9, 5, None, -7]})
+    records = spark.range(25).selectExpr("id div 5 + 1 AS p", "id % 5 AS seq")
+    expected = {(2, 2): 9, (2, 3): 9, (2, 4): 9, (4, 3): -7, (4, 4): -7}
+    stamped = producers.stamp_by_producer(records, spark.createDataFrame(declared), "p")
+    assert_same_rows(stamped, [(*row, expected.get(row)) for row in rows_of(records)])
+
+
+def test_ignored_members_of_any_depth_or_length_leave_a_message_valid(spark):
+    # The last four texts are broken on purpose.
+    deep, head = '[{"a":' * 20_000 + "1" + "}]" * 20_000, '{"kind":"record","timestamp":5,'
+    statuses = {
+        f'{head}"x":{deep},"value":"]\\"é"}}': ("ok", ']"é'),
+        f'{head}"{"n" * 60_000}":1{"0" * 9000}}}': ("ok", None),
+        f'{head}"value":{deep}}}': ("bad_field", None),
+        f'{head}"x":{deep.replace("1", "01")}}}': ("malformed", None),
+        f'{head}"x":{deep[:-1]}}}}}': ("malformed", None),
+        f'{head}"x":{deep}}} {{}}': ("malformed", None),
+        deep: ("malformed", None),
+    }
+    messages = spark.createDataFrame(pa.table({"seq": range(7), "raw_text": list(statuses)}))
+    parsed = parse_feed_messages(messages).orderBy("seq").select("status", "rec_value")
+    assert rows_of(parsed) == list(statuses.values())
+
+
 def test_ranges_are_even_however_the_values_lie(spark):
     values = spark.range(20_000).selectExpr("if(id < 19000, id, id * id * id) AS v")
     sizes = Ranges(values, "v", 10).number(values, "v", "range").groupBy("range").count()
