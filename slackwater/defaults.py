@@ -1,4 +1,4 @@
-"""The window sizes that the jobs and reports use unless told otherwise."""
+"""The sizes that the jobs and reports use unless told otherwise."""
 
 from slackwater.functions.event_time import HOUR, SECOND
 
@@ -16,3 +16,6 @@ USER_GAP_MS = 6 * HOUR
 
 # How long closed windows of the record feed stay open to late records, where that is allowed.
 FEED_LATENESS_MS = 20
+
+# A replay hands a job its stored table in this many parts, so that windows close in mid-stream.
+DELIVERIES = 2

@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from slackwater.defaults import DELIVERIES
 from slackwater.functions.event_time import duration_ms
 from slackwater.session import build_session
 from slackwater.sinks.folders import Folder
@@ -31,7 +32,10 @@ class JobParser(ArgumentParser):
             help="; ".join(f"{mode}: {meaning}" for mode, meaning in MODES.items()),
         )
         self.add_argument("--checkpoint", help="folder to resume from; a replay needs none")
-        self.add_argument("--deliveries", type=int, default=1, help="least batches of a replay")
+        self.add_argument("--deliveries", type=int, default=DELIVERIES, help="parts of a replay")
+        self.add_argument(
+            "--max-batch-bytes", type=int, help="bound on a micro-batch, outside of replays"
+        )
         self.set_defaults(quarantine=None)
         if validates:
             self.add_argument("--quarantine", required=True, help="folder for rejected input")
@@ -65,7 +69,8 @@ def launch(job: StreamJob, args: Namespace) -> None:
     if args.mode == "replay":
         job.replay_into(source, output, quarantine, deliveries=args.deliveries)
         return
-    run = Run(source, job.table.schema, checkpoint, output, quarantine)
+    schema, bound = job.table.schema, args.max_batch_bytes
+    run = Run(source, schema, checkpoint, output, quarantine, max_batch_bytes=bound)
     if args.mode == "follow":
         job.follow(run).awaitTermination()
     else:

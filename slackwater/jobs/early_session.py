@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import KEY_GAP_MS
+from slackwater.defaults import DELIVERIES, KEY_GAP_MS
 from slackwater.functions.labels import EARLY_SESSION_LINE, record_labels
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_sessions import TriggeredSessions
@@ -33,7 +33,9 @@ def build(marker: str = "is_last", gap_ms: int = KEY_GAP_MS) -> StreamJob:
     return StreamJob(ARRIVAL_LOG, define)
 
 
-def early_session_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def early_session_job(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """What the job publishes for the stored log, replayed in arrival order.
 
     Returns:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import KEY_GAP_MS
+from slackwater.defaults import DELIVERIES, KEY_GAP_MS
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_sessions import TriggeredSessions
 from slackwater.operators.triggers import Trigger
@@ -35,7 +35,9 @@ def build(
     return StreamJob(ARRIVAL_LOG, define)
 
 
-def keyed_early_session_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def keyed_early_session_job(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """What the job publishes for the stored log, with a stop and a restart halfway through.
 
     Returns:
@@ -43,7 +45,7 @@ def keyed_early_session_job(spark: SparkSession, data_dir: str, deliveries: int
         that moment, the ``n_new`` records never emitted before, the ``reason``, and the
         ``watermark_ms`` that released it, null at the end of input.
     """
-    return build().replay(spark, data_dir, deliveries=deliveries)
+    return build().replay(spark, data_dir, deliveries=deliveries, restart=True)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import ROOM_WINDOW_MS
+from slackwater.defaults import DELIVERIES, ROOM_WINDOW_MS
 from slackwater.functions.temperature import mean_celsius, temperature_total
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_windows import TriggeredWindows
@@ -42,14 +42,16 @@ def build(window_ms: int = ROOM_WINDOW_MS, delay_ms: int | None = None) -> Strea
     return StreamJob(READING_LINES, define, order=line_time, waits_for_end=delay_ms is None)
 
 
-def raw_lines_to_room_avg(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def raw_lines_to_room_avg(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The output folder after replaying the stored lines in time order, with a restart halfway.
 
     Returns:
         One row per ``location`` and window ``start_ms``, with its ``n`` valid lines and their
         ``avg_temp_c``.
     """
-    return build(delay_ms=0).replay(spark, data_dir, deliveries=deliveries)
+    return build(delay_ms=0).replay(spark, data_dir, deliveries=deliveries, restart=True)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

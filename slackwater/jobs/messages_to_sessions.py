@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import KEY_GAP_MS
+from slackwater.defaults import DELIVERIES, KEY_GAP_MS
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.jobs.keyed_early_session import EMISSION
 from slackwater.operators.triggered_sessions import TriggeredSessions
@@ -33,7 +33,7 @@ def build(gap_ms: int = KEY_GAP_MS) -> StreamJob:
 
 
 def messages_to_early_sessions(
-    spark: SparkSession, data_dir: str, deliveries: int = 1
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """What the job publishes for the stored messages, replayed in arrival order.
 

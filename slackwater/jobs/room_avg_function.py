@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import ROOM_WINDOW_MS
+from slackwater.defaults import DELIVERIES, ROOM_WINDOW_MS
 from slackwater.functions.temperature import celsius, finite
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.windows import tumbling
@@ -43,10 +43,12 @@ def build(
         closed = aggregate_on_close(readings, ["location"], temp_c)
         return run.publish(closed.select("location", "temp_c", windows.end().alias("time_ms")))
 
-    return StreamJob(ROOM_READINGS, define, order="time_ms")
+    return StreamJob(ROOM_READINGS, define, order="time_ms", ignores=["seq", "gateway_id"])
 
 
-def room_avg_function_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def room_avg_function_job(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """What the job publishes for the stored readings, replayed in time order.
 
     Returns:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slackwater.defaults import DELIVERIES
 from slackwater.jobs import room_avg_table
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.streaming.job import StreamJob
@@ -23,7 +24,7 @@ def build(sql: str = AVERAGE_BY_ROOM, delay_ms: int = 0) -> StreamJob:
     return room_avg_table.build(sql_query(VIEW, sql), delay_ms)
 
 
-def room_avg_sql_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def room_avg_sql_job(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each room's 3-second Celsius average from SQL text, over a replay of the stored readings.
 
     Returns:

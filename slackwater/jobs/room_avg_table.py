@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slackwater.defaults import ROOM_WINDOW_MS
+from slackwater.defaults import DELIVERIES, ROOM_WINDOW_MS
 from slackwater.functions.temperature import celsius, finite
 from slackwater.jobs.cli import JobParser, launch
+from slackwater.operators.windows import tumbling
 from slackwater.sources.feeds import timed_readings
 from slackwater.sources.tables import ROOM_READINGS
 from slackwater.streaming.job import StreamJob
-from slackwater.streaming.relational import Query, publish_query
+from slackwater.streaming.relational import WINDOW, TableQuery, publish_query
 
 
 def sensor_columns(readings: DataFrame) -> DataFrame:
@@ -21,22 +22,27 @@ def sensor_columns(readings: DataFrame) -> DataFrame:
     return timed_readings(readings).select("location", temp_f, "ts_ms")
 
 
-def average_by_room(sensors: DataFrame, window_ms: int = ROOM_WINDOW_MS) -> DataFrame:
-    """Each room's Celsius average per tumbling window of the sensor table."""
+def average_by_room(sensors: DataFrame) -> DataFrame:
+    """Each room's Celsius average per window of the sensor table."""
     return (
-        sensors.groupBy("location", F.window("rowtime", f"{window_ms} milliseconds"))
+        sensors.groupBy("location", *WINDOW)
         .agg(celsius(F.avg("tempF")).alias("avg_temp_c"))
         .select(F.col("window.start").alias("w_start"), "location", "avg_temp_c")
     )
 
 
-def build(query: Query = average_by_room, delay_ms: int = 0) -> StreamJob:
+ROOM_AVERAGES = TableQuery(average_by_room, tumbling(ROOM_WINDOW_MS))
+
+
+def build(query: TableQuery = ROOM_AVERAGES, delay_ms: int = 0) -> StreamJob:
     """The job that publishes ``query`` over a table of ``location``, ``tempF`` and ``rowtime``."""
     define = partial(publish_query, to_feed=sensor_columns, query=query, delay_ms=delay_ms)
-    return StreamJob(ROOM_READINGS, define, order="time_ms")
+    return StreamJob(ROOM_READINGS, define, order="time_ms", ignores=["seq", "gateway_id"])
 
 
-def room_avg_table_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def room_avg_table_job(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """What the job publishes for the stored readings, replayed in time order.
 
     Returns:
@@ -52,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_duration("window", ROOM_WINDOW_MS, "the size of a window")
     parser.add_duration("delay", 0, "how long to wait for stragglers")
     args = parser.parse(argv)
-    launch(build(partial(average_by_room, window_ms=args.window_ms), args.delay_ms), args)
+    launch(build(TableQuery(average_by_room, tumbling(args.window_ms)), args.delay_ms), args)
 
 
 if __name__ == "__main__":

@@ -25,11 +25,11 @@ def build(gap_ms: int = FEED_GAP_MS) -> StreamJob:
         stream = TriggeredStream(run, sessions, AtEndOfInput(), SESSION_LINE.render)
         return stream.writer(timed_records(run.stream()))
 
-    return StreamJob(ARRIVAL_LOG, define, waits_for_end=True)
+    return StreamJob(ARRIVAL_LOG, define)
 
 
 def session_bridge_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
-    """What the job publishes for the stored log.
+    """What the job publishes for the stored log. Nothing closes early, so one delivery will do.
 
     Returns:
         One row per session: ``start_ms``, ``end_ms``, its size ``n`` and the text ``line``.
@@ -41,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = JobParser(__doc__)
     parser.add_duration("gap", FEED_GAP_MS, "the pause that ends a session")
+    parser.set_defaults(deliveries=1)
     args = parser.parse(argv)
     launch(build(args.gap_ms), args)
 

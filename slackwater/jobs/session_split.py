@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import FEED_GAP_MS
+from slackwater.defaults import DELIVERIES, FEED_GAP_MS
 from slackwater.functions.labels import SESSION_LINE, record_labels
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_sessions import TriggeredSessions
@@ -29,7 +29,9 @@ def build(gap_ms: int = FEED_GAP_MS) -> StreamJob:
     return StreamJob(ARRIVAL_LOG, define)
 
 
-def session_split_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def session_split_job(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """What the job publishes for the stored log, replayed in arrival order.
 
     Returns:

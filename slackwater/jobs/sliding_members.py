@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import FEED_SLIDE_MS, FEED_WINDOW_MS
+from slackwater.defaults import DELIVERIES, FEED_SLIDE_MS, FEED_WINDOW_MS
 from slackwater.functions.labels import SLIDING_LINE, record_labels
 from slackwater.jobs.cli import JobParser, launch
 from slackwater.operators.triggered_windows import TriggeredWindows
@@ -30,7 +30,9 @@ def build(size_ms: int = FEED_WINDOW_MS, slide_ms: int = FEED_SLIDE_MS) -> Strea
     return StreamJob(ARRIVAL_LOG, define)
 
 
-def sliding_members_job(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def sliding_members_job(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """What the job publishes for the stored log, replayed in arrival order.
 
     Returns:

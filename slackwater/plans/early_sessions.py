@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import FEED_LATENESS_MS, KEY_GAP_MS, USER_GAP_MS
+from slackwater.defaults import DELIVERIES, FEED_LATENESS_MS, KEY_GAP_MS, USER_GAP_MS
 from slackwater.functions.event_time import HOUR
 from slackwater.functions.measures import Measures, in_order, members
 from slackwater.operators.triggered_sessions import TriggeredSessions, as_changelog, records_in
 from slackwater.operators.triggers import Trigger
-from slackwater.operators.watermarks import Declared, PerBatch, Periodic
+from slackwater.operators.watermarks import Declared, PerBatch, Periodic, TrailingBatches
 from slackwater.plans.live_sessions import SESSION
 from slackwater.sources.feeds import event_time, timed_events, timed_records
 from slackwater.sources.tables import ARRIVAL_LOG, EVENTS
@@ -95,7 +95,10 @@ def publish_early_and_late_sessions(run: Run, lateness_ms: int) -> DataStreamWri
 
 
 def early_sessions_allowed_lateness(
-    spark: SparkSession, data_dir: str, lateness_ms: int = FEED_LATENESS_MS, deliveries: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    lateness_ms: int = FEED_LATENESS_MS,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """A stream of sessions with all three reasons to emit: early, on time and late.
 
@@ -103,7 +106,8 @@ def early_sessions_allowed_lateness(
         One row per emission, with the columns of ``sessions_allowed_lateness``.
     """
     define = partial(publish_early_and_late_sessions, lateness_ms=lateness_ms)
-    return StreamJob(ARRIVAL_LOG, define).replay(spark, data_dir, deliveries=deliveries)
+    job = StreamJob(ARRIVAL_LOG, define, ignores=["rec_value"])
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
 
 def publish_purchase_sessions(run: Run) -> DataStreamWriter:
@@ -115,7 +119,9 @@ def publish_purchase_sessions(run: Run) -> DataStreamWriter:
     return TriggeredStream(run, sessions, Periodic(HOUR), present).writer(events)
 
 
-def purchase_early_sessions(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def purchase_early_sessions(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """A user's session at the end of any hour with a purchase, and at its close if it has grown.
 
     Returns:
@@ -123,30 +129,35 @@ def purchase_early_sessions(spark: SparkSession, data_dir: str, deliveries: int
         ``n_new`` never emitted before, the ``reason`` and the hour's last instant as
         ``watermark_ms``.
     """
-    job = StreamJob(EVENTS, publish_purchase_sessions, order=event_time)
+    job = StreamJob(EVENTS, publish_purchase_sessions, event_time, ignores=["event_id", "value"])
     return job.replay(spark, data_dir, deliveries=deliveries)
 
 
-def batch_watermark_job(delay_ms: int = 0) -> StreamJob:
+def batch_watermark_job(delay_ms: int = 0, batch_ms: int | None = None) -> StreamJob:
     """Early results without declared watermarks: one trails each batch's newest record instead.
 
-    Records are judged by the watermark of the batch before, so results depend on the batches.
+    With ``batch_ms`` the records define the batches, as ``TrailingBatches`` says. Without it each
+    micro-batch is one, so results depend on when files land.
     """
     present = columns(*SESSION, "n_new", "reason", "watermark_ms")
+    watermarks = TrailingBatches(batch_ms, delay_ms) if batch_ms else PerBatch(delay_ms)
 
     def define(run: Run) -> DataStreamWriter:
-        stream = TriggeredStream(run, marked_sessions(), PerBatch(delay_ms), present)
+        stream = TriggeredStream(run, marked_sessions(), watermarks, present)
         return stream.writer(timed_records(run.stream()).drop("rec_value"))
 
-    return StreamJob(ARRIVAL_LOG, define)
+    return StreamJob(ARRIVAL_LOG, define, ignores=["rec_value"])
 
 
 def early_sessions_batch_watermark(
-    spark: SparkSession, data_dir: str, deliveries: int = 3
+    spark: SparkSession, data_dir: str, batch_ms: int = 2, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """What ``batch_watermark_job`` publishes for the stored log's records, in arrival order.
 
+    A batch ends whenever the newest time enters another period of ``batch_ms``. That is less than
+    the session gap, so a marker can fall due while its session is open.
+
     Returns:
         One row per emission, with the columns of ``keyed_early_session_job``.
     """
-    return batch_watermark_job().replay(spark, data_dir, deliveries=deliveries)
+    return batch_watermark_job(batch_ms=batch_ms).replay(spark, data_dir, deliveries=deliveries)

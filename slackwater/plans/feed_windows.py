@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import FEED_LATENESS_MS, FEED_SLIDE_MS, FEED_WINDOW_MS
+from slackwater.defaults import DELIVERIES, FEED_LATENESS_MS, FEED_SLIDE_MS, FEED_WINDOW_MS
 from slackwater.functions.event_time import MINUTE
 from slackwater.operators.triggered_windows import TriggeredWindows
 from slackwater.operators.triggers import Trigger
@@ -36,14 +36,16 @@ def publish_closed_windows(run: Run) -> DataStreamWriter:
     return TriggeredStream(run, windows, Declared(), present).writer(feed)
 
 
-def tumbling_emit_on_close(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def tumbling_emit_on_close(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Each key's tumbling windows as they close, with the declared watermark that released each.
 
     Returns:
         One row per ``rec_key`` and window ``start_ms``, with its ``n`` kept records and that
         watermark's ``emit_seq`` and ``watermark_ms``, both null at the end of input.
     """
-    job = StreamJob(ARRIVAL_LOG, publish_closed_windows)
+    job = StreamJob(ARRIVAL_LOG, publish_closed_windows, ignores=["rec_value", "is_last"])
     return job.replay(spark, data_dir, deliveries=deliveries)
 
 
@@ -130,7 +132,7 @@ def publish_active_keys(run: Run, size_ms: int) -> DataStreamWriter:
 
 
 def sliding_distinct_keys(
-    spark: SparkSession, data_dir: str, size_ms: int = 10 * MINUTE, deliveries: int = 1
+    spark: SparkSession, data_dir: str, size_ms: int = 10 * MINUTE, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Every minute, about how many keys were active in the last ``size_ms`` of the stream.
 
@@ -138,7 +140,8 @@ def sliding_distinct_keys(
         One row per window ``start_ms``: its ``n`` records with a key, and the estimate ``n_keys``.
     """
     define = partial(publish_active_keys, size_ms=size_ms)
-    return StreamJob(ARRIVAL_LOG, define, "ts_ms").replay(spark, data_dir, deliveries=deliveries)
+    job = StreamJob(ARRIVAL_LOG, define, "ts_ms", ignores=["seq", "rec_value", "is_last"])
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
 
 def window_heavy_keys(spark: SparkSession, data_dir: str, min_percent: int = 5) -> DataFrame:

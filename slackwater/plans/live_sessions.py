@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import FEED_LATENESS_MS, KEY_GAP_MS, USER_GAP_MS
+from slackwater.defaults import DELIVERIES, FEED_LATENESS_MS, KEY_GAP_MS, USER_GAP_MS
 from slackwater.functions.measures import count_where, measured
 from slackwater.operators.closing_sessions import ClosingSessions
 from slackwater.operators.sessions import merge_sessions
@@ -29,7 +29,9 @@ def publish_closed_sessions(run: Run) -> DataStreamWriter:
     return TriggeredStream(run, sessions, Declared(), present).writer(feed)
 
 
-def keyed_sessions_late(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def keyed_sessions_late(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Each key's sessions as declared watermarks close them, counting members that came behind.
 
     Returns:
@@ -37,7 +39,7 @@ def keyed_sessions_late(spark: SparkSession, data_dir: str, deliveries: int = 1)
         ``n_behind`` that came at or behind the watermark, and the closing ``watermark_ms``, null at
         the end of input.
     """
-    job = StreamJob(ARRIVAL_LOG, publish_closed_sessions)
+    job = StreamJob(ARRIVAL_LOG, publish_closed_sessions, ignores=["rec_value", "is_last"])
     return job.replay(spark, data_dir, deliveries=deliveries)
 
 
@@ -111,11 +113,11 @@ def backfill_then_stream(handover_ms: int, gap_ms: int = USER_GAP_MS) -> StreamJ
         live = timed_events(run.stream()).where(~is_history)
         return stream.writer(live.select("user_id", "ts_ms"))
 
-    return StreamJob(EVENTS, define, order=event_time)
+    return StreamJob(EVENTS, define, order=event_time, ignores=["event_id", "event_type", "value"])
 
 
 def sessions_backfill_then_stream(
-    spark: SparkSession, data_dir: str, deliveries: int = 1
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """User sessions, backfilled for the first half of the events' time span and streamed after.
 

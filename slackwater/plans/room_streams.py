@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import ROOM_WINDOW_MS
+from slackwater.defaults import DELIVERIES, ROOM_WINDOW_MS
 from slackwater.functions.event_time import MINUTE, SECOND
 from slackwater.functions.measures import measured, merged, with_count
 from slackwater.functions.temperature import celsius, temperature_total
@@ -30,16 +30,19 @@ def publish_delayed_averages(run: Run, delay_ms: int) -> DataStreamWriter:
 
 
 def room_avg_delayed_watermark(
-    spark: SparkSession, data_dir: str, delay_ms: int = 10 * SECOND, deliveries: int = 2
+    spark: SparkSession, data_dir: str, delay_ms: int = 10 * SECOND, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Live room averages that wait ``delay_ms`` for stragglers and may drop later ones.
 
+    The watermark moves after each of the ``deliveries``, which are equal spans of ``seq``.
+
     Returns:
         One row per ``location`` and window ``start_ms``, with the ``n`` readings that it took and
         their ``avg_temp_c``.
     """
     define = partial(publish_delayed_averages, delay_ms=delay_ms)
-    return StreamJob(ROOM_READINGS, define).replay(spark, data_dir, deliveries=deliveries)
+    job = StreamJob(ROOM_READINGS, define, ignores=["seq", "gateway_id"])
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
 
 def publish_deduplicated_averages(run: Run) -> DataStreamWriter:
@@ -55,7 +58,9 @@ def publish_deduplicated_averages(run: Run) -> DataStreamWriter:
     return run.publish(closed.drop("closes_at"))
 
 
-def room_avg_deduplicated(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def room_avg_deduplicated(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Room averages in which a reading counts once however often its gateway delivers it.
 
     A reading is remembered only until its window closes, since a later copy could not count anyway.
@@ -78,7 +83,7 @@ def publish_moving_averages(run: Run, size_ms: int) -> DataStreamWriter:
 
 
 def room_sliding_avg(
-    spark: SparkSession, data_dir: str, size_ms: int = 30 * SECOND, deliveries: int = 1
+    spark: SparkSession, data_dir: str, size_ms: int = 30 * SECOND, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Each room's moving average over the last ``size_ms``, renewed with every room window.
 
@@ -106,7 +111,7 @@ def publish_minute_summaries(run: Run) -> DataStreamWriter:
     return run.publish(minutes.drop("closes_at"))
 
 
-def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def room_avg_chained(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The number, mean and range of each room's averages per minute, from two chained windows.
 
     Returns:
@@ -127,7 +132,9 @@ def publish_temp_quantiles(run: Run) -> DataStreamWriter:
     return run.publish(minutes.select("start_ms", "n", *quantiles))
 
 
-def window_temp_quantiles(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def window_temp_quantiles(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The spread of temperatures over all rooms per minute, from a sketch of bounded size.
 
     Returns:
@@ -139,7 +146,7 @@ def window_temp_quantiles(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def _in_time_order(define: Callable[[Run], DataStreamWriter]) -> StreamJob:
-    return StreamJob(ROOM_READINGS, define, order="time_ms")
+    return StreamJob(ROOM_READINGS, define, order="time_ms", ignores=["seq"])
 
 
 def _readings(run: Run, windows: FixedWindows, delay_ms: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import ROOM_WINDOW_MS
+from slackwater.defaults import DELIVERIES, ROOM_WINDOW_MS
 from slackwater.functions.event_time import MINUTE, SECOND
 from slackwater.functions.temperature import (
     celsius,
@@ -39,7 +39,9 @@ def publish_zero_lag_averages(run: Run) -> DataStreamWriter:
     return stream.writer(timed_readings(run.stream()))
 
 
-def room_avg_zero_lag(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def room_avg_zero_lag(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Room averages when the first reading past a window closes it and later ones are dropped.
 
     The stream is left unfinished, as a live one would be, so the newest window is withheld.
@@ -48,7 +50,7 @@ def room_avg_zero_lag(spark: SparkSession, data_dir: str, deliveries: int = 1) -
         One row per ``location`` and window ``start_ms``, with its ``n`` kept rows, faulty ones too,
         and the ``avg_temp_c`` of the others.
     """
-    job = StreamJob(ROOM_READINGS, publish_zero_lag_averages)
+    job = StreamJob(ROOM_READINGS, publish_zero_lag_averages, ignores=["gateway_id"])
     return job.replay(spark, data_dir, deliveries=deliveries, finish=False)
 
 
@@ -65,7 +67,7 @@ def publish_corrected_averages(run: Run, lateness_ms: int) -> DataStreamWriter:
 
 
 def room_avg_allowed_lateness(
-    spark: SparkSession, data_dir: str, lateness_ms: int = 30 * SECOND, deliveries: int = 1
+    spark: SparkSession, data_dir: str, lateness_ms: int = 30 * SECOND, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Room averages on time, then a corrected one for each reading up to ``lateness_ms`` late.
 
@@ -74,7 +76,8 @@ def room_avg_allowed_lateness(
         ``avg_temp_c``, the ``reason`` and, for a correction, the ``late_seq`` of its reading.
     """
     define = partial(publish_corrected_averages, lateness_ms=lateness_ms)
-    return StreamJob(ROOM_READINGS, define).replay(spark, data_dir, deliveries=deliveries)
+    job = StreamJob(ROOM_READINGS, define, ignores=["gateway_id"])
+    return job.replay(spark, data_dir, deliveries=deliveries)
 
 
 def room_overheat_early(

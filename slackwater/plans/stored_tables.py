@@ -1,4 +1,7 @@
-"""Stored result tables that are kept current as loads or emissions come in."""
+"""Stored result tables that are kept current as loads or emissions come in.
+
+Loads must come in the order of ``seq``. One that does not is refused with an error.
+"""
 
 from collections.abc import Callable, Iterator
 
@@ -6,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import KEY_GAP_MS, ROOM_WINDOW_MS
+from slackwater.defaults import DELIVERIES, KEY_GAP_MS, ROOM_WINDOW_MS
 from slackwater.functions.event_time import HOUR, MINUTE, period_of
 from slackwater.functions.measures import count_where, maximum, merged, with_count
 from slackwater.functions.temperature import temperature_total
@@ -22,6 +25,7 @@ from slackwater.plans.room_windows import as_room_averages
 from slackwater.sinks.folders import Folder, scratch_folder
 from slackwater.sinks.versioned import VersionedTable, partition_of
 from slackwater.sources.feeds import timed_records, usable_readings
+from slackwater.sources.loads import Applied, admit_load
 from slackwater.sources.tables import ARRIVAL_LOG, ROOM_READINGS
 from slackwater.streaming.job import StreamJob
 from slackwater.streaming.run import Run
@@ -43,13 +47,14 @@ class RoomWindowTable:
     def upsert(self, load: DataFrame) -> None:
         """Add the next raw readings in ``seq`` order; a replayed load changes nothing."""
         measures = {**temperature_total(), "last_seq": maximum("seq")}
-        readings = usable_readings(_unseen(load, self.table)).drop("gateway_id").distinct()
+        unseen, applied = admit_load(usable_readings(load), self.table.loads())
+        readings = unseen.drop("gateway_id").distinct()
         changes = aggregate_windows(readings, tumbling(ROOM_WINDOW_MS), ["location"], measures)
 
         def merge(rows: DataFrame) -> DataFrame:
             return rows.groupBy("location", "start_ms").agg(*merged(with_count(measures)))
 
-        _merge_load(self.table, changes, F.array(self.table.partition), merge)
+        _merge_load(self.table, changes, F.array(self.table.partition), merge, applied)
 
     def read(self) -> DataFrame:
         """Each room's windows with their average and the last ``seq`` that went into it."""
@@ -66,13 +71,13 @@ class SessionTable:
     def merge(self, load: DataFrame) -> None:
         """Add the next part of an arrival log in ``seq`` order; a replayed load changes nothing."""
         measures = {"n_markers": count_where(F.col("is_last")), "last_seq": maximum("seq")}
-        records = timed_records(_unseen(load, self.table))
-        changes = sessionize(records, self.gap_ms, ["rec_key"], measures)
+        unseen, applied = admit_load(timed_records(load), self.table.loads())
+        changes = sessionize(unseen, self.gap_ms, ["rec_key"], measures)
 
         def merge(rows: DataFrame) -> DataFrame:
             return merge_sessions(rows, self.gap_ms, ["rec_key"], measures)
 
-        _merge_load(self.table, changes, _reached_partitions(), merge)
+        _merge_load(self.table, changes, _reached_partitions(), merge, applied)
 
     def read(self) -> DataFrame:
         """The sessions of all loads so far."""
@@ -170,7 +175,9 @@ def session_table_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> D
     return table.read()
 
 
-def current_sessions_upsert(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def current_sessions_upsert(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """A ``CurrentSessionTable`` that has followed the early results of the streamed log.
 
     Returns:
@@ -184,7 +191,8 @@ def current_sessions_upsert(spark: SparkSession, data_dir: str, deliveries: int
         return stream.writer(run.stream().drop("rec_value"))
 
     log = Folder(spark, ARRIVAL_LOG.path(data_dir))
-    StreamJob(ARRIVAL_LOG, define).replay_into(log, output=None, deliveries=deliveries)
+    job = StreamJob(ARRIVAL_LOG, define, ignores=["rec_value"])
+    job.replay_into(log, output=None, deliveries=deliveries)
     return table.read()
 
 
@@ -225,21 +233,19 @@ def _reached_partitions() -> Column:
     return F.array_append(F.transform(hours, partition_of), SPANNING)
 
 
-def _unseen(load: DataFrame, table: VersionedTable) -> DataFrame:
-    """The table's version is the last ``seq`` loaded, which tells new rows from replayed ones."""
-    last_seq = table.version()
-    return load if last_seq is None else load.where(F.col("seq") > last_seq)
-
-
 def _merge_load(
     table: VersionedTable,
     changes: DataFrame,
     reach: Column,
     merge: Callable[[DataFrame], DataFrame],
+    applied: Applied,
 ) -> None:
-    """Merge ``changes`` with the stored rows of only those partitions that they can ``reach``."""
+    """Merge ``changes`` with the stored rows of only those partitions that they can ``reach``.
+
+    The new version is numbered by the last ``seq`` that has been ``applied``.
+    """
     with cached(changes):
-        reached = changes.select("last_seq", F.explode(reach).alias("part"))
-        last_seq, touched = reached.agg(F.max("last_seq"), F.collect_set("part")).first()
+        touched = changes.select(F.explode(reach)).agg(F.collect_set("col")).first()[0]
         if touched:
-            table.replace(merge(table.read(touched).unionByName(changes)), last_seq, touched)
+            merged_rows = merge(table.read(touched).unionByName(changes))
+            table.replace(merged_rows, applied[-1][1], touched, applied)

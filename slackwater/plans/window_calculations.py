@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.defaults import FEED_GAP_MS, KEY_GAP_MS
+from slackwater.defaults import DELIVERIES, FEED_GAP_MS, KEY_GAP_MS
 from slackwater.functions.event_time import MINUTE
 from slackwater.operators.watermarks import Declared, PerBatch
 from slackwater.operators.window_functions import BufferedWindows, WindowFunction
@@ -97,7 +97,9 @@ def room_function_job(function: WindowFunction, window_ms: int = MINUTE) -> Stre
     return StreamJob(ROOM_READINGS, define, order="time_ms")
 
 
-def room_window_function(spark: SparkSession, data_dir: str, deliveries: int = 1) -> DataFrame:
+def room_window_function(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """The streamed readings that lie far from the median of their room's minute.
 
     Returns:

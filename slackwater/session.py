@@ -36,5 +36,5 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How widely the session spreads its work. Ranges, shards and deliveries scale with it."""
+    """How widely the session spreads its work. Ranges, shards and salts scale with it."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slackwater.sinks.folders import Folder
+from slackwater.sources.loads import Applied
 
 # Periods share this many partitions in rotation, so even wild clocks cannot make the list of
 # partitions outgrow one machine.
@@ -46,7 +47,13 @@ class VersionedTable:
             return self.folder.spark.range(0).select().to(StructType.fromDDL(self.schema))
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, version: int, partitions: Collection[int] = ()) -> None:
+    def loads(self) -> Applied:
+        """The loads that the latest change said the table holds."""
+        return self._notes()["loads"]
+
+    def replace(
+        self, rows: DataFrame, version: int, partitions: Collection[int] = (), loads: Applied = ()
+    ) -> None:
         """Let ``rows`` replace the partitions they fall into, and empty other ``partitions``."""
         latest = self.version()
         if latest is not None and version <= latest:
@@ -55,7 +62,7 @@ class VersionedTable:
         with (self.folder / f"version={version}").drafting() as draft:
             draft.write(rows.withColumn("part", self.partition).hint("rebalance", "part"), ["part"])
             holders.update(dict.fromkeys(draft.numbered("part"), version))
-            draft.write_notes(holders)
+            draft.write_notes({"holders": holders, "loads": loads})
 
     def superseded(self) -> list[str]:
         """Partition folders that the table no longer uses, for a retention policy to remove."""
@@ -67,12 +74,14 @@ class VersionedTable:
             if holders.get(part) != version
         ]
 
-    def _holders(self) -> dict[int, int]:
+    def _notes(self) -> dict:
         latest = self.version()
         if latest is None:
-            return {}
-        notes = (self.folder / f"version={latest}").notes()
-        return {int(part): version for part, version in notes.items()}
+            return {"holders": {}, "loads": []}
+        return (self.folder / f"version={latest}").notes()
+
+    def _holders(self) -> dict[int, int]:
+        return {int(part): version for part, version in self._notes()["holders"].items()}
 
     def _path(self, version: int, part: int) -> str:
         return f"{self.folder.path}/version={version}/part={part}"

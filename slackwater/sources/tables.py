@@ -27,6 +27,10 @@ ROOM_READINGS = Table(
 GATEWAY_WATERMARKS = Table(
     "gateway_watermarks", "seq bigint, gateway_id bigint, watermark_ms bigint"
 )
+# Both tables read together. A row has nulls in the columns of the other table.
+READINGS_AND_WATERMARKS = Table(
+    "{room_readings,gateway_watermarks}", f"{ROOM_READINGS.schema}, watermark_ms bigint"
+)
 ARRIVAL_LOG = Table(
     "arrival_log",
     "seq bigint, kind string, rec_key bigint, rec_value string, ts_ms bigint, is_last boolean",

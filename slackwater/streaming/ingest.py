@@ -34,7 +34,7 @@ def ingest_job(
 
         return run.each_batch(parse(run.stream()), load)
 
-    return StreamJob(table, define, order=row_id)
+    return StreamJob(table, define, order=None)
 
 
 def ingested(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,19 @@
 """Streaming jobs and the three ways to run one: on and on, up to now, or over a stored table."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slackwater.functions.event_time import NO_WATERMARK
-from slackwater.operators.ordered import Ranges
-from slackwater.session import shuffle_partitions
+from slackwater.defaults import DELIVERIES
 from slackwater.sinks.append import FolderSink
 from slackwater.sinks.folders import Folder, scratch_folder, temporary_folder
 from slackwater.sources.tables import Table
 from slackwater.streaming.run import Run
 
-# A replay hands a job about this much stored data per shuffle partition and micro-batch.
-DELIVERY_BYTES_PER_PARTITION = 128 * 2**20
 # With more deliveries than this, rows are shuffled first, or each task might write a file for each.
 MAX_UNSHUFFLED_DELIVERIES = 8
 
@@ -30,15 +26,15 @@ class StreamJob:
         table: The raw table whose rows the job takes.
         define: Builds the job's query for a run, without starting it.
         order: The column, or a function giving the expression, by which a replay delivers stored
-            rows: their arrival by default, or their event time if none is to be late.
-        waits_for_end: Whether no window closes before the input ends, so that cutting a large
-            table into deliveries could not keep the state small.
+            rows: their arrival by default, or their event time if none is to be late. It is None
+            for a job that treats each row by itself.
+        ignores: Columns of the table that the job never reads and a replay need not copy.
     """
 
     table: Table
     define: Callable[[Run], DataStreamWriter]
-    order: str | Callable[[], Column] = "seq"
-    waits_for_end: bool = False
+    order: str | Callable[[], Column] | None = "seq"
+    ignores: Sequence[str] = ()
 
     def follow(self, run: Run) -> StreamingQuery:
         """Start or resume the job and let it process files as they land, until it is stopped."""
@@ -47,12 +43,12 @@ class StreamJob:
     def drain(self, run: Run, finish: bool = False) -> None:
         """Process what has landed and stop, leaving windows open unless this is the ``finish``."""
         if finish:
+            if run.max_batch_bytes:
+                # The signal must not overtake files that wait for a later micro-batch.
+                self.drain(run)
             run.end_input()
-        query = self.define(run).trigger(availableNow=True).start()
-        try:
+        with _stopping(self.define(run).trigger(availableNow=True).start()) as query:
             query.awaitTermination()
-        finally:
-            query.stop()
 
     def replay_into(
         self,
@@ -60,47 +56,83 @@ class StreamJob:
         output: Folder | None,
         quarantine: Folder | None = None,
         *,
-        deliveries: int = 1,
+        deliveries: int = DELIVERIES,
         finish: bool = True,
+        restart: bool = False,
     ) -> None:
-        """Stream a stored table through the job.
+        """Stream a stored table through the job, in as many ``deliveries`` as the caller asks for.
 
-        A table that fits one micro-batch is read where it lies. A larger one is cut by ``order``
-        into deliveries, at least as many as asked for, so that the job's state stays small. They
-        land one at a time, and the job stops and resumes from its checkpoint in between.
+        Each delivery is one micro-batch. With ``restart`` the job stops and resumes from its
+        checkpoint in between. If there is no order to keep, the table is read where it lies.
         """
         spark, schema = stored.spark, self.table.schema
-        if not self.waits_for_end:
-            delivery_bytes = shuffle_partitions(spark) * DELIVERY_BYTES_PER_PARTITION
-            deliveries = max(deliveries, math.ceil(stored.size() / delivery_bytes))
         with temporary_folder(spark, "replay") as work:
-            if deliveries <= 1:
+            if deliveries <= 1 or self.order is None:
                 self.drain(Run(stored, schema, work / "checkpoint", output, quarantine), finish)
                 return
             inbox, waiting = (work / "inbox").create(), work / "waiting"
             run = Run(inbox, schema, work / "checkpoint", output, quarantine, backlog=stored)
-            waiting.write(self._cut(run.stored(), deliveries), ["delivery"])
-            for place, number in enumerate(waiting.numbered("delivery")):
-                if place:
-                    self.drain(run)
-                (waiting / f"delivery={number}").move_to(inbox / f"delivery-{number}")
-            self.drain(run, finish)
-
-    def replay(
-        self, spark: SparkSession, data_dir: str, *, deliveries: int = 1, finish: bool = True
-    ) -> DataFrame:
-        """Replay the job's table from ``data_dir`` and return all that it published."""
+            waiting.write(self._cut(run.stored(), deliveries).drop(*self.ignores), ["delivery"])
+            *earlier, last = waiting.numbered("delivery") or [0]
+
+            def land(number: int) -> None:
+                (waiting / f"delivery={number}").create().move_to(inbox / f"delivery-{number}")
+
+            with self._catching_up(run, restart) as catch_up:
+                for number in earlier:
+                    land(number)
+                    catch_up()
+                land(last)
+                if finish:
+                    run.end_input()
+                catch_up()
+
+    def replay(self, spark: SparkSession, data_dir: str, **options: int | bool) -> DataFrame:
+        """Replay the job's table from ``data_dir`` as ``replay_into`` does; return its output."""
         results = scratch_folder(spark, "results")
         stored = Folder(spark, self.table.path(data_dir))
-        output, quarantine = results / "output", results / "quarantine"
-        self.replay_into(stored, output, quarantine, deliveries=deliveries, finish=finish)
-        return FolderSink(output).read()
+        self.replay_into(stored, results / "output", results / "quarantine", **options)
+        return FolderSink(results / "output").read()
+
+    @contextmanager
+    def _catching_up(self, run: Run, restart: bool) -> Iterator[Callable[[], None]]:
+        """A function that returns once the job has processed all that has landed."""
+        if restart:
+            yield lambda: self.drain(run)
+            return
+        with _stopping(self.follow(run)) as query:
+            yield query.processAllAvailable
 
     def _cut(self, rows: DataFrame, deliveries: int) -> DataFrame:
-        """Number the deliveries. Rows that tie stay together; those without an order come first."""
-        order = self.order if isinstance(self.order, str) else self.order()
-        ordered = rows.withColumn("_order", F.coalesce(order, F.lit(NO_WATERMARK)))
-        cut = Ranges(ordered, "_order", deliveries).number(ordered, "_order", "delivery")
-        if deliveries > MAX_UNSHUFFLED_DELIVERIES:
-            cut = cut.hint("rebalance", "delivery")
-        return cut.drop("_order")
+        """Number the deliveries. Rows that tie stay together; those without an order come first.
+
+        Cuts in arrival order can decide what is late, so they follow an exact rule: equal spans
+        between the least and the greatest ``seq``. Other cuts change no result and aim at balance.
+        """
+        order = F.col(self.order) if isinstance(self.order, str) else self.order()
+        places = range(1, deliveries)
+        if self.order == "seq":
+            low, high = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).first())
+            cuts = [low + (high - low) * place // deliveries for place in places]
+        else:
+            quantiles = F.percentile_approx(order, [place / deliveries for place in places], 1000)
+            cuts = rows.agg(quantiles).first()[0] or []
+        cut = rows.withColumn("delivery", _cuts_below(order, cuts))
+        return cut.hint("rebalance", "delivery") if deliveries > MAX_UNSHUFFLED_DELIVERIES else cut
+
+
+def _cuts_below(value: Column, cuts: Sequence[int], passed: int = 0) -> Column:
+    """How many of the sorted ``cuts`` lie below ``value``, by binary search."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    above = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(value > cuts[middle], above).otherwise(_cuts_below(value, cuts[:middle], passed))
+
+
+@contextmanager
+def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    try:
+        yield query
+    finally:
+        query.stop()

@@ -1,58 +1,129 @@
 """A stream as a table with a ``rowtime``, to be queried with Spark's DataFrame API or SQL."""
 
+import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slackwater.streaming.builtin import END_OF_INPUT_MS, LATEST_CLOSE_MS
+from slackwater.functions.event_time import END_OF_TIME, duration_ms
+from slackwater.operators.triggers import Step, WindowOperator
+from slackwater.operators.watermarks import History
+from slackwater.operators.window_functions import buffer_windows
+from slackwater.operators.windows import FixedWindows, sliding
+from slackwater.streaming.builtin import END_OF_INPUT_MS, LATEST_CLOSE_MS, with_closing_time
 from slackwater.streaming.run import END_OF_INPUT, Run
 
-Query = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
+# What a table query groups by: the window's bounds, and the time at which it closes.
+WINDOW = ("window", "closes_at")
 
-def sql_query(view: str, text: str) -> Query:
-    """The query that registers its table as ``view`` and answers the SQL ``text``."""
+_DURATION = r"\s*'(\d+ (?:millisecond|second|minute|hour|day)s?)'\s*"
+WINDOW_CALL = re.compile(rf"\bwindow\s*\(\s*rowtime\s*,{_DURATION}(?:,{_DURATION})?\)", re.I)
+
+
+@dataclass(frozen=True)
+class TableQuery:
+    """A query over a table with a ``rowtime``.
+
+    With ``windows``, the table has each row once per window, and ``answer`` groups by ``WINDOW``.
+    Without, ``answer`` is any query that Spark can append under a watermark on ``rowtime``.
+    """
+
+    answer: Transform
+    windows: FixedWindows | None = None
+
+
+def sql_query(view: str, text: str) -> TableQuery:
+    """The query that registers its table as ``view`` and answers the SQL ``text``.
+
+    In a single SELECT that groups by ``window(rowtime, size[, slide])``, the table supplies that
+    window, so that it can lie before the epoch or close under a declared watermark.
+    """
+    windows, calls = None, set(WINDOW_CALL.findall(text.lower()))
+    clauses = re.findall(r"\b(select|group(?=\s+by\s+(?!all\b)))\b", text.lower())
+    if len(calls) == 1 and clauses == ["select", "group"]:
+        size, slide = calls.pop()
+        windows = sliding(duration_ms(size), duration_ms(slide or size))
+        text = re.sub(r"(?i)\bgroup\s+by\b", "GROUP BY closes_at,", WINDOW_CALL.sub("window", text))
 
     def answer(table: DataFrame) -> DataFrame:
         table.createOrReplaceTempView(view)
         return table.sparkSession.sql(text)
 
-    return answer
+    return TableQuery(answer, windows)
 
 
-def publish_query(run: Run, to_feed: Query, query: Query, delay_ms: int = 0) -> DataStreamWriter:
+def publish_query(
+    run: Run, to_feed: Transform, query: TableQuery, delay_ms: int = 0
+) -> DataStreamWriter:
     """Append the results of ``query`` over the run's input to its sink.
 
-    Spark's watermark starts at the epoch, so a stream takes every earlier window for closed. Rows
-    from before the epoch that are waiting when the job first starts are therefore given to the same
-    query as a stored table, and its answer goes out with the first batch. Tumbling windows never
-    span the epoch; a sliding or session window that does is reported in two parts.
+    A time that no timestamp can hold is an error. So is one before the epoch or beyond
+    ``LATEST_CLOSE_MS`` if the query declares no windows, since Spark's watermark would lose it.
 
     Args:
         run: The job's input, output and checkpoint.
         to_feed: Picks the table's columns from the raw rows; ``ts_ms`` becomes ``rowtime``.
-        query: Any query that Spark can run in append mode, such as one by ``window(rowtime, ..)``.
+        query: What to publish.
         delay_ms: How far the watermark trails the newest row.
     """
-    time = F.col("ts_ms")
-    waiting = to_feed(run.stored()).where(time.between(-LATEST_CLOSE_MS, -1))
-    before_epoch = query(waiting.withColumn("rowtime", F.timestamp_millis(time)).drop("ts_ms"))
-
-    live = run.until_end(to_feed(run.stream()).where(time.between(0, LATEST_CLOSE_MS)))
-    end = F.timestamp_millis(F.lit(END_OF_INPUT_MS))
-    rowtime = F.when(F.col(END_OF_INPUT), end).otherwise(F.timestamp_millis(time))
-    table = (
-        live.withColumn("rowtime", rowtime)
-        .drop("ts_ms", END_OF_INPUT)
-        .withWatermark("rowtime", f"{delay_ms} milliseconds")
-        # No filter is pushed below an observation, so none can hide the end from the watermark.
-        .observe("table", F.count("*").alias("rows"))
-        .where(F.col("rowtime") < end)
-    )
+    feed = run.until_end(to_feed(run.stream()))
+    if query.windows:
+        timed = with_closing_time(feed, query.windows, delay_ms)
+        table, clock = _as_table(timed, query), "closes_at"
+    else:
+        table, clock = _on_sparks_watermark(feed, delay_ms), "rowtime"
+    # No filter is pushed below an observation, so none can hide the end from the watermark.
+    observed = table.observe("table", F.count("*").alias("rows"))
+    before_end = F.col(clock) < F.timestamp_millis(F.lit(END_OF_INPUT_MS))
+    return run.publish(query.answer(observed.where(before_end)))
 
-    def publish(results: DataFrame, batch_id: int) -> None:
-        run.sink(results.unionByName(before_epoch) if batch_id == 0 else results, batch_id)
 
-    return run.each_batch(query(table), publish)
+@dataclass(frozen=True)
+class QueryOnClose(WindowOperator):
+    """Holds the rows of a query's windows, and answers it for each window that a watermark closes.
+
+    The table also has that ``watermark_ms``, which is null at the end of input.
+    """
+
+    query: TableQuery
+
+    def __post_init__(self) -> None:
+        if self.query.windows is None:
+            raise ValueError("the query must group by one tumbling or sliding window")
+
+    def advance(
+        self,
+        records: DataFrame,
+        history: History,
+        until: int = END_OF_TIME,
+        held: DataFrame | None = None,
+    ) -> Step:
+        last = self.query.windows.last_instant()
+        rows = buffer_windows(records, self.query.windows, history, held)
+        closed = history.release(rows.where(last <= until).withColumn("due_ms", last))
+        timed = closed.withColumn("closes_at", F.timestamp_millis("due_ms")).drop("due_ms", "seq")
+        return Step(self.query.answer(_as_table(timed, self.query)), rows.where(last > until), rows)
+
+
+def _as_table(assigned: DataFrame, query: TableQuery) -> DataFrame:
+    bounds = {"start": F.col("start_ms"), "end": query.windows.end()}
+    window = F.struct(*(F.timestamp_millis(bound).alias(name) for name, bound in bounds.items()))
+    timed = assigned.withColumns({"rowtime": F.timestamp_millis("ts_ms"), "window": window})
+    return timed.drop("ts_ms", "start_ms")
+
+
+def _on_sparks_watermark(feed: DataFrame, delay_ms: int) -> DataFrame:
+    time = F.col("ts_ms")
+    refusal = F.format_string("time %d needs a query that groups by one fixed window", time)
+    checked = (
+        F.when(F.col(END_OF_INPUT), END_OF_INPUT_MS)
+        .when(time.between(0, LATEST_CLOSE_MS), time)
+        .otherwise(F.raise_error(refusal))
+    )
+    table = feed.withColumn("rowtime", F.timestamp_millis(checked)).drop("ts_ms", END_OF_INPUT)
+    return table.withWatermark("rowtime", f"{delay_ms} milliseconds")

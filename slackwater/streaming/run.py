@@ -1,6 +1,7 @@
 """The places that one streaming job reads, writes and keeps its progress in."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slackwater.sinks.append import FolderSink, Sink, console_sink
 from slackwater.sinks.folders import Folder
+from slackwater.streaming.handovers import Handovers
 
 END_OF_INPUT = "end_of_input"
 
@@ -23,6 +25,8 @@ class Run:
         output: Where results are appended; without it they are printed.
         quarantine: Where a validating job appends what it rejects; without it that is printed.
         backlog: The stored table that is being replayed into ``source``, if any.
+        max_batch_bytes: Bounds a micro-batch, which then takes the oldest waiting files. Without it
+            one takes all that wait, as it must if several files together make up one delivery.
     """
 
     source: Folder
@@ -31,6 +35,7 @@ class Run:
     output: Folder | None = None
     quarantine: Folder | None = None
     backlog: Folder | None = None
+    max_batch_bytes: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -47,6 +52,11 @@ class Run:
         """Takes the input that the job rejects."""
         return FolderSink(self.quarantine) if self.quarantine else console_sink
 
+    @cached_property
+    def handovers(self) -> Handovers:
+        """Where micro-batches leave their open windows. All starts of this run prune the same."""
+        return Handovers(self.checkpoint / "handovers")
+
     def stream(self) -> DataFrame:
         """The input as a stream."""
         path = self.source.path
@@ -54,7 +64,10 @@ class Run:
             # The file source takes a single file only in the form of a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        return self.spark.readStream.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(self.schema)
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        return reader.parquet(path, recursiveFileLookup=True)
 
     def stored(self) -> DataFrame:
         """The input that is already there, as a table."""
@@ -66,6 +79,7 @@ class Run:
         signal = self.spark.readStream.text(self._signals().path, recursiveFileLookup=True)
         end = signal.select(F.lit(True).alias(END_OF_INPUT))
         rows = feed.withColumn(END_OF_INPUT, F.lit(False))
+        # Sources are polled in this order, so a batch with the signal has all that landed before.
         return end.unionByName(rows, allowMissingColumns=True)
 
     def ends_with(self, batch: DataFrame) -> bool:

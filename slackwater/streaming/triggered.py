@@ -7,19 +7,18 @@ windows pass to the next batch as a small Parquet table in the checkpoint.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from slackwater.functions.event_time import END_OF_TIME, NO_WATERMARK
-from slackwater.operators.reuse import cached
+from slackwater.functions.event_time import END_OF_TIME
+from slackwater.operators.reuse import cached, releasing
 from slackwater.operators.triggers import Step, WindowOperator
 from slackwater.operators.watermarks import Policy
 from slackwater.sinks.append import BACKFILL_BATCH, Sink
-from slackwater.sinks.folders import Folder
+from slackwater.sources.loads import admit_load
+from slackwater.streaming.handovers import Handover
 from slackwater.streaming.run import END_OF_INPUT, Run
 
 
@@ -28,51 +27,6 @@ def columns(*names: str) -> Callable[[DataFrame], DataFrame]:
     return lambda emissions: emissions.select(*names)
 
 
-class Handover(NamedTuple):
-    """What one micro-batch leaves to the next."""
-
-    watermark: int = NO_WATERMARK
-    last_seq: int | None = None
-    held: DataFrame | None = None
-
-
-class Handovers:
-    """The handovers of a job, one folder per batch."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self._written: dict[int, Folder] = {}
-
-    def exist(self) -> bool:
-        """Whether the job has got anywhere yet."""
-        return bool(self.folder.numbered("batch"))
-
-    def load(self, batch_id: int) -> Handover:
-        """What ``batch_id`` left. A job without a backfill starts with nothing."""
-        folder = self.folder / f"batch={batch_id}"
-        if batch_id == BACKFILL_BATCH and not folder.exists():
-            return Handover()
-        notes, held = folder.notes(), None
-        if notes["schema"]:
-            schema = StructType.fromJson(notes["schema"])
-            held = folder.spark.read.schema(schema).parquet(folder.path)
-        return Handover(notes["watermark"], notes["last_seq"], held)
-
-    def save(self, batch_id: int, handover: Handover) -> None:
-        """Store what ``batch_id`` leaves, and remove this run's handovers that no retry needs."""
-        folder = self.folder / f"batch={batch_id}"
-        if not folder.exists():
-            notes = {"watermark": handover.watermark, "last_seq": handover.last_seq, "schema": None}
-            with folder.drafting() as draft:
-                if handover.held is not None:
-                    draft.write(handover.held)
-                    notes["schema"] = handover.held.schema.jsonValue()
-                draft.write_notes(notes)
-            self._written[batch_id] = folder
-        if outdated := self._written.pop(batch_id - 2, None):
-            outdated.discard()
-
-
 class TriggeredStream:
     """Runs a window operator over a stream whose micro-batches come in arrival order.
 
@@ -85,7 +39,8 @@ class TriggeredStream:
         watermarks: Where the watermark comes from.
         present: Turns emissions into the rows to publish.
         sink: Takes those rows; the run's sink by default.
-        once_per_seq: Count rows that share a ``seq`` once, also across micro-batches.
+        once_per_seq: Count rows that share a ``seq`` once, also across micro-batches. A
+            micro-batch that comes out of order is then an error.
     """
 
     def __init__(
@@ -104,7 +59,7 @@ class TriggeredStream:
         self.present = present
         self.sink = sink or run.sink
         self.once_per_seq = once_per_seq
-        self.handovers = Handovers(run.checkpoint / "handovers")
+        self.handovers = run.handovers
 
     def writer(
         self, stream: DataFrame, admit: Callable[[DataFrame, int], DataFrame] | None = None
@@ -126,6 +81,7 @@ class TriggeredStream:
 
         return self.run.each_batch(self.run.until_end(stream), process)
 
+    @releasing()
     def backfill(self, stored: DataFrame, until: int) -> None:
         """Publish what ``stored`` history settles by ``until`` and hand the rest to the stream."""
         if not self.handovers.exist():
@@ -133,18 +89,20 @@ class TriggeredStream:
             step = self.operator.advance(records, history, until)
             self._commit(BACKFILL_BATCH, step, Handover(until))
 
+    @releasing()
     def _process(self, feed: DataFrame, batch_id: int, is_last: bool) -> None:
-        watermark, last_seq, held = self.handovers.load(batch_id - 1)
-        if last_seq is not None:
-            feed = feed.where(F.col("seq") > last_seq)
-        if self.once_per_seq and not is_last:
-            last_seq = feed.agg(F.greatest(F.max("seq"), F.lit(last_seq))).first()[0]
+        watermark, applied, held, carried = self.handovers.load(batch_id - 1)
+        if self.once_per_seq:
+            feed, applied = admit_load(feed, applied)
+        records = self.watermarks.records(feed.distinct() if self.once_per_seq else feed)
+        if carried is not None:
+            feed = feed.unionByName(carried, allowMissingColumns=True)
 
         history = self.watermarks.history(feed, watermark)
-        records = self.watermarks.records(feed.distinct() if self.once_per_seq else feed)
         until = END_OF_TIME if is_last else history.latest
         step = self.operator.advance(records, history, until, held)
-        self._commit(batch_id, step, Handover(until, last_seq))
+        carried = None if is_last else self.watermarks.carried(feed)
+        self._commit(batch_id, step, Handover(until, applied, carried=carried))
 
     def _commit(self, batch_id: int, step: Step, reached: Handover) -> None:
         if reached.watermark == END_OF_TIME:

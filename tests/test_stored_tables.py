@@ -37,6 +37,15 @@ def test_late_readings_correct_stored_windows_and_replays_change_nothing(spark,
     assert (folder / "version=3").numbered("part") == [0]
 
 
+def test_a_load_that_comes_out_of_order_is_refused(spark, folder):
+    table = RoomWindowTable(folder)
+    for seq in (1, 9):
+        table.upsert(readings(spark, (seq, 32.0, 0)))
+    with pytest.raises(ValueError, match="seq 5 is out of order"):
+        table.upsert(readings(spark, (5, 32.0, 0), (10, 32.0, 0)))
+    assert_same_rows(table.read(), [(None, 0, 2, 0.0, 9)])
+
+
 def test_a_load_bridges_stored_sessions_of_different_hours(spark, folder):
     log = script(f"a{HOUR - 6} c{HOUR + 4}* z{5 * HOUR} b{HOUR - 1}")
     table = SessionTable(folder)
