@@ -16,16 +16,16 @@ class Deployment:
         )
         self.run = Run(inbox.create(), job.table.schema, checkpoint, output, quarantine)
 
-    def land(self, rows):
+    def land(self, rows, table=None):
         """Add a file to the inbox, under its final name only once it is complete."""
         self.n_files += 1
         draft = self.folder / "inbox" / "_draft"
-        pq.write_table(arrow_table(self.job.table.name, rows), draft)
+        pq.write_table(arrow_table(table or self.job.table.name, rows), draft)
         draft.rename(draft.with_name(f"{self.n_files}.parquet"))
 
-    def deliver(self, rows, finish=False):
+    def deliver(self, rows, finish=False, table=None):
         """Land a file, run the job until it has caught up, and return all its output so far."""
-        self.land(rows)
+        self.land(rows, table)
         self.job.drain(self.run, finish)
         return self.output()
 

@@ -6,10 +6,13 @@ import statistics
 from collections import defaultdict
 from itertools import pairwise
 
+from slackwater.jobs.early_fixed_windows import early_fixed_windows_job
 from slackwater.jobs.early_session import early_session_job
 from slackwater.jobs.ingest_messages import feed_messages_ingest
 from slackwater.jobs.keyed_early_session import keyed_early_session_job
 from slackwater.jobs.messages_to_sessions import messages_to_early_sessions
+from slackwater.jobs.room_avg_source_watermarks import room_avg_source_watermarks_job
+from slackwater.jobs.session_function import early_session_function_job
 from slackwater.jobs.session_split import session_split_job
 from slackwater.plans import early_sessions, live_sessions
 from slackwater.plans.complete_sessions import sessions_max_length
@@ -18,6 +21,7 @@ from slackwater.plans.fragments_sql import ROOM_AVERAGES
 from slackwater.plans.models import session_gap_fit
 from slackwater.plans.room_triggers import room_avg_lagging_gateways, room_overheat_early
 from slackwater.plans.room_windows import room_temp_smoothing
+from slackwater.plans.session_state import session_state_profile
 from slackwater.plans.stored_tables import current_sessions_upsert
 from slackwater.plans.window_calculations import early_session_function, unkeyed_window_function
 from tests.brute_force import (
@@ -84,6 +88,58 @@ def test_early_sliding_windows(dataset, result):
     assert_emits(result, feed)
 
 
+@runs(early_fixed_windows_job)
+def test_early_windows_of_the_whole_feed(dataset, result):
+    feed = Feed(without_keys(dataset.rows("arrival_log")), size=10, slide=5, early=True)
+    assert_emits(result, feed)
+
+
+@runs(early_session_function_job)
+def test_a_streamed_function_sees_every_emission(dataset, result):
+    expected = []
+    for emission in Feed(dataset.rows("arrival_log"), gap=5, early=True).end().emissions:
+        steps = list(pairwise(emission.records))
+        longest = max((b.ts_ms - a.ts_ms for a, b in steps), default=None)
+        n_reversed = sum(b.seq < a.seq for a, b in steps)
+        expected.append((*bounds(emission), longest, n_reversed, emission.watermark_ms))
+    assert_same_rows(result, expected)
+
+
+@runs(room_avg_source_watermarks_job)
+def test_the_slowest_gateway_closes_the_windows(dataset, result):
+    declared, elements = dataset.rows("gateway_watermarks"), []
+    stands = {row.gateway_id: -math.inf for row in declared}
+    for seq, gateway, claim in declared:
+        if claim is not None:
+            stands[gateway] = max(claim, stands[gateway])
+            elements.append(watermark(seq, min(stands.values())))
+    for r in usable(dataset.rows("room_readings")):
+        elements.append(Element(r.seq, "record", r.location, r.temp_f, r.time_ms, False))
+    elements.sort(key=lambda element: (element.seq, element.kind))
+    expected = [
+        (1000 * e.start_ms, e.rec_key, e.n, average(e), e.watermark_ms)
+        for e in Feed(elements, size=3000).end().emissions
+    ]
+    assert_same_rows(result, expected)
+
+
+@runs(session_state_profile)
+def test_state_before_every_rise(dataset, result):
+    feed, expected = Feed([], gap=5), []
+    for element in [*dataset.rows("arrival_log"), watermark(None, math.inf)]:
+        time = element.ts_ms
+        if time is not None and element.kind == "record":
+            feed.arrive(element)
+        elif time is not None and element.kind == "watermark" and time > feed.watermark:
+            panes = feed.open_panes()
+            freed = [pane.n for pane in panes if pane.end_ms - 1 <= time]
+            state = len(panes), len({pane.rec_key for pane in panes}), sum(pane.n for pane in panes)
+            rise = None if time == math.inf else time, element.seq
+            expected.append((*rise, *state, len(freed), sum(freed)))
+            feed.rise(time, element.seq)
+    assert_same_rows(result, expected)
+
+
 @runs(live_sessions.keyed_sessions_late)
 def test_keyed_sessions_count_the_records_that_came_behind(dataset, result):
     feed = Feed(dataset.rows("arrival_log"), gap=5).end()
@@ -186,6 +242,20 @@ def test_purchases_report_at_the_end_of_their_hour(dataset, result):
     assert_same_rows(result, expected)
 
 
+@runs(early_sessions.early_sessions_batch_watermark)
+def test_batch_watermarks_release_results_while_sessions_are_open(dataset, result):
+    elements, period = [], -math.inf
+    for element in dataset.rows("arrival_log"):
+        if element.kind == "record" and element.ts_ms is not None:
+            elements.append(element)
+            if element.ts_ms // 2 > period:
+                elements.append(watermark(element.seq, element.ts_ms - 1))
+                period = element.ts_ms // 2
+    assert_emits(result, Feed(elements, gap=5, early=True))
+    released = [row for row in rows_of(result) if row.watermark_ms is not None]
+    assert sum(row.watermark_ms < row.end_ms - 1 for row in released) > len(result) / 10
+
+
 @runs(room_overheat_early)
 def test_overheating_rooms_report_early(dataset, result):
     elements = []

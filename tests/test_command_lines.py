@@ -5,18 +5,20 @@ import pytest
 
 from slackwater.__main__ import main as run_report
 from slackwater.jobs import (
+    early_fixed_windows,
     early_session,
     ingest_lines,
     ingest_messages,
     keyed_early_session,
     lines_to_room_avg,
-    live_early_session,
     load_table,
     messages_to_sessions,
     room_avg_function,
+    room_avg_source_watermarks,
     room_avg_sql,
     room_avg_table,
     session_bridge,
+    session_function,
     session_split,
     sliding_members,
 )
@@ -72,7 +74,12 @@ RUNS = {
         script("a1* b1 W1"),
         ["a\t1\t3\t1\t1\tearly\t1", "b\t1\t3\t1\t1\ton_time\tNULL"],
     ),
-    live_early_session: ([], script("a1*"), ["1\t1\t6\t1\t1\tearly\tNULL"]),
+    early_fixed_windows: (["--slide", "10ms"], script("a1* W1"), ["0\t1\t1\tearly\t1"]),
+    session_function: (
+        ["--function", "slackwater.plans.window_calculations:PACING", "--marker", "", "--keys"],
+        script("a3* b1 W3"),
+        ["1\t8\t2\t2\t1\tNULL"],
+    ),
     ingest_lines: (["--quarantine", "{}"], LINES, ["1\thall\t32.0\t4000"]),
     lines_to_room_avg: (["--quarantine", "{}"], LINES, ["hall\t3000\t1\t0.0"]),
     ingest_messages: (["--quarantine", "{}"], MESSAGES, ["1\trecord\t3\ta\t10\tfalse"]),
@@ -89,6 +96,13 @@ def test_a_job_prints_its_results(spark, tmp_path, capsys, job):
     assert sorted(capsys.readouterr().out.splitlines()) == sorted(printed)
 
 
+def test_readings_and_watermarks_are_taken_from_one_folder(spark, tmp_path, capsys):
+    for name, rows in [("room_readings", READINGS[:1]), ("gateway_watermarks", [(2, 1, 2999)])]:
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    room_avg_source_watermarks.main(["--input", str(tmp_path), "--gateways", "1"])
+    assert capsys.readouterr().out == "1969-12-31 20:30:00\thall\t1\t-1.112\t2999\n"
+
+
 def test_a_drained_job_is_finished_later_from_its_checkpoint(spark, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table("arrival_log", script("a1")), tmp_path / "in" / "1.parquet")

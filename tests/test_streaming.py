@@ -1,34 +1,42 @@
 """When streaming jobs emit, what they keep, and how they come through stops and failures."""
 
+import os
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from slackwater.jobs import (
+    early_fixed_windows,
     early_session,
     ingest_messages,
     keyed_early_session,
     lines_to_room_avg,
-    live_early_session,
     room_avg_function,
+    room_avg_source_watermarks,
     room_avg_sql,
+    room_avg_table,
+    session_function,
 )
+from slackwater.operators import stretches, watermarks
 from slackwater.operators.triggered_windows import TriggeredWindows
 from slackwater.operators.triggers import Trigger
 from slackwater.operators.watermarks import Trailing
+from slackwater.operators.window_functions import WindowFunction
 from slackwater.operators.windows import tumbling
 from slackwater.plans.early_sessions import batch_watermark_job, early_sessions_batch_watermark
-from slackwater.plans.room_streams import room_sliding_avg
+from slackwater.plans.room_streams import room_avg_delayed_watermark, room_sliding_avg
 from slackwater.plans.room_streams_sql import ROOM_SLIDING_AVG
 from slackwater.sinks.append import FolderSink
 from slackwater.sinks.folders import Folder
 from slackwater.sources.feeds import timed_readings
 from slackwater.sources.tables import ROOM_READINGS
-from slackwater.streaming import job as job_module
 from slackwater.streaming.builtin import LATEST_CLOSE_MS
+from slackwater.streaming.handovers import Handovers
 from slackwater.streaming.job import StreamJob
-from slackwater.streaming.triggered import Handovers, TriggeredStream, columns
+from slackwater.streaming.relational import sql_query
+from slackwater.streaming.triggered import TriggeredStream, columns
 from tests.brute_force import Feed, complete_sessions, pick, watermark
 from tests.datasets import Dataset, assert_same_rows, random_log, rows_of, script
 from tests.deployment import Deployment
@@ -140,15 +148,10 @@ def test_a_running_job_forgets_expired_windows_and_old_handovers(spark, tmp_path
     assert (job.run.checkpoint / "handovers").numbered("batch") == [2, 3]
 
 
-@pytest.mark.parametrize(
-    "build",
-    [batch_watermark_job, lambda delay_ms: live_early_session.build(delay_ms=delay_ms, shards=3)],
-    ids=["handovers", "state store"],
-)
-def test_a_watermark_can_trail_each_batch(spark, tmp_path, build):
+def test_a_watermark_can_trail_each_batch(spark, tmp_path):
     log = random_log(random.Random(2), 240, starts=(1000,))
     records = [element for element in log if element.kind == "record" and element.ts_ms is not None]
-    job, elements = Deployment(spark, build(delay_ms=2), tmp_path), []
+    job, elements = Deployment(spark, batch_watermark_job(delay_ms=2), tmp_path), []
     for first in range(0, len(records), 60):
         newest_first = sorted(records[first : first + 60], key=lambda record: -record.ts_ms)
         batch = [record._replace(seq=first + place) for place, record in enumerate(newest_first)]
@@ -160,7 +163,7 @@ def test_a_watermark_can_trail_each_batch(spark, tmp_path, build):
 
 def test_under_batch_watermarks_a_single_batch_has_no_late_records(spark, awkward):
     session = EMISSION[:4]
-    found = early_sessions_batch_watermark(spark, awkward.path, deliveries=1).select(*session)
+    found = batch_watermark_job().replay(spark, awkward.path, deliveries=1).select(*session)
     assert_same_rows(found, pick(complete_sessions(awkward.rows("arrival_log"), 5), session))
 
 
@@ -192,12 +195,115 @@ def test_a_new_run_refuses_an_output_folder_that_another_has_used(spark, sample,
         job.replay_into(Folder(spark, job.table.path(sample.path)), Folder(spark, tmp_path))
 
 
-def test_a_large_table_is_replayed_in_several_deliveries(spark, sample, tmp_path, monkeypatch):
-    job = ingest_messages.build()
-    stored = Folder(spark, job.table.path(sample.path))
-    monkeypatch.setattr(job_module, "shuffle_partitions", lambda spark: 1)
-    monkeypatch.setattr(job_module, "DELIVERY_BYTES_PER_PARTITION", stored.size() // 3 + 1)
-    output, quarantine = Folder(spark, tmp_path / "log"), Folder(spark, tmp_path / "quarantine")
-    job.replay_into(stored, output, quarantine)
-    batches = [row.batch for row in rows_of(spark.read.parquet(output.path).orderBy("seq"))]
-    assert batches == sorted(batches) and set(batches) == {0, 1, 2}
+def test_a_replay_publishes_each_delivery_in_arrival_order(spark, sample, tmp_path):
+    job = StreamJob(ROOM_READINGS, lambda run: run.publish(run.stream()), ignores=["location"])
+    output = Folder(spark, tmp_path / "copy")
+    job.replay_into(Folder(spark, job.table.path(sample.path)), output, deliveries=5)
+    rows = rows_of(spark.read.parquet(output.path).orderBy("seq"))
+    batches = [row.batch for row in rows]
+    assert batches == sorted(batches) and set(batches) == {0, 1, 2, 3, 4}
+    assert len(rows) == len(sample.rows("room_readings")) and not any(row.location for row in rows)
+
+
+@pytest.mark.parametrize("query", [room_avg_delayed_watermark, early_sessions_batch_watermark])
+def test_what_is_late_depends_on_neither_files_nor_partitions(spark, sample, tmp_path, query):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 1)
+    for name in ("room_readings.parquet", "arrival_log.parquet"):
+        scattered = spark.read.parquet(f"{sample.path}/{name}").repartition(7)
+        scattered.write.parquet(str(tmp_path / name))
+    assert_same_rows(query(other, str(tmp_path)), query(spark, sample.path))
+
+
+@pytest.mark.parametrize("job", [room_avg_function, room_avg_table, room_avg_sql])
+def test_windows_before_the_epoch_and_far_beyond_stay_in_the_stream(spark, tmp_path, job):
+    deployment, far = Deployment(spark, job.build(), tmp_path), LATEST_CLOSE_MS + 3000
+    assert deployment.deliver(readings(("a", 32.0, -5000))) == []
+    later = readings(("a", 212.0, -4000), *(("a", 50.0, time) for time in (-1000, 1000, far)))
+    found = deployment.deliver(later, finish=True)
+    if job is room_avg_function:
+        found = [(1000 * (end - 3000), room, average) for room, average, end in found]
+    averages = {-6000: 50.04, -3000: 10.008, 0: 10.008, far - far % 3000: 10.008}
+    assert_same_rows(found, [(1000 * start, "a", average) for start, average in averages.items()])
+
+
+def test_a_sliding_window_across_the_epoch_comes_out_once(spark, tmp_path):
+    sql = """
+        SELECT unix_millis(window.start) AS start_ms, count(*) AS n FROM sensorData
+        GROUP BY window(rowtime, '6 seconds', '3 seconds')"""
+    job = Deployment(spark, room_avg_sql.build(sql), tmp_path)
+    assert job.deliver(readings(("a", 70.0, -1000))) == []
+    closed = job.deliver(readings(("a", 70.0, 1000), ("a", 70.0, 3000)))
+    assert_same_rows(closed, [(-6000, 1), (-3000, 2)])
+
+
+def test_other_queries_run_on_sparks_watermark_and_refuse_what_it_would_lose(spark, tmp_path):
+    sql = "SELECT count(*) FROM sensorData GROUP BY location, session_window(rowtime, '1 second')"
+    job = Deployment(spark, room_avg_sql.build(sql), tmp_path)
+    assert job.deliver(readings(("a", 70.0, 0), ("a", 70.0, 900), ("a", 70.0, 5000))) == [(2,)]
+    with pytest.raises(StreamingQueryException, match="time -1 needs"):
+        job.deliver(readings(("a", 70.0, -1)))
+
+
+def test_a_time_that_no_timestamp_can_hold_is_an_error(spark, tmp_path):
+    with pytest.raises(StreamingQueryException, match="overflow"):
+        Deployment(spark, room_avg_table.build(), tmp_path).deliver(readings(("a", 70.0, 10**17)))
+
+
+def test_ten_restarts_leave_two_handovers_and_nothing_staged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(watermarks, "MAX_BROADCAST_WATERMARKS", 0)
+    monkeypatch.setattr(stretches, "MAX_BROADCAST_SESSIONS", -1)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    job, before = Deployment(spark, keyed_early_session.build(), tmp_path), os.listdir(shared)
+    log = script(" ".join(f"a{time} W{time + 6}" for time in range(0, 100, 10)))
+    for first in range(0, 20, 2):
+        published = job.deliver(log[first : first + 2])
+    assert len(published) == 10 and set(os.listdir(shared)) <= set(before)
+    assert job.run.handovers.folder.numbered("batch") == [8, 9]
+
+    # Another process removes nothing that it did not write, but names what is no longer needed.
+    job.run = replace(job.run)
+    job.deliver([])
+    assert job.run.handovers.superseded() == [f"{job.run.handovers.folder.path}/batch=8"]
+
+
+def test_a_bounded_job_works_off_a_backlog_in_order_before_it_ends(spark, tmp_path):
+    job = Deployment(spark, keyed_early_session.build(), tmp_path)
+    job.run = replace(job.run, max_batch_bytes=1)
+    log = random_log(random.Random(3), 300)
+    for number in range(3):
+        job.land(log[100 * number : 100 * number + 100])
+        os.utime(tmp_path / "inbox" / f"{number + 1}.parquet", (0, 10**9 + number))
+    job.job.drain(job.run, finish=True)
+    assert job.run.output.numbered("batch") == [0, 1, 2, 3]
+    assert_same_rows(job.output(), pick(Feed(log, gap=5, early=True).end().emissions, EMISSION))
+
+
+def test_fixed_windows_report_early_across_restarts(spark, tmp_path):
+    job = Deployment(spark, early_fixed_windows.build(["rec_key"], tumbling(10)), tmp_path)
+    assert job.deliver(script("a1 b4*")) == []
+    assert job.deliver(script("W4 c5")) == [(1, 0, 2, 2, "early", 4)]
+    assert (1, 0, 3, 1, "on_time", 9) in job.deliver(script("W9"))
+    assert held(job).isEmpty()
+
+
+def test_a_session_function_yields_any_number_of_rows_before_the_input_ends(spark, tmp_path):
+    def later_times(window, records):
+        return [record for record in records if record.ts_ms > window.start_ms]
+
+    function = WindowFunction(later_times, "ts_ms bigint", reads=["ts_ms"])
+    job = Deployment(spark, session_function.build(function, keys=[]), tmp_path)
+    assert job.deliver(script("a1* W1 b2* c3")) == []
+    assert_same_rows(job.deliver(script("W2")), [(1, 8, 3, 2, 2), (1, 8, 3, 3, 2)])
+    assert len(job.deliver(script("W7"))) == 2 and held(job).isEmpty()
+
+
+def test_the_slowest_gateway_closes_a_window_across_restarts(spark, tmp_path):
+    query = sql_query(room_avg_sql.VIEW, room_avg_source_watermarks.CLOSED_ROOM_AVERAGES)
+    job = Deployment(spark, room_avg_source_watermarks.build(2, query), tmp_path)
+    job.land([(1, 1, "a", 30.0, -10), (3, 2, "a", 34.0, -20)], "room_readings")
+    assert job.deliver([(2, 1, 5000)], table="gateway_watermarks") == []
+    closed = [(-3_000_000, "a", 2, 0.0, 5000)]
+    assert job.deliver([(4, 2, 9000)], table="gateway_watermarks") == closed
+    assert held(job).isEmpty()
+    assert job.deliver([(5, 2, "a", 99.0, 2999)], finish=True, table="room_readings") == closed
