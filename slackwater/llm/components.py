@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slackwater.llm.skew import salted_lookup
+from slackwater.operators.reuse import release_later
 from slackwater.sinks.folders import scratch_folder
 
 LINK_SCHEMA = "node bigint, parent bigint"
@@ -59,6 +60,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         previous.discard()
         links = spark.read.schema(LINK_SCHEMA).parquet(folder.path)
         if _only_stars(links):
+            release_later(folder.discard)
             return links
         links = _small_star(_large_star(links))
 

@@ -3,8 +3,8 @@
 If 64 bits are cut into ``b`` blocks, two fingerprints within distance ``r`` agree on ``b - r`` of
 them. Each choice of ``b - r`` blocks is a mask, and the masked bits send a fingerprint to one cell,
 where all its neighbours under that mask lie. A cell is cut into shards of bounded size, and each
-shard becomes a forest of BK-trees. That forest is broadcast to the shards of its cell, which probe
-it. It travels through the shuffle, so no machine ever holds all fingerprints.
+shard becomes a forest of BK-trees, which it probes in place. The forests of a cell with several
+shards are also broadcast to the other shards, or shuffled to them if they are too many.
 """
 
 import math
@@ -26,6 +26,8 @@ from slackwater.operators.reuse import staged
 SHINGLE_SEED = 42
 SHINGLES_PER_VOTE = 1 << 15
 FINGERPRINTS_PER_TREE = 256
+MAX_BROADCAST_BYTES = 32 << 20
+SEARCH = ("mask", "nodes", "edges", "probes")
 FOREST_SCHEMA = "mask bigint, cell bigint, shard int, shards int, nodes binary, edges binary"
 
 
@@ -95,14 +97,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, shard_size: int) -
     )
     built = sharded.groupBy("mask", "cell", "shard").applyInArrow(_build, FOREST_SCHEMA)
     forests = staged(built, "bk-trees")
-
-    # Distance is symmetric, so a forest goes only to its own shard and the later ones.
-    later = F.explode(F.sequence("shard", F.col("shards") - 1))
-    earlier = F.explode(F.sequence(F.lit(0), "shard"))
-    sent = forests.select("mask", "cell", "shard", later.alias("prober"), "nodes", "edges")
-    probers = forests.select("mask", "cell", earlier, "shard", "nodes")
-    probers = probers.toDF("mask", "cell", "shard", "prober", "probes")
-    searches = sent.join(probers.hint("merge"), ["mask", "cell", "shard", "prober"])
+    own = forests.withColumn("probes", F.col("nodes"))
+    searches = own.select(*SEARCH).union(_across_shards(forests).select(*SEARCH))
     return searches.mapInArrow(lambda batches: _search(batches, max_distance), LINK_SCHEMA)
 
 
@@ -140,6 +136,20 @@ def _grouped(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame
     return rows.select("row_key", "fingerprint", F.coalesce("parent", "fingerprint").alias("group"))
 
 
+def _across_shards(forests: DataFrame) -> DataFrame:
+    """Each forest with the ``probes`` of every later shard of its cell. Distance is symmetric."""
+    sent = forests.where(F.col("shard") + 1 < F.col("shards"))
+    probers = forests.where(F.col("shard") > 0).select(
+        "mask", "cell", F.col("shard").alias("prober"), F.col("nodes").alias("probes")
+    )
+    size = sent.agg(F.sum(F.length("nodes") + F.length("edges"))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return probers.join(F.broadcast(sent), ["mask", "cell"]).where("shard < prober")
+    sent = sent.withColumn("prober", F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1)))
+    probers = probers.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("prober") - 1)))
+    return sent.join(probers.hint("merge"), ["mask", "cell", "shard", "prober"])
+
+
 def _build(shard: pa.Table) -> pa.Table:
     mask = np.uint64(shard["mask"][0].as_py() % 2**BITS)
     forest = Forest.build(shard["fingerprint"].to_numpy().view(np.uint64), mask)

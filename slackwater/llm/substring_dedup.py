@@ -57,7 +57,7 @@ def remove_repeated_substrings(
 
     A null text is empty, and texts shorter than ``min_length`` stay whole. A long text is searched
     whole, in one task. A null id counts as the largest. Rows with the same id, repeated rows among
-    them, take nothing from each other. An empty table gives no rows.
+    them, share a task and take nothing from each other. An empty table gives no rows.
     """
     if not 2 <= min_length <= 10_000:
         raise ValueError("min_length must lie between 2 and 10,000 bytes")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from slackwater.llm import simhash
 from slackwater.llm.bk_trees import Forest
 from slackwater.llm.components import LINK_SCHEMA, connected_components
 from slackwater.llm.simhash import (
@@ -92,7 +93,9 @@ def test_close_fingerprints_agree_on_a_mask(count):
         assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
 
 
-def test_crowded_cells_lose_no_link(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 1 << 20])
+def test_crowded_cells_lose_no_link(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_BYTES", max_broadcast)
     values = set(clouds(7, 700).view(np.int64).tolist())
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
     stars = connected_components(hamming_links(table, max_distance=3, shard_size=8))
