@@ -20,6 +20,7 @@ from slackwater.llm.quality import drop_low_quality, fit_quality_model
 from slackwater.llm.reports import BYTE_BPE_FILE, MIN_QUALITY, held_out, tokenizer_file
 from slackwater.llm.simhash import drop_near_duplicates
 from slackwater.llm.tables import DOCUMENTS, LABELS
+from slackwater.operators.reuse import releasing
 from slackwater.session import build_session
 from slackwater.sinks.folders import scratch_folder
 
@@ -71,8 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the packed pieces."""
     docs, previous = DOCUMENTS.read(spark, sf_dir), None
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), scratch_folder(spark, name)
-        folder.write(result)
+        with releasing():
+            result, folder = stage(spark, docs, sf_dir), scratch_folder(spark, name)
+            folder.write(result)
         if previous:
             previous.discard()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
