@@ -39,7 +39,7 @@ def build(window_ms: int = ROOM_WINDOW_MS, delay_ms: int | None = None) -> Strea
         stream = TriggeredStream(run, windows, watermarks, present)
         return stream.writer(parse_reading_lines(run.stream()), admit=validate)
 
-    return StreamJob(READING_LINES, define, order=line_time, waits_for_end=delay_ms is None)
+    return StreamJob(READING_LINES, define, order=line_time)
 
 
 def raw_lines_to_room_avg(
