@@ -56,5 +56,6 @@ def attach_members(
         & (member["reach"] > F.col("expired_ms"))
         & (is_held | (came_before & ~F.array_contains("passed_over", member["seq"])))
     )
-    matched = wanted.join(offered, list(identity)).where(belongs)
-    return matched.groupBy(events.drop("expired_ms", "passed_over").columns).agg(*merged(lists))
+    # Collecting sorts the rows by their group, which is cheapest if its first column decides.
+    event = ["start_ms", *events.drop("start_ms", "expired_ms", "passed_over").columns]
+    return wanted.join(offered, list(identity)).where(belongs).groupBy(event).agg(*merged(lists))

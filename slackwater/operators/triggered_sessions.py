@@ -123,51 +123,61 @@ class TriggeredSessions(WindowOperator):
         Rows have ``keys``, the ``EVENT_SCHEMA`` and the measures. Dropped records are reported only
         if no measure lists members.
         """
-        lists = {name: measure for name, measure in self.measures.items() if measure.is_list}
-        scalars = {name: measure for name, measure in self.measures.items() if name not in lists}
+        if held is not None:
+            held = held.withColumn("met_ms", F.lit(history.since))
+        events = self._track(records, history, until, held)
+        if not self._lists:
+            return events
+        members = with_span(history.stamp(records), self.gap_ms).select(
+            *self.keys, "start_ms", "end_ms", "met_ms", "seq", *contributions(self._lists)
+        )
+        if held is not None:
+            members = members.unionByName(held, allowMissingColumns=True)
+        lateness_ms = self.trigger.lateness_ms
+        return attach_members(events, members, self.gap_ms, lateness_ms, self.keys, self._lists)
+
+    @property
+    def _lists(self) -> Measures:
+        return {name: measure for name, measure in self.measures.items() if measure.is_list}
+
+    def _track(
+        self, records: DataFrame, history: History, until: int, held: DataFrame | None
+    ) -> DataFrame:
+        """The events, with all measures but the member lists."""
+        scalars = {name: measure for name, measure in self.measures.items() if not measure.is_list}
         span = [*self.keys, "start_ms", "end_ms"]
         spans = with_span(records, self.gap_ms).select(*span)
         if held is not None:
             spans = spans.unionByName(held.select(*span))
         stretches = Stretches(spans, self.gap_ms, self.keys)
 
-        stamped, marker = history.stamp(records), self.trigger.marker
-        marker_due = history.round_up(F.col(self.trigger.marker_time))
+        marker, due = self.trigger.marker, history.round_up(F.col(self.trigger.marker_time))
         arrivals = to_arrivals(
-            stamped,
+            history.stamp(records),
             self.gap_ms,
             self.keys,
             with_count(scalars),
-            marker_ms=None if marker is None else F.when(marker, marker_due),
+            marker_ms=None if marker is None else F.when(marker, due),
             is_heavy=stretches.heavy_keys(HEAVY_STRETCH),
         ).withColumn("progress", F.lit(None).cast("string"))
-        members = with_span(stamped, self.gap_ms).select(
-            *span, "met_ms", "seq", *contributions(lists)
-        )
         if held is not None:
             # Having no seq, held sessions sort before the late records that they might save.
             progress = F.to_json(F.struct("n_emissions", "markers", "standing"))
-            resumed = held.withColumns({"met_ms": F.lit(history.since), "progress": progress})
-            arrivals = arrivals.unionByName(resumed.drop(*lists), allowMissingColumns=True)
-            members = members.unionByName(resumed, allowMissingColumns=True)
+            resumed = held.withColumn("progress", progress).drop(*self._lists)
+            arrivals = arrivals.unionByName(resumed, allowMissingColumns=True)
 
-        combiners = [measure.combine for measure in scalars.values()]
+        combiners, lists = [measure.combine for measure in scalars.values()], bool(self._lists)
         fields = StructType.fromDDL(EVENT_SCHEMA).fields + arrivals.select(*scalars).schema.fields
         if lists:
             fields += StructType.fromDDL(MEMBERSHIP_SCHEMA).fields
-        events = scan_groups(
+        return scan_groups(
             stretches.number(arrivals, self._place()),
             keys=["stretch", *self.keys],
             order=["met_ms", "seq", "start_ms"],
             columns=[*ARRIVAL, *scalars],
-            scan=partial(_follow_stretch, bool(lists), self.trigger.lateness_ms, combiners, until),
+            scan=partial(_follow_stretch, lists, self.trigger.lateness_ms, combiners, until),
             schema=StructType(fields),
         ).drop("stretch")
-        if not lists:
-            return events
-        return attach_members(
-            events, members, self.gap_ms, self.trigger.lateness_ms, self.keys, lists
-        )
 
     def _has_expired(self) -> Column:
         return later_by(F.col("end_ms") - 1, self.trigger.lateness_ms) <= F.col("met_ms")

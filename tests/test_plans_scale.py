@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from slackwater.functions.labels import record_labels
 from slackwater.operators import producers
+from slackwater.operators.closing_sessions import ClosingSessions
+from slackwater.operators.watermarks import AtEndOfInput
 from slackwater.plans import (
     complete_sessions,
     early_sessions,
@@ -13,6 +16,8 @@ from slackwater.plans import (
     watermark_reports,
     window_calculations,
 )
+from slackwater.sources.feeds import timed_records
+from slackwater.sources.tables import ARRIVAL_LOG
 
 
 @pytest.fixture
@@ -74,9 +79,19 @@ def test_the_audit_shuffles_readings_only_to_remove_copies(plan_of):
     assert ["seq#" in shuffle for shuffle in shuffles] == [True, False]
 
 
-def test_no_member_list_passes_through_the_step_that_sees_a_whole_key(plan_of):
-    windows = nodes(plan_of(complete_sessions.user_sessions), "Window")
-    assert windows and not any("event_type" in window for window in windows)
+def bridged_sessions(spark, data_dir):
+    """A second micro-batch of the bridging job, which merges held sessions with new ones."""
+    records = timed_records(ARRIVAL_LOG.read(spark, data_dir))
+    sessions = ClosingSessions(3, measures=record_labels())
+    history = AtEndOfInput().history(records)
+    held = sessions.advance(records, history, until=history.latest).held
+    return sessions.advance(records, history, held=held).emitted
+
+
+@pytest.mark.parametrize("report", [complete_sessions.user_sessions, bridged_sessions])
+def test_no_member_list_passes_through_the_step_that_sees_a_whole_key(plan_of, report):
+    windows = nodes(plan_of(report), "Window")
+    assert windows and not re.search("event_type|labels|rec_value", "".join(windows))
 
 
 def test_no_member_reaches_the_session_tracker(plan_of):

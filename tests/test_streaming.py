@@ -146,6 +146,8 @@ def test_a_running_job_forgets_expired_windows_and_old_handovers(spark, tmp_path
     assert_same_rows(job.output(), [(0, 1, "on_time"), (0, 2, "late"), (10, 1, "on_time")])
     assert_same_rows(held(job).select("start_ms", "n"), [(10, 1), (30, 1)])
     assert (job.run.checkpoint / "handovers").numbered("batch") == [2, 3]
+    with pytest.raises(StreamingQueryException, match="seq 0 is out of order"):
+        job.deliver([(0, 1, "a", 70.0, 31)])
 
 
 def test_a_watermark_can_trail_each_batch(spark, tmp_path):
