@@ -6,15 +6,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from slackwater.llm.arrays import opens_run, runs
+from slackwater.llm.arrays import offsets_of, opens_run, runs
 
-PARCEL_SCHEMA = "address int, sender int, kind string, size int, records binary"
-MIN_COMPRESSED_BYTES = 1024
+PARCEL_SCHEMA = "address int, sender int, kind string, count int, numbers binary, texts binary"
+MIN_COMPRESSED_BYTES = 256
 
 
 @dataclass(frozen=True)
 class Parcels:
-    """Packs and unpacks one kind of fixed-width record. Several kinds can share a shuffle."""
+    """Packs and unpacks one kind of fixed-width record. Several kinds can share a shuffle.
+
+    A record is some numbers, perhaps followed by a field ``text``. The numbers are stored byte
+    position by byte position and apart from the texts, which lets both compress far better.
+    """
 
     kind: str
     dtype: np.dtype
@@ -22,22 +26,22 @@ class Parcels:
     def pack(self, records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
         """Rows of ``PARCEL_SCHEMA`` that take each record to its address."""
         order = np.argsort(addresses, kind="stable")
-        addresses, data = addresses[order], records.take(order).view(np.uint8).data
-        starts, counts = runs(opens_run(addresses))
-        sizes = counts * self.dtype.itemsize
-        codec = pa.Codec("zstd")
-        contents = []
-        for start, size in zip((starts * self.dtype.itemsize).tolist(), sizes.tolist()):
-            content = data[start : start + size]
-            large = size >= MIN_COMPRESSED_BYTES
-            contents.append(codec.compress(content, asbytes=True) if large else content)
+        starts, counts = runs(opens_run(addresses[order]))
+        numbers, texts = self._parts(records.take(order))
+        shares, codec = list(map(slice, starts, starts + counts)), pa.Codec("zstd")
+
+        def packed(part: np.ndarray) -> bytes:
+            raw = part.tobytes()
+            return codec.compress(raw, asbytes=True) if len(raw) >= MIN_COMPRESSED_BYTES else raw
+
         return pa.table(
             {
-                "address": pa.array(addresses[starts], pa.int32()),
+                "address": pa.array(addresses[order[starts]], pa.int32()),
                 "sender": np.full(len(starts), sender, np.int32),
                 "kind": pa.repeat(self.kind, len(starts)),
-                "size": pa.array(sizes, pa.int32()),
-                "records": pa.array(contents, pa.binary()),
+                "count": pa.array(counts, pa.int32()),
+                "numbers": pa.array([packed(numbers[share].T) for share in shares], pa.binary()),
+                "texts": pa.array([packed(texts[share]) for share in shares], pa.binary()),
             }
         )
 
@@ -47,13 +51,29 @@ class Parcels:
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The records in the parcels of this kind."""
-        own, codec, data = self.among(parcels), pa.Codec("zstd"), bytearray()
-        for size, content in zip(own["size"].to_pylist(), own["records"].to_numpy()):
-            large = size >= MIN_COMPRESSED_BYTES
-            data += codec.decompress(content, size, asbytes=True) if large else content
-        return np.frombuffer(data, self.dtype)
+        own, codec = self.among(parcels), pa.Codec("zstd")
+        offsets = offsets_of(own["count"].to_numpy())
+        records = np.empty(offsets[-1], self.dtype)
+        numbers, texts = self._parts(records)
+
+        def fill(part: np.ndarray, content: bytes) -> None:
+            if part.size >= MIN_COMPRESSED_BYTES:
+                content = codec.decompress(content, part.size)
+            part[:] = np.frombuffer(content, np.uint8).reshape(part.shape)
+
+        contents = zip(own["numbers"].to_numpy(), own["texts"].to_numpy())
+        for share, (own_numbers, own_texts) in zip(map(slice, offsets, offsets[1:]), contents):
+            fill(numbers[share].T, own_numbers)
+            fill(texts[share], own_texts)
+        return records
 
     def senders(self, parcels: pa.Table) -> np.ndarray:
         """The sender of each record that ``unpack`` returns."""
         own = self.among(parcels)
-        return np.repeat(own["sender"].to_numpy(), own["size"].to_numpy() // self.dtype.itemsize)
+        return np.repeat(own["sender"].to_numpy(), own["count"].to_numpy())
+
+    def _parts(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the bytes of the records' numbers and of their texts, with a row per record."""
+        table = records.view(np.uint8).reshape(len(records), self.dtype.itemsize)
+        _, text_start = self.dtype.fields.get("text", (None, self.dtype.itemsize))
+        return table[:, :text_start], table[:, text_start:]
