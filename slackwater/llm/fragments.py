@@ -17,9 +17,9 @@ from slackwater.llm.suffix_sort import sort_suffixes
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 CACHED_BYTES = 1 << 15
 
-# A verdict on the ``windows`` that begin at ``origin`` in a block of documents. They are repeats if
+# A ruling on the ``windows`` that begin at ``origin`` in a block of documents. They are repeats if
 # ``twin`` is REPEAT; otherwise they fare like the equal windows at ``twin`` in the same document.
-VERDICT = np.dtype([("block", "i4"), ("origin", "i4"), ("twin", "i4"), ("windows", "i2")])
+RULING = np.dtype([("block", "i4"), ("origin", "i4"), ("twin", "i4"), ("windows", "i2")])
 REPEAT = -1
 
 
@@ -120,7 +120,7 @@ class Fragments:
         return np.einsum("ij,j->i", fragments["text"], weights)
 
     def sift(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keep the earliest of equal fragments, and return verdicts on all the others.
+        """Keep the earliest of equal fragments, and return rulings on all the others.
 
         Equal fragments are neighbours in the suffix array that share their whole length.
         """
@@ -140,20 +140,20 @@ class Fragments:
         first, size = runs(opens)
         copies = fragments.take(members[~opens])
         originals = fragments.take(np.repeat(members[first], size - 1))
-        verdicts = np.zeros(len(copies), VERDICT)
+        rulings = np.zeros(len(copies), RULING)
         for field in ("block", "origin", "windows"):
-            verdicts[field] = copies[field]
+            rulings[field] = copies[field]
         later = copies["doc_id"] > originals["doc_id"]
-        verdicts["twin"] = np.where(later, REPEAT, originals["origin"])
+        rulings["twin"] = np.where(later, REPEAT, originals["origin"])
         stays = np.ones(len(fragments), bool)
         stays[members[~opens]] = False
-        return fragments.compress(stays), verdicts
+        return fragments.compress(stays), rulings
 
-    def covered(self, verdicts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def covered(self, rulings: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the maximal runs of bytes, within a text, that repeats cover."""
         repeated = np.zeros(offsets[-1], bool)
-        settled = verdicts["twin"] == REPEAT
-        repeats, twins = verdicts.compress(settled), verdicts.compress(~settled)
+        settled = rulings["twin"] == REPEAT
+        repeats, twins = rulings.compress(settled), rulings.compress(~settled)
         repeated[ranges(repeats["origin"], repeats["windows"])] = True
         waiting = ranges(twins["origin"], twins["windows"])
         twin = ranges(twins["twin"], twins["windows"])

@@ -68,7 +68,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out."""
+    """Every document's quality score and prediction, and whether its label was held out."""
     docs = DOCUMENTS.read(spark, sf_dir)
     model = fit_quality_model(docs, LABELS.read(spark, sf_dir).where(~held_out()))
     return score_quality(docs, model).select(

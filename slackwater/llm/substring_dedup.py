@@ -8,7 +8,7 @@ windows share an anchor, so the suffix array falls into independent parts, one p
 3. A bucket sorts the fragments it receives, and then every suffix within those that differ.
    A crowded anchor has no single bucket: its fragments are spread by their content.
 4. The windows of crowded anchors that are still unmatched meet once more, by their own content.
-5. Every sort returns verdicts to the blocks, which remove what the repeats cover.
+5. Every sort returns rulings to the blocks, which remove what the repeats cover.
 
 Each step passes on only the earliest of equal strings, so a passage in a third of all documents
 reaches a task once per block and not once per copy.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from slackwater.llm.arrays import binary_array, list_array, offsets_of, opens_run, text_bytes
 from slackwater.llm.documents import texts_of
-from slackwater.llm.fragments import VERDICT, Fragments, scramble
+from slackwater.llm.fragments import RULING, Fragments, scramble
 from slackwater.llm.parcels import PARCEL_SCHEMA, Parcels
 from slackwater.session import shuffle_partitions
 
@@ -40,7 +40,7 @@ CROWD = 255
 
 ANCHOR_COUNTS = Parcels("counts", np.dtype([("tag", "u4"), ("count", "u1")]))
 SHARED_ANCHORS = Parcels("shared", np.dtype([("tag", "u4"), ("crowded", "?")]))
-VERDICTS = Parcels("verdicts", VERDICT)
+RULINGS = Parcels("rulings", RULING)
 
 
 def remove_repeated_substrings(
@@ -86,8 +86,8 @@ def remove_repeated_substrings(
     shared = in_buckets(steps.find_shared, counts)
     fragments = in_blocks(steps.sort_block, shared, PARCEL_SCHEMA)
     crowds = in_buckets(steps.sort_bucket, fragments)
-    verdicts = in_buckets(steps.sort_crowds, crowds)
-    return in_blocks(steps.remove_repeats, verdicts, RESULT_SCHEMA)
+    rulings = in_buckets(steps.sort_crowds, crowds)
+    return in_blocks(steps.remove_repeats, rulings, RESULT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ class _Steps:
         wanted = np.flatnonzero(np.isin(keys, shared_keys))
         crowded = np.isin(keys, shared_keys[shared["crowded"]])
 
-        sent, verdicts = [], []
+        sent, rulings = [], []
         for batch in _batches(keys[wanted]):
             chosen = wanted[batch]
             found = self.fragments.cut(data, origins[chosen], windows[chosen])
@@ -132,11 +132,11 @@ class _Steps:
             found["block"], found["key"], found["crowded"] = here, keys[chosen], crowded[chosen]
             distinct, on_copies = self.fragments.sift(found)
             sent.append(self._spread_crowds(distinct))
-            verdicts.append(on_copies)
-        return self._post(sent, verdicts, here)
+            rulings.append(on_copies)
+        return self._post(sent, rulings, here)
 
     def sort_bucket(self, mail: pa.Table) -> pa.Table:
-        sent, verdicts = [], []
+        sent, rulings = [], []
         for received in self._received(mail):
             distinct, on_copies = self.fragments.sift(received)
             _, anchor = np.unique(distinct["key"], return_inverse=True)
@@ -144,16 +144,16 @@ class _Steps:
             windows = self._spread_crowds(self.fragments.split(contested))
             unmatched, on_windows = self.fragments.sift(windows)
             sent.append(unmatched.compress(unmatched["crowded"]))
-            verdicts += [on_copies, on_windows]
-        return pa.concat_tables([self._post(sent, verdicts, _address(mail)), VERDICTS.among(mail)])
+            rulings += [on_copies, on_windows]
+        return pa.concat_tables([self._post(sent, rulings, _address(mail)), RULINGS.among(mail)])
 
     def sort_crowds(self, mail: pa.Table) -> pa.Table:
-        verdicts = [self.fragments.sift(windows)[1] for windows in self._received(mail)]
-        return pa.concat_tables([self._post([], verdicts, _address(mail)), VERDICTS.among(mail)])
+        rulings = [self.fragments.sift(windows)[1] for windows in self._received(mail)]
+        return pa.concat_tables([self._post([], rulings, _address(mail)), RULINGS.among(mail)])
 
     def remove_repeats(self, block: pa.Table, mail: pa.Table) -> pa.Table:
         doc_ids, data, offsets = _laid_out(block)
-        starts, ends = self.fragments.covered(VERDICTS.unpack(mail), offsets)
+        starts, ends = self.fragments.covered(RULINGS.unpack(mail), offsets)
         spans_before = np.searchsorted(starts, offsets)
         text_start = np.repeat(offsets[:-1], np.diff(spans_before))
         spans = pa.record_batch({"start": starts - text_start, "end": ends - text_start})
@@ -187,14 +187,14 @@ class _Steps:
         fragments = self._parcels.unpack(mail)
         return (fragments.take(batch) for batch in _batches(fragments["key"]))
 
-    def _post(self, sent: list[np.ndarray], verdicts: list[np.ndarray], sender: int) -> pa.Table:
-        """Address fragments to the buckets of their keys, and verdicts to their blocks."""
+    def _post(self, sent: list[np.ndarray], rulings: list[np.ndarray], sender: int) -> pa.Table:
+        """Address fragments to the buckets of their keys, and rulings to their blocks."""
         fragments = np.frombuffer(b"".join(sent), self.fragments.dtype)
-        decided = np.concatenate(verdicts)
+        decided = np.concatenate(rulings)
         return pa.concat_tables(
             [
                 self._parcels.pack(fragments, fragments["key"] >> 32, sender),
-                VERDICTS.pack(decided, decided["block"], sender),
+                RULINGS.pack(decided, decided["block"], sender),
             ]
         )
 
