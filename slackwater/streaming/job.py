@@ -73,10 +73,13 @@ class StreamJob:
             inbox, waiting = (work / "inbox").create(), work / "waiting"
             run = Run(inbox, schema, work / "checkpoint", output, quarantine, backlog=stored)
             waiting.write(self._cut(run.stored(), deliveries).drop(*self.ignores), ["delivery"])
-            *earlier, last = waiting.numbered("delivery") or [0]
+            if not waiting.numbered("delivery"):
+                # An empty table is still delivered, so that the job publishes an empty result.
+                (waiting / "delivery=0").write(run.stored())
+            *earlier, last = waiting.numbered("delivery")
 
             def land(number: int) -> None:
-                (waiting / f"delivery={number}").create().move_to(inbox / f"delivery-{number}")
+                (waiting / f"delivery={number}").move_to(inbox / f"delivery-{number}")
 
             with self._catching_up(run, restart) as catch_up:
                 for number in earlier:
