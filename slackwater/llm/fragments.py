@@ -38,6 +38,12 @@ def _doubling_steps(width: int) -> Iterator[int]:
         covered += step
 
 
+def _windows_of(fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every window, the index of its fragment and where in that it starts."""
+    counts = fragments["windows"]
+    return np.repeat(np.arange(len(fragments)), counts), ranges(0, counts)
+
+
 @dataclass(frozen=True)
 class Fragments:
     """Operations on the fragments for windows of ``length`` bytes."""
@@ -104,8 +110,7 @@ class Fragments:
 
     def split(self, fragments: np.ndarray) -> np.ndarray:
         """Every window of the fragments, as a fragment of its own."""
-        parent = np.repeat(np.arange(len(fragments)), fragments["windows"])
-        shift = ranges(0, fragments["windows"])
+        parent, shift = _windows_of(fragments)
         single = fragments.take(parent)
         single["origin"] += shift
         single["windows"] = 1
@@ -120,34 +125,44 @@ class Fragments:
         return np.einsum("ij,j->i", fragments["text"], weights)
 
     def sift(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keep the earliest of equal fragments, and return rulings on all the others.
-
-        Equal fragments are neighbours in the suffix array that share their whole length.
+        """Keep the earliest of equal fragments, and return rulings on all the others."""
+        each = np.arange(len(fragments))
+        copies, rulings = self._find_copies(fragments, each, 0 * each, fragments["windows"])
+        return fragments.take(np.delete(each, copies)), rulings
+
+    def rule_on_windows(self, fragments: np.ndarray) -> np.ndarray:
+        """Sort every suffix that starts a window, and rule on all but the earliest of equals."""
+        parent, shift = _windows_of(fragments)
+        return self._find_copies(fragments, parent, shift, np.ones_like(shift))[1]
+
+    def _find_copies(
+        self, fragments: np.ndarray, parent: np.ndarray, shift: np.ndarray, windows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The indexes of the suffixes that repeat an earlier one, and the rulings on them.
+
+        A suffix starts ``shift`` bytes into its ``parent`` and counts as far as its ``windows``
+        reach. Equal ones are neighbours in the suffix array that share that whole length.
         """
         text = fragments["text"]
         # As usual in suffix sorting, the first two bytes choose a bucket before any comparison.
-        bucket = fragments["key"].astype(np.int64) << 16 | fragments["windows"]
-        bucket = (bucket << 8 | text[:, 0]) << 8 | text[:, 1]
+        bucket = fragments["key"][parent].astype(np.int64) << 16 | windows
+        bucket = (bucket << 8 | text[parent, shift]) << 8 | text[parent, shift + 1]
         _, which, size = np.unique(bucket, return_inverse=True, return_counts=True)
         rivals = np.flatnonzero(size[which] > 1)
-        depths = fragments["windows"][rivals] + self.length - 1
-        starts = np.arange(len(rivals)) * self.width
-        order, shared = sort_suffixes(text[rivals].ravel(), starts, depths, bucket[rivals])
+        rows, row = np.unique(parent[rivals], return_inverse=True)
+        starts, depths = row * self.width + shift[rivals], windows[rivals] + self.length - 1
+        order, shared = sort_suffixes(text[rows].ravel(), starts, depths, bucket[rivals])
 
-        opens = shared < depths[order]
-        members = rivals[order]
-        members = members[np.lexsort([fragments["doc_id"][members], np.cumsum(opens)])]
+        doc_id, origin = fragments["doc_id"][parent], fragments["origin"][parent] + shift
+        opens, members = shared < depths[order], rivals[order]
+        members = members[np.lexsort([doc_id[members], np.cumsum(opens)])]
         first, size = runs(opens)
-        copies = fragments.take(members[~opens])
-        originals = fragments.take(np.repeat(members[first], size - 1))
+        copies, originals = members[~opens], np.repeat(members[first], size - 1)
         rulings = np.zeros(len(copies), RULING)
-        for field in ("block", "origin", "windows"):
-            rulings[field] = copies[field]
-        later = copies["doc_id"] > originals["doc_id"]
-        rulings["twin"] = np.where(later, REPEAT, originals["origin"])
-        stays = np.ones(len(fragments), bool)
-        stays[members[~opens]] = False
-        return fragments.compress(stays), rulings
+        rulings["block"] = fragments["block"][parent[copies]]
+        rulings["origin"], rulings["windows"] = origin[copies], windows[copies]
+        rulings["twin"] = np.where(doc_id[copies] > doc_id[originals], REPEAT, origin[originals])
+        return copies, rulings
 
     def covered(self, rulings: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the maximal runs of bytes, within a text, that repeats cover."""

@@ -35,21 +35,21 @@ RESULT_SCHEMA = (
 LAST_ID = 2**63 - 1
 MIN_BYTES_PER_TASK = 1 << 19
 FRAGMENTS_PER_SORT = 1 << 14
-# An anchor is crowded from this many occurrences, which is also as far as a block counts.
-CROWD = 255
+MAX_COUNT = 2**16 - 1
 
-ANCHOR_COUNTS = Parcels("counts", np.dtype([("tag", "u4"), ("count", "u1")]))
+ANCHOR_COUNTS = Parcels("counts", np.dtype([("tag", "u4"), ("count", "u2")]))
 SHARED_ANCHORS = Parcels("shared", np.dtype([("tag", "u4"), ("crowded", "?")]))
 RULINGS = Parcels("rulings", RULING)
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_length: int = 50, block_bytes: int = 8 << 20
+    docs: DataFrame, min_length: int = 50, block_bytes: int = 8 << 20, crowd: int = 2048
 ) -> DataFrame:
     """Remove each byte covered by ``min_length`` bytes that also occur under a smaller ``doc_id``.
 
     Texts are read as UTF-8 bytes. Matches never cross documents, may overlap, and are judged on the
-    input, not on what is left. A task holds about ``block_bytes`` of text at a time.
+    input, not on what is left. A task holds about ``block_bytes`` of text at a time, and an
+    anchor is spread over several tasks once it has ``crowd`` occurrences.
 
     The result has one row per input row and ignores other input columns: ``doc_id``, ``n_bytes``,
     the maximal ``removed`` byte ranges, and the ``kept`` bytes, which are binary because a cut can
@@ -61,11 +61,11 @@ def remove_repeated_substrings(
     """
     if not 2 <= min_length <= 10_000:
         raise ValueError("min_length must lie between 2 and 10,000 bytes")
-    texts = texts_of(docs)
-    total = texts.select(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    total = texts_of(docs).select(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     smallest = min(block_bytes, MIN_BYTES_PER_TASK)
     tasks = min(shuffle_partitions(docs.sparkSession), math.ceil(total / smallest))
-    steps = _Steps(Fragments(min_length), tasks * math.ceil(total / block_bytes / tasks))
+    parts = tasks * math.ceil(total / block_bytes / tasks)
+    steps = _Steps(Fragments(min_length), parts, min(crowd, MAX_COUNT))
 
     def by_address(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(tasks, "address").groupBy("address")
@@ -96,13 +96,14 @@ class _Steps:
 
     fragments: Fragments
     parts: int
+    crowd: int
 
     def count_anchors(self, block: pa.Table) -> pa.Table:
         _, data, offsets = _laid_out(block)
         _, _, anchors = self.fragments.locate(data, offsets)
         keys, counts = np.unique(self._keys(anchors), return_counts=True)
         records = np.zeros(len(keys), ANCHOR_COUNTS.dtype)
-        records["tag"], records["count"] = keys, np.minimum(counts, CROWD)
+        records["tag"], records["count"] = keys, np.minimum(counts, MAX_COUNT)
         return ANCHOR_COUNTS.pack(records, keys >> 32, _address(block))
 
     def find_shared(self, mail: pa.Table) -> pa.Table:
@@ -111,7 +112,7 @@ class _Steps:
         totals = np.bincount(anchor, counted["count"])[anchor]
         shared = totals > 1
         records = np.zeros(shared.sum(), SHARED_ANCHORS.dtype)
-        records["tag"], records["crowded"] = counted["tag"][shared], totals[shared] >= CROWD
+        records["tag"], records["crowded"] = counted["tag"][shared], totals[shared] >= self.crowd
         return SHARED_ANCHORS.pack(records, ANCHOR_COUNTS.senders(mail)[shared], _address(mail))
 
     def sort_block(self, block: pa.Table, mail: pa.Table) -> pa.Table:
@@ -140,11 +141,11 @@ class _Steps:
         for received in self._received(mail):
             distinct, on_copies = self.fragments.sift(received)
             _, anchor = np.unique(distinct["key"], return_inverse=True)
-            contested = distinct.compress((np.bincount(anchor)[anchor] > 1) | distinct["crowded"])
-            windows = self._spread_crowds(self.fragments.split(contested))
-            unmatched, on_windows = self.fragments.sift(windows)
-            sent.append(unmatched.compress(unmatched["crowded"]))
-            rulings += [on_copies, on_windows]
+            contested = distinct.compress(np.bincount(anchor)[anchor] > 1)
+            of_crowds = self.fragments.split(distinct.compress(distinct["crowded"]))
+            unmatched, on_crowds = self.fragments.sift(self._spread_crowds(of_crowds))
+            sent.append(unmatched)
+            rulings += [on_copies, self.fragments.rule_on_windows(contested), on_crowds]
         return pa.concat_tables([self._post(sent, rulings, _address(mail)), RULINGS.among(mail)])
 
     def sort_crowds(self, mail: pa.Table) -> pa.Table:

@@ -83,7 +83,7 @@ def test_crowded_anchors_lose_no_match(spark, length):
     rng = random.Random(length)
     texts = ["".join(rng.choices("ab", [3, 1], k=rng.randrange(90))) for _ in range(900)]
     rows = [(number // 2, text) for number, text in enumerate(texts)]
-    assert_exact(spark, rows, length, block_bytes=6000)
+    assert_exact(spark, rows, length, block_bytes=6000, crowd=255)
 
 
 def test_documents_are_shuffled_once(spark, tmp_path):
