@@ -15,13 +15,15 @@ from slackwater.operators.reuse import fetch_if_small, staged
 from slackwater.operators.scan import scan_groups
 from slackwater.operators.sessions import check_gap, instants, merge_sessions
 
+# A key with no more records than this is too small to be worth cutting.
+MAX_UNCUT_SPANS = 50_000
 # Small sessions are not worth listing. Those within one slab of this many gaps share a stretch.
 GAPS_PER_CUT = 251
 MIN_LISTED_SPANS = 50
 
 # About 10 MB, as for Spark's own broadcast joins. A longer list is joined by a shuffle.
 MAX_BROADCAST_SESSIONS = 250_000
-# With more heavy keys than this, all keys are treated as heavy.
+# If more keys than this need special treatment, all keys get it.
 MAX_LISTED_KEYS = 1_000
 
 
@@ -34,8 +36,8 @@ def with_span(records: DataFrame, gap_ms: int) -> DataFrame:
 class Stretches:
     """The complete sessions of each key, found from bounds alone.
 
-    A session is a stretch of its own, unless it is small and lies within one slab. A session that
-    never pauses is one stretch, however long it gets.
+    A session is a stretch of its own, unless its whole key is small, or it is small itself and
+    lies within one slab. A session that never pauses is one stretch, however long it gets.
 
     Args:
         spans: The intervals that must not be cut, with ``keys``, ``start_ms`` and ``end_ms``.
@@ -48,7 +50,13 @@ class Stretches:
         self._slab_ms = gap_ms * GAPS_PER_CUT
         # The hash gives the key a fixed width. A collision only hides a pause.
         self._key = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        listed = self._listed_sessions(spans, gap_ms)
+        self._is_cut, self._listed = F.lit(True), None
+        if keys:
+            sizes = spans.groupBy(self._key.alias("_key")).count()
+            self._is_cut = self._among(sizes.where(F.col("count") > MAX_UNCUT_SPANS))
+        if self._is_cut is None:
+            return
+        listed = self._listed_sessions(spans.where(self._is_cut), gap_ms)
         self._small = fetch_if_small(listed, MAX_BROADCAST_SESSIONS)
         if self._small is None:
             self._listed = staged(listed, "stretches")
@@ -57,21 +65,28 @@ class Stretches:
 
     def number(self, rows: DataFrame, time: Column) -> DataFrame:
         """Add ``stretch``, which a key's rows share if a chain of spans joins their ``time``."""
+        if self._listed is None:
+            return rows.withColumn("stretch", F.lit(0))
         slab = period_of(time, self._slab_ms)
         holds = (
             (F.col("_key") == self._key)
             & (F.col("_slab") == slab)
             & time.between(F.col("_from"), F.col("_to"))
         )
-        stretch = F.coalesce("_from", slab).alias("stretch")
+        stretch = F.when(self._is_cut, F.coalesce("_from", slab)).otherwise(0).alias("stretch")
         return rows.join(self._listed, holds, "left").select(*rows.columns, stretch)
 
     def heavy_keys(self, min_spans: int) -> Column | None:
-        """A filter that passes every key with a stretch of ``min_spans``; None if none has one."""
+        """A filter for the keys that are cut, yet have a stretch of ``min_spans``; else None."""
+        if self._listed is None:
+            return None
         if self._small is not None and self._small["_n"].to_numpy().max(initial=-1) < min_spans:
             return None
-        heavy = self._listed.where(F.col("_n") >= min_spans).select("_key").distinct()
-        listed = fetch_if_small(heavy, MAX_LISTED_KEYS)
+        return self._among(self._listed.where(F.col("_n") >= min_spans))
+
+    def _among(self, rows: DataFrame) -> Column | None:
+        """A filter that passes at least every ``_key`` of ``rows``; None if there is none."""
+        listed = fetch_if_small(rows.select("_key").distinct(), MAX_LISTED_KEYS)
         if listed is None:
             return F.lit(True)
         return self._key.isin(listed["_key"].to_pylist()) if listed.num_rows else None

@@ -34,6 +34,11 @@ SHAPES = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def cut_all_but_the_rarest_keys(monkeypatch):
+    monkeypatch.setattr(stretches, "MAX_UNCUT_SPANS", 250)
+
+
 def operator_for(shape, measures):
     trigger = Trigger(F.col("is_last") if shape.get("early") else None, shape.get("lateness", 0))
     if "gap" in shape:
