@@ -14,6 +14,13 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # By default an idle query lists its input folders a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "100ms",
+    # A task writes a few deliveries or partitions side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Micro-batches and restarts repeat the same plans, so they can share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """Streaming jobs and the three ways to run one: on and on, up to now, or over a stored table."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,12 +82,11 @@ class StreamJob:
                 (waiting / f"delivery={number}").move_to(inbox / f"delivery-{number}")
 
             with self._catching_up(run, restart) as catch_up:
-                for number in earlier:
-                    land(number)
-                    catch_up()
-                land(last)
-                if finish:
-                    run.end_input()
+                with run.ending_input() if finish else nullcontext():
+                    for number in earlier:
+                        land(number)
+                        catch_up()
+                    land(last)
                 catch_up()
 
     def replay(self, spark: SparkSession, data_dir: str, **options: int | bool) -> DataFrame:

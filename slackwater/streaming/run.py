@@ -1,5 +1,7 @@
 """The places that one streaming job reads, writes and keeps its progress in."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -89,8 +91,15 @@ class Run:
     def end_input(self) -> None:
         """Declare that no more input will land, so that the next micro-batch closes all windows."""
         if not self._has_ended():
-            with (self._signals() / END_OF_INPUT).drafting() as signal:
-                signal.write_text("signal.txt", END_OF_INPUT)
+            with self.ending_input():
+                pass
+
+    @contextmanager
+    def ending_input(self) -> Iterator[None]:
+        """End the input with the block, soon enough for its last file to share the micro-batch."""
+        with (self._signals() / END_OF_INPUT).drafting() as signal:
+            signal.write_text("signal.txt", END_OF_INPUT)
+            yield
 
     def each_batch(self, stream: DataFrame, handle: Sink) -> DataStreamWriter:
         """A checkpointed query that hands each micro-batch of ``stream`` to ``handle``."""
