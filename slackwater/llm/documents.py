@@ -27,9 +27,11 @@ def row_key() -> Column:
 
 def keep_rows(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``row_key`` in ``keepers``."""
+    # As a string the key needs no cast for the join, which can then reuse the first shuffle.
     key = f"key_{uuid.uuid4().hex}"
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return once.join(keepers.select(F.col("row_key").alias(key)), key, "left_semi").drop(key)
+    once = docs.withColumn(key, row_key().cast("string")).dropDuplicates([key])
+    wanted = keepers.select(F.col("row_key").cast("string").alias(key))
+    return once.join(wanted, key, "left_semi").drop(key)
 
 
 def training_sample(docs: DataFrame, eligible: DataFrame, max_documents: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -78,6 +79,14 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(heads.values())
 
 
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = session.range(50).selectExpr("id AS doc_id", "string(id % 7) AS text")
+    drop_near_duplicates(docs).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(?:text|first)#", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize("radius", [0, 3, 9, 64])
 def test_a_tree_finds_exactly_what_lies_within_the_radius(radius):
     forest, probes = Forest.build(clouds(6, 300), np.uint64(0)), clouds(6, 400)
