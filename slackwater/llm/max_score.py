@@ -1,23 +1,31 @@
 """Exact top-k search by inner product, with the MaxScore algorithm over shards.
 
 A vector's dimensions are its terms and its components their impacts. Candidates are cut into
-shards and queries into blocks, both of bounded size. Each block searches each shard, and only the
-``k`` best per query and shard are shuffled for the merge.
+shards and queries into blocks, both of bounded size, and each is packed once into a single compact
+row. Each block searches each shard, and only the ``k`` best per query and shard are merged.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from slackwater.llm.arrays import opens_run, ranges, runs
 from slackwater.operators.reuse import staged
+from slackwater.session import shuffle_partitions
 
 HIT_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
-QUERIES_AT_ONCE = 128
-MAX_SEGMENT = 1024
+PACK_SCHEMA = "pack int, ids binary, dtype string, components binary"
+# Long vectors make for fewer in a shard or block, so that a task's memory stays bounded.
+MAX_PACK_COMPONENTS = 1 << 22
+QUERIES_AT_ONCE = 256
+MAX_SEGMENT = 4096
+# A probe costs far more than a posting read in order. Non-essential terms may therefore add only
+# this part of the threshold, which leaves few candidates to probe.
+THRESHOLD_PARTS = 8
 
 
 def quantise(vector: Column, scale: int) -> Column:
@@ -31,7 +39,7 @@ def top_k_search(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    shard_size: int = 8192,
+    shard_size: int = 16_384,
     block_size: int = 1024,
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product, or all if there are fewer.
@@ -44,17 +52,13 @@ def top_k_search(
     zeros. Rows that share an id count once, with the smallest of their vectors. If either table is
     empty there are no rows. Scores are exact; a reported one that exceeds 64 bits is an error.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    queries, candidates = _distinct_vectors(queries), _distinct_vectors(candidates)
-    blocks = max(1, math.ceil(queries.count() / block_size))
-    shards = max(1, math.ceil(candidates.count() / shard_size))
-    asked = _in_cells(queries, ("block", blocks), ("shard", shards))
-    indexed = _in_cells(candidates, ("shard", shards), ("block", blocks))
-    hits = (
-        asked.groupBy("block", "shard")
-        .cogroup(indexed.groupBy("block", "shard"))
-        .applyInArrow(lambda block, shard: _search_cell(block, shard, k), HIT_SCHEMA)
+    if min(k, shard_size, block_size) < 1:
+        raise ValueError("k, shard_size and block_size must be positive")
+    blocks, shards = _packed(queries, block_size), _packed(candidates, shard_size)
+    asked = _in_cells(blocks.rows, "block", "shard", shards.count)
+    indexed = _in_cells(shards.rows, "shard", "block", blocks.count)
+    hits = asked.cogroup(indexed).applyInArrow(
+        lambda block, shard: _search_cell(block, shard, k), HIT_SCHEMA
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -65,7 +69,7 @@ class MaxScore:
     """The search of some queries through one shard, in rising order of the candidates' ids.
 
     A query's threshold is its k-th best score so far. Its terms are ordered by the most that they
-    can add. The weakest, which even together cannot beat the threshold, are non-essential: they
+    can add. The weakest, which even together stay far below the threshold, are non-essential: they
     never bring up a candidate, and are probed only for as long as one can still win.
     """
 
@@ -91,14 +95,13 @@ class MaxScore:
         # Column n is the most that a query's n weakest terms can add.
         headroom = np.zeros((len(weights), len(postings) + 1), weights.dtype)
         headroom[:, 1:] = np.take_along_axis(bounds, weakest_first, axis=1).cumsum(axis=1)
-        spared = (headroom[:, 1:] <= self.threshold[:, None]).sum(axis=1)
+        spared = (headroom[:, 1:] <= self.threshold[:, None] // THRESHOLD_PARTS).sum(axis=1)
         essential = np.argsort(weakest_first, axis=1) >= spared[:, None]
 
-        partial = np.zeros((len(weights), len(ids)), weights.dtype)
-        for term, impacts in enumerate(postings):
-            asking = np.flatnonzero(essential[:, term])
-            partial[asking] += weights[asking, term, None] * impacts
-            self.postings_read += len(asking) * len(impacts)
+        # The queries share one pass over the postings that are essential to any of them.
+        traversed = np.flatnonzero(essential.any(axis=0))
+        partial = (weights * essential)[:, traversed] @ postings[traversed]
+        self.postings_read += len(traversed) * len(ids)
 
         needed = self.threshold[:, None] - headroom
         query, place = np.nonzero(partial > np.take_along_axis(needed, spared[:, None], axis=1))
@@ -124,41 +127,80 @@ class MaxScore:
         self.hits = (query[best], vec_id[best], score[best])
 
 
-def _distinct_vectors(rows: DataFrame) -> DataFrame:
+class _Packs(NamedTuple):
+    """Rows of ``PACK_SCHEMA``, numbered below ``count``. A number without vectors has no row."""
+
+    rows: DataFrame
+    count: int
+
+
+def _packed(rows: DataFrame, size: int) -> _Packs:
+    """Deal the usable vectors into packs of about ``size``, by a hash of their ids."""
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return staged(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    vectors = staged(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    total, terms = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size = min(size, math.ceil(MAX_PACK_COMPONENTS / (terms or 1)))
+    count = max(1, math.ceil(total / size))
+    dealt = vectors.withColumn("pack", F.pmod(F.hash("vec_id"), F.lit(count)))
+    return _Packs(dealt.groupBy("pack").applyInArrow(_pack, PACK_SCHEMA), count)
+
+
+def _in_cells(packs: DataFrame, own: str, other: str, copies: int) -> GroupedData:
+    """Keep each pack at its place on its ``own`` axis, and copy it along the ``other``."""
+    places = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    cells = packs.withColumnRenamed("pack", own).withColumn(other, places)
+    # Merging partitions by their few bytes would ignore what searching them costs.
+    spread = cells.repartition(shuffle_partitions(packs.sparkSession), "block", "shard")
+    return spread.groupBy("block", "shard")
+
+
+def _pack(vectors: pa.Table) -> pa.Table:
+    """One row with the rising ids and, term by term, the components in their narrowest type."""
+    vectors = vectors.sort_by("vec_id")
+    matrix = _matrix(vectors["vector"])
+    dtype = np.min_scalar_type(-min(_magnitude(matrix) + 1, 2**63))
+    return pa.table(
+        {
+            "pack": vectors["pack"][:1],
+            "ids": [vectors["vec_id"].to_numpy().tobytes()],
+            "dtype": [dtype.str],
+            "components": [matrix.T.astype(dtype).tobytes()],
+        }
+    )
 
 
-def _in_cells(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Hash each vector to one place on its own axis, and copy it along the other axis."""
-    return vectors.select(
-        "*",
-        F.pmod(F.hash("vec_id"), F.lit(own[1])).alias(own[0]),
-        F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]),
-    )
+def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a pack, and its components by term and vector."""
+    (pack,) = packed.to_pylist()
+    ids = np.frombuffer(pack["ids"], np.int64)
+    return ids, np.frombuffer(pack["components"], pack["dtype"]).reshape(-1, len(ids))
 
 
 def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    weights, impacts = _matrix(block["vector"]), _matrix(shard["vector"])
-    terms = min(weights.shape[1], impacts.shape[1])
-    weights, postings = weights[:, :terms], impacts[:, :terms].T
-
-    # Every score lies strictly between -limit and limit. The narrowest exact type is the fastest.
-    limit = terms * _magnitude(weights) * _magnitude(postings) + 1
-    exact = np.int32 if limit < 2**30 else np.int64 if limit < 2**62 else object
-    weights, postings = weights.astype(exact), postings.astype(exact)
-    query_ids, found = block["vec_id"].to_numpy(), [np.zeros((3, 0), np.int64)]
-    for start in range(0, len(block), QUERIES_AT_ONCE):
-        chosen = slice(start, start + QUERIES_AT_ONCE)
-        search = MaxScore(query_ids[chosen], weights[chosen], k, floor=-limit)
-        search.search(shard["vec_id"].to_numpy(), postings)
-        query, vec_id, score = search.hits
-        found.append(np.array([search.query_ids[query], vec_id, score], np.int64))
+    found = [np.zeros((3, 0), np.int64)]
+    if len(block) and len(shard):
+        (query_ids, weights), (ids, postings) = _unpack(block), _unpack(shard)
+        terms = min(len(weights), len(postings))
+        # Every score and every partial sum lies strictly between -limit and limit.
+        limit = terms * _magnitude(weights[:terms]) * _magnitude(postings[:terms]) + 1
+        exact = _exact_type(2 * limit)
+        weights, postings = weights[:terms].T.astype(exact, "C"), postings[:terms].astype(exact)
+        for start in range(0, len(query_ids), QUERIES_AT_ONCE):
+            chosen = slice(start, start + QUERIES_AT_ONCE)
+            search = MaxScore(query_ids[chosen], weights[chosen], k, floor=-limit)
+            search.search(ids, postings)
+            query, vec_id, score = search.hits
+            found.append(np.array([search.query_ids[query], vec_id, score.astype(np.int64)]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
+def _exact_type(limit: int) -> type:
+    """The fastest type that holds every integer up to ``limit`` exactly."""
+    exact_bits = {np.float32: 24, np.float64: 53, np.int64: 63}
+    return next((dtype for dtype, bits in exact_bits.items() if limit < 2**bits), object)
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows, padded with zeros."""
     vectors = vectors.combine_chunks()

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slackwater.llm import max_score
 from slackwater.llm.max_score import MaxScore, quantise, top_k_search
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
@@ -42,6 +43,20 @@ def test_odd_rows(spark):
     assert search(spark, rows, rows, 20) == list(brute_force(usable, usable, 20))
 
 
+@pytest.mark.parametrize("large", [127, 128, 1447, 4097, 2**25 + 1, 2**29 + 1])
+def test_large_ids_and_scores_that_differ_by_one_stay_exact(spark, large):
+    rng = random.Random(large)
+    vectors = [rng.choices([large, -large], k=3) + [rng.randint(-2, 2)] for _ in range(150)]
+    rows = list(enumerate(vectors, 2**62))
+    assert search(spark, rows[::10], rows, 5) == list(brute_force(rows[::10], rows, 5))
+
+
+def test_long_vectors_make_smaller_shards_of_which_some_stay_empty(spark, monkeypatch):
+    monkeypatch.setattr(max_score, "MAX_PACK_COMPONENTS", 2)
+    rows = [(vec_id, [vec_id % 3, 1, -vec_id]) for vec_id in range(12)]
+    assert search(spark, rows, rows, 4) == list(brute_force(rows, rows, 4))
+
+
 def test_weak_terms_are_mostly_skipped():
     rng = np.random.default_rng(16)
     postings = rng.integers(0, 10, (20, 20_000))
