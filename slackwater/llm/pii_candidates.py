@@ -27,7 +27,7 @@ GENERATORS = [
     ("ip", r"(?<!\w)\d{1,3}+(?:\[\.\]\d{1,3}+){3}(?!\w)"),
     ("card", r"(?<!\w)\d(?:[ .-]?\d){12,18}(?!\w)"),
     ("card", r"(?<!\w)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3})(?!\w)"),
-    ("phone", r"(?<![\w+])[+(]?\d[\d ()./-]{5,20}\d(?!\w)"),
+    ("phone", r"(?<![\w+])[+(]?\d[\d ()./-]{5,20}\d(?!\w|\.\d)"),
     ("phone", r"(?<![\w+])(?:\+\d{1,3} )?(?:\(\d{3}\) |\d{3}[.-])\d{3}[.-]\d{4}(?!\w)"),
     ("ssn", r"(?<![\w-])\d{3}[ -]?\d{2}[ -]?\d{4}(?![\w-])"),
 ]

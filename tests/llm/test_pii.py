@@ -23,6 +23,7 @@ REDACTIONS = {
     "paid with 3782 822463 10005 then": "paid with [CARD] then",
     "from 2001:db8::8a2e:370:7334 again": "from [IP] again",
     "then 4111111111111111 84.229.25.121 too": "then [CARD] [IP] too",
+    "on +1 (202) 555-0143 84.229.25.121 too": "on [PHONE] [IP] too",
     "SSN 078-05-1120": "SSN [SSN]",
     "overlapping 1.2.3.4@example.org here": "overlapping [EMAIL] here",
 }
