@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from string import punctuation
 from urllib.parse import quote
 
@@ -37,7 +38,8 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 def index_arc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per capture or stretch of ``damage`` in the ``.arc`` and ``.arc.gz`` files."""
-    return scan_archives(list_archives(spark, folder, "arc"), _index_rows, INDEX_SCHEMA)
+    rows_of = partial(_index_rows, Folder(spark, folder).path)
+    return scan_archives(list_archives(spark, folder, "arc"), rows_of, INDEX_SCHEMA)
 
 
 def convert_arc_to_warc(
@@ -94,7 +96,8 @@ def _revisits(index: DataFrame, precedence: Column) -> DataFrame:
     )
 
 
-def _index_rows(path: str) -> Iterator[dict]:
+def _index_rows(folder: str, path: str) -> Iterator[dict]:
+    name = _name_under(folder, path)
     with open_archive(path) as stream:
         for record in parse_arc(stream):
             place = {"path": path, "position": record.position}
@@ -104,7 +107,7 @@ def _index_rows(path: str) -> Iterator[dict]:
                 http_headers, payload = split_http(record.block)
                 yield place | {
                     "version": record.version,
-                    "record_id": _record_id(path, record),
+                    "record_id": _record_id(name, record),
                     "url": record.url,
                     "date": record.date,
                     "http_headers": http_headers.decode("latin-1"),
@@ -123,7 +126,7 @@ class _Converter:
 
     def convert(self, file: pa.Table, revisits: pa.Table) -> pa.Table:
         path = file["path"][0].as_py()
-        name = path.removeprefix(self.source).lstrip("/") or posixpath.basename(path)
+        name = _name_under(self.source, path)
         target = f"{self.target}/" + re.sub(r"\.arc\.gz$", "", name) + ".warc.gz"
         originals = dict(zip(revisits["position"].to_pylist(), revisits["original"].to_pylist()))
         records = damaged = 0
@@ -133,7 +136,7 @@ class _Converter:
                     damaged += 1
                     continue
                 headers, block = _equivalent(record, originals.get(record.position), target)
-                headers["WARC-Record-ID"] = _record_id(path, record)
+                headers["WARC-Record-ID"] = _record_id(name, record)
                 headers["WARC-Date"] = _timestamp(record.date)
                 converted.write(format_record(headers, block, self.compression_level))
                 records += 1
@@ -175,8 +178,13 @@ def _equivalent(record: ArcRecord, original: dict | None, target: str) -> tuple[
     }, http_headers
 
 
-def _record_id(path: str, record: ArcRecord) -> str:
-    name = f"{posixpath.basename(path)}#{record.position}/{_timestamp(record.date)}/{record.url}"
+def _name_under(folder: str, path: str) -> str:
+    """Tells a file from all others in ``folder``, wherever that folder is moved."""
+    return path.removeprefix(folder).lstrip("/") or posixpath.basename(path)
+
+
+def _record_id(file_name: str, record: ArcRecord) -> str:
+    name = f"{file_name}#{record.position}/{_timestamp(record.date)}/{record.url}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 

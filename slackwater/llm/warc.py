@@ -69,7 +69,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     ``payload_sha1`` is in hex. For a revisit it is the declared digest of the payload that was left
-    out. ``intact`` says that the block has its declared length and SHA-1 digest.
+    out. ``intact`` says that the block has its declared length and SHA-1 digest. A garbled digest
+    matches no block, and a revisit reports it as it stands.
     """
     records = scan_archives(list_archives(spark, folder, "warc"), _records, RECORD_SCHEMA)
     return records.withColumn("date", F.try_to_timestamp("date"))
@@ -104,4 +105,5 @@ def _declared_sha1(labelled: str) -> str | None:
     algorithm, _, value = labelled.partition(":")
     if algorithm.lower() != "sha1":
         return None
-    return value.lower() if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
+    in_base32 = re.fullmatch("[A-Za-z2-7]{32}", value)
+    return base64.b32decode(value, casefold=True).hex() if in_base32 else value.lower()

@@ -109,6 +109,25 @@ def test_identifiers_repeat_and_precedence_chooses_the_response(spark, legacy, t
     assert revisited == ["http://a.example/copy", "http://b.example/earliest"]
 
 
+def test_equal_files_in_two_folders_get_different_identifiers(spark, tmp_path):
+    content = description(1) + record(1, "http://a.example/", HTTP + LARGE)
+    for mirror in ("east", "west"):
+        (tmp_path / "old" / mirror).mkdir(parents=True)
+        (tmp_path / "old" / mirror / "crawl.arc").write_bytes(content)
+    convert_arc_to_warc(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    records = read_warc(spark, str(tmp_path / "new")).collect()
+    by_type = {row.record_type: row for row in records}
+    assert len({row.record_id for row in records}) == len(records) == 4
+    assert by_type["revisit"].refers_to == by_type["response"].record_id
+
+
+def test_a_garbled_digest_spoils_only_its_own_record(spark, tmp_path):
+    layout = b"WARC/1.1\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    digests = [b"0!", hashlib.sha1(b"x").hexdigest().encode()]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(layout % digest for digest in digests))
+    assert [row.intact for row in read_warc(spark, str(tmp_path)).collect()] == [False, True]
+
+
 def test_an_existing_target_is_refused(spark, legacy, tmp_path):
     with pytest.raises(FileExistsError):
         convert_arc_to_warc(spark, legacy, str(tmp_path))
