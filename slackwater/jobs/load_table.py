@@ -3,7 +3,12 @@
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from slackwater.plans.stored_tables import RoomRollupTable, RoomWindowTable, SessionTable
+from slackwater.plans.stored_tables import (
+    KEY_BUCKETS,
+    RoomRollupTable,
+    RoomWindowTable,
+    SessionTable,
+)
 from slackwater.session import build_session
 from slackwater.sinks.folders import Folder
 from slackwater.sources.tables import ARRIVAL_LOG, ROOM_READINGS
@@ -15,17 +20,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("kind", choices=["room-windows", "room-rollups", "sessions"])
     parser.add_argument("--input", required=True, help="the load, as a Parquet file or folder")
     parser.add_argument("--table", required=True, help="the table's folder")
+    parser.add_argument(
+        "--buckets",
+        type=int,
+        default=KEY_BUCKETS,
+        help="how many buckets of keys a new table of windows or sessions has",
+    )
     args = parser.parse_args(argv)
 
     spark = build_session(f"slackwater load {args.kind}")
     raw = ARRIVAL_LOG if args.kind == "sessions" else ROOM_READINGS
     load, folder = spark.read.schema(raw.schema).parquet(args.input), Folder(spark, args.table)
     if args.kind == "room-windows":
-        RoomWindowTable(folder).upsert(load)
+        RoomWindowTable(folder, args.buckets).upsert(load)
     elif args.kind == "room-rollups":
         RoomRollupTable(folder).backfill(load)
     else:
-        SessionTable(folder).merge(load)
+        SessionTable(folder, buckets=args.buckets).merge(load)
 
 
 if __name__ == "__main__":

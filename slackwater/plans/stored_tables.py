@@ -33,16 +33,18 @@ from slackwater.streaming.triggered import TriggeredStream
 
 ROLLUP_SIZES_MS = (ROOM_WINDOW_MS, MINUTE, HOUR)
 
-# The partition for the few sessions that reach from one hour into the next.
+# The period for the few sessions that reach from one hour into the next.
 SPANNING = -1
+# Raise this for a new table until one bucket of one period is cheap to rewrite.
+KEY_BUCKETS = 4
 
 
 class RoomWindowTable:
-    """Room averages that late readings correct, stored as totals in ten-minute partitions."""
+    """Room averages that late readings correct, stored as totals by two minutes and by room."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, buckets: int = KEY_BUCKETS):
         schema = "location string, start_ms bigint, n bigint, sum_temp_f double, last_seq bigint"
-        self.table = VersionedTable(folder, schema, _partition(10 * MINUTE))
+        self.table = VersionedTable(folder, schema, _partition(2 * MINUTE), "location", buckets)
 
     def upsert(self, load: DataFrame) -> None:
         """Add the next raw readings in ``seq`` order; a replayed load changes nothing."""
@@ -64,8 +66,8 @@ class RoomWindowTable:
 class SessionTable:
     """Each key's complete sessions, which later records extend or bridge."""
 
-    def __init__(self, folder: Folder, gap_ms: int = KEY_GAP_MS):
-        self.table = _session_table(folder, "n_markers bigint, last_seq bigint")
+    def __init__(self, folder: Folder, gap_ms: int = KEY_GAP_MS, buckets: int = KEY_BUCKETS):
+        self.table = _session_table(folder, "n_markers bigint, last_seq bigint", buckets)
         self.gap_ms = gap_ms
 
     def merge(self, load: DataFrame) -> None:
@@ -77,7 +79,8 @@ class SessionTable:
         def merge(rows: DataFrame) -> DataFrame:
             return merge_sessions(rows, self.gap_ms, ["rec_key"], measures)
 
-        _merge_load(self.table, changes, _reached_partitions(), merge, applied)
+        reach = F.transform(_reached_periods(), self.table.partition_within)
+        _merge_load(self.table, changes, reach, merge, applied)
 
     def read(self) -> DataFrame:
         """The sessions of all loads so far."""
@@ -87,8 +90,8 @@ class SessionTable:
 class CurrentSessionTable:
     """The latest emission of every session, although a session's bounds give it no stable key."""
 
-    def __init__(self, folder: Folder):
-        self.table = _session_table(folder, "n_emissions bigint")
+    def __init__(self, folder: Folder, buckets: int = KEY_BUCKETS):
+        self.table = _session_table(folder, "n_emissions bigint", buckets)
 
     def apply(self, changelog: DataFrame, batch_id: int) -> None:
         """Apply a batch of ``as_changelog`` rows, unless it has been applied before."""
@@ -220,15 +223,15 @@ def _partition(period_ms: int) -> Column:
     return partition_of(period_of(F.col("start_ms"), period_ms))
 
 
-def _session_table(folder: Folder, measures: str) -> VersionedTable:
+def _session_table(folder: Folder, measures: str, buckets: int) -> VersionedTable:
     schema = f"rec_key bigint, start_ms bigint, end_ms bigint, n bigint, {measures}"
     within_hour = period_of(F.col("start_ms"), HOUR) == period_of(F.col("end_ms"), HOUR)
-    partition = F.when(within_hour, _partition(HOUR)).otherwise(SPANNING)
-    return VersionedTable(folder, schema, partition)
+    period = F.when(within_hour, _partition(HOUR)).otherwise(SPANNING)
+    return VersionedTable(folder, schema, period, "rec_key", buckets)
 
 
-def _reached_partitions() -> Column:
-    """The partitions that can hold a session which this one overlaps or touches."""
+def _reached_periods() -> Column:
+    """The periods that can hold a session which this one overlaps or touches."""
     hours = F.sequence(period_of(F.col("start_ms"), HOUR), period_of(F.col("end_ms"), HOUR))
     return F.array_append(F.transform(hours, partition_of), SPANNING)
 

@@ -25,12 +25,28 @@ class VersionedTable:
     A change writes only the partitions that it touches, into a new version folder whose notes say
     which version holds every current partition. Nothing is overwritten: a failed change leaves the
     table as it was, and a running read is not disturbed.
+
+    Each ``period`` is split into ``buckets`` partitions by the column ``key``, so that a change to
+    a few keys leaves the others alone. A table keeps the buckets that it was first written with.
     """
 
-    def __init__(self, folder: Folder, schema: str, partition: Column):
+    def __init__(
+        self, folder: Folder, schema: str, period: Column, key: str | None = None, buckets: int = 1
+    ):
+        if buckets < 1:
+            raise ValueError("a table needs at least one bucket")
         self.folder = folder
         self.schema = schema
-        self.partition = partition
+        self.key = key
+        self.buckets = buckets if self.version() is None else self._notes()["buckets"]
+        self.partition = self.partition_within(period)
+
+    def partition_within(self, period: Column) -> Column:
+        """The partition that holds a row's key in ``period``."""
+        if self.key is None:
+            return period
+        checksum = F.coalesce(F.crc32(F.col(self.key).cast("string")), F.lit(0))
+        return period * self.buckets + checksum % self.buckets
 
     def version(self) -> int | None:
         """The number of the latest change, or None before the first."""
@@ -62,7 +78,7 @@ class VersionedTable:
         with (self.folder / f"version={version}").drafting() as draft:
             draft.write(rows.withColumn("part", self.partition).hint("rebalance", "part"), ["part"])
             holders.update(dict.fromkeys(draft.numbered("part"), version))
-            draft.write_notes({"holders": holders, "loads": loads})
+            draft.write_notes({"holders": holders, "loads": loads, "buckets": self.buckets})
 
     def superseded(self) -> list[str]:
         """Partition folders that the table no longer uses, for a retention policy to remove."""

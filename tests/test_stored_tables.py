@@ -37,6 +37,19 @@ def test_late_readings_correct_stored_windows_and_replays_change_nothing(spark,
     assert (folder / "version=3").numbered("part") == [0]
 
 
+def test_a_straggler_rewrites_only_its_own_bucket_of_rooms(spark, folder):
+    def load(rooms, first_seq):
+        rows = [(seq, 1, f"room-{room}", 32.0, 0) for seq, room in enumerate(rooms, first_seq)]
+        return spark.createDataFrame(arrow_table("room_readings", rows))
+
+    RoomWindowTable(folder, buckets=8).upsert(load(range(80), 0))
+    reopened = RoomWindowTable(folder, buckets=3)
+    reopened.upsert(load([5], 80))
+    assert spark.read.parquet((folder / "version=80").path).count() < 20
+    others = [(f"room-{room}", 0, 1, 0.0, room) for room in range(80) if room != 5]
+    assert_same_rows(reopened.read(), [*others, ("room-5", 0, 2, 0.0, 80)])
+
+
 def test_a_load_that_comes_out_of_order_is_refused(spark, folder):
     table = RoomWindowTable(folder)
     for seq in (1, 9):
