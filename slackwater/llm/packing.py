@@ -40,6 +40,7 @@ def pack_documents(
     The result has one row per piece and ignores other input columns: ``doc_id``, the piece's
     ``start`` and ``length`` among the document's ``doc_tokens``, its ``sequence_id`` and ``offset``
     there, and its ``ids`` as little-endian unsigned 32-bit integers. Sequence ids have gaps.
+    The cuts and sequences depend on how the input is partitioned; a document's ids do not.
 
     A null or empty text is just ``end_id``, and a long one is encoded whole. Rows with a null or a
     repeated id are packed like any other. An empty table gives no rows.
