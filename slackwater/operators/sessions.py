@@ -7,6 +7,7 @@ a key's duration and not on its records. Member lists never pass through it: the
 finished bounds and collected session by session.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -16,11 +17,14 @@ from slackwater.functions.event_time import SECOND, later_by, period_of
 from slackwater.functions.keys import join_key
 from slackwater.functions.measures import Measures, can_shrink, measured, merged, total, with_count
 from slackwater.operators.ordered import Ranges
+from slackwater.session import shuffle_partitions
 
 SLAB_MS = 10 * SECOND
 
 # The most records of one key and slab that a single task is given to number.
 MAX_RECORDS_PER_SLAB = 500_000
+# About how many records one task is given to sort, however few shuffle partitions are set.
+RECORDS_PER_TASK = 1_000_000
 
 
 def sessionize(
@@ -41,38 +45,45 @@ def sessionize_for_gaps(
 ) -> DataFrame:
     """``sessionize`` under each of several gaps, given as ``gap_ms``.
 
-    Each slab is shuffled and sorted once. Only the instants that open a session are repeated for
-    a gap, and a session is read off the running totals at its opening and at the next.
+    Each slab is shuffled and sorted once, and the number of tasks grows with the records. An
+    instant carries, for each gap, where its session opened. Rows are repeated per gap only after
+    that sort, at the instants that close a session, so no task holds a row per instant and gap.
     """
     check_gap(min(gaps_ms))
-    so_far = Window.partitionBy("_slab", *keys).orderBy("ts_ms")
-    slab = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gap = F.col("gap_ms")
-    openings = (
+    by_time = Window.partitionBy("_slab", *keys).orderBy("ts_ms")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time, n_so_far = F.col("ts_ms"), F.col("_n_so_far")
+
+    def fragment_so_far(gap_ms: int) -> Column:
+        opens = F.isnull("_previous") | (time > later_by(F.col("_previous"), gap_ms))
+        return F.struct(
+            F.lit(gap_ms).cast("bigint").alias("gap_ms"),
+            F.max(F.when(opens, time)).over(so_far).alias("start_ms"),
+            _own_end(gap_ms).alias("end_ms"),
+            (n_so_far - F.max(F.when(opens, n_so_far - F.col("n"))).over(so_far)).alias("n"),
+        )
+
+    fragments = (
         _with_slab(instants(records, keys))
+        .repartition(tasks_for(records), "_slab", *keys)
         .withColumns(
             {
-                "_last_before": F.lag("ts_ms").over(so_far),
-                "_n_before": F.sum("n").over(so_far) - F.col("n"),
-                "_last_in_slab": F.max("ts_ms").over(slab),
-                "_n_in_slab": F.sum("n").over(slab),
+                "_previous": F.lag(time).over(by_time),
+                "_next": F.lead(time).over(by_time),
+                "_n_so_far": F.sum("n").over(so_far),
             }
         )
-        .withColumn("gap_ms", F.explode(F.lit(list(gaps_ms)).cast("array<bigint>")))
-        .where(F.isnull("_last_before") | (F.col("ts_ms") > later_by(F.col("_last_before"), gap)))
+        .withColumn("_by_gap", F.array(*map(fragment_so_far, dict.fromkeys(gaps_ms))))
+        .select(*keys, "_slab", "_next", F.inline("_by_gap"))
+        .where(F.isnull("_next") | (F.col("_next") > F.col("end_ms")))
     )
-    in_turn = Window.partitionBy("_slab", *keys, "gap_ms").orderBy("ts_ms")
-    last = F.coalesce(F.lead("_last_before").over(in_turn), "_last_in_slab")
-    n_up_to_last = F.coalesce(F.lead("_n_before").over(in_turn), "_n_in_slab")
-    fragments = openings.select(
-        *keys,
-        "gap_ms",
-        "_slab",
-        F.col("ts_ms").alias("start_ms"),
-        later_by(last, gap).alias("end_ms"),
-        (n_up_to_last - F.col("_n_before")).alias("n"),
-    )
-    return _stitch(fragments, _at_edge(gap), [*keys, "gap_ms"], with_count(None))
+    return _stitch(fragments, _at_edge(F.col("gap_ms")), [*keys, "gap_ms"], with_count(None))
+
+
+def tasks_for(records: DataFrame) -> int:
+    """Enough partitions to keep each one's share of ``records`` bounded; this counts them."""
+    needed = math.ceil(records.count() / RECORDS_PER_TASK)
+    return max(shuffle_partitions(records.sparkSession), needed)
 
 
 def instants(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -185,6 +196,8 @@ def _by_session(
 
 def _at_edge(gap: Column | int) -> Column:
     """Whether a fragment could touch one of another slab."""
+    if isinstance(gap, int) and gap >= SLAB_MS:
+        return F.lit(True)
     starts_early = F.pmod("start_ms", F.lit(SLAB_MS)) < gap
     return starts_early | (period_of(F.col("end_ms"), SLAB_MS) > F.col("_slab"))
 
@@ -192,9 +205,14 @@ def _at_edge(gap: Column | int) -> Column:
 def _stitch(
     fragments: DataFrame, at_edge: Column, keys: Sequence[str], measures: Measures
 ) -> DataFrame:
-    """Merge each key's edge fragments, at most two per slab; the others stay spread by slab."""
-    grouped = fragments.withColumn("_slab", F.when(~at_edge, F.col("_slab")))
-    return _merge_touching(grouped, [*keys, "_slab"], measures).drop("_slab")
+    """Merge each key's edge fragments, at most two per slab.
+
+    The others are whole sessions already, and pass without being shuffled, sorted or grouped again.
+    """
+    # A test that cannot be null adds no filter below either branch, so both read the same shuffle.
+    at_edge = F.coalesce(at_edge, F.lit(True))
+    stitched = _merge_touching(fragments.where(at_edge), keys, measures)
+    return stitched.unionByName(fragments.where(~at_edge).select(*stitched.columns))
 
 
 def _number_chains(spans: DataFrame, groups: Sequence[str]) -> DataFrame:

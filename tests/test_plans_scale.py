@@ -7,6 +7,7 @@ import pytest
 from slackwater.functions.labels import record_labels
 from slackwater.operators import producers
 from slackwater.operators.closing_sessions import ClosingSessions
+from slackwater.operators.sessions import merge_sessions, sessionize, sessionize_for_gaps
 from slackwater.operators.watermarks import AtEndOfInput
 from slackwater.plans import (
     complete_sessions,
@@ -105,3 +106,47 @@ def test_the_watermark_is_looked_up_once_per_record(plan_of):
 
 def test_only_each_tasks_leaders_are_shuffled_for_a_ranking(plan_of):
     assert "row_number(), 3, Partial" in plan_of(room_windows.hottest_rooms_per_window)
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """A session whose plans run as they are first made, so that their metrics are easy to read."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def shuffled(rows, metric):
+    """Compute ``rows``; return their number and the total of ``metric`` over all shuffles."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    n_rows, found, waiting = plan.execute().count(), 0, [plan]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found += node.metrics().apply(metric).value()
+    return n_rows, found
+
+
+@pytest.mark.parametrize(
+    "find_sessions, n_sessions, n_shuffled",
+    [
+        (lambda rows: sessionize_for_gaps(rows, [1, 2, 3, 4, 5, 6]), 30_000, 2 * 5_000 + 30),
+        (lambda rows: sessionize(rows, 5), 5_000, 5_000 + 5),
+        (lambda rows: merge_sessions(rows, 5), 5_000, 5_000),
+    ],
+    ids=["sessionize_for_gaps", "sessionize", "merge_sessions"],
+)
+def test_only_a_slabs_edges_are_shuffled_again(fixed_plans, find_sessions, n_sessions, n_shuffled):
+    apart = fixed_plans.range(5_000).selectExpr(
+        "id * 10 AS ts_ms", "id * 10 AS start_ms", "id * 10 + 5 AS end_ms", "1L AS n"
+    )
+    assert shuffled(find_sessions(apart), "shuffleRecordsWritten") == (n_sessions, n_shuffled)
+
+
+def test_a_gap_sweep_takes_more_tasks_for_more_records(plan_of, spark, sample, monkeypatch):
+    monkeypatch.setattr("slackwater.operators.sessions.RECORDS_PER_TASK", 1)
+    n_records = timed_records(ARRIVAL_LOG.read(spark, sample.path)).count()
+    plan = plan_of(complete_sessions.session_gap_sweep)
+    assert re.search(rf"hashpartitioning\(_slab#\w+, rec_key#\w+, {n_records}\)", plan)
