@@ -1,61 +1,131 @@
 """The member lists of triggered sessions, gathered in the JVM.
 
-The tracker never sees a member. Its events describe each session well enough for a join to find
-the records that it held: those that lie within its bounds and came before the event, unless they
-went to a session that has since expired or were dropped.
+The tracker never sees a member. It describes each session as it stood in the end, well enough for a
+join to find its records: those that lie within its bounds, unless they went to a session that had
+expired by then or were dropped. A session's records and events meet in one row, and each event's
+lists are cut from that row after the last shuffle. However often a session emits, the shuffles
+therefore carry each record equally often.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slackwater.functions.event_time import later_by, period_of
 from slackwater.functions.keys import join_key
-from slackwater.functions.measures import Measures, merged
+from slackwater.functions.measures import Measures
+from slackwater.operators.stretches import with_span
 from slackwater.operators.triggers import LATE
 
-# Members and events meet in cells of this many gaps, which spreads even an endless session.
+# Members and sessions meet in cells of this many gaps, which spreads even an endless session.
 GAPS_PER_CELL = 16
 
+_BOUNDS = ["final_start_ms", "expired_ms", "passed_over"]
 
-def attach_members(
+
+def gather_members(
     events: DataFrame,
-    members: DataFrame,
+    stamped: DataFrame,
+    held: DataFrame | None,
     gap_ms: int,
     lateness_ms: int,
     keys: Sequence[str],
     lists: Measures,
+    tasks: int,
 ) -> DataFrame:
-    """Replace the ``MEMBERSHIP_SCHEMA`` of a ``ListingTracker``'s events by the measures ``lists``.
+    """One row per session of a ``ListingTracker``, with all of its events and members.
 
-    ``members`` has ``keys``, ``start_ms``, ``end_ms``, ``met_ms``, ``seq`` and a contribution to
-    each list. A session held from an earlier step is one member, without a ``seq``.
+    ``stamped`` are the records with their ``met_ms``. They travel as they are, and contribute to
+    the ``lists`` only once they have reached their session. A session ``held`` from an earlier step
+    is one member, without a ``seq``.
     """
+    members, end = stamped, later_by(F.col("ts_ms"), gap_ms)
+    parts = {name: measure.value for name, measure in lists.items()}
+    if held is not None:
+        past = F.col("_held")
+        resumed = held.select(
+            *keys,
+            "met_ms",
+            F.col("start_ms").alias("ts_ms"),
+            F.struct("end_ms", *lists).alias("_held"),
+        )
+        members = members.unionByName(resumed, allowMissingColumns=True)
+        end = F.coalesce(past["end_ms"], end)
+        parts = {name: F.when(past.isNull(), parts[name]).otherwise(past[name]) for name in lists}
+
     # The session that took a member was unexpired, so it reached at least this far.
-    unexpired_end = F.try_subtract(later_by(F.col("met_ms"), 2), F.lit(lateness_ms))
-    reach = F.greatest("end_ms", unexpired_end)
-    arrival = F.struct("start_ms", "met_ms", "seq", reach.alias("reach"))
-    cell_ms, identity = gap_ms * GAPS_PER_CELL, join_key(["_cell", *keys])
+    reach = F.greatest(end, F.try_subtract(later_by(F.col("met_ms"), 2), F.lit(lateness_ms)))
+    placed = _place_members(events, members, reach, gap_ms * GAPS_PER_CELL, keys, tasks)
+    listed = F.struct(*(part.alias(name) for name, part in parts.items()))
+    member = F.when(F.isnotnull("ts_ms"), F.struct("ts_ms", "met_ms", "seq", listed.alias("parts")))
+    return (
+        with_span(placed.repartition(tasks, "_session", *keys), gap_ms)
+        .groupBy("_session", *keys)
+        .agg(F.collect_list("_event").alias("_events"), F.collect_list(member).alias("_members"))
+        .drop("_session")
+    )
+
+
+def list_members(sessions: DataFrame, keys: Sequence[str], lists: Measures) -> DataFrame:
+    """One row per event of gathered ``sessions``, with the ``lists`` as they stood then."""
+
+    def was_member(member: Column) -> Column:
+        came_before = F.when(F.col("event") == LATE, member["seq"] <= F.col("seq")).otherwise(
+            F.col("due_ms").isNull() | (member["met_ms"] < F.col("due_ms"))
+        )
+        is_within = member["ts_ms"].between(F.col("start_ms"), F.col("end_ms"))
+        return is_within & (member["seq"].isNull() | came_before)
+
+    # Sorting here also makes Spark hand on one event at a time. A plain ``inline`` is compiled to
+    # code that buffers all of a session's events, each with its own copy of the members.
+    by_size = F.array_sort("_events", lambda one, other: F.sign(one["n"] - other["n"]).cast("int"))
+    parts = F.col("_members")["parts"]
+    return (
+        sessions.select(*keys, F.inline(by_size), "_members")
+        .withColumn("_members", F.filter("_members", was_member))
+        .withColumns({name: F.flatten(F.array_compact(parts[name])) for name in lists})
+        .drop("_members")
+    )
+
+
+def _place_members(
+    events: DataFrame,
+    members: DataFrame,
+    reach: Column,
+    cell_ms: int,
+    keys: Sequence[str],
+    tasks: int,
+) -> DataFrame:
+    """A row for each member and each ``_event``, with the ``_session`` that it belongs to.
+
+    One event of each session asks for its members, cell by cell. The events themselves pass through
+    the same join without a match, so that the tracker runs only once.
+    """
+    first, last = (period_of(F.col(bound), cell_ms) for bound in ("final_start_ms", "final_end_ms"))
+    cells = F.concat(F.array(last), F.coalesce(F.sequence(first, last), F.array()))
+    asks, identity = F.col("_place") > 0, join_key(["_cell", *keys])
+    event = F.struct(*events.drop(*keys, *_BOUNDS, "final_end_ms").columns)
+    wanted = events.select("*", F.posexplode(cells).alias("_place", "_cell")).select(
+        *keys,
+        F.col("final_end_ms").alias("_session"),
+        F.when(~asks, event).alias("_event"),
+        F.when(asks, F.struct(*_BOUNDS)).alias("_bounds"),
+        identity["_join_hash"].alias("_wanted_hash"),
+        F.when(asks, identity["_join_key"]).alias("_wanted_key"),
+    )
     offered = (
         members.withColumn("_cell", period_of(reach, cell_ms))
         .withColumns(identity)
-        .select(*identity, *lists, arrival.alias("_member"))
-    )
-    cells = F.sequence(*(period_of(F.col(bound), cell_ms) for bound in ("start_ms", "end_ms")))
-    wanted = events.withColumn("_cell", F.explode(cells)).withColumns(identity)
-
-    member = F.col("_member")
-    is_held = member["seq"].isNull()
-    came_before = F.when(F.col("event") == LATE, member["seq"] <= F.col("seq")).otherwise(
-        F.col("due_ms").isNull() | (member["met_ms"] < F.col("due_ms"))
+        .drop("_cell", *keys)
+        .repartition(tasks, *identity)
     )
     belongs = (
-        (member["start_ms"] >= F.col("start_ms"))
-        & (member["reach"] <= F.col("end_ms"))
-        & (member["reach"] > F.col("expired_ms"))
-        & (is_held | (came_before & ~F.array_contains("passed_over", member["seq"])))
+        (F.col("_wanted_hash") == F.col("_join_hash"))
+        & (F.col("_wanted_key") == F.col("_join_key"))
+        & (F.col("ts_ms") >= F.col("_bounds.final_start_ms"))
+        & (reach <= F.col("_session"))
+        & (reach > F.col("_bounds.expired_ms"))
+        & (F.isnull("seq") | ~F.array_contains("_bounds.passed_over", F.col("seq")))
     )
-    # Collecting sorts the rows by their group, which is cheapest if its first column decides.
-    event = ["start_ms", *events.drop("start_ms", "expired_ms", "passed_over").columns]
-    return wanted.join(offered, list(identity)).where(belongs).groupBy(event).agg(*merged(lists))
+    return wanted.repartition(tasks, "_wanted_hash", "_wanted_key").join(offered, belongs, "left")

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Sequence
 from heapq import heappop, heappush
+from itertools import count
 from operator import attrgetter
 
 from slackwater.functions.event_time import NO_WATERMARK
@@ -16,7 +17,9 @@ SESSION_SCHEMA = (
     "standing array<struct<start_ms bigint, end_ms bigint, n bigint>>"
 )
 # What a ``ListingTracker`` reports after the measures.
-MEMBERSHIP_SCHEMA = "expired_ms bigint, passed_over array<bigint>"
+MEMBERSHIP_SCHEMA = (
+    "final_end_ms bigint, final_start_ms bigint, expired_ms bigint, passed_over array<bigint>"
+)
 
 _START = attrgetter("start")
 _END = attrgetter("end")
@@ -116,23 +119,30 @@ class SessionTracker:
             self._emit(session, LATE, self.watermark, seq)
         return True
 
-    def describe(self, session: Session, with_markers: bool = True) -> tuple:
-        """What an event says of a session."""
-        return session.fields(with_markers)
+    def report_unexpired(self, event: str) -> None:
+        """End the tracking with an ``event`` for each session that is left, markers included."""
+        for session in self.sessions:
+            self._report(session, (event, None, None, *session.fields()))
 
     def _emit(self, session: Session, reason: str, due: int, seq: int | None) -> None:
         now = [(session.start, session.end, session.n)]
         if session.standing != now:
             session.n_emissions += 1
-            self.emissions.append((reason, due, seq, *self.describe(session, with_markers=False)))
+            self._report(session, (reason, due, seq, *session.fields(with_markers=False)))
             session.standing = now
 
+    def _report(self, session: Session, event: tuple) -> None:
+        self.emissions.append(event)
+
 
 class ListingTracker(SessionTracker):
-    """Also tells which records within a session's bounds are not its members.
+    """Also tells which session each event's records ended up in, and how to find its members.
 
-    These are the records of expired sessions, which all end by ``expired_ms``, and the rare ones
-    that were ``passed_over``: dropped, before the session grew back to their time.
+    Events wait until that session expires, and name it by its ``final_end_ms``, which no other
+    session of the key shares. Only the first has the rest of the ``MEMBERSHIP_SCHEMA``: the start,
+    and which records within the bounds are not members. These are the records of expired sessions,
+    which all end by ``expired_ms``, and the rare ones that were ``passed_over``: dropped, before
+    the session grew back to their time.
     """
 
     def __init__(self, lateness_ms: int = 0, combiners: Sequence[Callable] = ()):
@@ -140,14 +150,20 @@ class ListingTracker(SessionTracker):
         self._expired_ms = NO_WATERMARK
         # Each dropped record's time, the end that a session needed to save it, and its seq.
         self._dropped: list[tuple[int, int, int]] = []
+        # A heap of the unexpired sessions' events, by the start that each reports and its turn.
+        self._waiting: list[tuple[int, int, tuple]] = []
+        self._turns = count()
 
     def advance(self, watermark: int) -> None:
-        expiring = bisect_right(self.sessions, watermark + 1 - self.lateness_ms, key=_END)
-        expired_ms = self.sessions[expiring - 1].end if expiring else None
+        if watermark <= self.watermark:
+            return
+        n_expiring = bisect_right(self.sessions, watermark + 1 - self.lateness_ms, key=_END)
+        expiring = self.sessions[:n_expiring]
         super().advance(watermark)
         if expiring:
-            self._expired_ms = expired_ms
-            self._dropped = [drop for drop in self._dropped if drop[1] > expired_ms]
+            self._settle(expiring)
+            self._expired_ms = expiring[-1].end
+            self._dropped = [drop for drop in self._dropped if drop[1] > self._expired_ms]
 
     def add(self, arrival: Session, seq: int | None = None) -> bool:
         is_kept = super().add(arrival, seq)
@@ -155,6 +171,19 @@ class ListingTracker(SessionTracker):
             insort(self._dropped, (arrival.start, self.watermark + 2 - self.lateness_ms, seq))
         return is_kept
 
-    def describe(self, session: Session, with_markers: bool = True) -> tuple:
-        within = self._dropped[bisect_left(self._dropped, (session.start,)) :]
-        return *session.fields(with_markers), self._expired_ms, [drop[2] for drop in within]
+    def report_unexpired(self, event: str) -> None:
+        super().report_unexpired(event)
+        self._settle(self.sessions)
+
+    def _report(self, session: Session, event: tuple) -> None:
+        heappush(self._waiting, (session.start, next(self._turns), event))
+
+    def _settle(self, sessions: Sequence[Session]) -> None:
+        """Release the events of the earliest ``sessions``, which will not change any more."""
+        waiting, dropped = self._waiting, self._dropped
+        for session in sessions:
+            within = dropped[bisect_left(dropped, (session.start,)) :]
+            bounds = session.start, self._expired_ms, [drop[2] for drop in within]
+            while waiting and waiting[0][0] <= session.end:
+                self.emissions.append((*heappop(waiting)[2], session.end, *bounds))
+                bounds = None, None, None

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from slackwater.functions.labels import record_labels
-from slackwater.operators import producers
+from slackwater.operators import producers, watermarks
 from slackwater.operators.closing_sessions import ClosingSessions
 from slackwater.operators.sessions import merge_sessions, sessionize, sessionize_for_gaps
-from slackwater.operators.watermarks import AtEndOfInput
+from slackwater.operators.triggered_sessions import TriggeredSessions
+from slackwater.operators.triggers import Trigger
+from slackwater.operators.watermarks import AtEndOfInput, Declared
 from slackwater.plans import (
     complete_sessions,
     early_sessions,
@@ -150,3 +153,23 @@ def test_a_gap_sweep_takes_more_tasks_for_more_records(plan_of, spark, sample, m
     n_records = timed_records(ARRIVAL_LOG.read(spark, sample.path)).count()
     plan = plan_of(complete_sessions.session_gap_sweep)
     assert re.search(rf"hashpartitioning\(_slab#\w+, rec_key#\w+, {n_records}\)", plan)
+
+
+@pytest.mark.parametrize("max_broadcast", [watermarks.MAX_BROADCAST_WATERMARKS, 0])
+def test_members_are_not_shuffled_again_for_each_emission(fixed_plans, monkeypatch, max_broadcast):
+    monkeypatch.setattr(watermarks, "MAX_BROADCAST_WATERMARKS", max_broadcast)
+    one_session = fixed_plans.range(2_000).selectExpr(
+        "id AS seq",
+        "if(id % 20 = 19, 'watermark', 'record') AS kind",
+        "string(id) AS rec_value",
+        "id AS ts_ms",
+        "id % 20 = 18 AS is_last",
+    )
+
+    def emit(marker):
+        sessions = TriggeredSessions(5, measures=record_labels(), trigger=Trigger(marker))
+        return shuffled(sessions.backfill(one_session, Declared()), "dataSize")
+
+    (n_once, bytes_once), (n_often, bytes_often) = emit(None), emit(F.col("is_last"))
+    assert (n_once, n_often) == (1, 100)
+    assert bytes_often < 1.5 * bytes_once
